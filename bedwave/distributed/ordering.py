@@ -9,10 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bedwave.distributed.tasks import shuffle_tasks
 from bedwave.sources.storage import materialize
 
 SLICE = "slice_no"
 RUN = "run_no"
+_PLACE = "slice_place"
 
 Merge = Callable[[str], Column]
 Continues = Callable[[Callable[[str], Column]], Column]
@@ -27,6 +29,16 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def _by_slice(sliced: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Shuffle the rows for a window over each key's slices, and name that window's partition.
+
+    A key's slices go to consecutive tasks. Hashing them would pile several onto one.
+    """
+    place = F.pmod(F.hash(F.lit(0), *keys).cast("bigint") + F.col(SLICE), F.lit(2**31)).cast("int")
+    placed = sliced.withColumn(_PLACE, place)
+    return placed.repartitionById(shuffle_tasks(sliced), _PLACE), [_PLACE, SLICE, *keys]
+
+
 def with_running_in_slices(
     sliced: DataFrame,
     keys: Sequence[str],
@@ -62,11 +74,10 @@ def with_running_in_slices(
     elsewhere |= {name: elsewhere[name] - F.zeroifnull(name) for name in totals}
     seeds = per_slice.withColumns({**elsewhere, "is_seed": F.lit(True)})
 
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(F.desc_nulls_last("is_seed"), *order)
-    running = aggregates(in_slice)
+    seeded, partition = _by_slice(rows.unionByName(seeds, allowMissingColumns=True), keys)
+    running = aggregates(Window.partitionBy(partition).orderBy(F.desc("is_seed"), *order))
     running |= {name: F.coalesce(running[name], F.lit(0)) for name in sums}
-    seeded = rows.unionByName(seeds, allowMissingColumns=True).withColumns(running)
-    return seeded.where(F.col("is_seed").isNull()).drop("is_seed")
+    return seeded.withColumns(running).where("is_seed IS NULL").drop("is_seed", _PLACE)
 
 
 def with_running(
@@ -103,13 +114,14 @@ def find_runs(
             row continues that row's run. It is also asked of partly merged runs.
         merges: for each column to keep, the aggregate that merges it, such as ``F.sum``.
     """
-    in_slice = Window.partitionBy(SLICE, *keys)
-    numbered = sliced.withColumn(RUN, _run_number(in_slice.orderBy(*order), continues))
-    pieces = numbered.groupBy(SLICE, *keys, RUN).agg(*_merged(merges))
+    rows, partition = _by_slice(sliced, keys)
+    in_slice = Window.partitionBy(partition)
+    numbered = rows.withColumn(RUN, _run_number(in_slice.orderBy(*order), continues))
+    pieces = numbered.groupBy(*partition, RUN).agg(*_merged(merges))
 
-    # Only the first and last piece of a slice can go on in another; the rest stay apart.
+    # Only the first and last piece of a slice can go on in another; the rest are scattered.
     is_inner = (F.col(RUN) > F.min(RUN).over(in_slice)) & (F.col(RUN) < F.max(RUN).over(in_slice))
-    pieces = pieces.withColumn("inside", F.when(is_inner, F.col(SLICE)))
+    pieces = pieces.withColumn("inside", F.when(is_inner, F.col(RUN) * 2**31 + F.col(SLICE)))
     stitched = _run_number(
         Window.partitionBy("inside", *keys).orderBy(SLICE, RUN),
         lambda previous: (previous(SLICE) != F.col(SLICE)) & continues(previous),

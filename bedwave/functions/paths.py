@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Year, month and day as the last three dash-separated fields, with any amount of zero padding.
-_DATED = r"(?:\A|-)0*([1-9][0-9]{0,3})-0*([0-9]{1,2})-0*([0-9]{1,2})(?:[.]parquet)?\z"
+# Year, month and day, with any amount of zero padding.
+_DATED = r"\A0*([1-9][0-9]{0,3})-0*([0-9]{1,2})-0*([0-9]{1,2})(?:[.]parquet)?\z"
 
 
 def file_date(path: Column) -> Column:
-    """The calendar date that ends the file name, or null if there is none."""
-    fields = [F.regexp_extract(path, _DATED, group).try_cast("int") for group in (1, 2, 3)]
+    """The calendar date in the path's last three dash-separated fields, or null."""
+    ending = F.substring_index(path, "-", -3)
+    fields = [F.regexp_extract(ending, _DATED, group).try_cast("int") for group in (1, 2, 3)]
     midnight = [F.lit(0)] * 3
     return F.try_make_timestamp_ntz(*fields, *midnight).cast("date")
 

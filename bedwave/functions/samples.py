@@ -51,7 +51,8 @@ def has_junk(samples: Column) -> Column:
     """Whether some token was no number at all."""
     # A search for an absent value is null just if the array holds a null. Unlike ``exists``, it
     # stays inside whole-stage code generation.
-    return samples.isNotNull() & F.array_contains(F.array_remove(samples, 0.0), 0.0).isNull()
+    is_clean = samples.isNull() | ~F.array_contains(samples, math.nan)
+    return F.when(is_clean, False).otherwise(F.get(F.sort_array(samples), 0).isNull())
 
 
 def is_numeric(samples: Column) -> Column:
@@ -82,17 +83,16 @@ def first_bad_position(text: Column, data_type: Column) -> Column:
     return F.nullifzero(F.array_position(F.transform(tokens(text), is_allowed), False)) - 1
 
 
-def breaks_type(text: Column, samples: Column, data_type: Column) -> Column:
-    """Whether some token isn't allowed by the type, an unknown one being taken as float.
+def breaks_integer_type(text: Column, samples: Column, data_type: Column) -> Column:
+    """Whether the type is an integer one that doesn't allow all the numbers in the text.
 
     The parsed samples settle nearly every message. Tokens are only looked at one by one if a
-    sample reaches the edge of an integer range, where a double may have lost digits.
+    sample reaches the edge of the type's range, where a double may have lost digits.
     """
     limit = _integer_limit(data_type).cast("double")
     has_fraction = text.contains(".") | text.contains("e") | text.contains("E")
     return (
-        F.when(has_junk(samples), True)
-        .when(text.isNull() | limit.isNull(), False)
+        F.when(text.isNull() | limit.isNull(), False)
         .when(has_fraction, True)
         .when((F.array_min(samples) > -limit) & (F.array_max(samples) < limit), False)
         .otherwise(first_bad_position(text, data_type).isNotNull())

@@ -1,7 +1,8 @@
 """Scoring pressure bursts by how unlike the normal ones they are, without labels or fixed limits.
 
-Arterial, venous and intracranial lines share one label, so a burst is first compared with its own
-channel. How large such differences usually are is then learnt from all bursts.
+Arterial, venous and intracranial lines share one label, so the size of a burst is compared with
+its own channel. Its liveliness is compared with all channels, which exposes a line that is dead
+throughout. How much each of these normally varies is learnt from the bursts that move at all.
 """
 
 from typing import NamedTuple
@@ -16,51 +17,56 @@ from bedwave.models.features import bounded, pressure_bursts
 from bedwave.sources.storage import materialize
 
 # Each trait of a burst, on a scale where a like difference means the same on any kind of line.
-_TRAITS = {
+_SIZES = {
     "level": "asinh(message_mean / 25)",
     "pulse": "log1p(pulse_size)",
     "step": "log1p(steepest_step)",
 }
+_TRAITS = {**_SIZES, "liveliness": "ln(0.01 + nvl(try_divide(mean_step, pulse_size), 0))"}
 
-# Half of a normal distribution lies within this many deviations of its middle.
-_NORMAL_QUARTILE = 0.6745
+# Normal is where 95% of the bursts lie. That takes in real surges of pressure, which are common.
+_NORMAL_QUANTILES = [0.025, 0.5, 0.975]
 
-# Keeps a trait that never varies from making its slightest change an artifact.
-_LEAST_SPREAD = 0.05
+# Keeps a trait that hardly varies from making its slightest change an artifact.
+_LEAST_REACH = 0.1
 
 
-class NormalBursts(NamedTuple):
-    """By how much each trait usually differs from its channel's median, as a robust deviation."""
+class Normal(NamedTuple):
+    """The middle of a trait, and how far from it normal bursts reach."""
 
-    level: float
-    pulse: float
-    step: float
+    middle: float
+    reach: float
 
 
-def burst_differences(messages: DataFrame) -> DataFrame:
-    """Each numeric pressure burst with the difference of its traits from its channel's medians."""
+def burst_traits(messages: DataFrame) -> DataFrame:
+    """Each numeric pressure burst with its traits, the sizes taken from its channel's medians."""
     traits = [bounded(F.expr(trait), 1e3).alias(name) for name, trait in _TRAITS.items()]
     kept = [*PRESSURE_CHANNEL, "row_index", "neuron_time", "message_mean", "pulse_size"]
     bursts = materialize(pressure_bursts(messages).select(*kept, *traits))
-    medians = [F.percentile_approx(name, 0.5, 200).alias(f"usual_{name}") for name in _TRAITS]
+    medians = [F.percentile_approx(name, 0.5, 200).alias(f"usual_{name}") for name in _SIZES]
     usual = materialize(bursts.groupBy(*PRESSURE_CHANNEL).agg(*medians))
     compared = join_lookup(bursts, usual, PRESSURE_CHANNEL, "inner", row_block())
-    return compared.selectExpr(*kept, *(f"{name} - usual_{name} AS {name}" for name in _TRAITS))
+    return compared.withColumns({name: F.expr(f"{name} - usual_{name}") for name in _SIZES})
 
 
-def fit_normal_bursts(differences: DataFrame) -> NormalBursts:
-    """Learn the usual spread of each trait. Being a median, it isn't widened by the artifacts."""
-    medians = differences.agg(*(F.percentile_approx(F.abs(name), 0.5) for name in _TRAITS)).first()
-    return NormalBursts(*(max((m or 0) / _NORMAL_QUARTILE, _LEAST_SPREAD) for m in medians))
+def fit_normal(traits: DataFrame) -> dict[str, Normal]:
+    """Learn what is normal for each trait. Being quantiles, rare artifacts don't widen it."""
+    quantiles = [F.percentile_approx(name, _NORMAL_QUANTILES) for name in _TRAITS]
+    normal = {}
+    for name, found in zip(_TRAITS, traits.where("pulse_size > 0").agg(*quantiles).first()):
+        low, middle, high = found or (0.0, 0.0, 0.0)
+        normal[name] = Normal(middle, max(high - middle, middle - low, _LEAST_REACH))
+    return normal
 
 
-def score_bursts(differences: DataFrame, normal: NormalBursts, cutoff: float = 12) -> DataFrame:
-    """Give each burst an ``artifact_score``: its distance from normal, in usual spreads.
+def score_bursts(traits: DataFrame, normal: dict[str, Normal], cutoff: float = 3) -> DataFrame:
+    """Give each burst an ``artifact_score``: how many normal reaches it lies from the middle.
 
-    ``main_cause`` names the trait that is furthest off, and which way. A flush shows as a high
-    level, zeroing as a low pulse, and a loose cable as a high pulse or step.
+    ``main_cause`` names the trait of an artifact that is furthest off, and which way. A flush
+    shows as a high level, zeroing and a dead cable as a low pulse or liveliness, and a loose
+    contact as a high pulse or step.
     """
-    away = {name: F.col(name) / spread for name, spread in normal._asdict().items()}
+    away = {name: (F.col(name) - middle) / reach for name, (middle, reach) in normal.items()}
     score = F.sqrt(sum(distance * distance for distance in away.values()))
     causes = [
         F.struct(
@@ -69,7 +75,7 @@ def score_bursts(differences: DataFrame, normal: NormalBursts, cutoff: float = 1
         )
         for name, distance in away.items()
     ]
-    return differences.select(
+    return traits.select(
         "file_path",
         "row_index",
         "channel_id",

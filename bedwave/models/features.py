@@ -30,23 +30,25 @@ def bounded(value: Column, limit: float) -> Column:
 def pressure_bursts(messages: DataFrame) -> DataFrame:
     """The numeric pressure messages, each described by the shape of its samples.
 
-    Adds ``pulse_size`` (greatest minus least sample), ``steepest_step`` between neighbours,
-    ``rise_share`` (the steepest rise against the steepest fall), ``fullness`` (where the mean
-    lies between the extremes) and ``swings_per_second`` (the distance travelled, in pulse sizes).
+    Adds ``pulse_size`` (greatest minus least sample), the ``mean_step`` and ``steepest_step``
+    between neighbours, ``rise_share`` (the steepest rise against the steepest fall), ``fullness``
+    (where the mean lies between the extremes) and ``swings_per_second`` (the distance travelled,
+    in pulse sizes).
     """
     bursts = with_message_span(numeric_messages(messages.where(is_pressure())))
-    least = F.array_min("samples")
-    bursts = bursts.withColumns(
-        {"steps": differences(F.col("samples")), "pulse_size": F.array_max("samples") - least}
+    least, n_steps = F.array_min("samples"), F.array_size("steps")
+    travel = F.aggregate("steps", F.lit(0.0), lambda distance, step: distance + F.abs(step))
+    bursts = bursts.withColumn("steps", differences(F.col("samples"))).withColumns(
+        {"pulse_size": F.array_max("samples") - least, "travel": travel}
     )
     rise, fall, pulse = F.array_max("steps"), -F.array_min("steps"), F.col("pulse_size")
-    travel = F.aggregate("steps", F.lit(0.0), lambda distance, step: distance + F.abs(step))
     return bursts.withColumns(
         {
+            "mean_step": F.try_divide("travel", n_steps),
             "steepest_step": F.greatest(rise, fall, F.lit(0.0)),
             "rise_share": F.try_divide(rise, rise + fall),
             "fullness": F.try_divide(F.col("message_mean") - least, pulse),
-            "swings_per_second": F.try_divide(travel * SECOND, pulse * F.abs("span_us")),
+            "swings_per_second": F.try_divide(F.col("travel") * SECOND, pulse * F.abs("span_us")),
         }
     )
 

@@ -26,6 +26,9 @@ from bedwave.operators.messages import (
 )
 from bedwave.sources.storage import materialize
 
+# A channel with more message means than this has its median found across tasks.
+MEANS_PER_TASK = 500_000
+
 # Each figure of a tally: its type, the aggregate that merges it, and its value in one message.
 _FIGURES = {
     "n_messages": ("bigint", "sum", "1"),
@@ -45,11 +48,11 @@ def _tallied() -> list[Column]:
     return [F.expr(f"{merge}({value}) AS {name}") for name, (_, merge, value) in _FIGURES.items()]
 
 
-def _fault(code: Column, detail: Column) -> Column:
-    """A fault as a struct that sorts by precedence; null without a code."""
-    precedence = F.array_position(F.lit(list(ERROR_CODES)), code).alias("precedence")
-    fault = F.struct(precedence, code.alias("error_code"), detail.alias("error_detail"))
-    return F.when(code.isNotNull(), fault)
+def _fault(code: str, detail: str) -> str:
+    """SQL for a fault: a struct that sorts by precedence, or null if the code is."""
+    precedence = f"array_position(array{ERROR_CODES}, {code}) AS precedence"
+    fault = f"struct({precedence}, {code} AS error_code, {detail} AS error_detail)"
+    return f"if({code} IS NULL, NULL, {fault})"
 
 
 def _sample_type(declared_types: Column) -> Column:
@@ -108,48 +111,53 @@ def tally_channels(
 def channel_stats(measured: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """One tally per channel, with the exact median, least and greatest of its message means.
 
-    Each of ``attributes`` becomes the set of its values in the channel, and a reader's errors
-    become ``read_fault``. The means are gathered per block of a file, so no group is unbounded,
-    and are summed in sorted order, so a rescan repeats every figure to the last bit.
+    The means are first gathered per block of a file, so no group is unbounded, and are summed in
+    sorted order, so a rescan repeats every figure to the last bit. ``attributes`` lists the values
+    that the given columns take in each block, and a reader's errors become ``read_fault``.
     """
     per_block = [
         *_tallied(),
         value_set("data_type").alias("data_type"),
-        F.sort_array(F.collect_list("message_mean")).alias("means"),
+        F.expr("sort_array(collect_list(message_mean)) AS means"),
+        F.min("message_mean").alias("channel_min"),
         greatest_number("message_mean").alias("channel_max"),
     ]
     per_channel = {name: F.expr(f"{merge}({name})") for name, (_, merge, _) in _FIGURES.items()}
     per_channel |= {
-        "mean_total": array_sum(F.sort_array(F.collect_list(array_sum(F.col("means"))))),
+        "mean_total": array_sum(F.expr("sort_array(collect_list(mean_total))")),
         "data_type": _sample_type(merged_set("data_type")),
-        "channel_median": F.max(sorted_median(F.col("means"))),
-        "channel_min": F.min(F.get("means", 0)),
+        "means": F.expr("sort_array(flatten(collect_list(means)))"),
+        "channel_min": F.min("channel_min"),
         "channel_max": greatest_number("channel_max"),
     }
     if attributes:
-        per_block.append(F.collect_set(F.struct(*attributes)).alias("attributes"))
-        per_channel["attributes"] = merged_set("attributes")
+        seen = f"collect_set(struct({', '.join(attributes)}))"
+        sets = (f"sort_array(array_distinct({seen}.{name})) AS {name}" for name in attributes)
+        per_block.append(F.expr(f"struct({', '.join(sets)}) AS attributes"))
+        per_channel["attributes"] = F.collect_set("attributes")
     if "error_code" in measured.columns:
-        read_fault = _fault(F.col("error_code"), F.col("error_detail"))
-        per_block.append(F.min(read_fault).alias("read_fault"))
+        per_block.append(F.expr(f"min({_fault('error_code', 'error_detail')}) AS read_fault"))
         per_channel["read_fault"] = F.min("read_fault")
 
-    blocks = materialize(measured.groupBy(*CHANNEL, row_block().alias("block")).agg(*per_block))
-    stats = blocks.groupBy(*CHANNEL).agg(*(value.alias(name) for name, value in per_channel.items()))
-    sets = {name: F.sort_array(F.array_distinct(f"attributes.{name}")) for name in attributes}
-    return _with_medians_across_blocks(stats.withColumns(sets).drop("attributes"), blocks)
-
+    def merged(blocks: DataFrame) -> DataFrame:
+        figures = [figure.alias(name) for name, figure in per_channel.items()]
+        stats = blocks.groupBy(*CHANNEL).agg(*figures)
+        return stats.withColumn("channel_median", sorted_median(F.col("means"))).drop("means")
 
-def _with_medians_across_blocks(stats: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Put right the medians of the channels whose means lie in several blocks."""
-    filled = blocks.where("size(means) > 0")
-    long = filled.groupBy(*CHANNEL).count().where("count > 1").drop("count")
+    blocks = measured.groupBy(*CHANNEL, row_block().alias("block")).agg(*per_block)
+    blocks = materialize(blocks.withColumn("mean_total", array_sum(F.col("means"))))
+    lengths = blocks.groupBy(*CHANNEL).agg(F.sum("n_means").alias("length"))
+    long = lengths.where(F.col("length") > MEANS_PER_TASK)
     if long.isEmpty():
-        return stats
-    of_long = join_lookup(filled, long, CHANNEL, "left_semi", F.col("block"))
-    means = of_long.select(*CHANNEL, F.explode("means").alias("mean"))
-    stats = join_null_safe(stats, exact_medians(means, CHANNEL, "mean", "across"), CHANNEL, "left")
-    return stats.withColumn("channel_median", F.coalesce("across", "channel_median")).drop("across")
+        return merged(blocks)
+
+    # The means of a very long channel are never brought together, but ranked where they are.
+    blocks = join_lookup(blocks, materialize(long), CHANNEL, "left", F.col("block"))
+    spread_out = blocks.where("length IS NOT NULL").selectExpr(*CHANNEL, "explode(means) AS mean")
+    medians = exact_medians(spread_out, CHANNEL, "mean", "ranked")
+    stats = merged(blocks.withColumn("means", F.expr("if(length IS NULL, means, NULL)")))
+    stats = join_null_safe(stats, medians, CHANNEL, "left")
+    return stats.withColumn("channel_median", F.coalesce("ranked", "channel_median")).drop("ranked")
 
 
 def flag_channels(tallies: DataFrame, valid_range: PressureRange = ICP_RANGE) -> DataFrame:
@@ -175,31 +183,31 @@ def with_file_fault(tallies: DataFrame, required_labels: Sequence[str] = ()) ->
     extremes = F.array_union(F.min(declared).over(recording), F.max(declared).over(recording))
     typed = tallies.withColumn("sample_type", _sample_type(extremes))
 
-    label, channel_id, sample_type = map(F.col, ("wave_label", "channel_id", "sample_type"))
+    # What each check found wrong, or null.
     bad_row = _under_sample_type(F.col("row_breaking_float"), F.col("row_breaking_own_type"))
-    checks = {
-        "unknown_type": (
-            label.isNotNull() & ~is_known_type(sample_type),
-            F.format_string("%s: samples are declared as '%s'", label, sample_type),
+    channel_id = F.col("channel_id")
+    findings = {
+        "unknown_type": F.when(
+            ~is_known_type(F.col("sample_type")),
+            F.expr("wave_label || ': samples are declared as ' || nvl(sample_type, 'null')"),
         ),
-        "bad_sample": (
-            bad_row.isNotNull(),
-            F.format_string("%s: a sample in row %s is no %s", label, bad_row, sample_type),
+        "bad_sample": F.concat(
+            F.expr("wave_label || ': a sample is no ' || sample_type || ' in row '"), bad_row
         ),
-        "bad_channel_id": (
-            channel_id.isNotNull() & channel_number(channel_id).isNull(),
-            F.format_string("%s: channel '%s' is no integer", label, channel_id),
+        "bad_channel_id": F.when(
+            channel_number(channel_id).isNull(),
+            F.expr("wave_label || ': channel ' || quote(channel_id) || ' is no integer'"),
         ),
     }
     if required_labels:
-        absent = F.array_except(F.lit(sorted(required_labels)), F.collect_set(label).over(file))
-        detail = F.concat(F.lit("no messages under "), F.array_join(absent, "; "))
-        checks["missing_label"] = (F.array_size(absent) > 0, detail)
-    faults = [_fault(F.when(found, code), detail) for code, (found, detail) in checks.items()]
+        held = F.collect_set("wave_label").over(file)
+        absent = F.array_min(F.array_except(F.lit(list(required_labels)), held))
+        findings["missing_label"] = F.concat(absent, F.lit(": no messages"))
+    faults = [f"nvl2({code}, {_fault(repr(code), code)}, NULL)" for code in findings]
     if "read_fault" in tallies.columns:
-        faults.append(F.col("read_fault"))
-    own = typed.withColumn("fault", F.least(*faults))
-    return own.withColumn("fault", F.min("fault").over(file))
+        faults.append("read_fault")
+    first = F.min(F.expr(f"least({', '.join(faults)})")).over(file)
+    return typed.withColumns(findings).withColumn("fault", first).drop(*findings)
 
 
 def judge_tallies(tallies: DataFrame, rules: ScanRules = ScanRules()) -> DataFrame:
@@ -213,10 +221,15 @@ def in_sound_files(judged: DataFrame) -> DataFrame:
     return judged.where("fault IS NULL AND wave_label IS NOT NULL")
 
 
-def file_errors(judged: DataFrame) -> DataFrame:
-    """One error row for each file with a fault."""
-    faulty = judged.where("fault IS NOT NULL")
-    return faulty.select("file_path", "fault.error_code", "fault.error_detail").distinct()
+def file_errors(judged: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """One error row for each file with a fault, and for each expected file without a tally."""
+    mentions = judged.selectExpr("file_path", "false AS is_expectation", "fault")
+    if expected is not None:
+        missing = _fault("'missing_file'", "'the file is listed, but has no messages'")
+        mentions = mentions.union(expected.selectExpr("file_path", "true", missing))
+    first = F.expr("min(struct(is_expectation, fault)).fault AS fault")
+    faulty = mentions.groupBy("file_path").agg(first).where("fault IS NOT NULL")
+    return faulty.select("file_path", "fault.error_code", "fault.error_detail")
 
 
 def sound_tallies(

@@ -12,7 +12,7 @@ from bedwave.distributed.ordering import SLICE, with_running, with_running_in_sl
 from bedwave.domain import ICP_LEAD, TIME_ORDER, Lead
 from bedwave.functions.arrays import array_mean
 from bedwave.functions.conditions import has_label, is_lead
-from bedwave.functions.samples import breaks_type, has_junk, is_numeric, parse_samples
+from bedwave.functions.samples import breaks_integer_type, has_junk, is_numeric, parse_samples
 from bedwave.functions.times import micros_between, to_micros
 
 
@@ -38,13 +38,10 @@ def with_sample_checks(decoded: DataFrame) -> DataFrame:
     Which of the two counts depends on whether the message's group mixes types. Carrying both
     lets that be settled after grouping, without a second pass over the samples.
     """
-    text, samples = F.col("sample_data"), F.col("samples")
-    return decoded.withColumns(
-        {
-            "breaks_own_type": breaks_type(text, samples, F.col("data_type")),
-            "breaks_float": has_junk(samples),
-        }
-    )
+    samples = F.col("samples")
+    is_no_integer = breaks_integer_type(F.col("sample_data"), samples, F.col("data_type"))
+    checked = decoded.withColumn("breaks_float", has_junk(samples))
+    return checked.withColumn("breaks_own_type", F.col("breaks_float") | is_no_integer)
 
 
 def with_message_mean(decoded: DataFrame) -> DataFrame:
@@ -96,11 +93,10 @@ def readings(messages: DataFrame, *leads: Lead) -> DataFrame:
 
 def order_messages(messages: DataFrame) -> DataFrame:
     """Number each file's messages from 1 by time and by arrival, and tell the difference."""
-    blocks = messages.select("file_path", "row_index", "neuron_time", row_block().alias(SLICE))
-    one = F.lit(1)
-    arrived = with_running_in_slices(blocks, ["file_path"], ["row_index"], sums={"arrived": one})
-    timed = with_running(arrived.drop(SLICE), ["file_path"], TIME_ORDER, sums={"earlier": one})
-    return timed.selectExpr(
+    keys, one = ["file_path"], F.lit(1)
+    timed = with_running(messages.select(*keys, *TIME_ORDER), keys, TIME_ORDER, sums={"earlier": one})
+    blocks = timed.withColumn(SLICE, row_block())
+    return with_running_in_slices(blocks, keys, ["row_index"], sums={"arrived": one}).selectExpr(
         "file_path",
         "row_index",
         "neuron_time",

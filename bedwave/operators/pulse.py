@@ -19,7 +19,7 @@ _MIN_BURST_SAMPLES = 16
 _MIN_AMPLITUDE = 0.001
 _AMPLITUDE_TIE = 0.000001
 
-_BLOCK_US = 5 * MINUTE
+_BLOCK_US = 15 * MINUTE
 _SHORTEST_BEAT_US = 300_000
 _LONGEST_BEAT_US = 2 * SECOND
 _WIDEST_SAMPLE_STEP_US = 150_000
@@ -144,7 +144,7 @@ def _describe_beats(bursts: pa.Table) -> pa.Table:
         beats[f"{name}_delay_us"] = pa.array(times[peak] - times[start], mask=n_peaks <= order)
 
     gaps, into_block = np.cumsum(~follows), times[start] - bursts[CLOCK_BLOCK][0].as_py()
-    is_beat = (gaps[start] == gaps[end]) & (duration >= _SHORTEST_BEAT_US)
+    is_beat = (gaps[start] == gaps[end]) & (n_peaks > 0) & (duration >= _SHORTEST_BEAT_US)
     is_beat &= (duration <= _LONGEST_BEAT_US) & (into_block >= 0) & (into_block < _BLOCK_US)
     return pa.table(beats).filter(pa.array(is_beat))
 

@@ -31,7 +31,7 @@ from bedwave.sources.storage import materialize
 def with_problems(messages: DataFrame) -> DataFrame:
     """Judge each message alone, by its own type.
 
-    Adds the list of ``reasons`` to reject it, which is empty for a clean message, and the place
+    Adds the list of ``reasons`` to reject it, which is null for a clean message, and the place
     and text of its first bad token.
     """
     text, data_type = F.col("sample_data"), F.col("data_type")
@@ -45,7 +45,8 @@ def with_problems(messages: DataFrame) -> DataFrame:
         "no_time": start.isNull() | end.isNull(),
         "negative_span": end < start,
     }
-    reasons = F.array_compact(F.array(*(F.when(found, name) for name, found in problems.items())))
+    named = F.concat_ws(",", *(F.when(found, name) for name, found in problems.items()))
+    reasons = F.split(F.nullif(named, F.lit("")), ",")
     position = F.when(F.col("breaks_own_type"), first_bad_position(text, data_type)).cast("int")
     judged = with_sample_checks(decode_samples(messages)).select(
         *messages.columns, reasons.alias("reasons"), position.alias("first_bad_pos")

@@ -165,8 +165,9 @@ def encounter_digests(summaries: DataFrame) -> DataFrame:
     """
     places = F.array_append(members("point_of_care"), F.lit(None).cast("string"))
     rows = summaries.where(is_passing()).withColumn("point_of_care", F.explode(places))
-    rows = rows.withColumn("csn", F.explode(members("csn")))
-    digest = F.hll_sketch_agg(F.xxhash64("csn"), _DIGEST_BITS)
+    rows = rows.withColumn("csn", F.explode_outer("csn"))
+    # The prefix keeps an empty id, which the sketch would skip like a null one.
+    digest = F.hll_sketch_agg(F.concat(F.lit("csn "), "csn"), _DIGEST_BITS)
     return rows.groupBy("batch_id", "point_of_care").agg(digest.alias("digest"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedwave.domain import MEAN_CRIT_UNMET, PASS, RECORDING, ScanRules
-from bedwave.functions.aggregates import merged_set, total
+from bedwave.functions.aggregates import total
 from bedwave.functions.conditions import is_passing
 from bedwave.functions.samples import channel_number
 from bedwave.functions.times import micros_between
@@ -56,7 +56,11 @@ class Scan(NamedTuple):
 
 def attribute_sets() -> list[Column]:
     """Aggregates over a recording's channels: its encounters, devices and places."""
-    return [merged_set(column).alias(name) for name, column in _ATTRIBUTES.items()]
+    blocks = "flatten(collect_list(attributes))"
+    return [
+        F.expr(f"sort_array(array_distinct(flatten({blocks}.{column}))) AS {name}")
+        for name, column in _ATTRIBUTES.items()
+    ]
 
 
 def file_span() -> list[Column]:
@@ -89,17 +93,6 @@ def qualified_duration() -> Column:
     return total("span_us", where=counts_as_icp()).alias("icp_time_us")
 
 
-def _with_missing(errors: DataFrame, files: DataFrame | None, tallies: DataFrame) -> DataFrame:
-    if files is None:
-        return errors
-    missing = files.join(tallies.select("file_path"), "file_path", "left_anti").select(
-        "file_path",
-        F.lit("missing_file").alias("error_code"),
-        F.lit("the file is listed, but none of its messages were found").alias("error_detail"),
-    )
-    return errors.unionByName(missing)
-
-
 def summarize(
     messages: DataFrame, rules: ScanRules = ScanRules(), expected: DataFrame | None = None
 ) -> Scan:
@@ -110,21 +103,20 @@ def summarize(
         expected: distinct files that should be there; those that aren't are ``missing_file``.
     """
     channels = channel_stats(measure_messages(messages, rules.labels), list(_ATTRIBUTES.values()))
-    judged = materialize(judge_tallies(channels, rules))
-    recordings = in_sound_files(judged).groupBy(*RECORDING)
-    summary = recordings.agg(
+    recordings = judge_tallies(channels, rules).groupBy(*RECORDING, "fault")
+    recordings = recordings.agg(
         *attribute_sets(), *file_span(), *pack_channels(), recording_verdict(), qualified_duration()
     )
-    return Scan(summary.select(*SUMMARY), _with_missing(file_errors(judged), expected, judged))
+    recordings = materialize(recordings)
+    return Scan(in_sound_files(recordings).select(*SUMMARY), file_errors(recordings, expected))
 
 
 def find_errors(
     messages: DataFrame, rules: ScanRules = ScanRules(), expected: DataFrame | None = None
 ) -> DataFrame:
     """The error table of :func:`summarize`, without the cost of medians and lists."""
-    judged = judge_tallies(tally_channels(measure_messages(messages, rules.labels)), rules)
-    files = materialize(judged.select("file_path", "fault").distinct())
-    return _with_missing(file_errors(files), expected, files)
+    tallies = tally_channels(measure_messages(messages, rules.labels))
+    return file_errors(judge_tallies(tallies, rules), expected)
 
 
 def with_coverage(summary: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from bedwave.operators.messages import (
     with_sample_checks,
 )
 from bedwave.operators.summary import file_span
+from bedwave.schemas import ERRORS
 from bedwave.sources.storage import materialize
 
 
@@ -62,16 +63,21 @@ def file_traces(lead: DataFrame, keys: Sequence[str] = ("file_path",)) -> Traces
     """Each file's messages of one lead as a series in time order, resends included.
 
     Args:
+        lead: the messages, along with any error rows of a reader of raw exports.
         keys: what identifies a trace; ``file_path`` must be among them.
     """
-    needed = lead.select(*keys, *TIME_ORDER, "data_type", "sample_data")
-    checked = with_sample_checks(decode_samples(in_slices(needed, keys, TIME_ORDER)))
+    messages = lead.dropna(subset="row_index").select(*keys, *TIME_ORDER, "data_type", "sample_data")
+    checked = with_sample_checks(decode_samples(in_slices(messages, keys, TIME_ORDER)))
     checked = materialize(checked.drop("sample_data"))
-    errors = materialize(undecodable_files(checked))
+    errors = undecodable_files(checked)
+    if "error_code" in lead.columns:
+        unread = lead.dropna(subset="error_code").select(*ERRORS).dropDuplicates(["file_path"])
+        errors = unread.union(errors.join(unread, "file_path", "left_anti"))
+    errors = materialize(errors)
     faulty = errors.select("file_path")
     sound = join_lookup(checked, faulty, ["file_path"], "left_anti", F.col(SLICE))
     samples = flatten_trace(sound, keys, TIME_ORDER)
-    return Traces(samples.select(*keys, "sample_index", "sample_value"), errors)
+    return Traces(samples.select(*keys, "sample_index", "sample_value", "trace_length"), errors)
 
 
 def sample_times(lead: DataFrame) -> DataFrame:
@@ -98,13 +104,9 @@ def encounter_traces(readings: DataFrame) -> DataFrame:
     return samples.select("csn", "sample_index", "file_path", "neuron_time", "sample_value")
 
 
-def trace_envelope(lead: DataFrame, n_points: int = 500) -> DataFrame:
-    """Shrink each file's numeric messages to at most ``n_points`` buckets with their extremes."""
-    keys = ["file_path"]
-    sliced = in_slices(lead.select(*keys, *TIME_ORDER, "sample_data"), keys, TIME_ORDER)
-    numeric = materialize(numeric_messages(sliced).select(*keys, *TIME_ORDER, SLICE, "samples"))
+def envelope(samples: DataFrame, keys: Sequence[str], n_points: int) -> DataFrame:
+    """Shrink flattened traces to at most ``n_points`` buckets each, keeping their extremes."""
     bucket = quotient(F.col("sample_index") * n_points, F.col("trace_length")).cast("int")
-    samples = flatten_trace(numeric, keys, TIME_ORDER)
     return samples.groupBy(*keys, bucket.alias("bucket_no")).agg(
         F.min("sample_index").alias("first_index"),
         F.count("*").alias("n_samples"),
@@ -114,6 +116,14 @@ def trace_envelope(lead: DataFrame, n_points: int = 500) -> DataFrame:
     )
 
 
+def trace_envelope(lead: DataFrame, n_points: int = 500) -> DataFrame:
+    """The :func:`envelope` of each file's numeric messages; other messages are skipped."""
+    keys = ["file_path"]
+    sliced = in_slices(lead.select(*keys, *TIME_ORDER, "sample_data"), keys, TIME_ORDER)
+    numeric = materialize(numeric_messages(sliced).select(*keys, *TIME_ORDER, SLICE, "samples"))
+    return envelope(flatten_trace(numeric, keys, TIME_ORDER), keys, n_points)
+
+
 def keyed_recordings(messages: DataFrame) -> DataFrame:
     """The recordings of sound files with their encounter key and file span: enough to pick one."""
     recordings = sound_tallies(messages, by=["csn"]).groupBy(*RECORDING)

@@ -20,13 +20,13 @@ LATEST = Table("latest_summaries", {"batch_id": "bigint", **SUMMARY}, keys=RECOR
 def merge_summaries(spark: SparkSession, batches: Sequence[str], target: str) -> DataFrame:
     """Write every row of the summary tables at the given paths to one table."""
     refuse_overlap(spark, target, batches)
-    return write_table(union_batches(*(read_summary(spark, path) for path in batches)), target)
+    return write_table(read_summary(spark, *batches), target)
 
 
 def merge_errors(spark: SparkSession, batches: Sequence[str], target: str) -> DataFrame:
     """Write every row of the error tables at the given paths to one table."""
     refuse_overlap(spark, target, batches)
-    return write_table(union_batches(*(read_errors(spark, path) for path in batches)), target)
+    return write_table(read_errors(spark, *batches), target)
 
 
 def write_deduplicated(summaries: DataFrame, target: str) -> DataFrame:

@@ -26,7 +26,7 @@ class Ingested(NamedTuple):
 
 def validate_inbox(inbox: DataFrame, folder: str) -> DataFrame:
     """Check every file. Writes the findings to ``files`` and the bad files to ``errors``."""
-    protect_inputs(inbox, f"{folder}/errors")
+    protect_inputs([f"{folder}/errors"], inbox)
     checked = write_table(check_inbox(inbox), f"{folder}/files")
     write_table(checked.where("error_code IS NOT NULL").select(*ERRORS), f"{folder}/errors")
     return checked.drop("error_code", "error_detail")
@@ -34,8 +34,7 @@ def validate_inbox(inbox: DataFrame, folder: str) -> DataFrame:
 
 def scan_inbox(inbox: DataFrame, targets: ScanTargets, rules: ScanRules = ScanRules()) -> Scan:
     """Scan the files from their bytes, unpacking each once, and store both tables."""
-    for target in targets:
-        protect_inputs(inbox, target)
+    protect_inputs(targets, inbox)
     return store_scan(summarize(read_inbox(inbox), rules), targets)
 
 

@@ -1,11 +1,14 @@
-"""Splitting messages into a clean table and a quarantine table."""
+"""Splitting messages into a clean and a quarantine table, and rescuing faulty files that way."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedwave.operators.manifest import messages_of
 from bedwave.operators.quality import with_problems
+from bedwave.operators.summary import file_outcomes, find_errors, summarize
+from bedwave.sources.storage import materialize
 from bedwave.sources.tables import write_table
 
 
@@ -22,9 +25,25 @@ def quarantine(messages: DataFrame, target: str) -> Sorted:
     One write makes both tables, so the samples are decoded once and no stop can leave a message
     in both or in neither.
     """
-    status = F.when(F.array_size("reasons") > 0, "quarantined").otherwise("clean")
+    status = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantined")
     stored = write_table(with_problems(messages).withColumn("status", status), target, "status")
     return Sorted(
         clean=stored.where("status = 'clean'").select(messages.columns),
         rejected=stored.where("status = 'quarantined'").drop("status"),
     )
+
+
+def salvage(messages: DataFrame, folder: str) -> DataFrame:
+    """Scan the faulty files again without their quarantined messages, and tell what that recovers.
+
+    One bad token costs a scan its whole file. The rows recovered here go to ``summary`` in the
+    folder, apart from those of proper scans, and the files' messages go to ``messages``.
+    """
+    faulty = materialize(find_errors(messages).selectExpr("file_path", "error_code AS fault"))
+    clean, rejected = quarantine(messages_of(messages, faulty), f"{folder}/messages")
+    scan = summarize(clean)
+    scan = scan._replace(summary=write_table(scan.summary, f"{folder}/summary"))
+    losses = rejected.groupBy("file_path").agg(F.count("*").alias("n_rejected"))
+    return file_outcomes(faulty.join(losses, "file_path"), scan).select(
+        "file_path", "fault", "n_rejected", "n_recordings", "n_passing", "icp_time_us"
+    )

@@ -82,8 +82,7 @@ def run_scan(
     """
     for target in targets:
         refuse_overlap(spark, target, [manifest])
-        if messages is not None:
-            protect_inputs(messages, target)
+    protect_inputs(targets, messages)
     files = listed_files(spark, manifest, selection, first_files)
     return store_scan(scan_files(files, messages, rules), targets)
 
@@ -127,3 +126,17 @@ def scan_in_batches(
         with store.new_batch() as batch:
             add_scan(batch, taken, scan_files(taken, messages, rules))
         log.info("finished batch %s", batch.name)
+
+
+def scan_resumably(
+    files: DataFrame,
+    folder: str,
+    batch_size: int,
+    messages: DataFrame | None = None,
+    rules: ScanRules = ScanRules(),
+) -> Scan:
+    """Scan in batches that are kept in the folder, then store both tables there in one piece."""
+    targets = ScanTargets.under(folder)
+    protect_inputs(targets, messages)
+    store = BatchStore(files.sparkSession, f"{folder}/batches")
+    return store_scan(scan_in_batches(files, store, batch_size, messages, rules), targets)

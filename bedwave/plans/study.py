@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.domain import FileSelection, ScanRules
-from bedwave.operators.batches import union_batches
 from bedwave.operators.cohort import encounter_totals, filter_cohort
 from bedwave.operators.reports import qualification_report
 from bedwave.plans.batches import write_deduplicated
@@ -69,8 +68,8 @@ def _scan(spark: SparkSession, study: Study) -> None:
 
 
 def _merge(spark: SparkSession, study: Study) -> None:
-    batches = [read_summary(spark, path) for path in (*study.earlier_batches, study.batch.summary)]
-    write_deduplicated(union_batches(*batches), study.merged)
+    batches = read_summary(spark, *study.earlier_batches, study.batch.summary)
+    write_deduplicated(batches, study.merged)
 
 
 def _report(spark: SparkSession, study: Study) -> None:

@@ -1,6 +1,6 @@
 """Jobs that store the pressure traces of a study's encounters, for plotting and review."""
 
-import hashlib
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from bedwave.distributed.blocks import row_block
 from bedwave.distributed.joins import join_lookup
 from bedwave.domain import ICP_LEAD, Lead
+from bedwave.functions.conditions import is_lead
 from bedwave.operators.cohort import cohort_members, cohort_messages, nth_last_recording
 from bedwave.operators.messages import readings, select_channel
-from bedwave.operators.traces import Traces, encounter_traces, file_traces, keyed_recordings
+from bedwave.operators.plots import plot_traces
+from bedwave.operators.traces import Traces, encounter_traces, file_traces
+from bedwave.sources.exports import read_messages
 from bedwave.sources.storage import Location, materialize
 from bedwave.sources.tables import protect_inputs, read_parquet, write_table
 
+TRACE_KEYS = ("csn", "file_path")
+
 _SERIES = {
     "csn": "string",
     "sample_index": "bigint",
@@ -24,28 +29,48 @@ _SERIES = {
 }
 
 
-def export_picked_traces(
-    messages: DataFrame,
+def picked_traces(
+    recordings: DataFrame,
     cohort: DataFrame,
-    folder: str,
+    *,
+    messages: DataFrame | None = None,
     lead: Lead = ICP_LEAD,
     pick: Callable[[DataFrame], DataFrame] = nth_last_recording,
 ) -> Traces:
-    """Pick a recording of each encounter and store the trace of its file.
-
-    Writes the samples to ``traces`` and the picked files that cannot be decoded to ``errors``.
+    """Pick a recording of each encounter in the cohort, and take the trace of its file.
 
     Args:
+        recordings: summary rows with their encounter key.
+        messages: a table that holds the files' rows; without it the picked files are opened.
         pick: ``first_recording``, or ``nth_last_recording``, by default with ``n`` of 2.
     """
-    targets = (f"{folder}/traces", f"{folder}/errors")
-    for target in targets:
-        protect_inputs(messages, target)
-    picks = pick(keyed_recordings(messages)).select("csn", "file_path")
+    picks = pick(recordings).select("csn", "file_path")
     picks = materialize(picks.join(cohort_members(cohort), "csn", "left_semi"))
-    of_lead = select_channel(messages, lead).drop("csn")
-    picked = join_lookup(of_lead, picks, ["file_path"], "inner", row_block())
-    return Traces(*map(write_table, file_traces(picked, ["csn", "file_path"]), targets))
+    if messages is None:
+        of_lead = read_messages(picks).where(is_lead(lead) | F.col("error_code").isNotNull())
+        of_lead = materialize(of_lead)
+    else:
+        of_lead = select_channel(messages, lead)
+    picked = join_lookup(of_lead.drop("csn"), picks, ["file_path"], "inner", row_block())
+    return file_traces(picked, TRACE_KEYS)
+
+
+def store_traces(traces: Traces, folder: str) -> Traces:
+    """Write the samples to ``traces`` and the files without a trace to ``trace_errors``."""
+    return Traces(
+        write_table(traces.samples.drop("trace_length"), f"{folder}/traces"),
+        write_table(traces.errors, f"{folder}/trace_errors"),
+    )
+
+
+def store_plots(traces: Traces, folder: str) -> DataFrame:
+    """Draw each trace into an SVG file in its encounter's folder under ``plots``."""
+    plots = materialize(plot_traces(traces.samples, TRACE_KEYS))
+    pictures = plots.select(F.url_encode("csn").alias("encounter"), "svg")
+    # Unlike the text writer, the CSV writer can name the extension. A picture needs no quoting.
+    writer = pictures.write.partitionBy("encounter").option("extension", "svg")
+    writer.csv(f"{folder}/plots", mode="overwrite", sep="\t")
+    return plots
 
 
 def export_encounter_traces(
@@ -53,15 +78,16 @@ def export_encounter_traces(
 ) -> DataFrame:
     """Store each encounter's whole series, without resends, in a folder of its own.
 
-    Folders are named by a hash, since an id may be any text.
+    Folders are named by a checksum, since an id may be any text.
     """
-    protect_inputs(messages, target)
+    protect_inputs([target], messages, cohort)
     series = encounter_traces(readings(cohort_messages(messages, cohort), lead))
-    stored = write_table(series.withColumn("encounter", F.sha2("csn", 256)), target, "encounter")
+    stored = write_table(series.withColumn("encounter", F.crc32("csn")), target, "encounter")
     return stored.drop("encounter")
 
 
 def read_encounter_trace(spark: SparkSession, path: str, csn: str) -> DataFrame:
     """One encounter's series from :func:`export_encounter_traces`, without touching the rest."""
-    folder = f"{path}/encounter={hashlib.sha256(csn.encode()).hexdigest()}"
-    return read_parquet(spark, _SERIES, *([folder] if Location(spark, folder).exists() else []))
+    folder = f"{path}/encounter={zlib.crc32(csn.encode())}"
+    folders = [folder] if Location(spark, folder).exists() else []
+    return read_parquet(spark, _SERIES, *folders).where(F.col("csn") == csn)

@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
 from bedwave.domain import ICP_LEAD
-from bedwave.models.artifacts import burst_differences, fit_normal_bursts, score_bursts
+from bedwave.models.artifacts import burst_traits, fit_normal, score_bursts
 from bedwave.models.classifier import fit_classifier, labelled_channels, score_channels
 from bedwave.models.features import TEST_FROM
 from bedwave.models.forecast import fit_forecaster, forecast, forecast_examples
@@ -37,5 +37,5 @@ def forecast_minutes(messages: DataFrame, test_from: date = TEST_FROM) -> DataFr
 
 def find_artifacts(messages: DataFrame) -> DataFrame:
     """Learn what normal pressure bursts look like, and score every burst."""
-    differences = burst_differences(messages)
-    return score_bursts(differences, fit_normal_bursts(differences))
+    traits = burst_traits(messages)
+    return score_bursts(traits, fit_normal(traits))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.operators import messages, quality
-from bedwave.plans.quarantine import quarantine
+from bedwave.plans.quarantine import quarantine, salvage
 from bedwave.sources.storage import fresh_folder
 from bedwave.sources.tables import load
 
@@ -17,6 +17,13 @@ def quarantine_messages(
     return rejected.select("file_path", "row_index", "reasons", "first_bad_pos", "first_bad_token")
 
 
+def salvage_faulty_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The recordings and ICP time that each faulty export yields without its bad messages."""
+    return salvage(load(spark, data_dir, "wave_messages"), out_dir or fresh_folder(spark, "salvage"))
+
+
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's messages in time order, and how far each one was from its place."""
     return messages.order_messages(load(spark, data_dir, "wave_messages"))

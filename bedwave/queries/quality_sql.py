@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`bedwave.queries.quality`."""
 
-from bedwave.queries.terms_sql import DECODED, KNOWN_TYPES, PRESSURE, allowed, is_integer
+from bedwave.queries.terms_sql import DECODED, KNOWN_TYPES, PRESSURE, SCANNED, allowed, is_integer
 
 _CHANNEL = "file_path, wave_label, channel_id"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -21,6 +21,20 @@ FROM (SELECT *, list_position({allowed("data_type")}, false) AS place FROM token
 WHERE len(reasons) > 0
 """
 
+SALVAGE_FAULTY_EXPORTS = f"""
+WITH faulty AS (WITH {SCANNED} SELECT file_path, fault FROM files WHERE fault IS NOT NULL),
+rejected AS ({QUARANTINE_MESSAGES}),
+clean AS (SELECT * FROM wave_messages ANTI JOIN rejected USING (file_path, row_index)),
+rescanned AS (WITH wave_messages AS (FROM clean), {SCANNED} FROM summary)
+SELECT file_path, fault, n_rejected, count(verdict) AS n_recordings,
+    count(*) FILTER (verdict = 'pass') AS n_passing,
+    coalesce(sum(icp_time_us), 0)::BIGINT AS icp_time_us
+FROM faulty
+JOIN (SELECT file_path, count(*) AS n_rejected FROM rejected GROUP BY 1) USING (file_path)
+LEFT JOIN rescanned USING (file_path)
+GROUP BY ALL
+"""
+
 ORDER_MESSAGES = """
 SELECT file_path, row_index, neuron_time,
     row_number() OVER (PARTITION BY file_path ORDER BY neuron_time NULLS FIRST, row_index)

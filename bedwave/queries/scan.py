@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedwave.distributed.tasks import on_all_cores
 from bedwave.domain import PRESSURE_LABEL, FileSelection, ScanRules
 from bedwave.operators import manifest
 from bedwave.operators.batches import files_to_retry
@@ -22,6 +23,10 @@ def manifest_sheet(spark: SparkSession, data_dir: str) -> str:
     return sheet
 
 
+def _inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(load(spark, data_dir, "inbox_files"), "file_path")
+
+
 def select_scan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pressure exports to scan, with paths that the cluster can open."""
     sheet = read_manifest(spark, manifest_sheet(spark, data_dir))
@@ -105,20 +110,20 @@ def validate_inbox_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Check raw export files for damage and schema drift before they are scanned."""
-    files = load(spark, data_dir, "inbox_files")
+    files = _inbox_files(spark, data_dir)
     return inbox.validate_inbox(files, out_dir or fresh_folder(spark, "inbox"))
 
 
 def ingest_inbox_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw export files of differing schemas into one message table."""
     store = BatchStore(spark, out_dir or fresh_folder(spark, "inbox"))
-    return inbox.ingest_inbox(load(spark, data_dir, "inbox_files"), store).messages
+    return inbox.ingest_inbox(_inbox_files(spark, data_dir), store).messages
 
 
 def scan_inbox_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole scan on raw export files, from their bytes to the summary and error tables."""
     targets = ScanTargets.under(out_dir or fresh_folder(spark, "inbox"))
-    return inbox.scan_inbox(load(spark, data_dir, "inbox_files"), targets).summary
+    return inbox.scan_inbox(_inbox_files(spark, data_dir), targets).summary
 
 
 def manifest_reconciliation(

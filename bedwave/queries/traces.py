@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.operators import traces
 from bedwave.operators.messages import select_channel
-from bedwave.plans.traces import export_encounter_traces, export_picked_traces
+from bedwave.plans.traces import export_encounter_traces, picked_traces, store_plots, store_traces
 from bedwave.sources.storage import fresh_folder
 from bedwave.sources.tables import load
 
@@ -28,15 +28,24 @@ def trace_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.trace_envelope(_icp_lead(spark, data_dir))
 
 
+def _second_last_traces(spark: SparkSession, data_dir: str) -> traces.Traces:
+    messages = load(spark, data_dir, "wave_messages")
+    cohort = load(spark, data_dir, "cohort_encounters")
+    return picked_traces(traces.keyed_recordings(messages), cohort, messages=messages)
+
+
 def cohort_trace_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the ICP trace of each study encounter's second-last recording, for review."""
-    return export_picked_traces(
-        load(spark, data_dir, "wave_messages"),
-        load(spark, data_dir, "cohort_encounters"),
-        out_dir or fresh_folder(spark, "traces"),
-    ).samples
+    picked = _second_last_traces(spark, data_dir)
+    return store_traces(picked, out_dir or fresh_folder(spark, "traces")).samples
+
+
+def cohort_trace_plots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Draw the ICP trace of each study encounter's second-last recording as an SVG picture."""
+    picked = _second_last_traces(spark, data_dir)
+    return store_plots(picked, out_dir or fresh_folder(spark, "traces"))
 
 
 def cohort_encounter_traces(

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A scan task meets many channels; with the default of 128 it would sort all its messages.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # Jobs that loop or stream reuse their compiled code only if the cache can hold it all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedwave.distributed.tasks import shuffle_tasks
 from bedwave.schemas import ERRORS, EXPORT_NAMES, INBOX, MESSAGES, Schema, ddl
 
 # A file on a drive is cut at row-group borders into parts of about this many messages.
@@ -205,16 +206,9 @@ def _read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield export.notice()
 
 
-def _on_all_cores(inbox: DataFrame) -> DataFrame:
-    """Unpacking costs far more per byte than a scan, so a compact inbox is spread out first."""
-    files = inbox.select(*INBOX)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
-
-
 def check_inbox(inbox: DataFrame) -> DataFrame:
     """A row per file with ``file_status``, ``n_messages``, ``bad_columns`` and any error."""
-    checked = _on_all_cores(inbox).mapInArrow(_check_inbox, ddl(_CHECKED))
+    checked = inbox.select(*INBOX).mapInArrow(_check_inbox, ddl(_CHECKED))
     was_read = F.col("error_code").isNull() | (F.col("error_code") == "bad_schema")
     healthy = F.when(F.col("n_messages") == 0, "no_rows").otherwise("ok")
     return checked.select(
@@ -227,7 +221,7 @@ def check_inbox(inbox: DataFrame) -> DataFrame:
 
 def read_inbox(inbox: DataFrame) -> DataFrame:
     """The messages of files that are given as bytes. A bad file gives only its notice."""
-    files = _on_all_cores(inbox)
+    files = inbox.select(*INBOX)
     return files.mapInArrow(lambda batches: _in_larger_batches(_read_inbox(batches)), ddl(_READ))
 
 
@@ -237,10 +231,7 @@ def read_messages(files: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     The paths are never collected, and the row groups of a long file are shared out over tasks.
     A file that is damaged in places therefore gives some messages besides its notice.
     """
-    spark = files.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    tasks = shuffle_tasks(files)
     paths = files.select("file_path").dropna().repartition(tasks, "file_path").distinct()
     parts = paths.mapInArrow(lambda batches: _cut_into_parts(batches, part_rows), ddl(_PARTS))
     return parts.repartition(tasks, "file_path", "first_row").mapInArrow(

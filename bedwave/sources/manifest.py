@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.schemas import MANIFEST, ddl
-from bedwave.sources.storage import literal_path
+from bedwave.sources.storage import Location, literal_path
 from bedwave.sources.tables import protect_inputs
 
 # The header of the sheet, in the order of the manifest's columns.
@@ -21,15 +21,16 @@ _DIALECT = {
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The sheet at ``path``, a file or a folder of parts. A wrong header is an error.
 
-    An empty field is null and a quoted empty field is empty text.
+    An empty field is null and a quoted empty field is empty text. A single file is shared out
+    over tasks by lines, so only the parts of a folder may have line breaks inside fields.
     """
-    reader = spark.read.schema(ddl(_SHEET)).options(**_DIALECT)
-    sheet = reader.csv(literal_path(path), enforceSchema=False, multiLine=True, nullValue="\0")
+    reader = spark.read.schema(ddl(_SHEET)).options(**_DIALECT, enforceSchema=False, nullValue="\0")
+    sheet = reader.csv(literal_path(path), multiLine=Location(spark, path).is_folder())
     return sheet.toDF(*MANIFEST)
 
 
 def write_manifest(manifest: DataFrame, target: str) -> None:
     """Replace the sheet at ``target``."""
-    protect_inputs(manifest, target)
+    protect_inputs([target], manifest)
     sheet = manifest.select(*MANIFEST).toDF(*_SHEET)
     sheet.write.options(**_DIALECT).csv(target, mode="overwrite")

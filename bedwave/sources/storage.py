@@ -54,6 +54,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The entries of the folder, ascending; none if there is no such folder."""
         if not self.exists():

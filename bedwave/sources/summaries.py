@@ -1,6 +1,8 @@
 """Summary and error files of earlier runs, in the current layout or the older one."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,48 +35,54 @@ OLDER_SUMMARY_NAMES = {
 OLDER_ERROR_NAMES = {"file_path": ("file",), "error_detail": ("error", "err")}
 
 
+def _by_layout(spark: SparkSession, paths: Sequence[str]) -> list[tuple[Schema, list[str]]]:
+    """The paths grouped by the columns that they store, so that each layout needs one scan."""
+    layouts = defaultdict(list)
+    for path in paths:
+        layouts[tuple(spark.read.parquet(literal_path(path)).dtypes)].append(path)
+    return [(dict(columns), group) for columns, group in layouts.items()]
+
+
 def _read_by_name(
-    spark: SparkSession, path: str, schema: Schema, older_names: Mapping[str, tuple[str, ...]]
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: Schema,
+    older_names: Mapping[str, tuple[str, ...]],
+    defaults: Mapping[str, str],
 ) -> DataFrame:
-    """Read one batch under the declared schema, after checking that it has every column.
+    """Bring batches to the declared schema, after checking that each has every column.
 
-    The check is needed because a declared column that a file lacks would be read as nulls.
+    The check is needed because a declared column that a file lacks would be read as nulls. Older
+    files took their types from their values, so their ids may be numbers and their times zoned.
     """
-    stored = dict(spark.read.parquet(literal_path(path)).dtypes)
-    found = {
-        column: next((name for name in (column, *older_names.get(column, ())) if name in stored), "")
-        for column in schema
-    }
-    if lacking := [column for column, name in found.items() if not name]:
-        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
-
-    # Older files took their types from their values: ids may be numbers, and times zoned.
-    rows = read_parquet(spark, {name: stored[name] for name in found.values()}, path).toDF(*schema)
-    return rows.select(
-        [
-            (interval_micros(column) if kind.startswith("interval") else F.col(column))
-            .cast(schema[column])
-            .alias(column)
-            for column, kind in rows.dtypes
-        ]
-    )
-
-
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """One run's summary table, with columns matched by their current or older name.
+    tables = [read_parquet(spark, schema)]
+    for stored, group in _by_layout(spark, paths):
+        columns = []
+        for column, kind in schema.items():
+            found = [name for name in (column, *older_names.get(column, ())) if name in stored]
+            if found:
+                is_interval = stored[found[0]].startswith("interval")
+                value = (interval_micros if is_interval else F.col)(f"`{found[0]}`")
+            elif column in defaults:
+                value = F.lit(defaults[column])
+            else:
+                raise ValueError(f"{group[0]} lacks the column {column}")
+            columns.append(value.cast(kind).alias(column))
+        tables.append(read_parquet(spark, stored, *group).select(columns))
+    return reduce(DataFrame.union, tables)
+
+
+def read_summary(spark: SparkSession, *paths: str) -> DataFrame:
+    """The rows of the summary tables of some runs, with columns matched by current or older name.
 
     The ICP time may be stored as whole microseconds, as a microsecond duration or as an interval.
 
     Raises:
-        ValueError: if a column is lacking.
+        ValueError: if a table lacks a column.
     """
-    return _read_by_name(spark, path, SUMMARY, OLDER_SUMMARY_NAMES)
+    return _read_by_name(spark, paths, SUMMARY, OLDER_SUMMARY_NAMES, defaults={})
 
 
-def read_errors(spark: SparkSession, path: str) -> DataFrame:
-    """One run's error table. The rows of an older file count as ``unreadable``, to be retried."""
-    if "error_code" in spark.read.parquet(literal_path(path)).columns:
-        return _read_by_name(spark, path, ERRORS, {})
-    uncoded = {column: ERRORS[column] for column in OLDER_ERROR_NAMES}
-    errors = _read_by_name(spark, path, uncoded, OLDER_ERROR_NAMES)
-    return errors.withColumn("error_code", F.lit("unreadable")).select(*ERRORS)
+def read_errors(spark: SparkSession, *paths: str) -> DataFrame:
+    """The rows of the error tables of some runs. Those without a code count as ``unreadable``."""
+    return _read_by_name(spark, paths, ERRORS, OLDER_ERROR_NAMES, {"error_code": "unreadable"})

@@ -1,6 +1,6 @@
 """Parquet tables, always read with a declared schema."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,24 +28,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _as_folder(location: Location) -> str:
+    return location.absolute().rstrip("/") + "/"
+
+
 def refuse_overlap(spark: SparkSession, target: str, others: Iterable[str]) -> None:
     """Raise ``ValueError`` if the target is, holds or lies inside one of the other paths."""
-    written = Location(spark, target).absolute().rstrip("/") + "/"
+    written = _as_folder(Location(spark, target))
     for other in others:
-        used = Location(spark, other).absolute().rstrip("/") + "/"
+        used = _as_folder(Location(spark, other))
         if used.startswith(written) or written.startswith(used):
             raise ValueError(f"writing to {target} would damage {other}")
 
 
-def protect_inputs(rows: DataFrame, target: str) -> None:
-    """Raise ``ValueError`` if replacing the target would take away files that the rows need."""
-    location = Location(rows.sparkSession, target)
-    if not location.exists():
-        return
-    written = location.absolute().rstrip("/") + "/"
-    for uri in rows.inputFiles():
-        if f"{unquote(uri).replace(':///', ':/', 1)}/".startswith(written):
-            raise ValueError(f"writing to {target} would damage {unquote(uri)}")
+def protect_inputs(targets: Sequence[str], *inputs: DataFrame | None) -> None:
+    """Raise ``ValueError`` if replacing a target would take away files that an input reads."""
+    for rows in (rows for rows in inputs if rows is not None):
+        locations = [Location(rows.sparkSession, target) for target in targets]
+        replaced = tuple(_as_folder(location) for location in locations if location.exists())
+        for path in map(unquote, rows.inputFiles() if replaced else ()):
+            if f"{path.replace(':///', ':/', 1)}/".startswith(replaced):
+                raise ValueError(f"writing to {' and '.join(targets)} would damage {path}")
 
 
 def write_table(rows: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
@@ -53,6 +56,6 @@ def write_table(rows: DataFrame, target: str, partition_by: str | None = None) -
 
     A target that the rows are read from is refused: Spark would clear it before reading it.
     """
-    protect_inputs(rows, target)
+    protect_inputs([target], rows)
     rows.write.parquet(target, mode="overwrite", partitionBy=partition_by)
     return read_parquet(rows.sparkSession, dict(rows.dtypes), target)

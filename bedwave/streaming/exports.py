@@ -1,9 +1,14 @@
 """Loading and scanning exports as they arrive, and keeping a study's totals current."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from bedwave.distributed.tasks import on_all_cores
 from bedwave.domain import RECORDING, ScanRules
 from bedwave.operators.channels import (
     TALLY,
@@ -32,6 +37,12 @@ from bedwave.sources.tables import read_parquet
 from bedwave.streaming.jobs import StoredStream, StreamJob
 
 
+def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a flood of copies before the shuffle, which a stream's ``dropDuplicates`` doesn't."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+
 class MessageIngest(StreamJob):
     """Loads messages into one Parquet table, dropping exact resends however late they come.
 
@@ -44,7 +55,8 @@ class MessageIngest(StreamJob):
         # JSON tells null from empty text, but would cut times down to milliseconds.
         content = F.to_json(F.array(*(F.col(name).cast("string") for name in self.schema)))
         digested = messages.select(*self.schema, F.unhex(F.sha2(content, 256)).alias("digest"))
-        first_seen = digested.dropDuplicates(["digest"]).drop("digest")
+        thinned = digested.mapInArrow(_drop_nearby_copies, digested.schema)
+        first_seen = thinned.dropDuplicates(["digest"]).drop("digest")
         return first_seen.writeStream.format("parquet").option("path", f"{self.folder}/messages")
 
     def result(self) -> DataFrame:
@@ -61,8 +73,11 @@ class InboxScan(StoredStream):
         self.rules = rules
 
     def apply(self, inbox: DataFrame, batch: Batch) -> None:
-        new = inbox.join(finished_files(self.store), "file_path", "left_anti")
-        add_scan(batch, new, summarize(read_inbox(new), self.rules))
+        def unseen(files: DataFrame) -> DataFrame:
+            return files.join(finished_files(self.store), "file_path", "left_anti")
+
+        messages = read_inbox(unseen(on_all_cores(inbox, "file_path")))
+        add_scan(batch, unseen(inbox), summarize(messages, self.rules))
 
     def result(self) -> DataFrame:
         """What the stored tables hold about each file that has landed."""
@@ -145,7 +160,7 @@ class LiveCohortTotals(StoredStream):
         new = apply_runs(batch, runs)
         # A rescan can move a recording to another encounter, so the one it leaves is redone too.
         old = batch.before(LATEST).join(new.select(*RECORDING), list(RECORDING), "left_semi")
-        touched = filter_cohort(new.select("csn").union(old.select("csn")), self.cohort)
-        touched = materialize(touched.distinct())
+        touched = filter_cohort(new.unionByName(old), self.cohort)
+        touched = materialize(touched.select("csn").distinct())
         totals = encounter_totals(filter_cohort(batch.after(LATEST), touched))
         batch.write(self.table, totals, replacing=touched)

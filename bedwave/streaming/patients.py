@@ -26,16 +26,22 @@ _MEANS = Table(
 )
 
 
+def _with_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    return join_lookup(rows, limits, ["csn"], "inner", floor_to(F.col("time_us"), HOUR))
+
+
 class PressureAlerts(StoredStream):
     """Raises an alert when an encounter's pressure stays high, and clears it when it is down.
 
-    Nothing before a low reading can affect an alert after it. So a batch only redoes each
-    encounter from the last low reading before the earliest of its new messages.
+    Nothing before a low reading can affect an alert after it. The job notes such *calm times*,
+    and the moment before an encounter's first reading. A batch then redoes each encounter only
+    from the last calm time before its new messages, however long its history is.
     """
 
     raise_above = ICP_RANGE.high
     clear_at = 20
     n_in_a_row = 3
+    calm_times = Table("calm", {"csn": "string", "time_us": "bigint"}, keys=("csn", "time_us"))
     table = Table(
         "alerts",
         {
@@ -53,22 +59,32 @@ class PressureAlerts(StoredStream):
 
     def apply(self, means: DataFrame, batch: Batch) -> None:
         time = F.col("time_us")
+        restarts = self._restarts(batch.write(_MEANS, means), batch.before(self.calm_times))
 
-        def with_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
-            return join_lookup(rows, limits, ["csn"], "inner", floor_to(time, HOUR))
-
-        earliest = batch.write(_MEANS, means).groupBy("csn").agg(F.min(time).alias("new_us"))
-        earliest, history = materialize(earliest), batch.after(_MEANS)
-        untouched = drop_resends(with_limit(history, earliest).where(time < F.col("new_us")))
-        lows = untouched.where(F.col("message_mean") <= self.clear_at)
-        last_low = lows.groupBy("csn").agg(F.max(time).alias("low_us"))
-        restarts = materialize(earliest.select("csn").join(last_low, "csn", "left"))
+        def redone(rows: DataFrame) -> DataFrame:
+            return _with_limit(rows, restarts).where(time > F.col("limit_us"))
 
-        is_redone = "low_us IS NULL OR time_us > low_us"
-        readings = drop_resends(with_limit(history, restarts).where(is_redone))
+        # The bound reaches the Parquet scan, which then skips the files of older batches.
+        earliest = restarts.agg(F.min("limit_us")).first()[0]
+        readings = drop_resends(redone(batch.after(_MEANS).where(time > F.lit(earliest))))
+        readings = materialize(readings.select("csn", time, "message_mean"))
         alerts = pressure_alerts(readings, self.raise_above, self.clear_at, self.n_in_a_row)
         stored = batch.before(self.table).withColumn("time_us", to_micros("raised_at"))
-        batch.write(self.table, alerts, replacing=with_limit(stored, restarts).where(is_redone))
+        batch.write(self.table, alerts, replacing=redone(stored))
+
+        lows = readings.where(F.col("message_mean") <= self.clear_at)
+        hourly = lows.groupBy("csn", floor_to(time, HOUR)).agg(F.max(time).alias("time_us"))
+        calm = hourly.select("csn", time).union(restarts)
+        batch.write(self.calm_times, calm, replacing=redone(batch.before(self.calm_times)))
+
+    @staticmethod
+    def _restarts(new: DataFrame, calm_times: DataFrame) -> DataFrame:
+        """Each encounter's last calm time before its new messages, or else the moment before them."""
+        limits = materialize(new.groupBy("csn").agg((F.min("time_us") - 1).alias("limit_us")))
+        usable = _with_limit(calm_times, limits).where("time_us <= limit_us")
+        latest = F.coalesce(F.max("time_us"), F.max("limit_us")).alias("limit_us")
+        candidates = usable.unionByName(limits, allowMissingColumns=True)
+        return materialize(candidates.groupBy("csn").agg(latest))
 
 
 class PerfusionMinutes(StoredStream):
