@@ -6,7 +6,7 @@ equals null and NaN equals NaN.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedwave.domain import RECORDING
@@ -39,18 +39,18 @@ def _copies(summaries: DataFrame, *within: str) -> DataFrame:
     return summaries.groupBy(*within, *SUMMARY).agg(F.count("*").alias("n_copies"))
 
 
-def _duplicate_figures() -> list[Column]:
+def duplicate_counts(summaries: DataFrame, *within: str) -> DataFrame:
+    """All rows, those that deduplication removes, and those without another copy.
+
+    There is one row for each value of the ``within`` columns, or else one for the whole table.
+    """
     n_copies = F.col("n_copies")
-    return [
+    groups = _copies(summaries, *within).groupBy(*within)
+    return groups.agg(
         total(n_copies).alias("n_rows"),
         total(n_copies - 1).alias("n_removed"),
         F.count_if(n_copies == 1).alias("n_once"),
-    ]
-
-
-def duplicate_counts(summaries: DataFrame) -> DataFrame:
-    """One row: all rows, those that deduplication removes, and those without another copy."""
-    return _copies(summaries).agg(*_duplicate_figures())
+    )
 
 
 def duplicate_rows(summaries: DataFrame) -> DataFrame:
@@ -121,12 +121,10 @@ def resolve_paths(summaries: DataFrame, files: DataFrame) -> DataFrame:
 
 def counts_by_batch(summaries: DataFrame, errors: DataFrame) -> DataFrame:
     """Rows, bad files and duplicates within each run, and across all under a null ``batch_id``."""
-    copies = _copies(summaries, "batch_id")
-    overall = copies.groupBy(*SUMMARY).agg(F.sum("n_copies").alias("n_copies"))
     n_bad_files = F.count_distinct("file_path").alias("n_bad_files")
     parts = [
-        copies.groupBy("batch_id").agg(*_duplicate_figures()),
-        overall.agg(*_duplicate_figures()),
+        duplicate_counts(summaries, "batch_id"),
+        duplicate_counts(summaries),
         errors.groupBy("batch_id").agg(n_bad_files),
         errors.agg(n_bad_files),
     ]

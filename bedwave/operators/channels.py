@@ -26,7 +26,7 @@ from bedwave.operators.messages import (
 )
 from bedwave.sources.storage import materialize
 
-# A channel with more message means than this has its median found across tasks.
+# The most values of one channel that are brought together, be they message means or block sums.
 MEANS_PER_TASK = 500_000
 
 # Each figure of a tally: its type, the aggregate that merges it, and its value in one message.
@@ -144,7 +144,8 @@ def channel_stats(measured: DataFrame, attributes: Sequence[str] = ()) -> DataFr
         stats = blocks.groupBy(*CHANNEL).agg(*figures)
         return stats.withColumn("channel_median", sorted_median(F.col("means"))).drop("means")
 
-    blocks = measured.groupBy(*CHANNEL, row_block().alias("block")).agg(*per_block)
+    block = F.pmod(row_block(), F.lit(MEANS_PER_TASK)).alias("block")
+    blocks = measured.groupBy(*CHANNEL, block).agg(*per_block)
     blocks = materialize(blocks.withColumn("mean_total", array_sum(F.col("means"))))
     lengths = blocks.groupBy(*CHANNEL).agg(F.sum("n_means").alias("length"))
     long = lengths.where(F.col("length") > MEANS_PER_TASK)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.domain import RECORDING
 from bedwave.operators.batches import dedup_rows, latest_summaries, union_batches
+from bedwave.operators.reports import encounter_digests, estimate_encounters
 from bedwave.schemas import SUMMARY
 from bedwave.sources.store import Batch, BatchStore, Table
 from bedwave.sources.summaries import read_errors, read_summary
@@ -15,6 +16,7 @@ from bedwave.sources.tables import refuse_overlap, write_table
 log = logging.getLogger(__name__)
 
 LATEST = Table("latest_summaries", {"batch_id": "bigint", **SUMMARY}, keys=RECORDING)
+_DIGESTS = Table("digests", {"batch_id": "bigint", "point_of_care": "string", "digest": "binary"})
 
 
 def merge_summaries(spark: SparkSession, batches: Sequence[str], target: str) -> DataFrame:
@@ -55,3 +57,13 @@ def upsert_runs(store: BatchStore, runs: DataFrame) -> DataFrame:
     with store.new_batch() as batch:
         apply_runs(batch, runs)
     return store.read(LATEST)
+
+
+def count_encounters(store: BatchStore, new_runs: DataFrame) -> DataFrame:
+    """Store digests of the new runs, and estimate the qualifying encounters of all runs so far.
+
+    Earlier runs count through their stored digests alone. Adding a run twice changes nothing.
+    """
+    with store.new_batch() as batch:
+        batch.write(_DIGESTS, encounter_digests(new_runs))
+    return estimate_encounters(store.read(_DIGESTS))

@@ -11,7 +11,7 @@ from bedwave.plans.scan import ScanTargets, store_scan
 from bedwave.schemas import ERRORS, MESSAGES
 from bedwave.sources.exports import check_inbox, read_inbox
 from bedwave.sources.store import BatchStore, Table
-from bedwave.sources.tables import protect_inputs, write_table
+from bedwave.sources.tables import check_targets, write_table
 
 _MESSAGES = Table("messages", MESSAGES)
 _FILES = Table("files", ERRORS, keys=("file_path",))
@@ -26,7 +26,7 @@ class Ingested(NamedTuple):
 
 def validate_inbox(inbox: DataFrame, folder: str) -> DataFrame:
     """Check every file. Writes the findings to ``files`` and the bad files to ``errors``."""
-    protect_inputs([f"{folder}/errors"], inbox)
+    check_targets([f"{folder}/errors"], inbox)
     checked = write_table(check_inbox(inbox), f"{folder}/files")
     write_table(checked.where("error_code IS NOT NULL").select(*ERRORS), f"{folder}/errors")
     return checked.drop("error_code", "error_detail")
@@ -34,7 +34,7 @@ def validate_inbox(inbox: DataFrame, folder: str) -> DataFrame:
 
 def scan_inbox(inbox: DataFrame, targets: ScanTargets, rules: ScanRules = ScanRules()) -> Scan:
     """Scan the files from their bytes, unpacking each once, and store both tables."""
-    protect_inputs(targets, inbox)
+    check_targets(targets, inbox)
     return store_scan(summarize(read_inbox(inbox), rules), targets)
 
 

@@ -13,7 +13,7 @@ from bedwave.sources.exports import read_messages
 from bedwave.sources.manifest import read_manifest
 from bedwave.sources.storage import materialize
 from bedwave.sources.store import Batch, BatchStore, Table
-from bedwave.sources.tables import protect_inputs, refuse_overlap, write_table
+from bedwave.sources.tables import check_targets, refuse_overlap, write_table
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def run_scan(
     """
     for target in targets:
         refuse_overlap(spark, target, [manifest])
-    protect_inputs(targets, messages)
+    check_targets(targets, messages)
     files = listed_files(spark, manifest, selection, first_files)
     return store_scan(scan_files(files, messages, rules), targets)
 
@@ -137,6 +137,6 @@ def scan_resumably(
 ) -> Scan:
     """Scan in batches that are kept in the folder, then store both tables there in one piece."""
     targets = ScanTargets.under(folder)
-    protect_inputs(targets, messages)
+    check_targets(targets, messages)
     store = BatchStore(files.sparkSession, f"{folder}/batches")
     return store_scan(scan_in_batches(files, store, batch_size, messages, rules), targets)

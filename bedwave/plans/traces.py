@@ -16,7 +16,7 @@ from bedwave.operators.plots import plot_traces
 from bedwave.operators.traces import Traces, encounter_traces, file_traces
 from bedwave.sources.exports import read_messages
 from bedwave.sources.storage import Location, materialize
-from bedwave.sources.tables import protect_inputs, read_parquet, write_table
+from bedwave.sources.tables import check_targets, read_parquet, write_table
 
 TRACE_KEYS = ("csn", "file_path")
 
@@ -80,7 +80,7 @@ def export_encounter_traces(
 
     Folders are named by a checksum, since an id may be any text.
     """
-    protect_inputs([target], messages, cohort)
+    check_targets([target], messages, cohort)
     series = encounter_traces(readings(cohort_messages(messages, cohort), lead))
     stored = write_table(series.withColumn("encounter", F.crc32("csn")), target, "encounter")
     return stored.drop("encounter")

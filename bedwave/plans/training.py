@@ -11,7 +11,7 @@ from bedwave.models.classifier import fit_classifier, labelled_channels, score_c
 from bedwave.models.features import TEST_FROM
 from bedwave.models.forecast import fit_forecaster, forecast, forecast_examples
 from bedwave.operators.messages import readings
-from bedwave.sources.storage import materialize
+from bedwave.sources.storage import Location, materialize
 
 
 def classify_channels(
@@ -21,6 +21,8 @@ def classify_channels(
 
     ``model_path`` must be new, so that a model that is in use is never replaced.
     """
+    if Location(messages.sparkSession, model_path).exists():
+        raise ValueError(f"there is a model at {model_path} already")
     channels = materialize(labelled_channels(messages, reviews, test_from))
     model = fit_classifier(channels)
     if model is not None:

@@ -6,27 +6,23 @@ from pyspark.sql import functions as F
 from bedwave.operators import batches
 from bedwave.operators.manifest import rewrite_paths
 from bedwave.plans.batches import upsert_runs, write_deduplicated
-from bedwave.sources.storage import fresh_folder
+from bedwave.sources.storage import output_path
 from bedwave.sources.store import BatchStore
 from bedwave.sources.tables import load, write_table
 
 
-def _target(spark: SparkSession, out_dir: str | None, table: str) -> str:
-    return f"{out_dir or fresh_folder(spark, 'batches')}/{table}"
-
-
 def merge_error_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Combine the errors of all runs, and show which failures a later run has cleared."""
-    errors = write_table(load(spark, data_dir, "stored_errors"), _target(spark, out_dir, "errors"))
+    errors = write_table(load(spark, data_dir, "stored_errors"), output_path(spark, out_dir, "errors"))
     return batches.error_history(errors, load(spark, data_dir, "stored_summaries"))
 
 
 def dedup_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The summaries without the repeats that overlapping runs leave behind."""
     summaries = load(spark, data_dir, "stored_summaries")
-    return write_deduplicated(summaries, _target(spark, out_dir, "deduplicated"))
+    return write_deduplicated(summaries, output_path(spark, out_dir, "deduplicated"))
 
 
 def duplicate_summaries(
@@ -34,7 +30,7 @@ def duplicate_summaries(
 ) -> DataFrame:
     """Every copy of each repeated summary row with its run, to see where repeats come from."""
     summaries = load(spark, data_dir, "stored_summaries").drop("scan_mode")
-    return write_table(batches.duplicate_rows(summaries), _target(spark, out_dir, "duplicates"))
+    return write_table(batches.duplicate_rows(summaries), output_path(spark, out_dir, "duplicates"))
 
 
 def upsert_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +39,7 @@ def upsert_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The older half of the runs is applied first, and the newer half on top of it.
     """
     runs = load(spark, data_dir, "stored_summaries")
-    store = BatchStore(spark, _target(spark, out_dir, "latest"))
+    store = BatchStore(spark, output_path(spark, out_dir, "latest"))
     oldest, newest = runs.agg(F.min("batch_id"), F.max("batch_id")).fillna(0).first()
     is_older = F.col("batch_id") <= (oldest + newest) // 2
     upsert_runs(store, runs.where(is_older))
@@ -56,7 +52,7 @@ def repair_summary_paths(
     """Replace the shortened paths that some runs stored by full paths from the manifest."""
     summaries = load(spark, data_dir, "stored_summaries").drop("scan_mode")
     files = rewrite_paths(load(spark, data_dir, "wave_manifest"))
-    return write_table(batches.resolve_paths(summaries, files), _target(spark, out_dir, "repaired"))
+    return write_table(batches.resolve_paths(summaries, files), output_path(spark, out_dir, "repaired"))
 
 
 def compare_scan_modes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bedwave.domain import CHANNEL, RECORDING
 from bedwave.functions.conditions import is_pressure
 from bedwave.operators import channels, messages, statistics
-from bedwave.sources.storage import fresh_folder
+from bedwave.sources.storage import output_path
 from bedwave.sources.tables import load, write_table
 
 
@@ -45,7 +45,7 @@ def qualifying_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store all messages of the channels that qualify as ICP, as a data set for later studies."""
-    target = f"{out_dir or fresh_folder(spark, 'qualifying')}/messages"
+    target = output_path(spark, out_dir, "messages")
     return write_table(channels.qualifying_messages(_labelled(spark, data_dir)), target)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bedwave.models.clusters import channel_points, cluster_channels
 from bedwave.models.thresholds import fit_ranges
 from bedwave.plans import training
-from bedwave.sources.storage import fresh_folder, materialize
+from bedwave.sources.storage import materialize, output_path
 from bedwave.sources.tables import load
 
 
@@ -16,7 +16,7 @@ def icp_channel_classifier(
     return training.classify_channels(
         load(spark, data_dir, "wave_messages"),
         load(spark, data_dir, "channel_reviews"),
-        f"{out_dir or fresh_folder(spark, 'models')}/classifier",
+        output_path(spark, out_dir, "classifier"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.operators import messages, quality
 from bedwave.plans.quarantine import quarantine, salvage
-from bedwave.sources.storage import fresh_folder
+from bedwave.sources.storage import fresh_folder, output_path
 from bedwave.sources.tables import load
 
 
@@ -12,7 +12,7 @@ def quarantine_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Set single bad messages aside with their reasons, so that the rest of a file can be used."""
-    target = f"{out_dir or fresh_folder(spark, 'quarantine')}/messages"
+    target = output_path(spark, out_dir, "messages")
     rejected = quarantine(load(spark, data_dir, "wave_messages"), target).rejected
     return rejected.select("file_path", "row_index", "reasons", "first_bad_pos", "first_bad_token")
 

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bedwave.operators import reports
 from bedwave.operators.batches import dedup_rows, latest_summaries
 from bedwave.operators.summary import with_coverage
-from bedwave.sources.storage import fresh_folder
-from bedwave.sources.tables import load, write_table
+from bedwave.plans.batches import count_encounters
+from bedwave.sources.storage import output_path
+from bedwave.sources.store import BatchStore
+from bedwave.sources.tables import load
 
 
 def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,5 @@ def approx_qualifying_encounters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The qualifying encounters per unit and overall, estimated from small stored digests."""
-    digests = reports.encounter_digests(load(spark, data_dir, "stored_summaries"))
-    target = f"{out_dir or fresh_folder(spark, 'reports')}/digests"
-    return reports.estimate_encounters(write_table(digests, target))
+    store = BatchStore(spark, output_path(spark, out_dir, "encounters"))
+    return count_encounters(store, load(spark, data_dir, "stored_summaries"))

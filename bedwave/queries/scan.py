@@ -11,7 +11,7 @@ from bedwave.operators.summary import file_outcomes, find_errors, with_coverage
 from bedwave.plans import inbox
 from bedwave.plans.scan import ScanTargets, listed_files, run_scan, scan_files, store_scan
 from bedwave.sources.manifest import read_manifest, write_manifest
-from bedwave.sources.storage import fresh_folder, materialize
+from bedwave.sources.storage import fresh_folder, materialize, output_path
 from bedwave.sources.store import BatchStore
 from bedwave.sources.tables import load, write_table
 
@@ -79,7 +79,7 @@ def trial_scan(
     scan = run_scan(
         spark,
         manifest_sheet(spark, data_dir),
-        ScanTargets.under(f"{out_dir or fresh_folder(spark, 'scan')}/trial"),
+        ScanTargets.under(output_path(spark, out_dir, "trial")),
         messages=load(spark, data_dir, "wave_messages"),
         first_files=n_files,
     )
@@ -92,7 +92,7 @@ def retry_failed_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     summaries = load(spark, data_dir, "stored_summaries")
     runs = errors.select("batch_id").union(summaries.select("batch_id"))
     batch_id = (runs.agg(F.max("batch_id")).first()[0] or 0) + 1
-    targets = ScanTargets.under(f"{out_dir or fresh_folder(spark, 'retry')}/batch-{batch_id}")
+    targets = ScanTargets.under(output_path(spark, out_dir, f"batch-{batch_id}"))
 
     files = materialize(files_to_retry(errors, summaries))
     scan = store_scan(scan_files(files, load(spark, data_dir, "wave_messages")), targets)
@@ -131,7 +131,7 @@ def manifest_reconciliation(
 ) -> DataFrame:
     """Check the manifest against the labels that the exports really hold; write a fresh one."""
     labels = materialize(manifest.list_labels(load(spark, data_dir, "wave_messages")))
-    sheet = f"{out_dir or fresh_folder(spark, 'reconciled')}/manifest"
+    sheet = output_path(spark, out_dir, "manifest")
     write_manifest(labels.dropna(subset="wave_label"), sheet)
     listed = manifest.rewrite_paths(load(spark, data_dir, "wave_manifest"))
     return manifest.reconcile_manifest(listed, labels)

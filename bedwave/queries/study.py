@@ -7,7 +7,7 @@ from bedwave.operators.batches import dedup_rows, latest_summaries
 from bedwave.plans.study import Study, refresh_study, study_totals
 from bedwave.queries.scan import manifest_sheet
 from bedwave.sources.cohort import read_cohort
-from bedwave.sources.storage import fresh_folder
+from bedwave.sources.storage import fresh_folder, output_path
 from bedwave.sources.tables import load, table_path, write_table
 
 
@@ -38,7 +38,7 @@ def cohort_extract(
 
     ``encounters`` is a JSON list or the path of a table; by default, the folder's cohort.
     """
-    target = f"{out_dir or fresh_folder(spark, 'study')}/cohort_rows"
+    target = output_path(spark, out_dir, "cohort_rows")
     return write_table(_cohort_rows(spark, data_dir, encounters), target)
 
 

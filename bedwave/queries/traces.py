@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bedwave.operators import traces
 from bedwave.operators.messages import select_channel
 from bedwave.plans.traces import export_encounter_traces, picked_traces, store_plots, store_traces
-from bedwave.sources.storage import fresh_folder
+from bedwave.sources.storage import fresh_folder, output_path
 from bedwave.sources.tables import load
 
 
@@ -55,5 +55,5 @@ def cohort_encounter_traces(
     return export_encounter_traces(
         load(spark, data_dir, "wave_messages"),
         load(spark, data_dir, "cohort_encounters"),
-        f"{out_dir or fresh_folder(spark, 'traces')}/encounters",
+        output_path(spark, out_dir, "encounters"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.schemas import MANIFEST, ddl
 from bedwave.sources.storage import Location, literal_path
-from bedwave.sources.tables import protect_inputs
+from bedwave.sources.tables import check_targets
 
 # The header of the sheet, in the order of the manifest's columns.
 _SHEET = {"label": "string", "count": "bigint", "file": "string"}
@@ -31,6 +31,6 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def write_manifest(manifest: DataFrame, target: str) -> None:
     """Replace the sheet at ``target``."""
-    protect_inputs([target], manifest)
+    check_targets([target], manifest)
     sheet = manifest.select(*MANIFEST).toDF(*_SHEET)
     sheet.write.options(**_DIALECT).csv(target, mode="overwrite")

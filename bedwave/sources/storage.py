@@ -29,6 +29,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/bedwave/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where the output called ``name`` goes: into ``out_dir``, or else into a new shared folder."""
+    return f"{out_dir}/{name}" if out_dir else fresh_folder(spark, name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)

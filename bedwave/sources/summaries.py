@@ -4,10 +4,10 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedwave.functions.times import interval_micros
+from bedwave.functions.times import from_micros, interval_micros
 from bedwave.schemas import ERRORS, SUMMARY, Schema
 from bedwave.sources.storage import literal_path
 from bedwave.sources.tables import read_parquet
@@ -43,6 +43,13 @@ def _by_layout(spark: SparkSession, paths: Sequence[str]) -> list[tuple[Schema,
     return [(dict(columns), group) for columns, group in layouts.items()]
 
 
+def _stored_value(name: str, kind: str) -> Column:
+    """The column, with an interval as microseconds and a zoned time as UTC wall-clock time."""
+    if kind.startswith("interval"):
+        return interval_micros(name)
+    return from_micros(F.unix_micros(name)) if kind == "timestamp" else F.col(name)
+
+
 def _read_by_name(
     spark: SparkSession,
     paths: Sequence[str],
@@ -61,8 +68,7 @@ def _read_by_name(
         for column, kind in schema.items():
             found = [name for name in (column, *older_names.get(column, ())) if name in stored]
             if found:
-                is_interval = stored[found[0]].startswith("interval")
-                value = (interval_micros if is_interval else F.col)(f"`{found[0]}`")
+                value = _stored_value(f"`{found[0]}`", stored[found[0]])
             elif column in defaults:
                 value = F.lit(defaults[column])
             else:

@@ -1,5 +1,6 @@
 """Parquet tables, always read with a declared schema."""
 
+import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from bedwave.schemas import TABLES, Schema, ddl
 from bedwave.sources.storage import Location, literal_path
 
+# What an unfinished write leaves in its folder.
+_WRITTEN_BY_SPARK = re.compile(r"_temporary|[.]?part-.*|\w+=.*")
+
 
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     """The rows of the given files or folders; no paths give an empty table."""
@@ -41,14 +45,28 @@ def refuse_overlap(spark: SparkSession, target: str, others: Iterable[str]) -> N
             raise ValueError(f"writing to {target} would damage {other}")
 
 
-def protect_inputs(targets: Sequence[str], *inputs: DataFrame | None) -> None:
-    """Raise ``ValueError`` if replacing a target would take away files that an input reads."""
+def _holds_only_a_table(spark: SparkSession, target: str) -> bool:
+    location = Location(spark, target)
+    if not location.is_folder() or Location(spark, f"{target}/_SUCCESS").exists():
+        return True
+    return all(_WRITTEN_BY_SPARK.fullmatch(name) for name in location.names())
+
+
+def check_targets(targets: Sequence[str], *inputs: DataFrame | None) -> None:
+    """Raise ``ValueError`` unless replacing the targets would take away only earlier output.
+
+    That rules out files which an input reads, and folders that hold more than a table.
+    """
     for rows in (rows for rows in inputs if rows is not None):
-        locations = [Location(rows.sparkSession, target) for target in targets]
-        replaced = tuple(_as_folder(location) for location in locations if location.exists())
-        for path in map(unquote, rows.inputFiles() if replaced else ()):
-            if f"{path.replace(':///', ':/', 1)}/".startswith(replaced):
-                raise ValueError(f"writing to {' and '.join(targets)} would damage {path}")
+        spark = rows.sparkSession
+        existing = [target for target in targets if Location(spark, target).exists()]
+        read = [unquote(uri).replace(":///", ":/", 1) for uri in existing and rows.inputFiles()]
+        for target in existing:
+            folder = _as_folder(Location(spark, target))
+            if endangered := [path for path in read if f"{path}/".startswith(folder)]:
+                raise ValueError(f"writing to {target} would damage {endangered[0]}")
+            if not _holds_only_a_table(spark, target):
+                raise ValueError(f"writing to {target} would damage files that are not a table")
 
 
 def write_table(rows: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
@@ -56,6 +74,6 @@ def write_table(rows: DataFrame, target: str, partition_by: str | None = None) -
 
     A target that the rows are read from is refused: Spark would clear it before reading it.
     """
-    protect_inputs([target], rows)
+    check_targets([target], rows)
     rows.write.parquet(target, mode="overwrite", partitionBy=partition_by)
     return read_parquet(rows.sparkSession, dict(rows.dtypes), target)

@@ -1,6 +1,6 @@
 """Writing tables safely, reading older files, and the batch store."""
 
-from datetime import timedelta
+from datetime import UTC, timedelta
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from bedwave.sources.storage import shared_folder
 from bedwave.sources.store import BatchStore, Table
 from bedwave.sources.summaries import OLDER_SUMMARY_NAMES, read_summary
 from bedwave.sources.tables import write_table
-from tests.support import arrow_table, assert_rows, assert_same_table, frame, summary_row
+from tests.support import arrow_table, assert_rows, assert_same_table, frame, settings, summary_row
 
 PAIRS = {"key": "string", "value": "bigint"}
 LOG, STATE = Table("log", PAIRS), Table("state", PAIRS, keys=("key",))
@@ -42,17 +42,26 @@ def test_a_table_is_replaced_but_never_by_a_plan_that_reads_it(spark, tmp_path):
     assert_rows(stored, [("new", 2)])
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
+    (tmp_path / "notes.txt").write_text("keep me")
+    assert write_table(pairs(spark, ("a", 1)), f"{tmp_path}/unfinished").count() == 1
+    with pytest.raises(ValueError, match="not a table"):
+        write_table(pairs(spark, ("a", 1)), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_older_summary_files_merge_with_current_ones(spark, tmp_path):
     row = summary_row(csn=["7001"], bed=[None], channel_means=[float("nan")])
     current = arrow_table(SUMMARY, [row])
-    older = current.drop_columns(["csn", "icp_time_us", "channel_ids"])
-    older = older.append_column("icp_time_us", pa.array([timedelta(seconds=5)], pa.duration("us")))
-    older = older.append_column("csn", [[[7001]]]).append_column("channel_ids", [[[2]]])
+    inferred = {"csn": [7001], "icp_time_us": timedelta(seconds=5)}
+    older = pa.Table.from_pylist([row | inferred | {"end_time": row["end_time"].replace(tzinfo=UTC)}])
     older = older.rename_columns({new: old for new, (old,) in OLDER_SUMMARY_NAMES.items()})
     paths = [str(tmp_path / name) for name in ("current", "older")]
     pq.write_table(current, paths[0])
     pq.write_table(older, paths[1])
-    merged = merge_summaries(spark, [*paths, paths[0]], str(tmp_path / "merged"))
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        merged = merge_summaries(spark, [*paths, paths[0]], str(tmp_path / "merged"))
     assert_same_table(merged, arrow_table(SUMMARY, [row] * 3))
     with pytest.raises(ValueError, match="would damage"):
         merge_summaries(spark, [str(tmp_path / "merged")], str(tmp_path / "merged" / "inside"))
