@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.domain import ICP_LEAD, ICP_RANGE, FileSelection, Lead, PressureRange, ScanRules
@@ -98,7 +99,7 @@ def _cohort(spark: SparkSession, args: Args) -> None:
 
 
 def _traces(spark: SparkSession, args: Args) -> None:
-    """Write the trace of one recording of each encounter to OUT/traces, and draw it in OUT/plots."""
+    """Write one recording's trace for each encounter to OUT/traces, and draw it in OUT/plots."""
     for table in ("traces", "trace_errors", "plots"):
         refuse_overlap(spark, f"{args.out}/{table}", filter(None, [args.summary, args.messages]))
     nth_last = partial(cohort.nth_last_recording, n=args.nth_last)
@@ -151,9 +152,9 @@ def _add_message_option(parser: argparse.ArgumentParser) -> None:
 def _add_scan_options(parser: argparse.ArgumentParser) -> None:
     _add_drive_options(parser)
     _add_message_option(parser)
-    add = parser.add_argument
+    add, cutoff = parser.add_argument, FileSelection().cutoff
     add("--listed-under", metavar="LABEL", help="only the files listed under this label")
-    add("--cutoff", type=date.fromisoformat, default=FileSelection().cutoff, help="last day to skip")
+    add("--cutoff", type=date.fromisoformat, default=cutoff, help=f"last day to skip: {cutoff}")
     add("--label", action="append", default=[], help="label to summarize; repeat it for several")
     add("--require-labels", action="store_true", help="fail a file that lacks one of the labels")
     add("--range", type=float, nargs=2, default=ICP_RANGE, metavar=("LOW", "HIGH"), help="in mmHg")
@@ -215,7 +216,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(_query)
     sub.add_argument("name", choices=QUERIES, metavar="NAME")
     sub.add_argument("--data", required=True, help="folder with the tables")
-    sub.epilog = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+    purposes = (f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    sub.epilog = "\n".join(purposes)
     return parser
 
 
@@ -227,5 +229,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("bedwave").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"bedwave: {error}\n")

@@ -106,6 +106,7 @@ def find_runs(
     order: Sequence[str],
     continues: Continues,
     merges: Mapping[str, Merge],
+    keep: Column | None = None,
 ) -> DataFrame:
     """Reduce every run of consecutive rows of a key to one row, ordered by ``SLICE`` and ``RUN``.
 
@@ -113,7 +114,9 @@ def find_runs(
         continues: given a function that fetches a column of the previous row, tells whether this
             row continues that row's run. It is also asked of partly merged runs.
         merges: for each column to keep, the aggregate that merges it, such as ``F.sum``.
+        keep: a condition on finished runs; most of the others are then never shuffled.
     """
+    keep = F.lit(True) if keep is None else keep
     rows, partition = _by_slice(sliced, keys)
     in_slice = Window.partitionBy(partition)
     numbered = rows.withColumn(RUN, _run_number(in_slice.orderBy(*order), continues))
@@ -121,14 +124,15 @@ def find_runs(
 
     # Only the first and last piece of a slice can go on in another; the rest are scattered.
     is_inner = (F.col(RUN) > F.min(RUN).over(in_slice)) & (F.col(RUN) < F.max(RUN).over(in_slice))
-    pieces = pieces.withColumn("inside", F.when(is_inner, F.col(RUN) * 2**31 + F.col(SLICE)))
+    pieces = pieces.withColumn("inside", F.when(is_inner, F.concat_ws(":", SLICE, RUN)))
+    pieces = pieces.where(F.col("inside").isNull() | keep)
     stitched = _run_number(
         Window.partitionBy("inside", *keys).orderBy(SLICE, RUN),
         lambda previous: (previous(SLICE) != F.col(SLICE)) & continues(previous),
     )
     runs = pieces.withColumn("stitched", stitched).groupBy("inside", *keys, "stitched")
     place = [F.min(SLICE).alias(SLICE), F.min_by(RUN, SLICE).alias(RUN)]
-    return runs.agg(*place, *_merged(merges)).drop("inside", "stitched")
+    return runs.agg(*place, *_merged(merges)).where(keep).drop("inside", "stitched")
 
 
 def number_runs(runs: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -33,7 +33,8 @@ def forecast_examples(readings: DataFrame, test_from: date = TEST_FROM) -> DataF
     )
     in_order = Window.partitionBy(CLOCK_BLOCK, "csn").orderBy(minute)
     lags = range(1, _HISTORY + 1)
-    levels, medians = ([F.lag(name, n).over(in_order) for n in lags] for name in ("level", "median"))
+    levels = [F.lag("level", n).over(in_order) for n in lags]
+    medians = [F.lag("median", n).over(in_order) for n in lags]
     closing = F.lag(F.coalesce("closing", "median")).over(in_order)
     baseline = sum(levels) / _HISTORY
     past = [bounded(figure - baseline, _GREATEST_CHANGE) for figure in (closing, *medians)]

@@ -24,8 +24,10 @@ def fit_ranges(
     Ties go to the range that is nearest to the default. Against whole bounds only the floor and
     ceiling of a level matter, so the ranges are tried on a small histogram per facility.
     """
-    channels = numeric_messages(messages.where(is_pressure())).groupBy(*PRESSURE_CHANNEL)
-    channels = channels.agg(F.avg("message_mean").alias("level"), F.min("facility").alias("facility"))
+    numeric = numeric_messages(messages.where(is_pressure()))
+    channels = numeric.groupBy(*PRESSURE_CHANNEL).agg(
+        F.avg("message_mean").alias("level"), F.min("facility").alias("facility")
+    )
     reviewed = channels.dropna(subset="facility").join(
         deciding_reviews(reviews), list(PRESSURE_CHANNEL)
     )

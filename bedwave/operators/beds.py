@@ -38,13 +38,13 @@ def _occupancy(messages: DataFrame) -> DataFrame:
     according to one file.
     """
     keys = [*BED, "csn"]
-    presences = _placed(messages).groupBy(*keys, "file_path")
-    presences = presences.agg(F.min("neuron_time").alias("came"), F.max("neuron_time").alias("left"))
+    bounds = [F.min("neuron_time").alias("came"), F.max("neuron_time").alias("went")]
+    presences = _placed(messages).groupBy(*keys, "file_path").agg(*bounds)
     events = [
         F.struct(to_micros(time).alias("time_us"), F.lit(change).alias("change"))
-        for time, change in (("came", 1), ("left", -1))
+        for time, change in (("came", 1), ("went", -1))
     ]
-    moments = presences.where("came < `left`").select(*keys, F.inline(F.array(*events)))
+    moments = presences.where("came < went").select(*keys, F.inline(F.array(*events)))
     moments = moments.groupBy(*keys, "time_us").agg(
         F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_new")
     )

@@ -94,7 +94,8 @@ def readings(messages: DataFrame, *leads: Lead) -> DataFrame:
 def order_messages(messages: DataFrame) -> DataFrame:
     """Number each file's messages from 1 by time and by arrival, and tell the difference."""
     keys, one = ["file_path"], F.lit(1)
-    timed = with_running(messages.select(*keys, *TIME_ORDER), keys, TIME_ORDER, sums={"earlier": one})
+    needed = messages.select(*keys, *TIME_ORDER)
+    timed = with_running(needed, keys, TIME_ORDER, sums={"earlier": one})
     blocks = timed.withColumn(SLICE, row_block())
     return with_running_in_slices(blocks, keys, ["row_index"], sums={"arrived": one}).selectExpr(
         "file_path",

@@ -48,9 +48,11 @@ def plot_traces(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     top, bottom = F.col("max_value"), F.col("min_value")
 
+    def depth(value: Column) -> Column:
+        return _HEIGHT * F.coalesce(F.try_divide(top - value, top - bottom), F.lit(0.5))
+
     def stroke(column: Column) -> Column:
-        depths = (F.try_divide(top - column[end], top - bottom) for end in ("min_value", "max_value"))
-        low, high = (_HEIGHT * F.coalesce(depth, F.lit(0.5)) for depth in depths)
+        low, high = depth(column["min_value"]), depth(column["max_value"])
         return F.format_string("%1$d,%2$.1f %1$d,%3$.1f", column["bucket_no"], low, high)
 
     title = _as_xml_text(F.concat_ws(": ", *keys))

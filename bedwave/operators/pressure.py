@@ -54,7 +54,7 @@ def _points_by_block(readings: DataFrame, margin_us: int, width: int) -> DataFra
     # A slipped clock can stretch a burst over years; it then goes only where it has samples.
     sparse = F.array_distinct(F.flatten(F.transform("samples", blocks_of_sample)))
     blocks = F.when(span <= width, blocks_between(start, start + span)).otherwise(sparse)
-    bursts = readings.select("csn", start, span, size, "samples", F.explode(blocks).alias(CLOCK_BLOCK))
+    bursts = readings.withColumn(CLOCK_BLOCK, F.explode(blocks))
     samples = bursts.repartition(CLOCK_BLOCK, "csn").select("*", F.posexplode("samples"))
     time = (start + sample_offset(F.col("pos"), size, span)).alias("point_us")
     points = samples.select(CLOCK_BLOCK, "csn", time, F.col("col").alias("value"))
@@ -68,13 +68,15 @@ def resample(readings: DataFrame, step_us: int = 250_000, max_gap_us: int = SECO
     """
     width = 5 * MINUTE
     usable = readings.where("span_us > 0 AND n_samples > 1")
-    points = _points_by_block(usable, max_gap_us, width).groupBy(CLOCK_BLOCK, "csn", "point_us")
+    points = _points_by_block(usable, max_gap_us, width)
     in_order = Window.partitionBy(CLOCK_BLOCK, "csn").orderBy("point_us")
-    steps = points.agg(F.avg("value").alias("value")).withColumns(
+    averaged = points.withColumn("value", F.avg("value").over(in_order.rangeBetween(0, 0)))
+    steps = averaged.withColumns(
         {"next_us": F.lead("point_us").over(in_order), "next": F.lead("value").over(in_order)}
     )
 
-    # A point answers for the grid from its own time up to, but without, the next point.
+    # A point answers for the grid from its own time up to, but without, the next point. So of
+    # several at one time, only the last gives rows.
     time, gap = F.col("point_us"), F.col("next_us") - F.col("point_us")
     first = floor_to(time + (step_us - 1), step_us)
     last = F.when(gap <= max_gap_us, F.col("next_us") - 1).otherwise(time)
@@ -108,6 +110,7 @@ def high_episodes(
             "peak_level": mean,
         }
     )
+    duration = F.col("last_us") - time
     runs = find_runs(
         singles,
         ["csn"],
@@ -123,9 +126,9 @@ def high_episodes(
             "level_total": F.sum,
             "peak_level": F.max,
         },
+        keep=F.col("is_high") & (duration >= min_duration_us),
     )
-    duration = F.col("last_us") - time
-    return runs.where(F.col("is_high") & (duration >= min_duration_us)).select(
+    return runs.select(
         "csn",
         from_micros(time).alias("start_time"),
         from_micros(F.col("last_us")).alias("end_time"),

@@ -158,7 +158,8 @@ def pulse_morphology(readings: DataFrame) -> DataFrame:
     above 1 suggests reduced intracranial compliance.
     """
     start, span = F.col("time_us"), F.col("span_us")
-    is_fine_enough = span.between(1, (F.col("n_samples") - 1).cast("bigint") * _WIDEST_SAMPLE_STEP_US)
+    n_steps = F.col("n_samples").cast("bigint") - 1
+    is_fine_enough = span.between(1, n_steps * _WIDEST_SAMPLE_STEP_US)
     bursts = readings.where(is_fine_enough).select("csn", start, span, "samples")
     blocks = in_clock_blocks(bursts, start - _MARGIN_US, start + span + _MARGIN_US, _BLOCK_US)
     schema = ", ".join(f"{name} {kind}" for name, kind in {"csn": "string", **_BEAT}.items())

@@ -139,16 +139,15 @@ def signal_quality(messages: DataFrame, spike_height: float = 50) -> DataFrame:
     bursts = _with_flat_stretches(numeric_messages(in_slices(pressure, keys, TIME_ORDER)))
     bursts = materialize(bursts.drop("sample_data", "samples", "borders", "lengths"))
 
-    runs = find_runs(
+    stitched = find_runs(
         bursts.select(SLICE, *keys, *TIME_ORDER, "longest", F.inline("ends")),
         keys,
         [*TIME_ORDER, "side"],
         continues=lambda previous: (F.col("side") == 0) & (previous("level") == F.col("level")),
         merges={"side": F.max, "level": F.min, "length": F.sum, "longest": F.max},
+        keep=F.col("length") > F.col("longest"),
     )
-    longest = runs.groupBy(*keys).agg(
-        F.max(F.greatest("length", "longest")).alias("longest_flat_run")
-    )
+    across_bursts = stitched.groupBy(*keys).agg(F.max("length").alias("longest_across"))
 
     medians = materialize(exact_medians(bursts, keys, "message_mean", "median"))
     compared = join_lookup(bursts, medians, keys, "inner", F.col(SLICE))
@@ -157,5 +156,8 @@ def signal_quality(messages: DataFrame, spike_height: float = 50) -> DataFrame:
         F.avg("message_mean").alias("mean_level"),
         F.count_if("is_flat").alias("n_flat"),
         F.count_if(F.col("message_mean") - F.col("median") > spike_height).alias("n_spiked"),
+        F.max("longest").alias("longest_within"),
     )
-    return join_null_safe(counts, longest, keys, "inner")
+    lengths = ("longest_within", "longest_across")
+    channels = join_null_safe(counts, across_bursts, keys, "left")
+    return channels.withColumn("longest_flat_run", F.greatest(*lengths)).drop(*lengths)

@@ -66,7 +66,8 @@ def file_traces(lead: DataFrame, keys: Sequence[str] = ("file_path",)) -> Traces
         lead: the messages, along with any error rows of a reader of raw exports.
         keys: what identifies a trace; ``file_path`` must be among them.
     """
-    messages = lead.dropna(subset="row_index").select(*keys, *TIME_ORDER, "data_type", "sample_data")
+    needed = [*keys, *TIME_ORDER, "data_type", "sample_data"]
+    messages = lead.dropna(subset="row_index").select(needed)
     checked = with_sample_checks(decode_samples(in_slices(messages, keys, TIME_ORDER)))
     checked = materialize(checked.drop("sample_data"))
     errors = undecodable_files(checked)

@@ -15,7 +15,8 @@ def merge_error_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Combine the errors of all runs, and show which failures a later run has cleared."""
-    errors = write_table(load(spark, data_dir, "stored_errors"), output_path(spark, out_dir, "errors"))
+    target = output_path(spark, out_dir, "errors")
+    errors = write_table(load(spark, data_dir, "stored_errors"), target)
     return batches.error_history(errors, load(spark, data_dir, "stored_summaries"))
 
 
@@ -52,7 +53,8 @@ def repair_summary_paths(
     """Replace the shortened paths that some runs stored by full paths from the manifest."""
     summaries = load(spark, data_dir, "stored_summaries").drop("scan_mode")
     files = rewrite_paths(load(spark, data_dir, "wave_manifest"))
-    return write_table(batches.resolve_paths(summaries, files), output_path(spark, out_dir, "repaired"))
+    repaired = batches.resolve_paths(summaries, files)
+    return write_table(repaired, output_path(spark, out_dir, "repaired"))
 
 
 def compare_scan_modes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ WITH copies AS (
     SELECT batch_id, count(*) AS n FROM stored_summaries GROUP BY batch_id, {SUMMARY_COLUMNS}
     UNION ALL SELECT NULL, count(*) FROM stored_summaries GROUP BY {SUMMARY_COLUMNS}),
 runs AS (
-    SELECT batch_id FROM stored_summaries UNION SELECT batch_id FROM stored_errors UNION SELECT NULL)
+    SELECT batch_id FROM stored_summaries UNION SELECT batch_id FROM stored_errors
+    UNION SELECT NULL)
 SELECT r.batch_id, coalesce(sum(n), 0)::BIGINT AS n_rows,
     (SELECT count(DISTINCT file_path) FROM stored_errors e
      WHERE r.batch_id IS NULL OR e.batch_id = r.batch_id) AS n_bad_files,

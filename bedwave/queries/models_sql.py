@@ -39,7 +39,10 @@ SELECT file_path, channel_id,
 FROM reviewed WHERE channel_id IS NOT NULL
 """
 
-CHANNEL_POINTS = f"WITH {_REVIEWED} SELECT file_path, channel_id, mean_level, pulse_size FROM levels"
+CHANNEL_POINTS = f"""
+WITH {_REVIEWED}
+SELECT file_path, channel_id, mean_level, pulse_size FROM levels
+"""
 
 FORECAST_BASELINES = f"""
 WITH {READINGS},

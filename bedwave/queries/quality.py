@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.operators import messages, quality
 from bedwave.plans.quarantine import quarantine, salvage
-from bedwave.sources.storage import fresh_folder, output_path
+from bedwave.sources.storage import output_path
 from bedwave.sources.tables import load
 
 
@@ -21,7 +21,7 @@ def salvage_faulty_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The recordings and ICP time that each faulty export yields without its bad messages."""
-    return salvage(load(spark, data_dir, "wave_messages"), out_dir or fresh_folder(spark, "salvage"))
+    return salvage(load(spark, data_dir, "wave_messages"), output_path(spark, out_dir, "salvage"))
 
 
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:

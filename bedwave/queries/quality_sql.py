@@ -88,7 +88,8 @@ points AS (
 runs AS (
     SELECT file_path, channel_id, count(*) AS length
     FROM (
-        SELECT *, n - row_number() OVER (PARTITION BY file_path, channel_id, value ORDER BY n) AS run
+        SELECT *,
+            n - row_number() OVER (PARTITION BY file_path, channel_id, value ORDER BY n) AS run
         FROM points)
     GROUP BY file_path, channel_id, value, run)
 SELECT file_path, channel_id, count(*) AS n_messages, avg(message_mean) AS mean_level,

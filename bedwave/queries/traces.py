@@ -15,7 +15,7 @@ def _icp_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ICP lead of every export as an indexed, time-ordered series of samples."""
-    return traces.file_traces(_icp_lead(spark, data_dir)).samples
+    return traces.file_traces(_icp_lead(spark, data_dir)).samples.drop("trace_length")
 
 
 def timed_samples(spark: SparkSession, data_dir: str) -> DataFrame:

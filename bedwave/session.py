@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A scan task meets many channels; with the default of 128 it would sort all its messages.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Jobs that loop or stream reuse their compiled code only if the cache can hold it all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -22,4 +20,8 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session or return the running one. Master and sizes come from ``spark-submit``."""
     options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("bedwave").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("bedwave").config(map=options).getOrCreate()
+    partitions, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

@@ -29,7 +29,7 @@ from bedwave.operators.summary import (
 )
 from bedwave.plans.batches import LATEST, apply_runs
 from bedwave.plans.scan import add_scan, finished_files, stored_scan
-from bedwave.schemas import ERRORS, MESSAGES, SUMMARY
+from bedwave.schemas import ERRORS, MESSAGES
 from bedwave.sources.exports import read_inbox
 from bedwave.sources.storage import Location, materialize
 from bedwave.sources.store import Batch, Table
@@ -38,7 +38,7 @@ from bedwave.streaming.jobs import StoredStream, StreamJob
 
 
 def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a flood of copies before the shuffle, which a stream's ``dropDuplicates`` doesn't."""
+    """Thin out a flood of copies, all of which a stream's ``dropDuplicates`` would shuffle."""
     for batch in batches:
         yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
 
@@ -102,10 +102,13 @@ class LiveScan(StoredStream):
     table = Table(
         "summary",
         {
-            **{name: SUMMARY[name] for name in RECORDING},
+            **dict.fromkeys(RECORDING, "string"),
             "n_messages": "bigint",
             "n_channels": "bigint",
-            **{name: SUMMARY[name] for name in ("start_time", "end_time", "verdict", "icp_time_us")},
+            "start_time": "timestamp_ntz",
+            "end_time": "timestamp_ntz",
+            "verdict": "string",
+            "icp_time_us": "bigint",
         },
         keys=("file_path",),
     )

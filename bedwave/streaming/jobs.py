@@ -4,7 +4,10 @@ No job sets a watermark. Monitors resend and clocks slip by hours, and a late me
 count. What a job remembers therefore lives on disk, in RocksDB or in its own tables.
 """
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,6 +22,21 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB, unless the session has chosen, for as long as a query takes to start."""
+    with _STARTING:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def read_arrivals(
@@ -48,16 +66,8 @@ class StreamJob(ABC):
         """Start the job. It polls ``every`` so often, or else stops once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*feeds).trigger(**trigger)
-        settings = self.spark.conf
-        unset = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
-        # A query copies the session's settings as it starts, so they are only changed that long.
-        for name in unset:
-            settings.set(name, _STATE_ON_DISK[name])
-        try:
+        with _state_on_disk(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
-        finally:
-            for name in unset:
-                settings.unset(name)
 
 
 class StoredStream(StreamJob):
@@ -95,4 +105,4 @@ class StoredStream(StreamJob):
             # The job stopped after storing this batch. Spark still needs it run, to save its state.
             rows.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"the progress and the tables in {self.folder} don't belong together")
+            raise RuntimeError(f"the progress and the tables in {self.folder} don't match")

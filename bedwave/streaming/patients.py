@@ -79,7 +79,7 @@ class PressureAlerts(StoredStream):
 
     @staticmethod
     def _restarts(new: DataFrame, calm_times: DataFrame) -> DataFrame:
-        """Each encounter's last calm time before its new messages, or else the moment before them."""
+        """Each encounter's last calm time before its new messages, or else just before them."""
         limits = materialize(new.groupBy("csn").agg((F.min("time_us") - 1).alias("limit_us")))
         usable = _with_limit(calm_times, limits).where("time_us <= limit_us")
         latest = F.coalesce(F.max("time_us"), F.max("limit_us")).alias("limit_us")

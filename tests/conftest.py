@@ -1,16 +1,16 @@
-"""The Spark session, the data folders, and a way to run small data as if it were large."""
+"""The Spark session and the data folders."""
 
 import os
 
 import pytest
 
-from bedwave.distributed import blocks, joins
-from bedwave.operators import channels
 from bedwave.session import build_session
-from bedwave.sources import store
 from tests.support import settings, write_tables
 from tests.untidy import untidy_tables
 
+# Many short jobs run faster without the optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +20,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Many short jobs run faster without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -43,17 +42,6 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Cut every key into many blocks and slices, and take the paths that need no broadcast."""
-    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 64)
-    monkeypatch.setattr(channels, "MEANS_PER_TASK", 25)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(store, "SNAPSHOT_EVERY", 2)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k"}):
-        yield
-
-
 @pytest.fixture
 def many_slices(spark):
     """Keep even a handful of rows in as many slices as there are shuffle partitions."""

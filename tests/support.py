@@ -10,10 +10,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from bedwave.distributed import blocks, joins
 from bedwave.domain import PRESSURE_LABEL
+from bedwave.operators import channels
 from bedwave.schemas import EXPORT_NAMES, MESSAGES, TABLES, Schema, ddl
+from bedwave.sources import store
 
 START = datetime(2025, 5, 2)
 FILE = "/Volumes/ward/w-A-2025-05-02.parquet"
@@ -137,9 +141,13 @@ def _sort_key(value) -> tuple:
     return (0,) if value is None else (1, value)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as ascending tuples, nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return sorted(zip(*values), key=_sort_key)
 
@@ -162,11 +170,17 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], *column
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
 
 
-def assert_same_table(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def _columns(table: pa.Table) -> list[tuple]:
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)
+        for field in table.schema
+    ]
+
+
+def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check that two results have the same columns, types and rows."""
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert result.columns == expected.column_names
-    assert [_ARROW[kind].id for _, kind in result.dtypes] == [f.type.id for f in expected.schema]
+    result, expected = _as_arrow(result), _as_arrow(expected)
+    assert _columns(result) == _columns(expected), f"\n{_columns(result)}\n{_columns(expected)}"
     assert_rows(result, rows_of(expected))
 
 
@@ -181,3 +195,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Cut every key into many blocks and slices, and take the paths that need no broadcast."""
+    small_slices = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, small_slices):
+        patch.setattr(blocks, "ROWS_PER_BLOCK", 64)
+        patch.setattr(channels, "MEANS_PER_TASK", 25)
+        patch.setattr(joins, "BROADCAST_BYTES", -1)
+        patch.setattr(store, "SNAPSHOT_EVERY", 2)
+        yield

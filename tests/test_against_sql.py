@@ -1,12 +1,13 @@
 """Every query that has a DuckDB statement must give that statement's result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from bedwave.queries.catalog import QUERIES
 from bedwave.queries.scan_sql import SCAN_ERROR_CODES
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import as_if_large, assert_same_table, rows_of, run_sql, settings
 
 STATEMENTS = {
     name: statement
@@ -15,27 +16,52 @@ STATEMENTS = {
 }
 
 
+def run_side_by_side(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of the selected tests together, since a small one leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_root):
+    return run_side_by_side(request, spark, f"{data_root}/sf0.001")
+
+
+@pytest.fixture(scope="module")
+def untidy_results(request, spark, untidy_dir):
+    with as_if_large(spark), settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        return run_side_by_side(request, spark, untidy_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+def test_on_the_sample_tables(sample_results, data_root, name):
+    expected = run_sql(STATEMENTS[name], f"{data_root}/sf0.001")
+    assert_same_table(sample_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_untidy_tables_split_over_many_tasks(spark, untidy_dir, as_if_large, name):
+def test_on_untidy_tables_split_over_many_tasks(untidy_results, untidy_dir, name):
     expected = run_sql(STATEMENTS[name], untidy_dir)
     assert expected.num_rows > 0
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_same_table(QUERIES[name](spark, untidy_dir), expected)
+    assert_same_table(untidy_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_empty_tables(empty_results, empty_dir, name):
+    result = empty_results[name].result()
     if name in STATEMENTS:
         assert_same_table(result, run_sql(STATEMENTS[name], empty_dir))
     else:
-        assert result.collect() == ([(None, 0)] if name == "approx_qualifying_encounters" else [])
+        assert rows_of(result) == ([(None, 0)] if name == "approx_qualifying_encounters" else [])
 
 
 def test_error_codes(spark, data_root, untidy_dir):

@@ -36,7 +36,8 @@ def test_scan_and_report(spark, site, capsys):
     codes = zip(["missing_file", "unreadable"])
     assert_rows(spark.read.parquet(f"{site}/full/errors"), codes, "error_code")
     run(f"report {site}/full/summary")
-    assert capsys.readouterr().out == "2 of 3 rows qualify\nencounters: 2\npoints of care: ICU; OR\n"
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["2 of 3 rows qualify", "encounters: 2", "points of care: ICU; OR"]
 
 
 def test_a_trial_merges_back_into_the_full_run(spark, site, tmp_path, capsys):

@@ -47,13 +47,17 @@ def test_a_hot_key_is_shared_out_evenly(rows):
 
 def test_running_aggregates(rows, series):
     value = F.col("value")
-    found = with_running(rows, ["key"], ["n"], sums={"s": value}, maxima={"m": value}, totals={"t": value})
+    found = with_running(
+        rows, ["key"], ["n"], sums={"s": value}, maxima={"m": value}, totals={"t": value}
+    )
     expected = []
     for key, values in series.items():
         known = [value for value in values if value is not None]
         for n in range(len(values)):
             earlier = [value for value in values[:n] if value is not None]
-            expected.append((key, n, sum(earlier), max(earlier, default=None), sum(known) if known else None))
+            expected.append(
+                (key, n, sum(earlier), max(earlier, default=None), sum(known) if known else None)
+            )
     assert_rows(found, expected, "key", "n", "s", "m", "t")
 
 

@@ -42,7 +42,9 @@ def test_quantiles_of_a_long_channel_merged_from_many_tasks(spark):
     rng = random.Random(2)
     means = [rng.expovariate(0.1) for _ in range(20_000)]
     messages = message_frame(spark, (message(repr(mean)) for mean in means)).repartition(16)
-    assert_quantiles(means, channel_quantiles(numeric_messages(messages)).first()[4:], [0.05, 0.5, 0.95])
+    assert_quantiles(
+        means, channel_quantiles(numeric_messages(messages)).first()[4:], [0.05, 0.5, 0.95]
+    )
 
 
 def test_unit_quantiles(spark, data_dir):
@@ -61,7 +63,9 @@ def test_encounter_estimates(spark, data_dir):
         for place in {None, *places}:
             exact[place] |= set(encounters) - {None}
     found = dict(rows_of(reports.approx_qualifying_encounters(spark, data_dir)))
-    assert found == {place: pytest.approx(len(ids), rel=0.05, abs=2) for place, ids in exact.items()}
+    assert found == {
+        place: pytest.approx(len(ids), rel=0.05, abs=2) for place, ids in exact.items()
+    }
 
 
 def test_digests_stay_small_and_count_overlapping_runs_once(spark):

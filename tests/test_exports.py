@@ -52,6 +52,7 @@ def inbox_of(spark, files: dict):
 def test_each_file_gets_its_own_status(spark):
     whole = parquet_bytes(GOOD)
     drifted = changed(NeuronTime=GOOD["NeuronTime"].cast(pa.string()), Bed=pa.array(range(20)))
+    renamed = GOOD.rename_columns({"CSN": "csn"})
     cases = {
         "good": (whole, "ok", 20, []),
         "vanished": (None, "missing_file", None, None),
@@ -61,12 +62,14 @@ def test_each_file_gets_its_own_status(spark):
         "damaged": (damaged(GOOD), "unreadable", None, None),
         "damaged and drifted": (damaged(drifted), "unreadable", None, None),
         "drifted": (parquet_bytes(drifted), "bad_schema", 20, ["Bed", "NeuronTime"]),
-        "renamed": (parquet_bytes(GOOD.rename_columns({"CSN": "csn"})[:0]), "bad_schema", 0, ["CSN"]),
+        "renamed": (parquet_bytes(renamed[:0]), "bad_schema", 0, ["CSN"]),
         "no rows": (parquet_bytes(GOOD[:0]), "no_rows", 0, []),
     }
     inbox = inbox_of(spark, {name: case[0] for name, case in cases.items()})
     expected = [(name, *case[1:]) for name, case in cases.items()]
-    assert_rows(check_inbox(inbox), expected, "file_path", "file_status", "n_messages", "bad_columns")
+    assert_rows(
+        check_inbox(inbox), expected, "file_path", "file_status", "n_messages", "bad_columns"
+    )
     assert_rows(read_inbox(inbox).where("row_index IS NOT NULL"), [("good",)] * 20, "file_path")
 
 
@@ -95,7 +98,9 @@ def test_loading_again_adds_only_what_is_new_or_mended(spark, tmp_path):
     store, good = BatchStore(spark, str(tmp_path)), parquet_bytes(GOOD)
     first = ingest_inbox(inbox_of(spark, {"a": good, "b": good[:50], "c": None}), store)
     assert first.messages.count() == 20
-    assert_rows(first.errors, [("b", "unreadable"), ("c", "missing_file")], "file_path", "error_code")
+    assert_rows(
+        first.errors, [("b", "unreadable"), ("c", "missing_file")], "file_path", "error_code"
+    )
     for _ in range(2):
         later = ingest_inbox(inbox_of(spark, {"a": good, "b": good, "c": None}), store)
         assert_rows(later.messages.groupBy("file_path").count(), [("a", 20), ("b", 20)])
@@ -118,8 +123,11 @@ def test_files_on_a_drive_are_read_in_parts(spark, tmp_path):
     read = read_messages(frame(spark, {"file_path": "string"}, paths), part_rows=5)
 
     long = [row | {"file_path": str(folder / "long")} for row in MESSAGES_IN_FILE]
-    assert_same_table(read.where("file_path LIKE '%long'").select(*MESSAGES), message_frame(spark, long))
-    codes = {"damaged": "unreadable", "junk": "unreadable", "no data": "bad_schema", "gone": "missing_file"}
+    assert_same_table(
+        read.where("file_path LIKE '%long'").select(*MESSAGES), message_frame(spark, long)
+    )
+    codes = {"damaged": "unreadable", "junk": "unreadable"}
+    codes |= {"no data": "bad_schema", "gone": "missing_file"}
     summary, errors = summarize(read)
     assert_rows(summary, [(str(folder / "long"), [20])], "file_path", "channel_rows")
     assert_rows(errors, [(str(folder / n), c) for n, c in codes.items()], "file_path", "error_code")
@@ -174,7 +182,9 @@ def test_validating_the_sample_inbox(spark, unpacked, tmp_path):
 
 def test_loading_the_sample_inbox(spark, unpacked):
     data_dir, message_dir, _ = unpacked
-    assert_same_table(scan.ingest_inbox_files(spark, data_dir), run_sql("FROM wave_messages", message_dir))
+    assert_same_table(
+        scan.ingest_inbox_files(spark, data_dir), run_sql("FROM wave_messages", message_dir)
+    )
 
 
 def test_scanning_the_sample_inbox(spark, unpacked, tmp_path):
@@ -188,7 +198,8 @@ def test_scanning_the_sample_inbox(spark, unpacked, tmp_path):
 def test_scanning_the_sample_inbox_as_a_stream(spark, unpacked):
     data_dir, message_dir, statuses = unpacked
     totals = f"""WITH {SCANNED}
-        SELECT file_path, count(*) AS n, count(*) FILTER (verdict = 'pass'), sum(icp_time_us)::BIGINT
+        SELECT file_path, count(*) AS n, count(*) FILTER (verdict = 'pass'),
+            sum(icp_time_us)::BIGINT
         FROM summary GROUP BY 1"""
     figures = {path: rest for path, *rest in rows_of(run_sql(totals, message_dir))}
     failed = failures(message_dir, statuses)

@@ -61,7 +61,9 @@ def test_a_stopped_scan_goes_on_without_loss_or_repeats(spark, untidy_dir, tmp_p
         summary, errors = scan_jobs.scan_in_batches(files, store, 20, messages)
         assert scanned == [files.count() - 20]
         assert_same_table(summary, run_sql(scan_sql.SCAN_EXPORTS, untidy_dir))
-        assert_same_table(errors.drop("error_detail"), run_sql(scan_sql.SCAN_ERROR_CODES, untidy_dir))
+        assert_same_table(
+            errors.drop("error_detail"), run_sql(scan_sql.SCAN_ERROR_CODES, untidy_dir)
+        )
 
 
 def test_a_retry_is_stored_as_the_next_batch(spark, untidy_dir, tmp_path):
@@ -70,7 +72,8 @@ def test_a_retry_is_stored_as_the_next_batch(spark, untidy_dir, tmp_path):
     recovered = rows_of(outcomes.where("n_recordings > 0"), "file_path", "n_recordings")
     assert recovered == rows_of(summary.groupBy("file_path").count()) != []
     failed = rows_of(outcomes.where("outcome != 'recovered'"), "file_path", "outcome")
-    assert failed == rows_of(read_errors(spark, f"{tmp_path}/batch-8/errors").drop("error_detail")) != []
+    errors = read_errors(spark, f"{tmp_path}/batch-8/errors")
+    assert failed == rows_of(errors, "file_path", "error_code") != []
 
 
 def test_runs_can_be_applied_in_any_order_and_twice(spark, untidy_dir, tmp_path):
@@ -82,7 +85,9 @@ def test_runs_can_be_applied_in_any_order_and_twice(spark, untidy_dir, tmp_path)
 
 def test_deduplication_reports_what_it_removed(spark, tmp_path, caplog):
     repeated = summary_row(channel_means=[float("nan"), None], start_time=None)
-    rows = frame(spark, STORED_SUMMARIES, [repeated, repeated, repeated | {"batch_id": 2}, summary_row()])
+    rows = frame(
+        spark, STORED_SUMMARIES, [repeated, repeated, repeated | {"batch_id": 2}, summary_row()]
+    )
     with caplog.at_level(logging.INFO, "bedwave"):
         write_deduplicated(write_deduplicated(rows, f"{tmp_path}/once"), f"{tmp_path}/twice")
     assert caplog.messages == ["removed 2 of 4 rows", "removed 0 of 2 rows"]

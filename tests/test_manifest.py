@@ -26,7 +26,9 @@ def test_only_calendar_dates_at_the_end_of_a_path_count(spark):
         *["w-2025-05-02-copy.parquet", "w-2025-02-30.parquet", "w-0-1-1", "w-10000-1-1", "05-02"],
         *["w-2025-05-02.parquet.parquet", "w-2025-05-02\n", "w-2025-+5-2", "w-２０２５-5-2", "", None],
     ]
-    assert_rows(with_file_date(listing(spark, *dated, *undated)), dated.items(), "file_path", "file_date")
+    assert_rows(
+        with_file_date(listing(spark, *dated, *undated)), dated.items(), "file_path", "file_date"
+    )
 
 
 def test_only_the_first_drive_prefix_is_replaced(spark):

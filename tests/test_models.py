@@ -43,11 +43,15 @@ def test_the_classifier_beats_the_range_rule_on_later_reviews(spark, large_dir):
 
 
 def test_the_classifier_does_not_see_later_reviews(spark, untidy_dir, tmp_path):
-    messages, reviews = (load(spark, untidy_dir, name) for name in ("wave_messages", "channel_reviews"))
+    messages, reviews = (
+        load(spark, untidy_dir, name) for name in ("wave_messages", "channel_reviews")
+    )
     turned = reviews.withColumn("is_icp", F.expr("is_icp != (month(reviewed_at) = 7)"))
     scored = classify_channels(messages, reviews, f"{tmp_path}/a")
     assert_exact_part(scored, models_sql.CHANNEL_LABELS, untidy_dir)
-    assert_same_table(classify_channels(messages, turned, f"{tmp_path}/b").drop("is_icp"), scored.drop("is_icp"))
+    assert_same_table(
+        classify_channels(messages, turned, f"{tmp_path}/b").drop("is_icp"), scored.drop("is_icp")
+    )
     one_sided = classify_channels(messages, reviews.where("is_icp"), f"{tmp_path}/c")
     assert set(rows_of(one_sided, "icp_score", "predicted_icp")) == {(0.5, True)}
 
@@ -66,7 +70,9 @@ def test_a_forecast_does_not_see_its_own_minute_or_later_ones(spark, untidy_dir)
     assert_exact_part(forecast, models_sql.FORECAST_BASELINES, untidy_dir)
     raised = F.expr(f"if(neuron_time >= {cut}, sample_data || ',300', sample_data)")
     other = forecast_minutes(messages.withColumn("sample_data", raised))
-    known, changed = (f.where(f"minute_start <= {cut}").drop("actual_level") for f in (forecast, other))
+    known, changed = (
+        f.where(f"minute_start <= {cut}").drop("actual_level") for f in (forecast, other)
+    )
     assert not known.where(f"minute_start = {cut}").isEmpty()
     assert_same_table(changed, known)
 

@@ -6,7 +6,16 @@ import pytest
 
 from bedwave.domain import ARTERIAL_LEAD, ICP_LEAD
 from bedwave.functions.times import SECOND
-from bedwave.operators import acquisition, batches, beds, cohort, perfusion, pressure, quality, traces
+from bedwave.operators import (
+    acquisition,
+    batches,
+    beds,
+    cohort,
+    perfusion,
+    pressure,
+    quality,
+    traces,
+)
 from bedwave.operators.messages import numeric_messages, readings
 from bedwave.operators.reports import qualification_report
 from bedwave.operators.statistics import clipped_means
@@ -37,14 +46,20 @@ def test_copies_with_null_and_nan_are_equal(spark):
 
 
 def test_a_path_is_repaired_only_by_one_with_the_same_base_name(spark):
-    full = frame(spark, {"file_path": "string"}, [{"file_path": p} for p in ("/b/w", "/xa/w", "/aw")])
+    full = frame(
+        spark, {"file_path": "string"}, [{"file_path": p} for p in ("/b/w", "/xa/w", "/aw")]
+    )
     repairs = [("w", "/b/w", 2), ("a/w", "/xa/w", 1), ("W", "W", 0), ("/x/b/w", "/x/b/w", 0)]
-    repaired = batches.resolve_paths(summaries(spark, *(summary_row(file_path=r[0]) for r in repairs)), full)
+    repaired = batches.resolve_paths(
+        summaries(spark, *(summary_row(file_path=r[0]) for r in repairs)), full
+    )
     assert_rows(repaired, repairs, "stored_path", "file_path", "n_matches")
 
 
 def test_a_shared_recording_is_in_no_single_encounter_but_counts_for_both(spark):
-    rows = summaries(spark, summary_row(csn=["A", "B"]), summary_row(csn=[None, "A"], end_time=at(0)))
+    rows = summaries(
+        spark, summary_row(csn=["A", "B"]), summary_row(csn=[None, "A"], end_time=at(0))
+    )
     own = cohort.filter_cohort(rows, read_cohort(spark, '["A", "A", "B"]'))
     assert_rows(with_coverage(own), [("A", None)], "csn", "coverage")
     assert cohort.nth_last_recording(own).isEmpty()
@@ -52,7 +67,9 @@ def test_a_shared_recording_is_in_no_single_encounter_but_counts_for_both(spark)
 
 
 def test_a_trace_and_the_times_of_its_samples(spark):
-    lead = message_frame(spark, [message("30", 5), message("10,10,10,10", 3, 2), message("0, 10", 2)])
+    lead = message_frame(
+        spark, [message("30", 5), message("10,10,10,10", 3, 2), message("0, 10", 2)]
+    )
     values = [0, 10, 10, 10, 10, 10, 30]
     assert_rows(traces.file_traces(lead).samples, enumerate(values), "sample_index", "sample_value")
     times = map(at, [2, 3, 3, 3.666666, 4.333333, 5, 5])
@@ -66,21 +83,25 @@ def test_a_long_burst_with_a_wild_clock_still_ends_on_time(spark):
 
 
 def test_resampling_bridges_a_second_and_no_more(spark):
-    bursts = [message("0,4", -1.5, 1), message("8,8", 0.5, 0.25), message("2,6", 1.750001, 0.249999)]
+    bursts = [message("0,4", -1.5), message("8,8", 0.5, 0.25), message("2,6", 1.750001, 0.249999)]
     grid = [(at(-1.5 + n / 4), min(n, 8)) for n in range(10)] + [(at(2), 6)]
     assert_rows(pressure.resample(readings_of(spark, bursts)), grid, "grid_time", "sample_value")
 
 
 def test_the_nearest_arterial_reading_is_found_across_a_block_border(spark):
     arterial = [message(str(90 + t), t, wave_id="40310", channel_id="1") for t in (-2, 4)]
-    paired = perfusion.pair_nearest(readings_of(spark, arterial + [message(start=t) for t in (1, 2, 9, 9.1)]))
+    paired = perfusion.pair_nearest(
+        readings_of(spark, arterial + [message(start=t) for t in (1, 2, 9, 9.1)])
+    )
     expected = [(at(1), 78), (at(2), 84), (at(9), 84), (at(9.1), None)]
     assert_rows(paired, expected, "neuron_time", "perfusion")
 
 
 def test_an_episode_needs_half_a_minute_without_a_long_pause(spark):
     levels = {0: 26, 10: 30, 20: 26, 30: 26, 31: 25, 40: 26, 50: 26, 60.5: 26, 70: 26}
-    episodes = pressure.high_episodes(readings_of(spark, (message(str(v), t) for t, v in levels.items())))
+    episodes = pressure.high_episodes(
+        readings_of(spark, (message(str(v), t) for t, v in levels.items()))
+    )
     assert_rows(episodes, [("A", at(0), at(30), 30 * SECOND, 4, 27, 30)])
 
 
@@ -92,7 +113,9 @@ def test_overlapping_messages_are_covered_once(spark):
 
 def test_a_flat_run_goes_on_across_messages(spark):
     bursts = ["1,5,5", "5", "junk", "5,5.0", "5,2,2", "70,70"]
-    found = quality.signal_quality(message_frame(spark, (message(b, t) for t, b in enumerate(bursts))))
+    found = quality.signal_quality(
+        message_frame(spark, (message(b, t) for t, b in enumerate(bursts)))
+    )
     assert_rows(found, [(5, 2, 1, 6)], "n_messages", "n_flat", "n_spiked", "longest_flat_run")
 
 

@@ -16,13 +16,16 @@ def points_of(svg: str) -> list[tuple[float, ...]]:
 
 def test_a_lone_spike_in_a_long_trace_is_drawn(spark, tmp_path):
     flat = ",".join(["10"] * 5000)
-    bursts = [message(flat, 0), message("80,NaN", 1), message(flat, 2), message("7", csn='<B> & "é"\n')]
+    bursts = [message(flat, 0), message("80,NaN", 1), message(flat, 2)]
+    bursts.append(message("7", csn='<B> & "é"\n'))
     plots = store_plots(file_traces(message_frame(spark, bursts), TRACE_KEYS), str(tmp_path))
     (_, lone), (_, spiked) = rows_of(plots, "csn", "svg")
     assert len(points_of(spiked)) == 2000
     assert [point for point in points_of(spiked) if point[1] != 240] == [(499, 0)]
     assert points_of(lone) == [(0, 120), (0, 120)]
-    assert {file.read_text().strip() for file in tmp_path.glob("plots/*/[!.]*.svg")} == {lone, spiked}
+    assert {file.read_text().strip() for file in tmp_path.glob("plots/*/[!.]*.svg")} == {
+        lone, spiked
+    }
 
 
 def test_each_exported_trace_has_a_picture(spark, untidy_dir):
@@ -30,4 +33,6 @@ def test_each_exported_trace_has_a_picture(spark, untidy_dir):
         SELECT csn, file_path, count(*) AS n_samples,
             min(sample_value) AS min_value, max(sample_value) AS max_value
         FROM ({COHORT_TRACE_EXPORT}) WHERE isfinite(sample_value) GROUP BY ALL"""
-    assert_same_table(cohort_trace_plots(spark, untidy_dir).drop("svg"), run_sql(extremes, untidy_dir))
+    assert_same_table(
+        cohort_trace_plots(spark, untidy_dir).drop("svg"), run_sql(extremes, untidy_dir)
+    )

@@ -60,7 +60,9 @@ def test_no_beat_spans_a_gap_and_dead_lines_have_none(spark):
 
 
 @pytest.mark.parametrize("folder", ["sample", "untidy"])
-def test_beats_do_not_depend_on_the_size_of_blocks(spark, data_root, untidy_dir, monkeypatch, folder):
+def test_beats_do_not_depend_on_the_size_of_blocks(
+    spark, data_root, untidy_dir, monkeypatch, folder
+):
     data_dir = untidy_dir if folder == "untidy" else f"{data_root}/sf0.001"
     whole = pressure.pulse_morphology(spark, data_dir).toArrow()
     assert whole.num_rows > 0

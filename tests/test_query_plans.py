@@ -57,11 +57,15 @@ def test_queries_that_return_all_samples_shuffle_none(plan_of, query):
     assert named(plan_of(query), "Exchange") == []
 
 
-@pytest.mark.parametrize("query", ["perfusion_pressure", "encounter_recording_picks", "review_sample"])
+@pytest.mark.parametrize(
+    "query", ["perfusion_pressure", "encounter_recording_picks", "review_sample"]
+)
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(plan_of, query):
     assert any("Partial" in limit for limit in named(plan_of(query), "WindowGroupLimit"))
 
 
 def test_sliced_bursts_are_shuffled_once_for_their_window(plan_of):
-    (shuffle,) = [step for step in named(plan_of("channel_traces"), "Exchange") if "samples#" in step]
+    (shuffle,) = [
+        step for step in named(plan_of("channel_traces"), "Exchange") if "samples#" in step
+    ]
     assert "shufflepartitionidpassthrough" in shuffle.lower()

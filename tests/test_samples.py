@@ -18,16 +18,19 @@ from bedwave.operators.messages import decode_samples, with_sample_checks
 from tests.support import assert_rows, message, message_frame
 
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2005\u200a\u2028\u2029\u202f\u205f\u3000"
-NUMBER = re.compile(r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)", re.I | re.A)
+NUMBER = re.compile(
+    r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)", re.I | re.A
+)
 
 # Made up for the test: tokens at the edges of the number formats, and deliberate junk.
 ODD_TOKENS = [
     *["", " ", ".", "+", "-", "--", "+-1", "1 2", "1.2.3", "1-", "1e", "e1", "1;2", "1/2", "1_0"],
-    *["1d", "1f", "1D", "1L", "0x1p3", "１２", "٣", "ERR", "\x001", "1\x1f", "\u200b1", "\ufeff1", "$1"],
+    *["1d", "1f", "1D", "1L", "0x1p3", "１２", "٣", "ERR"],
+    *["\x001", "1\x1f", "\u200b1", "\ufeff1", "$1"],
     *["0", "-0", "+7", "007", "9.", ".5", "1.0", "1e2", "1E-2", "1e400", "0" * 60 + "1", "9" * 400],
     *["nan", "NaN", "-nan", "+NAN", "+-nan", "inf", "-INF", "+Infinity", "infinit", "nanx", "ınf"],
     *["\t1\r\n", "\xa01\u3000", "\x851", "1\u2028", "1\n2"],
-    *(str(sign * 2 ** (bits - 1) + step) for bits in (8, 16, 32, 64) for sign in (1, -1) for step in (-1, 0)),
+    *(str(sign * 2**n + step) for n in (7, 15, 31, 63) for sign in (1, -1) for step in (-1, 0)),
 ]
 
 
@@ -46,7 +49,9 @@ def check_against_python(spark, cases: list[tuple[str, str | None]]) -> None:
         bad = [place for place, token in enumerate(tokens) if not is_allowed(token, data_type)]
         numeric = all(sample is not None and math.isfinite(sample) for sample in samples)
         first_bad = min(bad, default=None)
-        expected.append((index, samples, None in samples, bool(bad), first_bad, numeric, len(tokens)))
+        expected.append(
+            (index, samples, None in samples, bool(bad), first_bad, numeric, len(tokens))
+        )
 
     rows = message_frame(spark, (message(text, data_type=kind) for text, kind in cases))
     text = F.col("sample_data")
@@ -71,7 +76,9 @@ def test_odd_tokens_under_every_type(spark):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     cases=st.lists(
-        st.tuples(st.text("0129,,..+-eEnaifd \t\xa0", max_size=7), st.sampled_from(["int8", "float"])),
+        st.tuples(
+            st.text("0129,,..+-eEnaifd \t\xa0", max_size=7), st.sampled_from(["int8", "float"])
+        ),
         min_size=60,
         max_size=60,
     )
@@ -85,7 +92,9 @@ def test_a_very_long_burst_is_read_to_its_end(spark):
 
 
 def test_null_text_has_no_samples_and_breaks_nothing(spark):
-    checked = with_sample_checks(decode_samples(message_frame(spark, [message(None, data_type="int")])))
+    checked = with_sample_checks(
+        decode_samples(message_frame(spark, [message(None, data_type="int")]))
+    )
     assert_rows(checked, [(None, False, False)], "samples", "breaks_float", "breaks_own_type")
 
 

@@ -55,7 +55,9 @@ def test_older_summary_files_merge_with_current_ones(spark, tmp_path):
     row = summary_row(csn=["7001"], bed=[None], channel_means=[float("nan")])
     current = arrow_table(SUMMARY, [row])
     inferred = {"csn": [7001], "icp_time_us": timedelta(seconds=5)}
-    older = pa.Table.from_pylist([row | inferred | {"end_time": row["end_time"].replace(tzinfo=UTC)}])
+    older = pa.Table.from_pylist(
+        [row | inferred | {"end_time": row["end_time"].replace(tzinfo=UTC)}]
+    )
     older = older.rename_columns({new: old for new, (old,) in OLDER_SUMMARY_NAMES.items()})
     paths = [str(tmp_path / name) for name in ("current", "older")]
     pq.write_table(current, paths[0])
@@ -81,7 +83,9 @@ def test_older_error_files_merge(spark, tmp_path):
 
 
 def test_a_cohort_is_a_json_list_or_a_table(spark, tmp_path):
-    assert_rows(read_cohort(spark, ' ["A,B", 7001, " 07", null]'), zip(["A,B", "7001", " 07", None]))
+    assert_rows(
+        read_cohort(spark, ' ["A,B", 7001, " 07", null]'), zip(["A,B", "7001", " 07", None])
+    )
     assert read_cohort(spark, "[]").isEmpty()
     pq.write_table(pa.table({"csn": [7001]}), tmp_path / "cohort")
     assert_rows(read_cohort(spark, str(tmp_path / "cohort")), [("7001",)])

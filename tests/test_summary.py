@@ -8,7 +8,7 @@ import pytest
 from bedwave.domain import PressureRange, ScanRules
 from bedwave.operators.summary import find_errors, run_counts, summarize, with_coverage
 from bedwave.schemas import SUMMARY
-from tests.support import assert_rows, at, frame, message, message_frame, rows_of
+from tests.support import as_if_large, assert_rows, at, frame, message, message_frame, rows_of
 
 LISTS = [f"channel_{name}" for name in ("ids", "means", "medians", "mins", "maxs", "rows")]
 
@@ -127,8 +127,9 @@ def test_only_selected_labels_can_fail_or_be_missed(spark):
         assert_rows(scan.errors, errors, "file_path", "error_code")
 
 
-def test_a_rescan_repeats_every_figure_to_the_last_bit(spark, as_if_large):
+def test_a_rescan_repeats_every_figure_to_the_last_bit(spark):
     rng = random.Random(5)
     messages = message_frame(spark, (message(f"{rng.uniform(0, 30)},0.1,7") for _ in range(600)))
     shuffled = messages.repartition(7, "sample_data")
-    assert rows_of(summarize(messages).summary) == rows_of(summarize(shuffled).summary)
+    with as_if_large(spark):
+        assert rows_of(summarize(messages).summary) == rows_of(summarize(shuffled).summary)

@@ -51,7 +51,8 @@ _FLAWS = [
 
 def _path(number: int) -> str:
     folder = ["ward", "RÉA, [bay 2] 5%"][number % 2]
-    return f"/Volumes/{folder}/w-{number}-2025-{'04' if number == 5 else '5'}-{number + 2:02d}.parquet"
+    month = "04" if number == 5 else "5"
+    return f"/Volumes/{folder}/w-{number}-2025-{month}-{number + 2:02d}.parquet"
 
 
 def _file_messages(rng: random.Random, number: int, count: int) -> list[dict]:
@@ -67,7 +68,9 @@ def _file_messages(rng: random.Random, number: int, count: int) -> list[dict]:
         label, wave, channel = rng.choice(_SIGNALS if rng.random() < 0.85 else _RARE_SIGNALS)
         base = level + (70 if label == "ART" or rng.random() < 0.02 else 0)
         wobble = rng.choice([0, 0, 3])
-        samples = [base + rng.randint(-wobble, wobble) for _ in range(rng.choice([1, 2, 4, 16, 32]))]
+        samples = [
+            base + rng.randint(-wobble, wobble) for _ in range(rng.choice([1, 2, 4, 16, 32]))
+        ]
         if data_type == "float" and wobble:
             samples = [sample + rng.randrange(4) / 4 for sample in samples]
         start = time - timedelta(seconds=rng.choices([0, 7, 7200], [60, 3, 1])[0])
@@ -88,8 +91,8 @@ def _file_messages(rng: random.Random, number: int, count: int) -> list[dict]:
             data_type=data_type,
         )
         if rng.random() < 0.1:
-            columns = ["csn", "facility", "room_bed", "neuron_time", "measurement_time", "sample_data"]
-            row[rng.choice([*columns, "point_of_care", "device_attributes"])] = None
+            columns = ["csn", "facility", "room_bed", "neuron_time", "measurement_time"]
+            row[rng.choice([*columns, "sample_data", "point_of_care", "device_attributes"])] = None
         if rng.random() < 0.05:
             row |= _FLAWS[number % len(_FLAWS)] if number > 6 else {}
         messages.append(row)
@@ -107,15 +110,21 @@ def _summaries(rng: random.Random) -> list[dict]:
             batch_id=rng.randrange(1, 6),
             scan_mode=rng.choice(["parallel", "parallel", "sequential", "manual"]),
             csn=rng.choice([chained, chained, ["E0"], ["E0"], [None, "E1"], []]),
-            file_path=rng.choice([_path(number), _path(number), _path(number)[rng.choice([5, 14]) :]]),
+            file_path=rng.choice(
+                [_path(number), _path(number), _path(number)[rng.choice([5, 14]) :]]
+            ),
             wave_label=rng.choice([PRESSURE_LABEL, PRESSURE_LABEL, "ART", "ECG"]),
             start_time=start,
             end_time=rng.choice([None, start, datetime(2025, 2, 1)]),
             icp_time_us=rng.choice([0, 1, 1, -5, 10**9]),
-            point_of_care=rng.choice([["ICU"], ["ICU"], [None, "OR"], ["ICU", "OR", "ICU"], ["É"], []]),
+            point_of_care=rng.choice(
+                [["ICU"], ["ICU"], [None, "OR"], ["ICU", "OR", "ICU"], ["É"], []]
+            ),
             channel_ids=rng.choice([[2], [None, 2, 2], [1, 10], []]),
             channel_means=means,
-            channel_medians=[rng.choice([math.nan, None, rng.randrange(50) / 4]) for _ in means[1:]],
+            channel_medians=[
+                rng.choice([math.nan, None, rng.randrange(50) / 4]) for _ in means[1:]
+            ],
             verdict=rng.choice(["pass", "pass", "mean_crit_unmet"]),
         )
         rows.append(row)
@@ -127,7 +136,8 @@ def _summaries(rng: random.Random) -> list[dict]:
 
 def _manifest(rng: random.Random, messages: list[dict]) -> list[dict]:
     paths = [None, "", "W:\\w-2025-02-30.parquet", "w-2025-05-09-copy.parquet", "002025-006-01"]
-    paths += ["w:\\zip of W:\\W:\\w-2025-05-01.parquet", "w-0-5-5", "W:\\spare\\w-2-2025-5-04.parquet"]
+    paths += ["w:\\zip of W:\\W:\\w-2025-05-01.parquet", "w-0-5-5"]
+    paths += ["W:\\spare\\w-2-2025-5-04.parquet"]
     for number in range(1, 27):
         paths += [_path(number), _path(number - 1).replace("/Volumes", "W:").replace("/", "\\")]
     rows = []
