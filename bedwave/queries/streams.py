@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the folder's tables. Each returns its stored result."""
+"""The streaming jobs, fed a replay of the folder's tables. Each returns its stored result."""
 
 from pyspark.sql import DataFrame, SparkSession
 

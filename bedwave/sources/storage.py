@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/bedwave/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared one, made for the length of a block and removed after it."""
+    folder = fresh_folder(spark, purpose)
+    made = Location(spark, folder)
+    made.make_folder()
+    try:
+        yield folder
+    finally:
+        made._files.delete(made._path, True)
+
+
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """Where the output called ``name`` goes: into ``out_dir``, or else into a new shared folder."""
     return f"{out_dir}/{name}" if out_dir else fresh_folder(spark, name)

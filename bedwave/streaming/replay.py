@@ -1,31 +1,33 @@
-"""Backfilling a streaming job from tables that are already stored."""
+"""Replaying stored tables through a streaming job, to see what it would have made of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedwave.sources.storage import Location, fresh_folder
+from bedwave.sources.storage import Location, scratch_folder
 from bedwave.streaming.jobs import StreamJob, read_arrivals
 
 
+def _feed(rows: DataFrame, folder: str, deliveries: int) -> DataFrame:
+    """Share the rows out over waiting deliveries, and watch the folder in which those will land."""
+    delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    Location(rows.sparkSession, f"{folder}/landed").make_folder()
+    return read_arrivals(rows.sparkSession, dict(rows.dtypes), f"{folder}/landed")
+
+
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed a new job every row of the tables, one table to a feed, and return its result.
 
     The rows land as files in several deliveries, in no particular order. The job is started for
     each delivery and stops after it, as it would under a scheduler.
     """
-    spark, folder = job.spark, fresh_folder(job.spark, "replay")
-    feeds = []
-    for feed, rows in enumerate(tables):
-        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-        waiting = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        waiting.parquet(f"{folder}/waiting/{feed}")
-        Location(spark, f"{folder}/landed/{feed}").make_folder()
-        feeds.append(read_arrivals(spark, dict(rows.dtypes), f"{folder}/landed/{feed}"))
-
-    for delivery in range(deliveries):
-        for feed in range(len(feeds)):
-            files = Location(spark, f"{folder}/waiting/{feed}/delivery={delivery}")
-            if files.exists():
-                files.move_to(Location(spark, f"{folder}/landed/{feed}/{delivery}"))
-        job.start(*feeds).awaitTermination()
+    with scratch_folder(job.spark, "replay") as scratch:
+        folders = [f"{scratch}/{number}" for number in range(len(tables))]
+        feeds = [_feed(rows, folder, deliveries) for rows, folder in zip(tables, folders)]
+        for delivery in range(deliveries):
+            for folder in folders:
+                files = Location(job.spark, f"{folder}/waiting/delivery={delivery}")
+                if files.exists():
+                    files.move_to(Location(job.spark, f"{folder}/landed/{delivery}"))
+            job.start(*feeds).awaitTermination()
     return job.result()
