@@ -17,15 +17,30 @@ from bedwave.operators.reports import qualification_report
 from bedwave.plans import scan, study, traces
 from bedwave.plans.batches import merge_errors, merge_summaries, write_deduplicated
 from bedwave.queries.catalog import QUERIES
-from bedwave.schemas import MESSAGES
+from bedwave.schemas import MESSAGES, STORED_SUMMARIES
 from bedwave.session import build_session
 from bedwave.sources.cohort import read_cohort
 from bedwave.sources.manifest import read_manifest
 from bedwave.sources.summaries import read_summary
 from bedwave.sources.tables import read_parquet, refuse_overlap, write_table
+from bedwave.streaming.exports import InboxScan, LiveCohortTotals, LiveScan, MessageIngest
+from bedwave.streaming.jobs import read_arrivals, watch_exports
+from bedwave.streaming.patients import PerfusionMinutes, PressureAlerts
+from bedwave.streaming.wards import BedBoard, MonitoringSessions, UnitActivity
 
 Args = argparse.Namespace
 
+# The streaming jobs that read Parquet files of messages.
+_MESSAGE_JOBS = {
+    "ingest": MessageIngest,
+    "scan": LiveScan,
+    "activity": UnitActivity,
+    "beds": BedBoard,
+    "sessions": MonitoringSessions,
+    "alerts": PressureAlerts,
+    "perfusion": PerfusionMinutes,
+}
+
 
 def _selection(args: Args) -> FileSelection:
     return FileSelection(args.listed_under, args.cutoff, args.drive_prefix, args.mount_point)
@@ -128,6 +143,23 @@ def _refresh(spark: SparkSession, args: Args) -> None:
     study.refresh_study(spark, settings, args.stage or tuple(study.STAGES))
 
 
+def _watch(spark: SparkSession, args: Args) -> None:
+    """Run a streaming job on the files that land in a folder. It carries on where it stopped."""
+    refuse_overlap(spark, args.out, [args.landing])
+    if args.job == "exports":
+        job, feeds = InboxScan(spark, args.out), [watch_exports(spark, args.landing)]
+    elif args.job == "totals":
+        if not args.cohort:
+            raise ValueError("the totals job needs --cohort")
+        job = LiveCohortTotals(spark, args.out, read_cohort(spark, args.cohort))
+        feeds = [read_arrivals(spark, STORED_SUMMARIES, args.landing)]
+    else:
+        job, n_feeds = _MESSAGE_JOBS[args.job](spark, args.out), 2 if args.job == "perfusion" else 1
+        feeds = [read_arrivals(spark, MESSAGES, args.landing) for _ in range(n_feeds)]
+    job.start(*feeds, every=args.every).awaitTermination()
+    job.result().show(truncate=False)
+
+
 def _query(spark: SparkSession, args: Args) -> None:
     """Run a named query on a data folder, and write its result to OUT/result."""
     query = QUERIES[args.name]
@@ -160,8 +192,8 @@ def _add_scan_options(parser: argparse.ArgumentParser) -> None:
     add("--range", type=float, nargs=2, default=ICP_RANGE, metavar=("LOW", "HIGH"), help="in mmHg")
 
 
-def _add_cohort_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--cohort", required=True, help="JSON list, or table with a csn column")
+def _add_cohort_option(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--cohort", required=required, help="JSON list, or table with a csn column")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -213,6 +245,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--earlier", nargs="*", default=[], help="summary tables of earlier runs")
     sub.add_argument("--stage", action="append", choices=study.STAGES, help="default: all")
 
+    sub = command(_watch)
+    sub.add_argument("job", choices=["exports", "totals", *_MESSAGE_JOBS])
+    sub.add_argument("--landing", required=True, help="gets raw exports, summaries or messages")
+    sub.add_argument("--every", help="keep polling, as in '1 minute'; else stop once caught up")
+    _add_cohort_option(sub, required=False)
+
     sub = command(_query)
     sub.add_argument("name", choices=QUERIES, metavar="NAME")
     sub.add_argument("--data", required=True, help="folder with the tables")

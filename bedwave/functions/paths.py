@@ -10,9 +10,8 @@ _DATED = r"\A0*([1-9][0-9]{0,3})-0*([0-9]{1,2})-0*([0-9]{1,2})(?:[.]parquet)?\z"
 def file_date(path: Column) -> Column:
     """The calendar date in the path's last three dash-separated fields, or null."""
     ending = F.substring_index(path, "-", -3)
-    fields = [F.regexp_extract(ending, _DATED, group).try_cast("int") for group in (1, 2, 3)]
-    midnight = [F.lit(0)] * 3
-    return F.try_make_timestamp_ntz(*fields, *midnight).cast("date")
+    # Spark's cast wants four to seven digits for the year. Any other ending is wiped out.
+    return F.regexp_replace(ending, f"{_DATED}|(?s).+", "000$1-$2-$3").try_cast("date")
 
 
 def local_path(path: Column, drive_prefix: str, mount_point: str) -> Column:

@@ -64,7 +64,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
         """The path with its scheme and without relative parts, not percent-encoded."""

@@ -30,7 +30,7 @@ from bedwave.operators.summary import (
 from bedwave.plans.batches import LATEST, apply_runs
 from bedwave.plans.scan import add_scan, finished_files, stored_scan
 from bedwave.schemas import ERRORS, MESSAGES
-from bedwave.sources.exports import read_inbox
+from bedwave.sources.exports import read_inbox, read_messages
 from bedwave.sources.storage import Location, materialize
 from bedwave.sources.store import Batch, Table
 from bedwave.sources.tables import read_parquet
@@ -66,7 +66,10 @@ class MessageIngest(StreamJob):
 
 
 class InboxScan(StoredStream):
-    """Scans raw files as they land, adding each to the summary or the error table exactly once."""
+    """Scans raw files as they land, adding each to the summary or the error table exactly once.
+
+    The feed brings the files' bytes, or only their paths.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ScanRules = ScanRules()):
         super().__init__(spark, folder)
@@ -76,7 +79,10 @@ class InboxScan(StoredStream):
         def unseen(files: DataFrame) -> DataFrame:
             return files.join(finished_files(self.store), "file_path", "left_anti")
 
-        messages = read_inbox(unseen(on_all_cores(inbox, "file_path")))
+        if "file_bytes" in inbox.columns:
+            messages = read_inbox(unseen(on_all_cores(inbox, "file_path")))
+        else:
+            messages = read_messages(unseen(inbox))
         add_scan(batch, unseen(inbox), summarize(messages, self.rules))
 
     def result(self) -> DataFrame:

@@ -10,12 +10,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bedwave.schemas import Schema, ddl
 from bedwave.sources.storage import literal_path
 from bedwave.sources.store import Batch, BatchStore, Table
 
+# The most input that one micro-batch takes, so that a backlog is worked off in steps.
+BATCH_BYTES = 64 * 2**30
+
+_LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,13 +45,26 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def read_arrivals(
-    spark: SparkSession, schema: Schema, folder: str, batch_bytes: int = 64 * 2**30
+    spark: SparkSession, schema: Schema, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream of bounded batches."""
     reader = spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
+def watch_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The ``file_path`` of each raw export that lands under ``folder``, as a stream.
+
+    Files must land whole, for instance by being renamed to end in ``.parquet``. Spark passes over
+    files of no bytes at all.
+    """
+    reader = spark.readStream.format("binaryFile").option("maxBytesPerTrigger", batch_bytes)
+    files = reader.schema(_LISTED_FILE).load(
+        literal_path(folder), recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    )
+    return files.select(F.regexp_replace("path", r"\Afile:", "").alias("file_path"))
+
+
 class StreamJob(ABC):
     """A job whose progress and tables lie in one folder. Started again there, it carries on."""
 

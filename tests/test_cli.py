@@ -1,8 +1,11 @@
 """The command line, from a manifest and files on a drive to a trace that is ready to plot."""
 
+import shutil
+
 import pytest
 
 from bedwave.cli import main
+from bedwave.streaming.exports import InboxScan
 from tests.support import assert_rows, export_table, message, parquet_bytes, rows_of
 
 
@@ -77,6 +80,20 @@ def test_refresh_with_another_range(spark, site, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(4, 3, 2, ["ICU", "OR"])])
 
 
+def test_exports_are_scanned_as_they_land(spark, site, tmp_path, capsys):
+    landing = tmp_path / "bay [2] 5%"
+    landing.mkdir()
+    for day in (2, 5):
+        shutil.copy(site / f"w-2025-05-0{day}.parquet", landing / f"{day}.parquet")
+        main(["watch", "exports", "--landing", str(landing), "--out", f"{tmp_path}/job"])
+    outcomes = [
+        (f"{landing}/2.parquet", "summarized", 1), (f"{landing}/5.parquet", "unreadable", 0)
+    ]
+    result = InboxScan(spark, f"{tmp_path}/job").result()
+    assert_rows(result, outcomes, "file_path", "outcome", "n_passing")
+    assert "unreadable" in capsys.readouterr().out
+
+
 def test_a_named_query_stores_its_result_and_tables(spark, untidy_dir, tmp_path):
     run(f"query dedup_summaries --data {untidy_dir} --out {tmp_path}")
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["deduplicated", "result"]

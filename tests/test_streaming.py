@@ -90,6 +90,21 @@ def test_perfusion_waits_for_the_lagging_feed(spark, tmp_path, deliver):
     assert_rows(deliver(job, late, n_feeds=2), [("A", at(0), 2, 1, 15, 90, 75)])
 
 
+def test_a_polling_job_can_be_read_while_it_runs(spark, tmp_path):
+    job, landing = BedBoard(spark, f"{tmp_path}/job"), tmp_path / "landing"
+    landing.mkdir()
+    query = job.start(read_arrivals(spark, MESSAGES, str(landing)), every="200 milliseconds")
+    try:
+        for level in (10, 20):
+            rows = [message(str(level), start=level, row_index=level)]
+            pq.write_table(arrow_table(MESSAGES, rows), tmp_path / "next")
+            (tmp_path / "next").rename(landing / f"{level}.parquet")
+            query.processAllAvailable()
+            assert_rows(job.result(), [(level,)], "last_mean")
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("is_published", [False, True])
 def test_a_stop_around_publishing_counts_nothing_twice(spark, tmp_path, deliver, is_published):
     job, make_marker = BedBoard(spark, f"{tmp_path}/job"), Location.make_marker
