@@ -10,6 +10,16 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def total_us(span: Column | str, where: Column | None = None) -> Column:
+    """Like :func:`total`, for microseconds. It stops at the limits of 64 bits and doesn't fail.
+
+    A few thousand messages from one monitor whose clock was never set are enough to get there.
+    """
+    span = F.col(span) if isinstance(span, str) else span
+    exact = total(span.cast("decimal(38, 0)"), where)
+    return F.least(F.greatest(exact, F.lit(-(2**63))), F.lit(2**63 - 1)).cast("bigint")
+
+
 def value_set(name: str) -> Column:
     """The distinct values, ascending. Null is a member and comes first."""
     return F.sort_array(F.collect_set(F.struct(name))[name])

@@ -16,12 +16,15 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def interval_micros(interval: str) -> Column:
     """The length of a day-time interval, given as a column name or SQL expression."""
-    return F.expr(f"CAST(CAST({interval} AS DECIMAL(18, 6)) * {SECOND} AS BIGINT)")
+    return F.expr(f"CAST(TRY_CAST({interval} AS DECIMAL(18, 6)) * {SECOND} AS BIGINT)")
 
 
 def micros_between(start: str, end: str) -> Column:
-    """Column ``end`` minus column ``start``, signed; null if either is null."""
-    return interval_micros(f"`{end}` - `{start}`")
+    """Column ``end`` minus column ``start``, signed.
+
+    It is null if either is null, or so garbled that they lie more than 30,000 years apart.
+    """
+    return interval_micros(f"try_subtract(`{end}`, `{start}`)")
 
 
 def to_micros(time: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bedwave.distributed.ordering import with_running
 from bedwave.domain import BED, PRESSURE_CHANNEL
-from bedwave.functions.aggregates import total
+from bedwave.functions.aggregates import total, total_us
 from bedwave.functions.conditions import in_range, is_pressure
 from bedwave.functions.samples import is_numeric, token_count
 from bedwave.functions.times import from_micros, to_micros
@@ -21,15 +21,15 @@ def time_by_message(messages: DataFrame) -> DataFrame:
     own_mean_in_range = in_range(F.col("message_mean"))
     extra = [
         F.count_if(own_mean_in_range).alias("n_in_range"),
-        total("span_us", where=own_mean_in_range).alias("in_range_us"),
+        total_us("span_us", where=own_mean_in_range).alias("in_range_us"),
     ]
     tallies = sound_tallies(messages, extra=extra).where(is_pressure())
     return tallies.groupBy("file_path").agg(
         F.sum("n_messages").alias("n_messages"),
         F.sum("n_in_range").alias("n_in_range"),
-        total("span_us", where=counts_as_icp()).alias("by_channel_us"),
-        total("in_range_us").alias("by_message_us"),
-        total("in_range_us", where=counts_as_icp()).alias("by_both_us"),
+        total_us("span_us", where=counts_as_icp()).alias("by_channel_us"),
+        total_us("in_range_us").alias("by_message_us"),
+        total_us("in_range_us", where=counts_as_icp()).alias("by_both_us"),
     )
 
 
@@ -37,13 +37,13 @@ def wall_clock_time(messages: DataFrame) -> DataFrame:
     """Per encounter, the summed spans of the messages and the time that they really cover."""
     timed = with_message_span(messages).where("csn IS NOT NULL AND span_us > 0")
     starts = timed.groupBy("csn", to_micros("neuron_time").alias("start_us")).agg(
-        F.sum("span_us").alias("summed_us"), F.max("span_us").alias("longest_us")
+        total_us("span_us").alias("summed_us"), F.max("span_us").alias("longest_us")
     )
     end = F.col("start_us") + F.col("longest_us")
     swept = with_running(starts, ["csn"], ["start_us"], maxima={"reach": end})
     newly_covered = F.greatest(end - F.greatest("start_us", "reach"), F.lit(0))
     return swept.groupBy("csn").agg(
-        F.sum("summed_us").alias("summed_us"),
+        total_us("summed_us").alias("summed_us"),
         F.sum(newly_covered).alias("covered_us"),
         from_micros(F.min("start_us")).alias("first_time"),
         from_micros(F.max(end)).alias("last_time"),
@@ -69,7 +69,7 @@ def sweep_thresholds(
     tried = tallies.withColumn("tally_no", tally_no).select("*", ranges)
     recordings = tried.groupBy("file_path", *bounds).agg(
         F.count_if(qualifies & (F.col("tally_no") == 1)).alias("n_channels"),
-        total("span_us", where=qualifies & F.col("channel_id").isNotNull()).alias("icp_time_us"),
+        total_us("span_us", where=qualifies & F.col("channel_id").isNotNull()).alias("icp_time_us"),
         F.collect_set("csn").alias("encounters"),
     )
     passing = recordings.where("n_channels > 0").select(
@@ -82,7 +82,7 @@ def sweep_thresholds(
         total("n_channels", where=once).alias("n_channels"),
         F.count(F.when(once, F.col("file_path"))).alias("n_recordings"),
         F.count_distinct("csn").alias("n_encounters"),
-        total("icp_time_us", where=once).alias("icp_time_us"),
+        total_us("icp_time_us", where=once).alias("icp_time_us"),
     )
 
 
@@ -94,7 +94,7 @@ def site_rollup(messages: DataFrame) -> DataFrame:
         "n_messages": F.sum("n_messages"),
         "n_files": F.count_distinct("file_path"),
         "n_encounters": F.count_distinct("csn"),
-        "icp_time_us": total("span_us"),
+        "icp_time_us": total_us("span_us"),
     }
     places = tallies.rollup(*BED).agg(
         depth.alias("place_depth"), *(figure.alias(name) for name, figure in figures.items())
@@ -133,6 +133,6 @@ def daily_volume(messages: DataFrame) -> DataFrame:
         F.count_distinct("file_path").alias("n_files"),
         F.sum("n_points").alias("n_points"),
         total(F.octet_length("sample_data")).alias("n_bytes"),
-        total(F.greatest("span_us", F.lit(0))).alias("recorded_us"),
+        total_us(F.greatest("span_us", F.lit(0))).alias("recorded_us"),
         F.max("n_points").alias("longest_burst"),
     )

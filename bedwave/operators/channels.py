@@ -34,7 +34,7 @@ _FIGURES = {
     "n_messages": ("bigint", "sum", "1"),
     "n_means": ("bigint", "sum", "int(message_mean IS NOT NULL)"),
     "mean_total": ("double", "sum", "message_mean"),
-    "span_us": ("bigint", "sum", "span_us"),
+    "span_us": ("decimal(38, 0)", "sum", "CAST(span_us AS DECIMAL(38, 0))"),
     "start_time": ("timestamp_ntz", "min", "neuron_time"),
     "end_time": ("timestamp_ntz", "max", "measurement_time"),
     "row_breaking_own_type": ("bigint", "min", "if(breaks_own_type, row_index, NULL)"),

@@ -10,7 +10,7 @@ from bedwave.distributed.blocks import CLOCK_BLOCK, at_home, in_clock_blocks
 from bedwave.distributed.joins import join_lookup
 from bedwave.distributed.ordering import SLICE, find_runs, in_slices, with_running
 from bedwave.domain import ICP_RANGE, PressureRange
-from bedwave.functions.aggregates import total
+from bedwave.functions.aggregates import total, total_us
 from bedwave.functions.conditions import in_range
 from bedwave.functions.times import HOUR, MINUTE, SECOND, floor_to, from_micros, sample_offset
 from bedwave.sources.storage import materialize
@@ -171,10 +171,10 @@ def daily_burden(readings: DataFrame, normal: PressureRange = ICP_RANGE) -> Data
     is_above = mean > normal.high
     day = F.col("neuron_time").cast("date").alias("reading_date")
     figures = {
-        "below_us": total(span, where=mean < normal.low),
-        "in_range_us": total(span, where=in_range(mean, normal)),
-        "above_us": total(span, where=is_above),
-        "weighted_mean": F.sum(mean * span) / F.sum(span),
+        "below_us": total_us(span, where=mean < normal.low),
+        "in_range_us": total_us(span, where=in_range(mean, normal)),
+        "above_us": total_us(span, where=is_above),
+        "weighted_mean": F.sum(mean * span) / F.sum(span.cast("double")),
         "dose_mmhg_hours": total((mean - normal.high) * span / HOUR, where=is_above),
     }
     days = readings.where(span > 0).groupBy("csn", day)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedwave.domain import MEAN_CRIT_UNMET, PASS, RECORDING, ScanRules
-from bedwave.functions.aggregates import total
+from bedwave.functions.aggregates import total_us
 from bedwave.functions.conditions import is_passing
 from bedwave.functions.samples import channel_number
 from bedwave.functions.times import micros_between
@@ -90,7 +90,7 @@ def recording_verdict() -> Column:
 
 def qualified_duration() -> Column:
     """Aggregate over judged tallies: the summed spans of all messages of valid channels."""
-    return total("span_us", where=counts_as_icp()).alias("icp_time_us")
+    return total_us("span_us", where=counts_as_icp()).alias("icp_time_us")
 
 
 def summarize(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bedwave.distributed.intervals import merge_intervals
 from bedwave.distributed.joins import join_lookup, salt
 from bedwave.domain import BED, UNIT
-from bedwave.functions.aggregates import total
+from bedwave.functions.aggregates import total_us
 from bedwave.functions.conditions import in_range, is_pressure
 from bedwave.functions.samples import is_numeric
 from bedwave.functions.times import MINUTE, from_micros, to_micros
@@ -45,7 +45,7 @@ class UnitActivity(StoredStream):
             F.count("*").alias("n_messages"),
             F.count_if("is_numeric").alias("n_numeric"),
             F.count_if("is_in_range").alias("n_in_range"),
-            total("span_us", where=F.col("is_in_range")).alias("in_range_us"),
+            total_us("span_us", where=F.col("is_in_range")).alias("in_range_us"),
         )
         return windows.withColumn("window_start", F.col("window.start"))
 

@@ -2,8 +2,10 @@
 
 import math
 import random
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from bedwave.domain import PressureRange, ScanRules
 from bedwave.operators.summary import find_errors, run_counts, summarize, with_coverage
@@ -127,6 +129,16 @@ def test_only_selected_labels_can_fail_or_be_missed(spark):
         assert_rows(scan.errors, errors, "file_path", "error_code")
 
 
+def test_wild_clocks_do_not_stop_a_scan(spark):
+    unset = [message(neuron_time=datetime(1, 1, 1))] * 200
+    messages = in_files(spark, {"unset": unset, "garbled": [message()], "good": [message()]})
+    far_off = "TIMESTAMP_NTZ '+290000-01-01 00:00:00'"
+    garbled = F.expr(f"if(file_path = 'garbled', {far_off}, measurement_time)")
+    summary = summarize(messages.withColumn("measurement_time", garbled)).summary
+    expected = [("unset", 2**63 - 1), ("garbled", 0), ("good", 1_000_000)]
+    assert_rows(summary.select("file_path", "icp_time_us"), expected)
+
+
 def test_a_rescan_repeats_every_figure_to_the_last_bit(spark):
     rng = random.Random(5)
     messages = message_frame(spark, (message(f"{rng.uniform(0, 30)},0.1,7") for _ in range(600)))
