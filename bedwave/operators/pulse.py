@@ -4,6 +4,8 @@ Spark has no Fourier transform or peak finder, so these two steps run in NumPy,
 bursts or on a few minutes of one encounter at a time.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from bedwave.distributed.blocks import CLOCK_BLOCK, in_clock_blocks
 from bedwave.functions.times import MINUTE, SECOND, from_micros
 from bedwave.operators.messages import drop_resends
+from bedwave.schemas import ddl
 
 # Heart rates from 42 to 180 a minute, in tenths of a hertz so that the band's ends are exact.
 _BAND_DECIHERTZ = (7, 30)
@@ -19,14 +22,24 @@ _MIN_BURST_SAMPLES = 16
 _MIN_AMPLITUDE = 0.001
 _AMPLITUDE_TIE = 0.000001
 
-_BLOCK_US = 15 * MINUTE
+# What counts as a beat: its length, its upstroke in mmHg, and the widest step that is no gap.
 _SHORTEST_BEAT_US = 300_000
 _LONGEST_BEAT_US = 2 * SECOND
+_LEAST_PULSE = 1.0
 _WIDEST_SAMPLE_STEP_US = 150_000
+
+# Noise is told from an upstroke by a share of the steepest step, and from a peak by a share of
+# the pulse.
+_LEAST_STEEPNESS = 0.15
+_LEAST_PEAK_HEIGHT = 0.3
+
+_BLOCK_US = 15 * MINUTE
 _MARGIN_US = 3 * _LONGEST_BEAT_US
-_LEAST_PULSE = 1.0
+_TICK_US = 1000
+
 _PEAKS = ("p1", "p2", "p3")
 _BEAT = {
+    "csn": "string",
     "start_us": "bigint",
     "duration_us": "bigint",
     "n_samples": "bigint",
@@ -71,16 +84,22 @@ def pulse_spectrum(lead: DataFrame) -> DataFrame:
     return pulsing.select("csn", "neuron_time", "pulse.*")
 
 
-def _series(bursts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The bursts' samples as ascending times and values; samples at one time are averaged."""
-    bursts = bursts.sort_by("time_us")
-    samples = bursts["samples"].combine_chunks()
-    sizes = samples.value_lengths().to_numpy()
-    position = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    start, span = (np.repeat(bursts[name].to_numpy(), sizes) for name in ("time_us", "span_us"))
-    times = start + position * span // np.repeat(sizes - 1, sizes)
-    times, point, copies = np.unique(times, return_inverse=True, return_counts=True)
-    return times, np.bincount(point, samples.flatten().to_numpy()) / copies
+def _series(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The samples of bursts as ascending times and values, averaged within each millisecond.
+
+    Batches are folded in one by one, so memory depends on the length of the block and not on how
+    many bursts overlap in it.
+    """
+    ticks, totals, counts = np.empty(0, np.int64), np.empty(0), np.empty(0)
+    for bursts in batches:
+        sizes = bursts["samples"].value_lengths().to_numpy()
+        position = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        start, span = (np.repeat(bursts[name].to_numpy(), sizes) for name in ("time_us", "span_us"))
+        times = start + position * span // np.repeat(sizes - 1, sizes)
+        ticks, point = np.unique(np.append(ticks, times // _TICK_US), return_inverse=True)
+        totals = np.bincount(point, np.append(totals, bursts["samples"].flatten().to_numpy()))
+        counts = np.bincount(point, np.append(counts, np.ones(len(times))))
+    return ticks * _TICK_US, totals / counts
 
 
 def _greatest_within(times: np.ndarray, values: np.ndarray, reach_us: int) -> np.ndarray:
@@ -93,43 +112,50 @@ def _greatest_within(times: np.ndarray, values: np.ndarray, reach_us: int) -> np
 def _feet(times: np.ndarray, values: np.ndarray, follows: np.ndarray) -> np.ndarray:
     """The points at which a beat begins: the bottoms of the tallest unbroken climbs.
 
-    A climb starts a beat if none within the shortest beat is taller, and none within the longest
-    is twice as tall, which passes over the lesser peaks of a beat. Only nearby points matter, so
-    the result doesn't depend on where the trace was cut into blocks.
+    A climb starts a beat if none within the shortest beat is taller, and none within a second is
+    twice as tall, which passes over the lesser peaks of a beat. Only nearby points matter, so the
+    result doesn't depend on where the trace was cut into blocks.
     """
-    places = np.arange(len(values))
     step = np.where(follows, np.diff(values, prepend=values[0]), 0)
-    is_climbing = step > 0.15 * np.maximum(_greatest_within(times, step, _SHORTEST_BEAT_US), 0)
-    bottom = np.maximum.accumulate(np.where(is_climbing, 0, places))
-    climb = np.where(times - times[bottom] <= _LONGEST_BEAT_US // 2, values - values[bottom], 0)
+    steepest = np.maximum(_greatest_within(times, step, _SHORTEST_BEAT_US), 0)
+    is_climbing = step > _LEAST_STEEPNESS * steepest
+    bottom = np.maximum.accumulate(np.where(is_climbing, 0, np.arange(len(values))))
+    climb = np.where(times - times[bottom] <= SECOND, values - values[bottom], 0)
     is_top = (
         (climb >= _LEAST_PULSE)
         & (climb == _greatest_within(times, climb, _SHORTEST_BEAT_US))
-        & (2 * climb > _greatest_within(times, climb, _LONGEST_BEAT_US // 2))
+        & (2 * climb > _greatest_within(times, climb, SECOND))
     )
     return np.unique(bottom[is_top])
 
 
-def _describe_beats(bursts: pa.Table) -> pa.Table:
+def _peaks(values: np.ndarray, feet: np.ndarray) -> np.ndarray:
+    """The points that the signal rises to and next falls from, if high enough in their beat."""
+    moves = np.flatnonzero(np.diff(values))
+    is_rise = np.diff(values)[moves] > 0
+    tops = moves[:-1][is_rise[:-1] & ~is_rise[1:]] + 1
+    beat = np.searchsorted(feet, tops) - 1
+    tops, beat = tops[beat >= 0], beat[beat >= 0]
+    pulse = np.maximum.reduceat(values, feet) - values[feet]
+    return tops[values[tops] - values[feet][beat] >= _LEAST_PEAK_HEIGHT * pulse[beat]]
+
+
+def _describe_beats(
+    key: tuple[pa.Scalar, ...], bursts: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The beats that begin in one clock block of one encounter."""
+    block_start, csn = key
     times, values = _series(bursts)
     follows = np.diff(times, prepend=times[0] - SECOND) <= _WIDEST_SAMPLE_STEP_US
     feet = _feet(times, values, follows)
     start, end = feet[:-1], feet[1:]
-
-    # A peak is the first point of a top: the signal has risen to it and next moves down.
-    moves = np.flatnonzero(np.diff(values))
-    is_rise = np.diff(values)[moves] > 0
-    peaks = moves[:-1][is_rise[:-1] & ~is_rise[1:]] + 1
-    height = values[peaks] - values[np.append(0, feet)[np.searchsorted(feet, peaks)]]
-    pulse = np.append(0, np.maximum.reduceat(values, feet) - values[feet])
-    peaks = peaks[height >= 0.3 * pulse[np.searchsorted(feet, peaks)]]
+    peaks = _peaks(values, feet)
     first_peak = np.searchsorted(peaks, start, side="right")
     n_peaks = np.searchsorted(peaks, end) - first_peak
 
     duration = times[end] - times[start]
     beats = {
-        "csn": pa.repeat(bursts["csn"][0], len(start)),
+        "csn": pa.repeat(csn, len(start)),
         "start_us": times[start],
         "duration_us": duration,
         "n_samples": end - start,
@@ -143,10 +169,10 @@ def _describe_beats(bursts: pa.Table) -> pa.Table:
         beats[f"{name}_height"] = pa.array(values[peak] - values[start], mask=n_peaks <= order)
         beats[f"{name}_delay_us"] = pa.array(times[peak] - times[start], mask=n_peaks <= order)
 
-    gaps, into_block = np.cumsum(~follows), times[start] - bursts[CLOCK_BLOCK][0].as_py()
+    gaps, into_block = np.cumsum(~follows), times[start] - block_start.as_py()
     is_beat = (gaps[start] == gaps[end]) & (n_peaks > 0) & (duration >= _SHORTEST_BEAT_US)
     is_beat &= (duration <= _LONGEST_BEAT_US) & (into_block >= 0) & (into_block < _BLOCK_US)
-    return pa.table(beats).filter(pa.array(is_beat))
+    yield pa.record_batch(beats).filter(pa.array(is_beat))
 
 
 def pulse_morphology(readings: DataFrame) -> DataFrame:
@@ -162,11 +188,10 @@ def pulse_morphology(readings: DataFrame) -> DataFrame:
     is_fine_enough = span.between(1, n_steps * _WIDEST_SAMPLE_STEP_US)
     bursts = readings.where(is_fine_enough).select("csn", start, span, "samples")
     blocks = in_clock_blocks(bursts, start - _MARGIN_US, start + span + _MARGIN_US, _BLOCK_US)
-    schema = ", ".join(f"{name} {kind}" for name, kind in {"csn": "string", **_BEAT}.items())
-    beats = blocks.groupBy(CLOCK_BLOCK, "csn").applyInArrow(_describe_beats, schema)
+    beats = blocks.groupBy(CLOCK_BLOCK, "csn").applyInArrow(_describe_beats, ddl(_BEAT))
     return beats.select(
         "csn",
         from_micros(F.col("start_us")).alias("beat_start"),
-        *(name for name in _BEAT if name != "start_us"),
+        *(name for name in _BEAT if name not in ("csn", "start_us")),
         F.try_divide("p2_height", "p1_height").alias("p2_p1_ratio"),
     )

@@ -35,7 +35,7 @@ class PressureAlerts(StoredStream):
 
     Nothing before a low reading can affect an alert after it. The job notes such *calm times*,
     and the moment before an encounter's first reading. A batch then redoes each encounter only
-    from the last calm time before its new messages, however long its history is.
+    from the last calm time before its new messages.
     """
 
     raise_above = ICP_RANGE.high

@@ -9,7 +9,7 @@ from bedwave.functions.times import SECOND
 from bedwave.operators import pulse
 from bedwave.operators.messages import lead_messages, readings
 from bedwave.queries import pressure
-from tests.support import assert_rows, assert_same_table, at, message, message_frame
+from tests.support import assert_rows, assert_same_table, at, message, message_frame, settings
 
 STEP = 0.064
 BEAT = [10, 13, 18, 15, 16, 13, 14, 12, 11, 10.5, 10.25, 10.1]
@@ -67,4 +67,5 @@ def test_beats_do_not_depend_on_the_size_of_blocks(
     whole = pressure.pulse_morphology(spark, data_dir).toArrow()
     assert whole.num_rows > 0
     monkeypatch.setattr(pulse, "_BLOCK_US", 7 * SECOND)
-    assert_same_table(pressure.pulse_morphology(spark, data_dir), whole)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_same_table(pressure.pulse_morphology(spark, data_dir), whole)
