@@ -72,7 +72,8 @@ def name_words(text: Column, names: NamePools) -> Column:
     """The distinct words of the personal names in a text: those after a title or a given name."""
     given = "|".join(rf"\Q{name}\E" for pool in names.values() for name in pool)
     titled = rf"(?:{'|'.join(TITLES)})\.? {_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}"
-    full = rf"({given})(?:[ -](?!\1)(?:{given}))? (?:\p{{Lu}}\. )?(?!\1 ){_NAME_WORD}(?:-{_NAME_WORD})?"
+    surname = rf"(?!\1{_END}){_NAME_WORD}(?:-{_NAME_WORD})?"
+    full = rf"({given})(?:[ -](?!\1)(?:{given}))? (?:\p{{Lu}}\. )?{surname}"
     pattern = rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}}){_START}(?:{titled}|{full}){_END}"
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     words = F.regexp_extract_all(F.array_join(found, " "), F.lit(_NAME_WORD), 0)
