@@ -41,7 +41,7 @@ SCORES = {
 }
 
 # Word beginnings of these many bytes let the inflected forms of a word share evidence.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 7)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 
@@ -58,7 +58,8 @@ class ToxicityTraining:
         max_documents: the most labelled documents to learn from, drawn by a hash of their ids.
         max_occurrences: cues are taken, strongest first, until they occur this often in those.
         max_cues: the most cues to take.
-        least_evidence: the least G statistic of a cue's association with toxic documents.
+        least_evidence: the least G statistic of a cue's association with toxic documents. Chance
+            reaches the default once in a thousand times.
         penalty: the L1 penalty on weights, which drops cues that others explain.
         steps: gradient steps.
     """
@@ -66,7 +67,7 @@ class ToxicityTraining:
     max_documents: int = 30_000
     max_occurrences: int = 1_000_000
     max_cues: int = 5000
-    least_evidence: float = 15.0
+    least_evidence: float = 10.83
     penalty: float = 0.3
     steps: int = 300
 
