@@ -1,14 +1,15 @@
 """The main text of web pages, by the distribution of text over line blocks.
 
-Stripping the markup leaves one line for each block of text. Where page furniture stood, and where
-layout containers open or close, it leaves blank lines. Text lengths are then summed over a sliding
-window of lines. The article starts where that sum *surges* and ends where it *dives* to nothing.
-Lines come from the markup and not from the source's line breaks, so minified pages work alike.
+Stripping the markup leaves one line for each block of text, none for page furniture, and a blank
+line wherever a layout container opens or closes. Text lengths are then summed over a sliding window
+of lines. The article starts where that sum *surges* and ends where it *dives* to nothing. Lines
+come from the markup and not from the source's line breaks, so minified pages work alike.
 """
 
 import html
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -32,16 +33,19 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_CONTAINERS = set("article body center div html main section table td".split())
+_CONTAINERS = set("article body center div form html main section table td".split())
 _BLOCKS = set(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "summary th tr ul".split()
 )
-_FURNITURE = set("aside dialog footer form header menu nav".split())
+_FURNITURE = set("aside dialog footer header menu nav".split())
 _CONTROLS = set("audio button canvas label object select svg video".split())
 _BREAKS_LINE = _CONTAINERS | _BLOCKS | _FURNITURE
 _ENDED_BY_SIBLING = set("dd dt li option p td th tr".split())
 
+# The landmarks by which a page may narrow down where its text is.
+_MAIN, _ARTICLE = 1, 2
+
 # Words by which classes, ids and roles commonly name what surrounds an article.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
@@ -49,8 +53,8 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
-# A class that starts with one of these describes a state or a topic, as in "has-sidebar".
-_QUALIFIERS = set("category has is no tag with".split())
+# A class with one of these words describes a state or a topic, as in "has-sidebar".
+_QUALIFIERS = set("category has no tag with".split())
 
 
 @dataclass(frozen=True)
@@ -60,11 +64,13 @@ class LineBlocks:
     Attributes:
         window: the lines summed at a time. So many blank lines in a row make a dive.
         surge: the share of the page's highest sum at which a stretch of lines counts as text.
+        edge: a container at either end of a stretch needs this share of that sum, or the title.
         link_share: a line with more of its text in links adds nothing to the sums.
     """
 
     window: int = 3
     surge: float = 0.5
+    edge: float = 0.25
     link_share: float = 0.6
 
 
@@ -73,17 +79,18 @@ class _Scope(NamedTuple):
 
     tag: str = ""
     furniture: bool = False
+    form: bool = False
     link: bool = False
     landmark: int = 0
 
 
 class Line(NamedTuple):
-    """A block of text, how much of it is in links, and whether it is in ``main`` (1) or an
-    ``article`` (2)."""
+    """A block of text, the share of it that lies in links, and the innermost landmark around it."""
 
     text: str = ""
     link_share: float = 0.0
     landmark: int = 0
+    is_title: bool = False
 
 
 def _is_marked_as_furniture(attributes: str, in_article: bool) -> bool:
@@ -95,22 +102,23 @@ def _is_marked_as_furniture(attributes: str, in_article: bool) -> bool:
             for label in value.split():
                 words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)]
                 named = _FURNITURE_WORDS.intersection(words) - ({"header"} if in_article else set())
-                if named and words[0] not in _QUALIFIERS:
+                if named and _QUALIFIERS.isdisjoint(words):
                     return True
     return False
 
 
 def _opened(outer: _Scope, tag: str, attributes: str) -> _Scope:
-    in_article = outer.landmark == 2
-    landmark = max(outer.landmark, {"main": 1, "article": 2}.get(tag, 0))
-    if tag in ("html", "body", "main"):
-        furniture = False
-    elif tag == "header" and in_article:
-        furniture = outer.furniture
-    else:
-        furniture = outer.furniture or tag in _FURNITURE or tag in _CONTROLS
-        furniture = furniture or bool(attributes and _is_marked_as_furniture(attributes, in_article))
-    return _Scope(tag, furniture, outer.link or (tag == "a" and "href" in attributes), landmark)
+    in_article, landmark = outer.landmark == _ARTICLE, {"main": _MAIN, "article": _ARTICLE}.get(tag)
+    furniture = tag not in ("html", "body", "main") and (
+        outer.furniture
+        or tag in _CONTROLS
+        or (tag in _FURNITURE and not (tag == "header" and in_article))
+        or _is_marked_as_furniture(attributes, in_article)
+    )
+    # Some sites wrap the whole page in one form.
+    form = (outer.form or tag == "form") and not landmark
+    link = outer.link or (tag == "a" and "href" in attributes.lower())
+    return _Scope(tag, furniture, form, link, max(outer.landmark, landmark or 0))
 
 
 class _Stripper:
@@ -124,21 +132,21 @@ class _Stripper:
 
     def text(self, text: str) -> None:
         scope = self._scopes[-1]
-        if not scope.furniture:
+        if not (scope.furniture or scope.form):
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             self._pieces.append(text)
             self._linked += len(text.strip()) if scope.link else 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._linked / len(text), self._scopes[-1].landmark))
+            is_title = self._open["h1"] > 0
+            link_share = 0.0 if is_title else self._linked / len(text)
+            self.lines.append(Line(text, link_share, self._scopes[-1].landmark, is_title))
         self._pieces, self._linked = [], 0
 
     def _edge(self, scope: _Scope) -> None:
-        """Leave a blank line at the edge of a container or of furniture, unless in an article."""
-        outer = self._scopes[-1]
-        is_wall = scope.furniture and scope.tag in _BREAKS_LINE
-        if outer.landmark < 2 and not outer.furniture and (is_wall or scope.tag in _CONTAINERS):
+        """Leave a blank line at the edge of a container, unless it lies inside an article."""
+        if scope.tag in _CONTAINERS and not scope.furniture and self._scopes[-1].landmark < _ARTICLE:
             self.lines.extend([Line()] * (2 if scope.tag == "article" else 1))
 
     def _close(self, tag: str) -> None:
@@ -179,6 +187,10 @@ def strip_markup(page: str) -> list[Line]:
     return stripper.lines
 
 
+def _runs(places: Iterable[int], holds: Callable[[int], bool]) -> list[list[int]]:
+    return [list(run) for held, run in groupby(places, holds) if held]
+
+
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The lines between each surge and the next dive, in page order."""
     lines = strip_markup(page)
@@ -191,13 +203,18 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
         for line in lines
     ]
     # Links inside an article are too light to start a stretch, but do not end one.
-    weights = [length or int(line.landmark == 2) for line, length in zip(lines, lengths)]
+    weights = [length or int(line.landmark == _ARTICLE) for line, length in zip(lines, lengths)]
     sums = [sum(weights[at : at + blocks.window]) for at in range(len(lines))]
-    surge, kept = blocks.surge * max(sums), []
-    for _, between_dives in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
-        stretch = list(between_dives)
-        counted = [at for at in stretch if lengths[at]]
-        if counted and max(sums[at] for at in stretch) >= surge:
+    peak, kept = max(sums), []
+
+    def is_substantial(run: list[int]) -> bool:
+        length = sum(lengths[at] for at in run)
+        return length >= blocks.edge * peak or any(lines[at].is_title for at in run)
+
+    for stretch in _runs(range(len(lines)), lambda at: sums[at] > 0):
+        containers = filter(is_substantial, _runs(stretch, lambda at: lines[at].text != ""))
+        counted = [at for container in containers for at in container if lengths[at]]
+        if counted and max(sums[at] for at in stretch) >= blocks.surge * peak:
             kept += lines[counted[0] : counted[-1] + 1]
     return "\n\n".join(line.text for line in kept if line.text and line.landmark == innermost)
 
