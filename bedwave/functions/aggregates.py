@@ -1,6 +1,6 @@
 """Aggregates whose handling of null, NaN or empty input differs from Spark's own."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -10,14 +10,31 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def widened(micros: Column | str) -> Column:
+    """Microseconds in a type in which no sum of them overflows."""
+    return (F.col(micros) if isinstance(micros, str) else micros).cast("decimal(38, 0)")
+
+
+def subtotal_us(span: Column | str, where: Column | None = None) -> Column:
+    """Like :func:`total`, for microseconds that are to be added up further. It is exact."""
+    return total(widened(span), where)
+
+
 def total_us(span: Column | str, where: Column | None = None) -> Column:
-    """Like :func:`total`, for microseconds. It stops at the limits of 64 bits and doesn't fail.
+    """Like :func:`total`, for microseconds. It is null, for unknown, if it doesn't fit 64 bits.
 
-    A few thousand messages from one monitor whose clock was never set are enough to get there.
+    A few thousand messages from one monitor whose clock was never set are enough for that.
     """
-    span = F.col(span) if isinstance(span, str) else span
-    exact = total(span.cast("decimal(38, 0)"), where)
-    return F.least(F.greatest(exact, F.lit(-(2**63))), F.lit(2**63 - 1)).cast("bigint")
+    return subtotal_us(span, where).try_cast("bigint")
+
+
+def sum_of_totals(name: str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """The sum of a column that :func:`total_us` made; unknown too if one of its values is."""
+    part = F.when(F.lit(True) if where is None else where, F.col(name)).otherwise(0)
+    n_unknown, summed = F.count_if(part.isNull()), F.sum(widened(part))
+    if over is not None:
+        n_unknown, summed = n_unknown.over(over), summed.over(over)
+    return F.when(n_unknown == 0, F.coalesce(summed, F.lit(0)).try_cast("bigint"))
 
 
 def value_set(name: str) -> Column:

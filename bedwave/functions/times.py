@@ -12,17 +12,18 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def interval_micros(interval: str) -> Column:
     """The length of a day-time interval, given as a column name or SQL expression."""
-    return F.expr(f"CAST(TRY_CAST({interval} AS DECIMAL(18, 6)) * {SECOND} AS BIGINT)")
+    return F.expr(f"({interval}) div {_MICROSECOND}")
 
 
 def micros_between(start: str, end: str) -> Column:
     """Column ``end`` minus column ``start``, signed.
 
-    It is null if either is null, or so garbled that they lie more than 30,000 years apart.
+    It is null if either is null, or if the difference doesn't fit 64 bits.
     """
     return interval_micros(f"try_subtract(`{end}`, `{start}`)")
 
@@ -34,7 +35,7 @@ def to_micros(time: str) -> Column:
 
 def from_micros(micros: Column) -> Column:
     """The inverse of :func:`to_micros`."""
-    return F.expr(_EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr(_EPOCH) + micros * F.expr(_MICROSECOND)
 
 
 def floor_to(micros: Column, step: int) -> Column:

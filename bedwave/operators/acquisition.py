@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bedwave.distributed.ordering import with_running
 from bedwave.domain import BED, PRESSURE_CHANNEL
-from bedwave.functions.aggregates import total, total_us
+from bedwave.functions.aggregates import subtotal_us, total, total_us
 from bedwave.functions.conditions import in_range, is_pressure
 from bedwave.functions.samples import is_numeric, token_count
 from bedwave.functions.times import from_micros, to_micros
@@ -21,7 +21,7 @@ def time_by_message(messages: DataFrame) -> DataFrame:
     own_mean_in_range = in_range(F.col("message_mean"))
     extra = [
         F.count_if(own_mean_in_range).alias("n_in_range"),
-        total_us("span_us", where=own_mean_in_range).alias("in_range_us"),
+        subtotal_us("span_us", where=own_mean_in_range).alias("in_range_us"),
     ]
     tallies = sound_tallies(messages, extra=extra).where(is_pressure())
     return tallies.groupBy("file_path").agg(
@@ -37,7 +37,7 @@ def wall_clock_time(messages: DataFrame) -> DataFrame:
     """Per encounter, the summed spans of the messages and the time that they really cover."""
     timed = with_message_span(messages).where("csn IS NOT NULL AND span_us > 0")
     starts = timed.groupBy("csn", to_micros("neuron_time").alias("start_us")).agg(
-        total_us("span_us").alias("summed_us"), F.max("span_us").alias("longest_us")
+        subtotal_us("span_us").alias("summed_us"), F.max("span_us").alias("longest_us")
     )
     end = F.col("start_us") + F.col("longest_us")
     swept = with_running(starts, ["csn"], ["start_us"], maxima={"reach": end})
@@ -69,7 +69,7 @@ def sweep_thresholds(
     tried = tallies.withColumn("tally_no", tally_no).select("*", ranges)
     recordings = tried.groupBy("file_path", *bounds).agg(
         F.count_if(qualifies & (F.col("tally_no") == 1)).alias("n_channels"),
-        total_us("span_us", where=qualifies & F.col("channel_id").isNotNull()).alias("icp_time_us"),
+        subtotal_us("span_us", qualifies & F.col("channel_id").isNotNull()).alias("icp_time_us"),
         F.collect_set("csn").alias("encounters"),
     )
     passing = recordings.where("n_channels > 0").select(

@@ -7,6 +7,7 @@ from bedwave.distributed.blocks import row_block
 from bedwave.distributed.components import connected_components
 from bedwave.distributed.joins import join_lookup, salt
 from bedwave.distributed.ordering import with_running
+from bedwave.functions.aggregates import sum_of_totals, widened
 from bedwave.functions.arrays import members
 from bedwave.functions.conditions import is_passing, is_pressure
 from bedwave.sources.storage import materialize
@@ -46,7 +47,7 @@ def cohort_totals(keyed: DataFrame) -> DataFrame:
     entries = F.sort_array(F.collect_list(entry))
     return keyed.groupBy("csn").agg(
         entries["file_path"].alias("files"),
-        F.sum("icp_time_us").alias("total_icp_time_us"),
+        sum_of_totals("icp_time_us").alias("total_icp_time_us"),
         F.count("*").alias("n_rows"),
         entries["places"].alias("point_of_care"),
     )
@@ -58,7 +59,7 @@ def encounter_totals(keyed: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count_if(is_passing()).alias("n_passing"),
         F.count_distinct("file_path").alias("n_files"),
-        F.sum("icp_time_us").alias("total_icp_time_us"),
+        sum_of_totals("icp_time_us").alias("total_icp_time_us"),
         F.min("start_time").alias("first_start"),
         F.max("end_time").alias("last_end"),
     )
@@ -67,7 +68,12 @@ def encounter_totals(keyed: DataFrame) -> DataFrame:
 def encounter_timeline(keyed: DataFrame) -> DataFrame:
     """Number each encounter's rows by start time, and sum the ICP time up to each."""
     order = [*_RECORDING_ORDER, "end_time", "icp_time_us", "verdict"]
-    earlier = {"n_earlier": F.lit(1), "earlier_us": F.col("icp_time_us")}
+    earlier = {
+        "n_earlier": F.lit(1),
+        "earlier_us": widened("icp_time_us"),
+        "n_unknown": F.isnull("icp_time_us").cast("int"),
+    }
+    running = "if(n_unknown = 0, try_cast(earlier_us + icp_time_us AS BIGINT), NULL)"
     return with_running(keyed.select("csn", *order), ["csn"], order, sums=earlier).selectExpr(
         "csn",
         "n_earlier + 1 AS seq_no",
@@ -77,7 +83,7 @@ def encounter_timeline(keyed: DataFrame) -> DataFrame:
         "wave_label",
         "verdict",
         "icp_time_us",
-        "earlier_us + icp_time_us AS running_icp_time_us",
+        f"{running} AS running_icp_time_us",
     )
 
 

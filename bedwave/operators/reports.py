@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bedwave.distributed.joins import join_null_safe
 from bedwave.distributed.ordering import exact_medians, with_running
-from bedwave.functions.aggregates import total
+from bedwave.functions.aggregates import sum_of_totals
 from bedwave.functions.arrays import members
 from bedwave.functions.conditions import in_range, is_passing, is_pressure
 from bedwave.sources.storage import materialize
@@ -60,12 +60,12 @@ def rank_locations(summary: DataFrame) -> DataFrame:
         F.count_if("is_first").alias("n_recordings"),
         F.count_if(counted_pass).alias("n_passing"),
         F.count_distinct(F.when(is_passing(), F.col("encounter"))).alias("n_encounters"),
-        total("icp_time_us", where=counted_pass).alias("icp_time_us"),
+        sum_of_totals("icp_time_us", where=counted_pass).alias("icp_time_us"),
     )
     places = materialize(places)
     ties = places.groupBy("icp_time_us").count()
     ranks = with_running(ties, [], [F.desc("icp_time_us")], sums={"n_ahead": F.col("count")})
-    return places.join(ranks, "icp_time_us").selectExpr(
+    return join_null_safe(places, ranks, ["icp_time_us"], "inner").selectExpr(
         "point_of_care",
         "n_recordings",
         "n_passing",
@@ -83,14 +83,14 @@ def weekly_trend(summary: DataFrame) -> DataFrame:
     weeks = rows.groupBy("point_of_care", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
         F.count("*").alias("n_recordings"),
         F.count_if(is_passing()).alias("n_passing"),
-        F.sum("icp_time_us").alias("icp_time_us"),
+        sum_of_totals("icp_time_us").alias("icp_time_us"),
     )
     calendar = Window.partitionBy("point_of_care").orderBy(F.unix_date("week_start"))
-    week_before = F.sum("icp_time_us").over(calendar.rangeBetween(-7, -7))
+    week_before = sum_of_totals("icp_time_us", over=calendar.rangeBetween(-7, -7))
     return weeks.withColumns(
         {
-            "change_us": F.col("icp_time_us") - F.coalesce(week_before, F.lit(0)),
-            "running_icp_time_us": F.sum("icp_time_us").over(calendar),
+            "change_us": F.try_subtract("icp_time_us", week_before),
+            "running_icp_time_us": sum_of_totals("icp_time_us", over=calendar),
         }
     )
 
@@ -131,14 +131,14 @@ def companion_labels(summary: DataFrame) -> DataFrame:
     others = others.agg(F.sort_array(F.collect_set("wave_label")).alias("other_labels"))
     passing = _for_each_encounter(summary.where(is_pressure() & is_passing()))
     passing = passing.groupBy("file_path", "encounter").agg(
-        total("icp_time_us", where=F.col("is_first")).alias("icp_time_us")
+        sum_of_totals("icp_time_us", where=F.col("is_first")).alias("icp_time_us")
     )
     other_labels = F.coalesce("other_labels", F.array().cast("array<string>"))
     files = passing.join(others, "file_path", "left")
     return files.groupBy(other_labels.alias("other_labels")).agg(
         F.count_distinct("file_path").alias("n_files"),
         F.count_distinct("encounter").alias("n_encounters"),
-        F.sum("icp_time_us").alias("icp_time_us"),
+        sum_of_totals("icp_time_us").alias("icp_time_us"),
     )
 
 

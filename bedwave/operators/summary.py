@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedwave.domain import MEAN_CRIT_UNMET, PASS, RECORDING, ScanRules
-from bedwave.functions.aggregates import total_us
+from bedwave.functions.aggregates import sum_of_totals, total_us
 from bedwave.functions.conditions import is_passing
 from bedwave.functions.samples import channel_number
 from bedwave.functions.times import micros_between
@@ -129,7 +129,7 @@ def with_coverage(summary: DataFrame) -> DataFrame:
 
 
 def file_outcomes(files: DataFrame, scan: Scan) -> DataFrame:
-    """Add to each file what the two tables of a scan hold about it. Counts are never null."""
+    """Add to each file what the two tables of a scan hold about it, or zeros."""
     rows = scan.summary.select("file_path", "verdict", "icp_time_us").unionByName(
         scan.errors.select("file_path", "error_code"), allowMissingColumns=True
     )
@@ -137,17 +137,20 @@ def file_outcomes(files: DataFrame, scan: Scan) -> DataFrame:
         "n_error_rows": F.count("error_code"),
         "n_recordings": F.count("verdict"),
         "n_passing": F.count_if(is_passing()),
-        "icp_time_us": F.sum("icp_time_us"),
+        "icp_time_us": sum_of_totals("icp_time_us", where=F.col("verdict").isNotNull()),
     }
     outcomes = rows.groupBy("file_path").agg(
         F.min("error_code").alias("error_code"), *(n.alias(name) for name, n in counts.items())
     )
-    return files.join(outcomes, "file_path", "left").fillna(0, list(counts))
+    or_zero = {name: F.nvl2("n_recordings", name, F.lit(0)) for name in counts}
+    return files.join(outcomes, "file_path", "left").withColumns(or_zero)
 
 
 def run_counts(scan: Scan) -> DataFrame:
-    """One row with the numbers of summary rows and of failed files."""
-    rows = scan.summary.selectExpr("true AS is_summary").union(scan.errors.selectExpr("false"))
-    return rows.selectExpr(
-        "count_if(is_summary) AS n_summary_rows", "count_if(NOT is_summary) AS n_failed_files"
+    """One row with the numbers of summary rows, of failed files, and of unknown ICP times."""
+    rows = scan.summary.selectExpr("true AS is_summary", "icp_time_us IS NULL AS is_unknown")
+    return rows.union(scan.errors.selectExpr("false", "false")).selectExpr(
+        "count_if(is_summary) AS n_summary_rows",
+        "count_if(NOT is_summary) AS n_failed_files",
+        "count_if(is_unknown) AS n_unknown_times",
     )

@@ -46,7 +46,10 @@ def store_scan(scan: Scan, targets: ScanTargets) -> Scan:
     """Replace both tables, even with no rows, log their sizes and return them as stored."""
     refuse_overlap(scan.summary.sparkSession, targets.errors, [targets.summary])
     stored = Scan(*map(write_table, scan, targets))
-    log.info("%d summary rows, %d failed files", *run_counts(stored).first())
+    n_rows, n_failed, n_unknown = run_counts(stored).first()
+    log.info("%d summary rows, %d failed files", n_rows, n_failed)
+    if n_unknown:
+        log.warning("%d rows have a null ICP time, since wild clocks overflow it", n_unknown)
     return stored
 
 

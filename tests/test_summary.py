@@ -8,9 +8,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedwave.domain import PressureRange, ScanRules
-from bedwave.operators.summary import find_errors, run_counts, summarize, with_coverage
+from bedwave.operators.channels import qualifying_messages
+from bedwave.operators.cohort import cohort_totals, encounter_timeline, with_encounter_key
+from bedwave.operators.reports import companion_labels, rank_locations, weekly_trend
+from bedwave.operators.summary import (
+    file_outcomes,
+    find_errors,
+    run_counts,
+    summarize,
+    with_coverage,
+)
 from bedwave.schemas import SUMMARY
-from tests.support import as_if_large, assert_rows, at, frame, message, message_frame, rows_of
+from tests.support import (
+    START,
+    as_if_large,
+    assert_rows,
+    at,
+    frame,
+    message,
+    message_frame,
+    rows_of,
+    summary_row,
+)
 
 LISTS = [f"channel_{name}" for name in ("ids", "means", "medians", "mins", "maxs", "rows")]
 
@@ -49,7 +68,7 @@ def test_the_worked_example(example):
         [("P", "pass", 5_000_000, 0.5, *pressure), ("ECG", "mean_crit_unmet", 0, 0, *ecg)],
         *["wave_label", "verdict", "icp_time_us", "coverage", *LISTS],
     )
-    assert_rows(run_counts(scan), [(2, 0)])
+    assert_rows(run_counts(scan), [(2, 0, 0)])
 
 
 def test_the_file_span_covers_labels_that_are_not_selected(example):
@@ -134,9 +153,26 @@ def test_wild_clocks_do_not_stop_a_scan(spark):
     messages = in_files(spark, {"unset": unset, "garbled": [message()], "good": [message()]})
     far_off = "TIMESTAMP_NTZ '+290000-01-01 00:00:00'"
     garbled = F.expr(f"if(file_path = 'garbled', {far_off}, measurement_time)")
-    summary = summarize(messages.withColumn("measurement_time", garbled)).summary
-    expected = [("unset", 2**63 - 1), ("garbled", 0), ("good", 1_000_000)]
-    assert_rows(summary.select("file_path", "icp_time_us"), expected)
+    scan = summarize(messages.withColumn("measurement_time", garbled))
+    # The calendar repeats after 400 years, or 146,097 days.
+    far_off_us = (720 * 146_097 - (START - datetime(2000, 1, 1)).days) * 86_400_000_000
+    expected = [("unset", None), ("garbled", far_off_us), ("good", 1_000_000)]
+    assert_rows(scan.summary, expected, "file_path", "icp_time_us")
+    outcomes = file_outcomes(scan.summary.select("file_path"), scan)
+    assert_rows(outcomes, expected, "file_path", "icp_time_us")
+    assert_rows(run_counts(scan), [(3, 0, 1)])
+    assert_rows(cohort_totals(with_encounter_key(scan.summary)), [(None,)], "total_icp_time_us")
+
+
+def test_reports_leave_a_time_that_overflows_unknown(spark):
+    times = [2**63 - 1, 5, -10]
+    rows = [summary_row(icp_time_us=time, start_time=at(n * 604_800)) for n, time in enumerate(times)]
+    summary = frame(spark, SUMMARY, rows)
+    for running in (encounter_timeline(with_encounter_key(summary)), weekly_trend(summary)):
+        assert_rows(running, zip([2**63 - 1, None, 2**63 - 6]), "running_icp_time_us")
+    for report in (rank_locations, companion_labels):
+        assert_rows(report(summary), [(2**63 - 6,)], "icp_time_us")
+        assert_rows(report(summary.where("icp_time_us > 0")), [(None,)], "icp_time_us")
 
 
 def test_a_rescan_repeats_every_figure_to_the_last_bit(spark):
