@@ -15,7 +15,7 @@ from bedwave.distributed.joins import join_lookup, join_null_safe
 from bedwave.distributed.ordering import exact_medians
 from bedwave.domain import CHANNEL, ERROR_CODES, ICP_RANGE, RECORDING, PressureRange, ScanRules
 from bedwave.functions.aggregates import greatest_number, merged_set, value_set
-from bedwave.functions.arrays import array_sum, sorted_median
+from bedwave.functions.arrays import sorted_median
 from bedwave.functions.conditions import has_label, in_range, is_pressure
 from bedwave.functions.samples import MIXED_TYPE, channel_number, is_known_type
 from bedwave.operators.messages import (
@@ -26,14 +26,20 @@ from bedwave.operators.messages import (
 )
 from bedwave.sources.storage import materialize
 
-# The most values of one channel that are brought together, be they message means or block sums.
+# The most values of one channel that are brought together, be they message means or blocks.
 MEANS_PER_TASK = 500_000
 
+# Sums of doubles depend on their order, which could turn a verdict at the edge of the range. Means
+# are therefore summed as decimals. What those cannot hold is summed beside them, so nothing is
+# rounded away: digits beyond the 18th place, means of a billion or more, infinities and NaN.
+_DECIMAL_MEAN = "nvl(TRY_CAST(message_mean AS DECIMAL(27, 18)), 0BD)"
+
 # Each figure of a tally: its type, the aggregate that merges it, and its value in one message.
 _FIGURES = {
     "n_messages": ("bigint", "sum", "1"),
     "n_means": ("bigint", "sum", "int(message_mean IS NOT NULL)"),
-    "mean_total": ("double", "sum", "message_mean"),
+    "mean_total": ("decimal(38, 18)", "sum", f"CAST({_DECIMAL_MEAN} AS DECIMAL(38, 18))"),
+    "mean_rest": ("double", "sum", f"message_mean - double({_DECIMAL_MEAN})"),
     "span_us": ("decimal(38, 0)", "sum", "CAST(span_us AS DECIMAL(38, 0))"),
     "start_time": ("timestamp_ntz", "min", "neuron_time"),
     "end_time": ("timestamp_ntz", "max", "measurement_time"),
@@ -111,9 +117,9 @@ def tally_channels(
 def channel_stats(measured: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """One tally per channel, with the exact median, least and greatest of its message means.
 
-    The means are first gathered per block of a file, so no group is unbounded, and are summed in
-    sorted order, so a rescan repeats every figure to the last bit. ``attributes`` lists the values
-    that the given columns take in each block, and a reader's errors become ``read_fault``.
+    The means are first gathered per block of a file, so no group is unbounded. ``attributes`` lists
+    the values that the given columns take in each block, and a reader's errors become
+    ``read_fault``.
     """
     per_block = [
         *_tallied(),
@@ -124,7 +130,6 @@ def channel_stats(measured: DataFrame, attributes: Sequence[str] = ()) -> DataFr
     ]
     per_channel = {name: F.expr(f"{merge}({name})") for name, (_, merge, _) in _FIGURES.items()}
     per_channel |= {
-        "mean_total": array_sum(F.expr("sort_array(collect_list(mean_total))")),
         "data_type": _sample_type(merged_set("data_type")),
         "means": F.expr("sort_array(flatten(collect_list(means)))"),
         "channel_min": F.min("channel_min"),
@@ -145,8 +150,7 @@ def channel_stats(measured: DataFrame, attributes: Sequence[str] = ()) -> DataFr
         return stats.withColumn("channel_median", sorted_median(F.col("means"))).drop("means")
 
     block = F.pmod(row_block(), F.lit(MEANS_PER_TASK)).alias("block")
-    blocks = measured.groupBy(*CHANNEL, block).agg(*per_block)
-    blocks = materialize(blocks.withColumn("mean_total", array_sum(F.col("means"))))
+    blocks = materialize(measured.groupBy(*CHANNEL, block).agg(*per_block))
     lengths = blocks.groupBy(*CHANNEL).agg(F.sum("n_means").alias("length"))
     long = lengths.where(F.col("length") > MEANS_PER_TASK)
     if long.isEmpty():
@@ -164,7 +168,8 @@ def channel_stats(measured: DataFrame, attributes: Sequence[str] = ()) -> DataFr
 def flag_channels(tallies: DataFrame, valid_range: PressureRange = ICP_RANGE) -> DataFrame:
     """Add the ``channel_mean`` of each tally's channel, and ``is_valid`` if that is in range."""
     channel = Window.partitionBy(*CHANNEL)
-    mean = F.try_divide(F.sum("mean_total").over(channel), F.sum("n_means").over(channel))
+    total = F.sum("mean_total").over(channel).cast("double") + F.sum("mean_rest").over(channel)
+    mean = F.try_divide(total, F.sum("n_means").over(channel))
     with_mean = tallies.withColumn("channel_mean", mean)
     return with_mean.withColumn("is_valid", in_range(F.col("channel_mean"), valid_range))
 

@@ -1,5 +1,7 @@
 """What the streaming jobs have stored after each delivery. They are restarted for every one."""
 
+from itertools import permutations
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -58,6 +60,14 @@ def test_later_messages_turn_spoil_and_mend_a_recording(spark, tmp_path, deliver
         assert_rows(job.faulty_files(), zip(faults), "error_code")
 
 
+def test_a_mean_on_the_edge_of_the_range_is_valid_across_batches(spark, tmp_path, deliver):
+    job, orders = LiveScan(spark, f"{tmp_path}/job"), list(permutations([22.4, 23.8, 23.6, 30.2]))
+    for part in (slice(3), slice(3, 4)):
+        rows = [message(str(mean), file_path=str(order)) for order in orders for mean in order[part]]
+        summary = deliver(job, rows)
+    assert_rows(summary, [("pass", 4_000_000)] * 24, "verdict", "icp_time_us")
+
+
 def test_a_rescan_moves_a_recording_to_another_encounter(spark, tmp_path, deliver):
     job = LiveCohortTotals(spark, f"{tmp_path}/job", read_cohort(spark, '["A", "B"]'))
     for batch_id, csn, holder in ((2, "A", "A"), (3, "B", "B"), (1, "A", "B")):

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,3 +182,17 @@ def test_a_rescan_repeats_every_figure_to_the_last_bit(spark):
     shuffled = messages.repartition(7, "sample_data")
     with as_if_large(spark):
         assert rows_of(summarize(messages).summary) == rows_of(summarize(shuffled).summary)
+
+
+def test_a_mean_on_the_edge_of_the_range_is_valid_in_any_order(spark):
+    orders = permutations(["22.4", "23.8", "23.6", "30.2"])
+    messages = in_files(spark, {" ".join(order): list(map(message, order)) for order in orders})
+    assert_rows(summarize(messages).summary, [("pass", 4_000_000)] * 24, "verdict", "icp_time_us")
+    assert qualifying_messages(messages).count() == 96
+
+
+def test_tiny_and_huge_means_are_not_rounded_away(spark):
+    means = {"-1e-30": "mean_crit_unmet", "1e-30": "pass", "1e300": "mean_crit_unmet"}
+    summary = summarize(in_files(spark, {mean: [message(mean)] for mean in means})).summary
+    found = rows_of(summary, "file_path", "verdict", "channel_means")
+    assert found == [(mean, verdict, [float(mean)]) for mean, verdict in means.items()]
