@@ -31,6 +31,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
+def can_broadcast(n_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return n_bytes <= BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread: Column
 ) -> DataFrame:
@@ -45,7 +50,7 @@ def join_lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread: a repeatable expression over ``rows`` that splits the rows of one key.
     """
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
+    if can_broadcast(measured_bytes(lookup)):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     rows = rows.withColumn("spread", spread)
     copies = join_null_safe(rows.select(*keys, "spread").distinct(), lookup, keys, "inner")

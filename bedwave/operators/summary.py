@@ -22,6 +22,7 @@ from bedwave.operators.channels import (
     measure_messages,
     tally_channels,
 )
+from bedwave.operators.manifest import narrow_to_files
 from bedwave.schemas import SUMMARY
 from bedwave.sources.storage import materialize
 
@@ -93,30 +94,41 @@ def qualified_duration() -> Column:
     return total_us("span_us", where=counts_as_icp()).alias("icp_time_us")
 
 
+def _measured(messages: DataFrame, rules: ScanRules, files: DataFrame | None) -> DataFrame:
+    narrowed = messages if files is None else narrow_to_files(messages, files)
+    return measure_messages(narrowed, rules.labels)
+
+
+def _judged(tallies: DataFrame, rules: ScanRules, files: DataFrame | None) -> DataFrame:
+    judged = judge_tallies(tallies, rules)
+    return judged if files is None else judged.join(files, "file_path", "left_semi")
+
+
 def summarize(
-    messages: DataFrame, rules: ScanRules = ScanRules(), expected: DataFrame | None = None
+    messages: DataFrame, rules: ScanRules = ScanRules(), files: DataFrame | None = None
 ) -> Scan:
     """Scan the messages in one pass. A file with any fault is set aside whole.
 
     Args:
         messages: a message table, or the output of a reader in :mod:`bedwave.sources.exports`.
-        expected: distinct files that should be there; those that aren't are ``missing_file``.
+        files: the distinct files to scan, if not all. One without messages is a ``missing_file``.
+            The list is joined to tallies and not to messages, so no sample is ever shuffled.
     """
-    channels = channel_stats(measure_messages(messages, rules.labels), list(_ATTRIBUTES.values()))
-    recordings = judge_tallies(channels, rules).groupBy(*RECORDING, "fault")
+    channels = channel_stats(_measured(messages, rules, files), list(_ATTRIBUTES.values()))
+    recordings = _judged(channels, rules, files).groupBy(*RECORDING, "fault")
     recordings = recordings.agg(
         *attribute_sets(), *file_span(), *pack_channels(), recording_verdict(), qualified_duration()
     )
     recordings = materialize(recordings)
-    return Scan(in_sound_files(recordings).select(*SUMMARY), file_errors(recordings, expected))
+    return Scan(in_sound_files(recordings).select(*SUMMARY), file_errors(recordings, files))
 
 
 def find_errors(
-    messages: DataFrame, rules: ScanRules = ScanRules(), expected: DataFrame | None = None
+    messages: DataFrame, rules: ScanRules = ScanRules(), files: DataFrame | None = None
 ) -> DataFrame:
     """The error table of :func:`summarize`, without the cost of medians and lists."""
-    tallies = tally_channels(measure_messages(messages, rules.labels))
-    return file_errors(judge_tallies(tallies, rules), expected)
+    tallies = tally_channels(_measured(messages, rules, files))
+    return file_errors(_judged(tallies, rules, files), files)
 
 
 def with_coverage(summary: DataFrame) -> DataFrame:

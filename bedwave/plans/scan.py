@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.domain import FileSelection, ScanRules
-from bedwave.operators.manifest import limit_files, messages_of, select_files
+from bedwave.operators.manifest import limit_files, select_files
 from bedwave.operators.summary import Scan, run_counts, summarize
 from bedwave.schemas import ERRORS, SUMMARY
 from bedwave.sources.exports import read_messages
@@ -39,7 +39,7 @@ def scan_files(
     """Scan distinct files, taking their rows from a message table or else from their paths."""
     if messages is None:
         return summarize(read_messages(files), rules)
-    return summarize(messages_of(messages, files), rules, expected=files)
+    return summarize(messages, rules, files)
 
 
 def store_scan(scan: Scan, targets: ScanTargets) -> Scan:

@@ -43,9 +43,9 @@ def scan_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def scan_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every listed export that cannot be summarized, with the reason."""
     files = listed_files(spark, manifest_sheet(spark, data_dir))
-    messages = manifest.messages_of(load(spark, data_dir, "wave_messages"), files)
+    messages = load(spark, data_dir, "wave_messages")
     targets = ScanTargets.under(out_dir or fresh_folder(spark, "scan"))
-    return write_table(find_errors(messages, expected=files), targets.errors)
+    return write_table(find_errors(messages, files=files), targets.errors)
 
 
 def scan_pressure_exports(

@@ -21,6 +21,7 @@ from bedwave.sources import store
 
 START = datetime(2025, 5, 2)
 FILE = "/Volumes/ward/w-A-2025-05-02.parquet"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW = {
     "string": pa.string(),
@@ -197,6 +198,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_checkpoints(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """The DataFrames that are checkpointed within a block, whose plans later ones no longer show."""
+    kind, recorded = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        recorded.append(rows.select("*"))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "checkpoint", record)
+        yield recorded
+
+
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Cut every key into many blocks and slices, and take the paths that need no broadcast."""

@@ -5,9 +5,14 @@ import re
 import pytest
 
 from bedwave.operators.manifest import messages_of
+from bedwave.operators.summary import find_errors, summarize
+from bedwave.plans.scan import listed_files
 from bedwave.queries.catalog import QUERIES
+from bedwave.queries.scan import manifest_sheet
 from bedwave.sources.tables import load
-from tests.support import settings
+from tests.support import NO_BROADCASTS, as_if_large, recorded_checkpoints, settings
+
+SAMPLES = r"\b(samples|sample_data)#"
 
 
 @pytest.fixture
@@ -36,7 +41,18 @@ def test_samples_are_parsed_once_in_the_jvm_and_never_shuffled(plan_of, query):
     assert len(named(operators, "Scan")) == 1
     assert "".join(operators).count("as array<double>") == 1
     assert "Python" not in "".join(operators)
-    assert not re.search(r"\b(samples|sample_data)#", "".join(named(operators, "Exchange")))
+    assert not re.search(SAMPLES, "".join(named(operators, "Exchange")))
+
+
+@pytest.mark.parametrize("job", [summarize, find_errors])
+def test_a_list_too_long_to_broadcast_puts_no_samples_in_a_shuffle(spark, untidy_dir, plan_of, job):
+    files = listed_files(spark, manifest_sheet(spark, untidy_dir))
+    with as_if_large(spark), settings(spark, NO_BROADCASTS), recorded_checkpoints(spark) as steps:
+        result = job(load(spark, untidy_dir, "wave_messages"), files=files)
+        outputs = result if job is summarize else [result]
+        operators = [operator for step in (*steps, *outputs) for operator in plan_of(step)]
+    assert len(named(operators, "Scan parquet")) == 1
+    assert not re.search(SAMPLES, "".join(named(operators, "Exchange")))
 
 
 def test_the_lead_and_the_needed_columns_reach_the_scan(plan_of):
