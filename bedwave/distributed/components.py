@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedwave.distributed.joins import join_lookup, salt
 from bedwave.sources.storage import materialize
 
 
@@ -20,26 +21,30 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min(F.least(own, neighbour))["name"].alias("component"))
 
 
+def _led(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges turned round, with each ``node`` replaced by its leader. A hub's edges stay apart."""
+    joined = join_lookup(edges, leaders, ["node"], "inner", salt("other"))
+    return joined.selectExpr("other AS node", "component AS other")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name the ``component`` of each ``node`` that an edge links to an ``other`` one.
 
     The name is some member of the component. Each step merges nodes into a neighbour and removes
     a constant share of them on average, so even a long chain takes a logarithmic number of steps
-    over a graph that keeps shrinking.
+    over a graph that keeps shrinking. The result is materialized.
     """
     edges = materialize(_both_ways(edges))
     steps = []
     while not steps or not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(steps))
+        leaders = materialize(_leaders(edges, seed=len(steps)))
         steps.append(leaders)
-        half_merged = edges.join(leaders, "node").selectExpr("other AS node", "component AS other")
-        merged = half_merged.join(leaders, "node").selectExpr("component AS node", "other")
-        edges = materialize(_both_ways(merged))
+        edges = materialize(_both_ways(_led(_led(edges, leaders).distinct(), leaders)))
 
     components = steps.pop()
     for leaders in reversed(steps):
         later = components.toDF("component", "merged_into")
-        components = leaders.join(later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        joined = join_lookup(leaders, later, ["component"], "left", salt("node"))
+        final = F.coalesce("merged_into", "component").alias("component")
+        components = materialize(joined.select("node", final))
     return components

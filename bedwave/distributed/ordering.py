@@ -29,6 +29,20 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 in the given order, with one shuffle. The result is materialized."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    marked = materialize(ordered.withColumns(marks))
+    # The ids run on without gaps within a partition. Only a row per partition is collected.
+    shifts, n_before = [0], 0
+    for number, first, count in sorted(marked.groupBy(SLICE).agg(F.min(name), F.count("*")).collect()):
+        shifts += [0] * (number + 1 - len(shifts))
+        shifts[number], n_before = n_before - first, n_before + count
+    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[{SLICE}]")
+    return marked.withColumn(name, F.col(name) + shift).drop(SLICE)
+
+
 def _by_slice(sliced: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Shuffle the rows for a window over each key's slices, and name that window's partition.
 

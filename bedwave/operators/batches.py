@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedwave.distributed.joins import join_lookup, salt
 from bedwave.domain import RECORDING
 from bedwave.functions.aggregates import total
 from bedwave.functions.paths import base_name
 from bedwave.schemas import SUMMARY
+from bedwave.sources.storage import materialize
 
 # The failures that lie with the drive and not with the file's content.
 DRIVE_ERRORS = ("missing_file", "unreadable")
@@ -103,13 +105,15 @@ def resolve_paths(summaries: DataFrame, files: DataFrame) -> DataFrame:
     path = F.col("file_path")
     name = base_name(path).alias("name")
     lengths = summaries.groupBy(name).agg(F.collect_set(F.length(path)).alias("lengths"))
-    candidates = files.select(path, name).distinct().join(lengths, "name")
-    cuts = candidates.select(path, F.explode("lengths").alias("length"))
-    endings = cuts.where(F.col("length") <= F.length(path)).groupBy(
-        F.right(path, F.col("length")).alias("ending")
+    candidates = join_lookup(
+        files.select(path, name).distinct(), materialize(lengths), ["name"], "inner", salt("file_path")
     )
-    matches = endings.agg(F.min(path).alias("full_path"), F.count("*").alias("n_matches"))
-    matched = summaries.join(matches, path == F.col("ending"), "left").withColumns(
+    cuts = candidates.select(path, F.explode("lengths").alias("length"))
+    endings = cuts.where(F.col("length") <= F.length(path)).groupBy(F.right(path, F.col("length")))
+    matches = endings.agg(F.min(path), F.count("*")).toDF("file_path", "full_path", "n_matches")
+    spread = salt(*summaries.columns)
+    matched = join_lookup(summaries, materialize(matches), ["file_path"], "left", spread)
+    matched = matched.withColumns(
         {
             "file_path": F.coalesce("full_path", path),
             "stored_path": path,

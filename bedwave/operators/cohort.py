@@ -148,8 +148,9 @@ def link_encounters(summary: DataFrame) -> DataFrame:
     encounters gives as many links and not all their pairs.
     """
     held = summary.select("file_path", F.explode(members("csn")).alias("node")).distinct()
-    anchors = held.groupBy("file_path").agg(F.min("node").alias("other"))
-    links = materialize(held.join(anchors, "file_path").groupBy("node", "other").count())
+    anchors = materialize(held.groupBy("file_path").agg(F.min("node").alias("other")))
+    pairs = join_lookup(held, anchors, ["file_path"], "inner", salt("node"))
+    links = materialize(pairs.groupBy("node", "other").count())
 
     # A file is counted at its anchor, and so exactly once in its group.
     anchored = F.sum(F.when(F.col("node") == F.col("other"), F.col("count"))).alias("n_files")
@@ -161,5 +162,5 @@ def link_encounters(summary: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("n_files").alias("group_files"),
     )
-    grouped = labelled.join(groups, "component")
+    grouped = join_lookup(labelled, materialize(groups), ["component"], "inner", salt("node"))
     return grouped.selectExpr("node AS csn", "group_csn", "group_size", "group_files")

@@ -4,7 +4,9 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bedwave.distributed.ordering import with_position
 from bedwave.domain import FileSelection, ScanRules
 from bedwave.operators.manifest import limit_files, select_files
 from bedwave.operators.summary import Scan, run_counts, summarize
@@ -117,18 +119,19 @@ def scan_in_batches(
 ) -> Scan:
     """Scan those of the files that the store hasn't finished, ``batch_size`` at a time.
 
-    A batch is published whole or not at all, so the job can be stopped anywhere and started again.
+    A batch is a range of paths. It is published whole or not at all, so the job can be stopped
+    anywhere and started again.
     """
     if batch_size < 1:
         raise ValueError("a batch needs at least one file")
-    while True:
-        pending = files.join(finished_files(store), "file_path", "left_anti")
-        taken = materialize(limit_files(pending, batch_size))
-        if taken.isEmpty():
-            return stored_scan(store)
+    pending = files.join(finished_files(store), "file_path", "left_anti")
+    numbered = with_position(pending, ["file_path"], "place")
+    for first in range(0, numbered.count(), batch_size):
+        taken = numbered.where(F.col("place").between(first, first + batch_size - 1)).drop("place")
         with store.new_batch() as batch:
             add_scan(batch, taken, scan_files(taken, messages, rules))
         log.info("finished batch %s", batch.name)
+    return stored_scan(store)
 
 
 def scan_resumably(
