@@ -65,6 +65,7 @@ def store_traces(traces: Traces, folder: str) -> Traces:
 
 def store_plots(traces: Traces, folder: str) -> DataFrame:
     """Draw each trace into an SVG file in its encounter's folder under ``plots``."""
+    check_targets([f"{folder}/plots"], traces.samples)
     plots = materialize(plot_traces(traces.samples, TRACE_KEYS))
     pictures = plots.select(F.url_encode("csn").alias("encounter"), "svg")
     # Unlike the text writer, the CSV writer can name the extension. A picture needs no quoting.

@@ -4,13 +4,15 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwave.functions.times import from_micros, interval_micros
 from bedwave.schemas import ERRORS, SUMMARY, Schema
 from bedwave.sources.storage import literal_path
-from bedwave.sources.tables import read_parquet
+from bedwave.sources.tables import read_parquet, stored_files
 
 # The names that summary columns have in older files, where they differ.
 OLDER_SUMMARY_NAMES = {
@@ -43,6 +45,25 @@ def _by_layout(spark: SparkSession, paths: Sequence[str]) -> list[tuple[Schema,
     return [(dict(columns), group) for columns, group in layouts.items()]
 
 
+def _refuse_short_parts(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> None:
+    """Raise ``ValueError`` if any part with rows lacks a column. Executors read the footers."""
+
+    @F.arrow_udf("array<string>")
+    def columns_of(footers: pa.Array) -> pa.Array:
+        parts = (pq.ParquetFile(pa.BufferReader(footer.as_buffer())) for footer in footers)
+        held = [part.schema_arrow.names if part.metadata.num_rows else names for part in parts]
+        return pa.array(held, pa.list_(pa.string()))
+
+    # A Parquet file ends with its footer, the footer's little-endian length, and four more bytes.
+    length = " || ".join(f"hex(substr(content, {place}, 1))" for place in (-5, -6, -7, -8))
+    footer = F.expr(f"substr(content, -8 - int(conv({length}, 16, 10)))")
+    lacking = F.explode(F.array_except(F.lit(list(names)), columns_of(footer))).alias("column")
+    is_partition_key = F.expr("contains(path, '/' || column || '=')")
+    gaps = stored_files(spark, *paths).select("path", lacking).where(~is_partition_key)
+    if short := gaps.agg(F.min(F.struct("path", "column"))).first()[0]:
+        raise ValueError(f"{short.path} lacks the column {short.column}")
+
+
 def _stored_value(name: str, kind: str) -> Column:
     """The column, with an interval as microseconds and a zoned time as UTC wall-clock time."""
     if kind.startswith("interval"):
@@ -64,16 +85,18 @@ def _read_by_name(
     """
     tables = [read_parquet(spark, schema)]
     for stored, group in _by_layout(spark, paths):
-        columns = []
+        columns, needed = [], []
         for column, kind in schema.items():
             found = [name for name in (column, *older_names.get(column, ())) if name in stored]
             if found:
                 value = _stored_value(f"`{found[0]}`", stored[found[0]])
+                needed.append(found[0])
             elif column in defaults:
                 value = F.lit(defaults[column])
             else:
                 raise ValueError(f"{group[0]} lacks the column {column}")
             columns.append(value.cast(kind).alias(column))
+        _refuse_short_parts(spark, group, needed)
         tables.append(read_parquet(spark, stored, *group).select(columns))
     return reduce(DataFrame.union, tables)
 
@@ -84,7 +107,7 @@ def read_summary(spark: SparkSession, *paths: str) -> DataFrame:
     The ICP time may be stored as whole microseconds, as a microsecond duration or as an interval.
 
     Raises:
-        ValueError: if a table lacks a column.
+        ValueError: if a table, or any part of it, lacks a column.
     """
     return _read_by_name(spark, paths, SUMMARY, OLDER_SUMMARY_NAMES, defaults={})
 

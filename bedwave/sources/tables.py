@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from bedwave.schemas import TABLES, Schema, ddl
 from bedwave.sources.storage import Location, literal_path
 
-# What an unfinished write leaves in its folder.
-_WRITTEN_BY_SPARK = re.compile(r"_temporary|[.]?part-.*|\w+=.*")
+# What a write, finished or not, leaves in its folder.
+_WRITTEN_BY_SPARK = re.compile(r"_temporary|[.]?_SUCCESS([.]crc)?|[.]?part-.*|\w+=.*")
 
 
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
@@ -45,26 +44,40 @@ def refuse_overlap(spark: SparkSession, target: str, others: Iterable[str]) -> N
             raise ValueError(f"writing to {target} would damage {other}")
 
 
+def stored_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``content`` of all files under the paths, but for hidden ones."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(map(literal_path, paths)))
+
+
 def _holds_only_a_table(spark: SparkSession, target: str) -> bool:
     location = Location(spark, target)
-    if not location.is_folder() or Location(spark, f"{target}/_SUCCESS").exists():
+    if not location.is_folder():
         return True
-    return all(_WRITTEN_BY_SPARK.fullmatch(name) for name in location.names())
+    if not all(_WRITTEN_BY_SPARK.fullmatch(name) for name in location.names()):
+        return False
+    return stored_files(spark, target).where(~F.col("path").rlike("/part-[^/]*$")).isEmpty()
+
+
+def _paths_read(rows: DataFrame) -> list[str]:
+    """The paths that the plan's readers were given. The files under them are not listed."""
+    leaves, paths = rows._jdf.queryExecution().analyzed().collectLeaves(), []
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and "location" in dir(leaf.relation()):
+            roots = leaf.relation().location().rootPaths()
+            paths += [roots.apply(number).toString() for number in range(roots.size())]
+    return paths
 
 
 def check_targets(targets: Sequence[str], *inputs: DataFrame | None) -> None:
     """Raise ``ValueError`` unless replacing the targets would take away only earlier output.
 
-    That rules out files which an input reads, and folders that hold more than a table.
+    That rules out files which an input reads, and folders that hold anything but Spark's output.
     """
     for rows in (rows for rows in inputs if rows is not None):
         spark = rows.sparkSession
-        existing = [target for target in targets if Location(spark, target).exists()]
-        read = [unquote(uri).replace(":///", ":/", 1) for uri in existing and rows.inputFiles()]
-        for target in existing:
-            folder = _as_folder(Location(spark, target))
-            if endangered := [path for path in read if f"{path}/".startswith(folder)]:
-                raise ValueError(f"writing to {target} would damage {endangered[0]}")
+        for target in (target for target in targets if Location(spark, target).exists()):
+            refuse_overlap(spark, target, _paths_read(rows))
             if not _holds_only_a_table(spark, target):
                 raise ValueError(f"writing to {target} would damage files that are not a table")
 

@@ -2,6 +2,8 @@
 
 from xml.etree import ElementTree
 
+import pytest
+
 from bedwave.operators.traces import file_traces
 from bedwave.plans.traces import TRACE_KEYS, store_plots
 from bedwave.queries.traces import cohort_trace_plots
@@ -28,6 +30,18 @@ def test_a_lone_spike_in_a_long_trace_is_drawn(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("place", ["plots", "plots/encounter=A"])
+def test_plots_are_not_replaced_if_other_files_lie_among_them(spark, tmp_path, place):
+    traces = file_traces(message_frame(spark, [message()]), TRACE_KEYS)
+    for _ in range(2):
+        store_plots(traces, str(tmp_path))
+    (tmp_path / place / "notes.txt").write_text("keep me")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="would damage"):
+        store_plots(traces, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_each_exported_trace_has_a_picture(spark, untidy_dir):
     extremes = f"""
         SELECT csn, file_path, count(*) AS n_samples,

@@ -75,6 +75,14 @@ def test_a_summary_that_lacks_a_column_is_refused(spark, tmp_path):
         read_summary(spark, str(tmp_path / "short"))
 
 
+def test_a_batch_with_one_short_part_is_refused(spark, tmp_path):
+    whole = arrow_table(SUMMARY, [summary_row()])
+    pq.write_table(whole, tmp_path / "part-0.parquet")
+    pq.write_table(whole.drop_columns(["verdict", "icp_time_us"]), tmp_path / "part-1.parquet")
+    with pytest.raises(ValueError, match="part-1.parquet lacks the column icp_time_us"):
+        read_summary(spark, str(tmp_path))
+
+
 def test_older_error_files_merge(spark, tmp_path):
     for name in ("err", "error"):
         pq.write_table(pa.table({"file": [name], name: ["lost"]}), tmp_path / name)
