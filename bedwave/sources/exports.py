@@ -8,6 +8,9 @@ The readers return messages plus ``error_code`` and ``error_detail``. A file, or
 gives no messages is represented by a single *notice*: a row without a ``row_index``.
 """
 
+import errno
+import re
+import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -25,6 +28,10 @@ from bedwave.schemas import ERRORS, EXPORT_NAMES, INBOX, MESSAGES, Schema, ddl
 # A file on a drive is cut at row-group borders into parts of about this many messages.
 PART_ROWS = 250_000
 
+# How long to wait before each further try at a file whose drive has failed.
+RETRY_SECONDS = (1, 5, 25)
+
+_PASSING_ERRNOS = (errno.EAGAIN, errno.ECONNRESET, errno.EIO, errno.ESTALE, errno.ETIMEDOUT)
 _BATCH_ROWS = 10_000
 _ID_COLUMNS = ("wave_id", "channel_id", "csn")
 _READ = {**MESSAGES, **ERRORS}
@@ -61,6 +68,19 @@ def open_path(path: str) -> pa.NativeFile:
     return files.open_input_file(name)
 
 
+def _may_pass(error: Exception) -> bool:
+    """Whether the drive or the store failed, and not the file. Stores give no error number."""
+    from_store = re.search("AWS Error (?!ACCESS_DENIED)|google::cloud|Azure Error", str(error))
+    return isinstance(error, OSError) and (error.errno in _PASSING_ERRNOS or bool(from_store))
+
+
+def _after(n_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch) > n_rows:
+            yield batch[n_rows:]
+        n_rows = max(n_rows - len(batch), 0)
+
+
 def _is_accepted(schema: pa.Schema, column: str) -> bool:
     found = schema.get_all_field_indices(EXPORT_NAMES[column])
     if len(found) != 1:
@@ -97,14 +117,22 @@ class _Export:
     error_detail: str | None = None
 
     def messages(self) -> Iterator[pa.RecordBatch]:
-        """The messages up to the first fault, which is recorded and not raised."""
-        try:
-            with self.open() as source:
-                yield from self._read(pq.ParquetFile(source, page_checksum_verification=True))
-        except _DAMAGE as error:
-            is_missing = isinstance(error, (FileNotFoundError, NotADirectoryError))
-            self.error_code = "missing_file" if is_missing else "unreadable"
-            self.error_detail = str(error).strip()
+        """The messages up to the first fault, which is recorded and not raised.
+
+        After trouble that may pass, the file is opened again and read on from where it stopped.
+        """
+        for pause in (*RETRY_SECONDS, None):
+            try:
+                with self.open() as source:
+                    yield from self._read(pq.ParquetFile(source, page_checksum_verification=True))
+            except _DAMAGE as error:
+                if pause is not None and _may_pass(error):
+                    time.sleep(pause)
+                    continue
+                is_missing = isinstance(error, (FileNotFoundError, NotADirectoryError))
+                self.error_code = "missing_file" if is_missing else "unreadable"
+                self.error_detail = str(error).strip()
+            return
 
     def _read(self, parquet: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
         schema, footer = parquet.schema_arrow, parquet.metadata
@@ -114,7 +142,7 @@ class _Export:
         groups = self.row_groups or list(range(footer.num_row_groups))
         batches = parquet.iter_batches(_BATCH_ROWS, groups, use_threads=False) if groups else ()
         # Damage outranks a bad schema, so the rows are read in either case.
-        for rows in batches:
+        for rows in _after(self.n_messages, batches):
             rows.validate(full=True)
             if not self.bad_columns:
                 yield self._as_messages(rows)

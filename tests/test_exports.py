@@ -1,5 +1,6 @@
 """Raw export files, as bytes and on a drive. The damaged files are made up for the tests."""
 
+import errno
 from datetime import datetime
 
 import duckdb
@@ -12,6 +13,7 @@ from bedwave.plans.inbox import ingest_inbox
 from bedwave.queries import scan, streams
 from bedwave.queries.terms_sql import SCANNED
 from bedwave.schemas import ERRORS, EXPORT_NAMES, INBOX, MESSAGES
+from bedwave.sources import exports
 from bedwave.sources.exports import check_inbox, read_inbox, read_messages
 from bedwave.sources.store import BatchStore
 from bedwave.sources.tables import read_parquet
@@ -107,6 +109,25 @@ def test_loading_again_adds_only_what_is_new_or_mended(spark, tmp_path):
         assert_rows(later.errors, [("c",)], "file_path")
 
 
+@pytest.mark.parametrize(("n_failures", "error_code"), [(2, None), (3, "unreadable")])
+def test_a_drive_that_times_out_is_tried_again(spark, tmp_path, monkeypatch, n_failures, error_code):
+    content, tries = parquet_bytes(export_table([message()])), tmp_path / "tries"
+    tries.mkdir()
+
+    def flaky_open(path):
+        n_tries = len(list(tries.iterdir()))
+        (tries / str(n_tries)).touch()
+        # The first call only looks at the footer.
+        if 1 <= n_tries <= n_failures:
+            raise OSError(errno.ETIMEDOUT, "the drive is busy")
+        return pa.BufferReader(content)
+
+    monkeypatch.setattr(exports, "open_path", flaky_open)
+    monkeypatch.setattr(exports, "RETRY_SECONDS", (0, 0))
+    files = frame(spark, {"file_path": "string"}, [{"file_path": "busy"}])
+    assert_rows(read_messages(files), [(error_code,)], "error_code")
+
+
 def test_files_on_a_drive_are_read_in_parts(spark, tmp_path):
     folder = tmp_path / "RÉA, [bay 2] 5%"
     folder.mkdir()
