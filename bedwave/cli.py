@@ -172,7 +172,7 @@ def _query(spark: SparkSession, args: Args) -> None:
 def _add_drive_options(parser: argparse.ArgumentParser) -> None:
     defaults = FileSelection()
     add = parser.add_argument
-    add("--manifest", required=True, help="CSV sheet with the header label,count,file")
+    add("--manifest", required=True, help="CSV sheet with the columns label, count and file")
     add("--drive-prefix", default=defaults.drive_prefix, help="default: %(default)s")
     add("--mount-point", default=defaults.mount_point, help="default: %(default)s")
 

@@ -19,14 +19,22 @@ _DIALECT = {
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The sheet at ``path``, a file or a folder of parts. A wrong header is an error.
+    """The sheet at ``path``, a file or a folder of parts with one header. Columns go by name.
 
     An empty field is null and a quoted empty field is empty text. A single file is shared out
     over tasks by lines, so only the parts of a folder may have line breaks inside fields.
+
+    Raises:
+        ValueError: if the header lacks ``label``, ``count`` or ``file``.
     """
-    reader = spark.read.schema(ddl(_SHEET)).options(**_DIALECT, enforceSchema=False, nullValue="\0")
-    sheet = reader.csv(literal_path(path), multiLine=Location(spark, path).is_folder())
-    return sheet.toDF(*MANIFEST)
+    options = {**_DIALECT, "nullValue": "\0", "multiLine": Location(spark, path).is_folder()}
+    header = spark.read.options(**options).csv(literal_path(path), header=False).first() or _SHEET
+    names = [name or "" for name in header]
+    if lacking := [name for name in _SHEET if name not in names]:
+        raise ValueError(f"{path} lacks the column {lacking[0]}")
+    schema = ddl({name.replace("`", "``"): _SHEET.get(name, "string") for name in names})
+    sheet = spark.read.options(**options).csv(literal_path(path), schema, enforceSchema=False)
+    return sheet.select(*_SHEET).toDF(*MANIFEST)
 
 
 def write_manifest(manifest: DataFrame, target: str) -> None:

@@ -70,8 +70,21 @@ def test_a_sheet_from_a_spreadsheet_is_read(spark, tmp_path):
     assert_rows(read_manifest(spark, str(sheet)), [("a, b", None, "W:\\x"), ("P", 3, None)])
 
 
-def test_a_sheet_with_another_header_is_refused(spark, tmp_path):
+def test_columns_are_found_by_name(spark, tmp_path):
     sheet = tmp_path / "labels.csv"
-    sheet.write_text("file,count,label\nw-2025-06-01,1,P\n")
+    sheet.write_text(',file,"note, if any",label,count\n0,w-2025-06-01,"a ""b""",P,1\n')
+    assert_rows(read_manifest(spark, str(sheet)), [("P", 1, "w-2025-06-01")])
+
+
+def test_a_sheet_that_lacks_a_column_is_refused(spark, tmp_path):
+    sheet = tmp_path / "labels.csv"
+    sheet.write_text("path,count,label\nw-2025-06-01,1,P\n")
+    with pytest.raises(ValueError, match="lacks the column file"):
+        read_manifest(spark, str(sheet))
+
+
+def test_parts_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("file,count,label\nw-2025-06-01,1,P\n")
+    (tmp_path / "other.csv").write_text("label,count,file\nP,1,w-2025-06-01\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_manifest(spark, str(sheet)).collect()
+        read_manifest(spark, str(tmp_path)).collect()
