@@ -22,11 +22,13 @@ _MIN_BURST_SAMPLES = 16
 _MIN_AMPLITUDE = 0.001
 _AMPLITUDE_TIE = 0.000001
 
-# What counts as a beat: its length, its upstroke in mmHg, and the widest step that is no gap.
+# What counts as a beat: its length, and its upstroke in mmHg.
 _SHORTEST_BEAT_US = 300_000
 _LONGEST_BEAT_US = 2 * SECOND
 _LEAST_PULSE = 1.0
-_WIDEST_SAMPLE_STEP_US = 150_000
+
+# A sample that comes later than its burst's own step by more than this follows a gap.
+_JITTER_US = 90_000
 
 # Noise is told from an upstroke by a share of the steepest step, and from a peak by a share of
 # the pulse.
@@ -37,7 +39,6 @@ _BLOCK_US = 15 * MINUTE
 _MARGIN_US = 3 * _LONGEST_BEAT_US
 _TICK_US = 1000
 
-_PEAKS = ("p1", "p2", "p3")
 _BEAT = {
     "csn": "string",
     "start_us": "bigint",
@@ -47,8 +48,8 @@ _BEAT = {
     "systolic": "double",
     "mean_level": "double",
     "n_peaks": "bigint",
-    **{f"{peak}_height": "double" for peak in _PEAKS},
-    **{f"{peak}_delay_us": "bigint" for peak in _PEAKS},
+    "peak_heights": "array<double>",
+    "peak_delays_us": "array<bigint>",
 }
 
 
@@ -84,22 +85,24 @@ def pulse_spectrum(lead: DataFrame) -> DataFrame:
     return pulsing.select("csn", "neuron_time", "pulse.*")
 
 
-def _series(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """The samples of bursts as ascending times and values, averaged within each millisecond.
+def _series(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The samples of bursts, averaged within each millisecond: times, values and sample steps.
 
     Batches are folded in one by one, so memory depends on the length of the block and not on how
     many bursts overlap in it.
     """
-    ticks, totals, counts = np.empty(0, np.int64), np.empty(0), np.empty(0)
+    ticks, totals = np.empty(0, np.int64), np.empty((3, 0))
     for bursts in batches:
         sizes = bursts["samples"].value_lengths().to_numpy()
         position = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         start, span = (np.repeat(bursts[name].to_numpy(), sizes) for name in ("time_us", "span_us"))
-        times = start + position * span // np.repeat(sizes - 1, sizes)
+        n_steps = np.repeat(sizes - 1, sizes)
+        times = start + position * span // n_steps
         ticks, point = np.unique(np.append(ticks, times // _TICK_US), return_inverse=True)
-        totals = np.bincount(point, np.append(totals, bursts["samples"].flatten().to_numpy()))
-        counts = np.bincount(point, np.append(counts, np.ones(len(times))))
-    return ticks * _TICK_US, totals / counts
+        added = (bursts["samples"].flatten().to_numpy(), span / n_steps, np.ones(len(times)))
+        totals = [np.bincount(point, np.append(*both)) for both in zip(totals, added)]
+    values, steps, counts = totals
+    return ticks * _TICK_US, values / counts, steps / counts
 
 
 def _greatest_within(times: np.ndarray, values: np.ndarray, reach_us: int) -> np.ndarray:
@@ -145,13 +148,15 @@ def _describe_beats(
 ) -> Iterator[pa.RecordBatch]:
     """The beats that begin in one clock block of one encounter."""
     block_start, csn = key
-    times, values = _series(bursts)
-    follows = np.diff(times, prepend=times[0] - SECOND) <= _WIDEST_SAMPLE_STEP_US
+    times, values, steps = _series(bursts)
+    follows = np.append(False, np.diff(times) <= np.maximum(steps[:-1], steps[1:]) + _JITTER_US)
     feet = _feet(times, values, follows)
     start, end = feet[:-1], feet[1:]
+    if not len(start):
+        return
     peaks = _peaks(values, feet)
-    first_peak = np.searchsorted(peaks, start, side="right")
-    n_peaks = np.searchsorted(peaks, end) - first_peak
+    peak_bounds, peak_feet = np.searchsorted(peaks, feet), feet[np.searchsorted(feet, peaks) - 1]
+    n_peaks = np.diff(peak_bounds)
 
     duration = times[end] - times[start]
     beats = {
@@ -163,11 +168,9 @@ def _describe_beats(
         "systolic": np.maximum.reduceat(values, feet)[:-1],
         "mean_level": np.add.reduceat(values, feet)[:-1] / (end - start),
         "n_peaks": n_peaks,
+        "peak_heights": pa.ListArray.from_arrays(peak_bounds, values[peaks] - values[peak_feet]),
+        "peak_delays_us": pa.ListArray.from_arrays(peak_bounds, times[peaks] - times[peak_feet]),
     }
-    for order, name in enumerate(_PEAKS):
-        peak = np.append(peaks, 0).take(first_peak + order, mode="clip")
-        beats[f"{name}_height"] = pa.array(values[peak] - values[start], mask=n_peaks <= order)
-        beats[f"{name}_delay_us"] = pa.array(times[peak] - times[start], mask=n_peaks <= order)
 
     gaps, into_block = np.cumsum(~follows), times[start] - block_start.as_py()
     is_beat = (gaps[start] == gaps[end]) & (n_peaks > 0) & (duration >= _SHORTEST_BEAT_US)
@@ -176,22 +179,23 @@ def _describe_beats(
 
 
 def pulse_morphology(readings: DataFrame) -> DataFrame:
-    """One row per heartbeat of each encounter, with up to three peaks.
+    """One row per heartbeat of each encounter, with all its peaks.
 
     A beat runs from the foot of one upstroke to the next, across message borders but never across
-    a gap. ``p1`` to ``p3`` are its first peaks in time, which in a well-resolved ICP pulse are the
-    percussion, tidal and dicrotic waves; heights and delays are from the foot. A ``p2_p1_ratio``
-    above 1 suggests reduced intracranial compliance.
+    a gap. Peaks are listed in time, with heights and delays from the foot. In a well-resolved ICP
+    pulse the first three are the percussion, tidal and dicrotic waves, and a ``p2_p1_ratio`` above
+    1 suggests reduced intracranial compliance.
     """
     start, span = F.col("time_us"), F.col("span_us")
     n_steps = F.col("n_samples").cast("bigint") - 1
-    is_fine_enough = span.between(1, n_steps * _WIDEST_SAMPLE_STEP_US)
-    bursts = readings.where(is_fine_enough).select("csn", start, span, "samples")
+    # Even the longest beat needs one step up and one step down.
+    can_hold_a_beat = span.between(1, n_steps * (_LONGEST_BEAT_US // 2))
+    bursts = readings.where(can_hold_a_beat).select("csn", start, span, "samples")
     blocks = in_clock_blocks(bursts, start - _MARGIN_US, start + span + _MARGIN_US, _BLOCK_US)
     beats = blocks.groupBy(CLOCK_BLOCK, "csn").applyInArrow(_describe_beats, ddl(_BEAT))
     return beats.select(
         "csn",
         from_micros(F.col("start_us")).alias("beat_start"),
         *(name for name in _BEAT if name not in ("csn", "start_us")),
-        F.try_divide("p2_height", "p1_height").alias("p2_p1_ratio"),
+        F.try_divide(F.get("peak_heights", 1), F.get("peak_heights", 0)).alias("p2_p1_ratio"),
     )

@@ -47,11 +47,24 @@ def test_the_spectrum_finds_a_sine_at_any_level(spark):
 def test_beats_are_found_across_messages_files_and_blocks(spark):
     messages = bursts([10.1, *BEAT * 41], start=-15)
     messages = [row | {"file_path": str(n % 2)} for n, row in enumerate(messages)]
-    shape = (768_000, 12, 10, 18, sum(BEAT) / 12, 3, 8, 6, 4, 128_000, 256_000, 384_000, 0.75)
+    shape = (768_000, 12, 10, 18, sum(BEAT) / 12, 3, [8, 6, 4], [128_000, 256_000, 384_000], 0.75)
     expected = [("A", at(-15 + (1 + 12 * n) * STEP), *shape) for n in range(40)]
     assert_rows(beats_of(spark, (messages + messages[:5])[::-1]), expected)
 
 
+@pytest.mark.parametrize("step", [0.16, 0.25])
+def test_a_coarsely_sampled_pulse_has_beats(spark, step):
+    samples = [10 + 4 * math.sin(2 * math.pi * n * step) for n in range(round(100 / step))]
+    beats = beats_of(spark, [message(",".join(map(str, samples)), span=(len(samples) - 1) * step)])
+    assert 97 <= beats.count() <= 100
+
+
+def test_every_peak_of_a_beat_is_described(spark):
+    ringing = [10, 20, 17, 19, 16, 18, 15, 17, 14, 16, 12, 11]
+    beats = beats_of(spark, bursts(ringing * 5))
+    assert_rows(beats, [(5, [10, 9, 8, 7, 6])] * 4, "n_peaks", "peak_heights")
+
+
 def test_no_beat_spans_a_gap_and_dead_lines_have_none(spark):
     messages = bursts(BEAT * 4) + bursts(BEAT * 4, start=48 * STEP + 0.5)
     messages += bursts([0] * 200, csn="flat") + bursts([5, 5.25] * 100, csn="noise")
