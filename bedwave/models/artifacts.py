@@ -5,6 +5,7 @@ its own channel. Its liveliness is compared with all channels, which exposes a l
 throughout. How much each of these normally varies is learnt from the bursts that move at all.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from bedwave.distributed.blocks import row_block
 from bedwave.distributed.joins import join_lookup
 from bedwave.domain import PRESSURE_CHANNEL
-from bedwave.models.features import bounded, pressure_bursts
+from bedwave.functions.conditions import is_pressure
+from bedwave.functions.samples import has_junk, is_numeric
+from bedwave.models.features import bounded, with_shape
+from bedwave.operators.messages import decode_samples, with_message_mean
 from bedwave.sources.storage import materialize
 
 # Each trait of a burst, on a scale where a like difference means the same on any kind of line.
@@ -39,10 +43,23 @@ class Normal(NamedTuple):
 
 
 def burst_traits(messages: DataFrame) -> DataFrame:
-    """Each numeric pressure burst with its traits, the sizes taken from its channel's medians."""
-    traits = [bounded(F.expr(trait), 1e3).alias(name) for name, trait in _TRAITS.items()]
-    kept = [*PRESSURE_CHANNEL, "row_index", "neuron_time", "message_mean", "pulse_size"]
-    bursts = materialize(pressure_bursts(messages).select(*kept, *traits))
+    """Each pressure burst with its traits, the sizes taken from its channel's medians.
+
+    A burst that holds anything but finite numbers has a ``defect`` in place of traits.
+    """
+    samples = F.col("samples")
+    defect = (
+        F.when(samples.isNull(), "no_samples")
+        .when(has_junk(samples), "junk_sample")
+        .when(~is_numeric(samples), "non_finite_sample")
+    )
+    shaped = with_shape(with_message_mean(decode_samples(messages.where(is_pressure()))))
+    traits = [
+        F.when(F.isnull("defect"), bounded(F.expr(trait), 1e3)).alias(name)
+        for name, trait in _TRAITS.items()
+    ]
+    kept = [*PRESSURE_CHANNEL, "row_index", "neuron_time", "message_mean", "pulse_size", "defect"]
+    bursts = materialize(shaped.withColumn("defect", defect).select(*kept, *traits))
     medians = [F.percentile_approx(name, 0.5, 200).alias(f"usual_{name}") for name in _SIZES]
     usual = materialize(bursts.groupBy(*PRESSURE_CHANNEL).agg(*medians))
     compared = join_lookup(bursts, usual, PRESSURE_CHANNEL, "inner", row_block())
@@ -64,10 +81,10 @@ def score_bursts(traits: DataFrame, normal: dict[str, Normal], cutoff: float = 3
 
     ``main_cause`` names the trait of an artifact that is furthest off, and which way. A flush
     shows as a high level, zeroing and a dead cable as a low pulse or liveliness, and a loose
-    contact as a high pulse or step.
+    contact as a high pulse or step. A burst with a defect scores infinity and has that as its cause.
     """
     away = {name: (F.col(name) - middle) / reach for name, (middle, reach) in normal.items()}
-    score = F.sqrt(sum(distance * distance for distance in away.values()))
+    score = F.coalesce(F.sqrt(sum(off * off for off in away.values())), F.lit(math.inf))
     causes = [
         F.struct(
             F.abs(distance).alias("distance"),
@@ -75,6 +92,7 @@ def score_bursts(traits: DataFrame, normal: dict[str, Normal], cutoff: float = 3
         )
         for name, distance in away.items()
     ]
+    cause = F.coalesce("defect", F.greatest(*causes)["cause"])
     return traits.select(
         "file_path",
         "row_index",
@@ -84,5 +102,5 @@ def score_bursts(traits: DataFrame, normal: dict[str, Normal], cutoff: float = 3
         "pulse_size",
         score.alias("artifact_score"),
         (score > cutoff).alias("is_artifact"),
-        F.when(score > cutoff, F.greatest(*causes)["cause"]).alias("main_cause"),
+        F.when(score > cutoff, cause).alias("main_cause"),
     )

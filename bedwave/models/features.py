@@ -28,14 +28,19 @@ def bounded(value: Column, limit: float) -> Column:
 
 
 def pressure_bursts(messages: DataFrame) -> DataFrame:
-    """The numeric pressure messages, each described by the shape of its samples.
+    """The numeric pressure messages, each :func:`with_shape`."""
+    return with_shape(numeric_messages(messages.where(is_pressure())))
+
+
+def with_shape(decoded: DataFrame) -> DataFrame:
+    """Describe the samples of decoded messages that have their mean.
 
     Adds ``pulse_size`` (greatest minus least sample), the ``mean_step`` and ``steepest_step``
     between neighbours, ``rise_share`` (the steepest rise against the steepest fall), ``fullness``
     (where the mean lies between the extremes) and ``swings_per_second`` (the distance travelled,
     in pulse sizes).
     """
-    bursts = with_message_span(numeric_messages(messages.where(is_pressure())))
+    bursts = with_message_span(decoded)
     least, n_steps = F.array_min("samples"), F.array_size("steps")
     travel = F.aggregate("steps", F.lit(0.0), lambda distance, step: distance + F.abs(step))
     bursts = bursts.withColumn("steps", differences(F.col("samples"))).withColumns(

@@ -6,7 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from bedwave.functions.conditions import is_pressure
 from bedwave.models.clusters import cluster_channels
+from bedwave.operators.messages import numeric_messages
 from bedwave.plans.training import classify_channels, find_artifacts, forecast_minutes
 from bedwave.queries import models, models_sql
 from bedwave.sources.tables import load
@@ -132,13 +134,18 @@ def test_planted_artifacts_are_found_and_real_surges_are_not(spark):
         *[("4", [-40] * 32, {"low_liveliness"})] * 80,
     ]
     messages = [message(",".join(map(str, row[1])), channel_id=row[0]) for row in planted + normal]
-    scored = find_artifacts(message_frame(spark, [*messages, message(None), message("NaN")]))
-    assert scored.count() == len(messages)
-    causes = rows_of(scored.where("is_artifact"), "row_index", "main_cause")
+    defects = {None: "no_samples", "7,NaN": "non_finite_sample", "7,x": "junk_sample"}
+    scored = find_artifacts(message_frame(spark, [*messages, *map(message, defects)]))
+    assert scored.count() == len(messages) + len(defects)
+    found = rows_of(scored.where("is_artifact"), "row_index", "main_cause")
+    causes, defective = found[: -len(defects)], found[-len(defects) :]
+    assert defective == list(enumerate(defects.values(), len(messages)))
     assert [index for index, _ in causes] == list(range(len(planted)))
     assert all(cause in planted[index][2] for index, cause in causes)
 
 
-def test_every_numeric_burst_gets_a_finite_score(spark, untidy_dir):
-    scores = rows_of(models.artifact_scores(spark, untidy_dir), "artifact_score")
-    assert len(scores) > 1000 and all(0 <= score < math.inf for (score,) in scores)
+def test_every_burst_gets_a_score_and_every_numeric_one_a_finite_score(spark, untidy_dir):
+    bursts = load(spark, untidy_dir, "wave_messages").where(is_pressure())
+    scores = [score for (score,) in rows_of(models.artifact_scores(spark, untidy_dir), "artifact_score")]
+    assert len(scores) == bursts.count() and min(scores) >= 0
+    assert sum(map(math.isfinite, scores)) == numeric_messages(bursts).count() > 1000
