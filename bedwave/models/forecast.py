@@ -13,16 +13,18 @@ from bedwave.models.features import TEST_FROM, bounded, data_split
 
 _HISTORY = 3
 
-# A change beyond this many mmHg is an artifact, and is cut off so that it cannot steer the fit.
-_GREATEST_CHANGE = 40.0
+# By default, a change beyond this many mmHg is taken for an artifact.
+GREATEST_CHANGE = 40.0
 
 
-def forecast_examples(readings: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
+def forecast_examples(
+    readings: DataFrame, test_from: date = TEST_FROM, greatest_change: float = GREATEST_CHANGE
+) -> DataFrame:
     """A row per encounter and minute that has a level, as do the three minutes before it.
 
     ``past`` tells how far some figures of those earlier minutes lie from their average, the
     ``baseline_level``. The medians among them pass over flushes, and those of the last seconds
-    catch a change of level early.
+    catch a change of level early. They are cut off at ``greatest_change``.
     """
     mean, minute = F.col("message_mean"), F.col("minute_us")
     second = F.pmod("time_us", F.lit(MINUTE)) / SECOND
@@ -37,7 +39,7 @@ def forecast_examples(readings: DataFrame, test_from: date = TEST_FROM) -> DataF
     medians = [F.lag("median", n).over(in_order) for n in lags]
     closing = F.lag(F.coalesce("closing", "median")).over(in_order)
     baseline = sum(levels) / _HISTORY
-    past = [bounded(figure - baseline, _GREATEST_CHANGE) for figure in (closing, *medians)]
+    past = [bounded(figure - baseline, greatest_change) for figure in (closing, *medians)]
     examples = in_clock_blocks(minutes, minute, minute + _HISTORY * MINUTE, HOUR).withColumns(
         {
             "has_history": F.lag(minute, _HISTORY).over(in_order) == minute - _HISTORY * MINUTE,
@@ -59,9 +61,14 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.col("past")))
 
 
-def fit_forecaster(examples: DataFrame) -> LinearRegressionModel | None:
-    """A ridge regression of the change from the baseline; ``None`` without ``train`` rows."""
-    change = bounded(F.col("actual_level") - F.col("baseline_level"), _GREATEST_CHANGE)
+def fit_forecaster(
+    examples: DataFrame, greatest_change: float = GREATEST_CHANGE
+) -> LinearRegressionModel | None:
+    """A ridge regression of the change from the baseline; ``None`` without ``train`` rows.
+
+    Changes are cut off at ``greatest_change``, so that artifacts cannot steer the fit.
+    """
+    change = bounded(F.col("actual_level") - F.col("baseline_level"), greatest_change)
     train = _with_features(examples.where("data_split = 'train'")).withColumn("label", change)
     if train.isEmpty():
         return None

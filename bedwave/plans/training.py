@@ -9,7 +9,7 @@ from bedwave.domain import ICP_LEAD
 from bedwave.models.artifacts import burst_traits, fit_normal, score_bursts
 from bedwave.models.classifier import fit_classifier, labelled_channels, score_channels
 from bedwave.models.features import TEST_FROM
-from bedwave.models.forecast import fit_forecaster, forecast, forecast_examples
+from bedwave.models.forecast import GREATEST_CHANGE, fit_forecaster, forecast, forecast_examples
 from bedwave.operators.messages import readings
 from bedwave.sources.storage import Location, materialize
 
@@ -31,10 +31,16 @@ def classify_channels(
     return score_channels(channels, model)
 
 
-def forecast_minutes(messages: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Learn from the minutes before ``test_from``, and forecast every minute that has a past."""
-    examples = materialize(forecast_examples(readings(messages, ICP_LEAD), test_from))
-    return forecast(examples, fit_forecaster(examples))
+def forecast_minutes(
+    messages: DataFrame, test_from: date = TEST_FROM, greatest_change: float = GREATEST_CHANGE
+) -> DataFrame:
+    """Learn from the minutes before ``test_from``, and forecast every minute that has a past.
+
+    The model sees no change beyond ``greatest_change`` mmHg; infinity turns that guard off.
+    """
+    examples = forecast_examples(readings(messages, ICP_LEAD), test_from, greatest_change)
+    examples = materialize(examples)
+    return forecast(examples, fit_forecaster(examples, greatest_change))
 
 
 def find_artifacts(messages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.models.clusters import channel_points, cluster_channels
+from bedwave.models.forecast import GREATEST_CHANGE
 from bedwave.models.thresholds import fit_ranges
 from bedwave.plans import training
 from bedwave.sources.storage import materialize, output_path
@@ -32,9 +33,12 @@ def pressure_channel_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_channels(materialize(channel_points(load(spark, data_dir, "wave_messages"))))
 
 
-def icp_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def icp_forecast(
+    spark: SparkSession, data_dir: str, greatest_change: float = GREATEST_CHANGE
+) -> DataFrame:
     """A forecast of each encounter's pressure for the next minute, beside what came true."""
-    return training.forecast_minutes(load(spark, data_dir, "wave_messages"))
+    messages = load(spark, data_dir, "wave_messages")
+    return training.forecast_minutes(messages, greatest_change=greatest_change)
 
 
 def artifact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
