@@ -82,6 +82,7 @@ class InboxScan(StoredStream):
         if "file_bytes" in inbox.columns:
             messages = read_inbox(unseen(on_all_cores(inbox, "file_path")))
         else:
+            inbox = inbox.union(self.claimed_files(len(batch.earlier))).distinct()
             messages = read_messages(unseen(inbox))
         add_scan(batch, unseen(inbox), summarize(messages, self.rules))
 

@@ -1,17 +1,19 @@
 """What the streaming jobs share: arriving files, restarts and stored results.
 
 No job sets a watermark. Monitors resend and clocks slip by hours, and a late message must still
-count. What a job remembers therefore lives on disk, in RocksDB or in its own tables.
+count. What a job remembers therefore lives on disk, in RocksDB or in its own tables. Only the
+names of the files that it has seen stay in memory, at a few hundred bytes each.
 """
 
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from bedwave.schemas import Schema, ddl
 from bedwave.sources.storage import literal_path
@@ -20,6 +22,9 @@ from bedwave.sources.store import Batch, BatchStore, Table
 # The most input that one micro-batch takes, so that a backlog is worked off in steps.
 BATCH_BYTES = 64 * 2**30
 
+# By default Spark ignores a file that is a week older than the newest. Here none ever ages out.
+_ANY_AGE = "1000000d"
+
 _LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,25 +49,32 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+def _file_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    return spark.readStream.options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+    )
+
+
+def _as_file_path(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"\Afile:(//)?", "").alias("file_path")
+
+
 def read_arrivals(
     spark: SparkSession, schema: Schema, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream of bounded batches."""
-    reader = spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(literal_path(folder), recursiveFileLookup=True)
+    return _file_reader(spark, batch_bytes).schema(ddl(schema)).parquet(literal_path(folder))
 
 
 def watch_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The ``file_path`` of each raw export that lands under ``folder``, as a stream.
 
-    Files must land whole, for instance by being renamed to end in ``.parquet``. Spark passes over
-    files of no bytes at all.
+    Files must land whole, for instance by being renamed to end in ``.parquet``. Spark gives no row
+    for a file of no bytes; :meth:`StreamJob.claimed_files` lists those too.
     """
-    reader = spark.readStream.format("binaryFile").option("maxBytesPerTrigger", batch_bytes)
-    files = reader.schema(_LISTED_FILE).load(
-        literal_path(folder), recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    return files.select(F.regexp_replace("path", r"\Afile:", "").alias("file_path"))
+    reader = _file_reader(spark, batch_bytes).format("binaryFile").schema(_LISTED_FILE)
+    files = reader.load(literal_path(folder), pathGlobFilter="*.parquet")
+    return files.select(_as_file_path(F.col("path")))
 
 
 class StreamJob(ABC):
@@ -80,6 +92,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What is stored so far. It can be read while the job runs."""
 
+    def claimed_files(self, batch_id: int) -> DataFrame:
+        """The files that the progress record assigns to a running micro-batch of the first feed."""
+        record = f"{self.folder}/progress/sources/0"
+        # Entries are numbered like batches, but run ahead of them after a stop at a wrong moment.
+        entries = ([f"{record}/{n}", f"{record}/{n}.compact"] for n in count(batch_id))
+        found = ([path for path in pair if Location(self.spark, path).exists()] for pair in entries)
+        paths = [literal_path(path) for pair in takewhile(bool, found) for path in pair]
+        files = self.spark.read.schema("path string, batchId bigint").json(paths)
+        decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        return files.where(F.col("batchId") >= batch_id).select(_as_file_path(decoded))
+
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It polls ``every`` so often, or else stops once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

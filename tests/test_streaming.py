@@ -1,5 +1,7 @@
 """What the streaming jobs have stored after each delivery. They are restarted for every one."""
 
+import os
+import time
 from itertools import permutations
 
 import pyarrow.parquet as pq
@@ -9,11 +11,19 @@ from pyspark.errors import StreamingQueryException
 from bedwave.schemas import MESSAGES, STORED_SUMMARIES
 from bedwave.sources.cohort import read_cohort
 from bedwave.sources.storage import Location
-from bedwave.streaming.exports import LiveCohortTotals, LiveScan, MessageIngest
-from bedwave.streaming.jobs import read_arrivals
+from bedwave.streaming.exports import InboxScan, LiveCohortTotals, LiveScan, MessageIngest
+from bedwave.streaming.jobs import read_arrivals, watch_exports
 from bedwave.streaming.patients import PerfusionMinutes, PressureAlerts
 from bedwave.streaming.wards import BedBoard, MonitoringSessions
-from tests.support import arrow_table, assert_rows, at, message, summary_row
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    at,
+    export_table,
+    message,
+    parquet_bytes,
+    summary_row,
+)
 
 
 @pytest.fixture
@@ -34,6 +44,33 @@ def deliver(spark, tmp_path):
     return land_and_run
 
 
+def make_old(path) -> None:
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(path, (a_month_ago, a_month_ago))
+
+
+def test_an_old_file_of_messages_that_lands_late_is_counted_once(spark, tmp_path, deliver):
+    job, late = BedBoard(spark, f"{tmp_path}/job"), tmp_path / "landing" / "late.parquet"
+    deliver(job, [message()])
+    pq.write_table(arrow_table(MESSAGES, [message(row_index=9)]), late)
+    make_old(late)
+    for _ in range(2):
+        assert_rows(deliver(job, []), [(2,)], "n_messages")
+
+
+def test_old_and_empty_exports_are_accounted_for(spark, tmp_path):
+    job, landing, expected = InboxScan(spark, f"{tmp_path}/job"), tmp_path / "a+b é 5%", []
+    landing.mkdir()
+    export = parquet_bytes(export_table([message()]))
+    for name, content in (("new", export), ("old", export), ("empty", b"")):
+        (path := landing / f"{name}.parquet").write_bytes(content)
+        if name == "old":
+            make_old(path)
+        job.start(watch_exports(spark, str(landing))).awaitTermination()
+        expected.append((str(path), "summarized" if content else "unreadable"))
+    assert_rows(job.result(), expected, "file_path", "outcome")
+
+
 def test_only_exact_resends_are_dropped(spark, tmp_path, deliver):
     job = MessageIngest(spark, f"{tmp_path}/job")
     originals = [message("1,2"), message(start=None, bed=None, room_bed="")]
