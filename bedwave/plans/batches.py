@@ -9,13 +9,14 @@ from bedwave.domain import RECORDING
 from bedwave.operators.batches import dedup_rows, latest_summaries, union_batches
 from bedwave.operators.reports import encounter_digests, estimate_encounters
 from bedwave.schemas import SUMMARY
+from bedwave.sources.localities import by_file_date
 from bedwave.sources.store import Batch, BatchStore, Table
 from bedwave.sources.summaries import read_errors, read_summary
 from bedwave.sources.tables import refuse_overlap, write_table
 
 log = logging.getLogger(__name__)
 
-LATEST = Table("latest_summaries", {"batch_id": "bigint", **SUMMARY}, keys=RECORDING)
+LATEST = Table("latest_summaries", {"batch_id": "bigint", **SUMMARY}, RECORDING, by_file_date)
 _DIGESTS = Table("digests", {"batch_id": "bigint", "point_of_care": "string", "digest": "binary"})
 
 
@@ -45,7 +46,8 @@ def apply_runs(batch: Batch, runs: DataFrame) -> DataFrame:
     Only those recordings are written. The greatest ``batch_id`` wins wherever it comes from, so
     runs may be applied in any order and any number of times.
     """
-    held = batch.before(LATEST).join(runs.select(*RECORDING).distinct(), list(RECORDING), "semi")
+    recordings = runs.select(*RECORDING).distinct()
+    held = batch.before(LATEST, near=runs).join(recordings, list(RECORDING), "left_semi")
     return batch.write(LATEST, latest_summaries(union_batches(held, runs.select(*LATEST.schema))))
 
 

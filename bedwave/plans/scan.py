@@ -12,6 +12,7 @@ from bedwave.operators.manifest import limit_files, select_files
 from bedwave.operators.summary import Scan, run_counts, summarize
 from bedwave.schemas import ERRORS, SUMMARY
 from bedwave.sources.exports import read_messages
+from bedwave.sources.localities import by_file_date
 from bedwave.sources.manifest import read_manifest
 from bedwave.sources.storage import materialize
 from bedwave.sources.store import Batch, BatchStore, Table
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 
 _SUMMARY = Table("summary", SUMMARY)
 _ERRORS = Table("errors", ERRORS)
-_FINISHED = Table("finished", {"file_path": "string"})
+_FINISHED = Table("finished", {"file_path": "string"}, locality=by_file_date)
 
 
 class ScanTargets(NamedTuple):
@@ -101,13 +102,13 @@ def add_scan(batch: Batch, files: DataFrame, scan: Scan) -> None:
 
 def stored_scan(store: BatchStore) -> Scan:
     """The summary and error rows of all finished batches."""
-    batches = store.batches()
-    return Scan(store.read(_SUMMARY, batches), store.read(_ERRORS, batches))
+    count = store.count()
+    return Scan(store.read(_SUMMARY, count), store.read(_ERRORS, count))
 
 
-def finished_files(store: BatchStore) -> DataFrame:
+def finished_files(store: BatchStore, near: DataFrame | None = None) -> DataFrame:
     """The files of all finished batches, including those that gave no row of either kind."""
-    return store.read(_FINISHED)
+    return store.read(_FINISHED, near=near)
 
 
 def scan_in_batches(

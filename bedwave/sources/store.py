@@ -4,11 +4,15 @@ Every attempt at a batch writes to folders of its own, and one empty marker file
 its tables at once. Readers go by the markers, so half-written output is never seen, and nothing
 has to be renamed or deleted. A store has one writer at a time::
 
-    STORE/_committed/00000003-5f2c9a1e
+    STORE/_committed/00000003/00000003-5f2c9a1e
     STORE/TABLE/00000003-5f2c9a1e/part-*.parquet
+
+Every eighth batch also takes in the seven before it, every 64th the 63 before it, and so on. A
+read thus opens a few folders however old the store is, and a row is rewritten only a few times.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedwave.schemas import Schema
+from bedwave.sources.localities import Locality
 from bedwave.sources.storage import Location
 from bedwave.sources.tables import read_parquet
 
-# A keyed table is written out in full this often, so that a read never merges more batches.
-SNAPSHOT_EVERY = 16
+MERGE_EVERY = 8
+
+# A read near more localities than this takes the whole table.
+_MOST_LOCALITIES = 2000
 
 
 @dataclass(frozen=True)
@@ -29,23 +36,34 @@ class Table:
     """A table of a store.
 
     Without keys, each batch adds rows. With keys, a batch's rows replace all earlier rows that
-    have the same key, and only those changes are written.
+    have the same key, and only those changes are written. With a locality, which must follow from
+    the keys, files are sorted by it, so that Parquet statistics skip all rows but those asked for.
     """
 
     name: str
     schema: Schema
     keys: tuple[str, ...] = ()
+    locality: Locality | None = None
 
     @property
     def stored_schema(self) -> Schema:
-        bookkeeping = {"written_in": "bigint", "is_removed": "boolean"} if self.keys else {}
+        bookkeeping = {"written_in": "bigint", "is_removed": "boolean", "locality": "bigint"}
         return {**self.schema, **bookkeeping}
 
 
+def _span(count: int) -> int:
+    """How many batches the folder of the last of ``count`` batches holds."""
+    span = 1
+    while count % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return span
+
+
 def _newest(table: Table, changes: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("written_in"))
-    ranked = changes.withColumn("age", F.rank().over(newest_first))
-    return ranked.where("age = 1 AND NOT is_removed").drop("age")
+    if not table.keys:
+        return changes
+    newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("written_in"), "is_removed")
+    return changes.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 
 
 class BatchStore:
@@ -55,22 +73,46 @@ class BatchStore:
         self.spark = spark
         self.path = path
 
-    def batches(self) -> list[str]:
-        """The names of the published batches, oldest first."""
-        return Location(self.spark, f"{self.path}/_committed").names()
+    def _markers(self, number: int) -> str:
+        return f"{self.path}/_committed/{number:08d}"
+
+    def _published(self, number: int) -> str | None:
+        return next(iter(Location(self.spark, self._markers(number)).names()), None)
 
-    def read(self, table: Table, batches: list[str] | None = None) -> DataFrame:
-        """The table as the given batches leave it; by default, as all published ones do."""
-        rows = self.changes(table, self.batches() if batches is None else batches)
-        return (_newest(table, rows) if table.keys else rows).select(*table.schema)
+    def count(self) -> int:
+        """The number of published batches, found without listing them."""
+        beyond = 1
+        while self._published(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._published(n))
 
-    def changes(self, table: Table, batches: list[str]) -> DataFrame:
-        """The stored rows of those batches that no snapshot among them has superseded."""
-        if table.keys and batches:
-            last_snapshot = (len(batches) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-            batches = batches[last_snapshot:]
-        folders = [self.folder(table, batch) for batch in batches]
-        return read_parquet(self.spark, table.stored_schema, *folders)
+    def read(
+        self, table: Table, count: int | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as its first ``count`` batches leave it; by default, as all published ones do.
+
+        Given some rows as ``near``, it may leave out whatever lies in other localities than they.
+        """
+        folders = self.folders(table, 0, self.count() if count is None else count)
+        return self.current(table, folders, near)
+
+    def current(self, table: Table, folders: list[str], near: DataFrame | None) -> DataFrame:
+        """The rows in these folders that are neither replaced nor removed there."""
+        changes = read_parquet(self.spark, table.stored_schema, *folders)
+        if near is not None and folders:
+            found = near.select(table.locality()).distinct().limit(_MOST_LOCALITIES + 1).collect()
+            if len(found) <= _MOST_LOCALITIES:
+                listed = ", ".join(f"{locality}L" for (locality,) in found) or "NULL"
+                changes = changes.where(f"locality IN ({listed})")
+        return _newest(table, changes).where("NOT is_removed").select(*table.schema)
+
+    def folders(self, table: Table, first: int, count: int) -> list[str]:
+        """The fewest folders that hold the batches from number ``first`` up to ``count``."""
+        folders = []
+        while count > first:
+            folders.append(self.folder(table, self._published(count - 1)))
+            count -= _span(count)
+        return folders
 
     def folder(self, table: Table, batch: str) -> str:
         return f"{self.path}/{table.name}/{batch}"
@@ -78,28 +120,33 @@ class BatchStore:
     @contextmanager
     def new_batch(self) -> Iterator["Batch"]:
         """The next batch, which is published if the block ends without an error."""
-        batch = Batch(self, self.batches())
+        batch = Batch(self, self.count())
         yield batch
-        if self.batches() != batch.earlier:
+        if self._published(batch.number):
             raise RuntimeError(f"another job wrote to {self.path} during this batch")
-        Location(self.spark, f"{self.path}/_committed/{batch.name}").make_marker()
+        Location(self.spark, f"{self._markers(batch.number)}/{batch.name}").make_marker()
 
 
 class Batch:
-    """An unpublished batch. It must write each keyed table of its store exactly once."""
+    """An unpublished batch. It must write each table of its store exactly once."""
 
-    def __init__(self, store: BatchStore, earlier: list[str]):
+    def __init__(self, store: BatchStore, number: int):
         self.store = store
-        self.earlier = earlier
-        self.name = f"{len(earlier):08d}-{uuid.uuid4().hex[:8]}"
+        self.number = number
+        self.name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def before(self, table: Table) -> DataFrame:
-        """The table without this batch."""
-        return self.store.read(table, self.earlier)
+    def before(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table without this batch. See :meth:`BatchStore.read`."""
+        return self.store.read(table, self.number, near)
 
-    def after(self, table: Table) -> DataFrame:
+    def after(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table with what this batch has written to it."""
-        return self.store.read(table, [*self.earlier, self.name])
+        earlier = self.store.folders(table, 0, self._first_taken_in)
+        return self.store.current(table, [self.store.folder(table, self.name), *earlier], near)
+
+    @property
+    def _first_taken_in(self) -> int:
+        return self.number + 1 - _span(self.number + 1)
 
     def write(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Store the rows and return them as stored.
@@ -107,19 +154,18 @@ class Batch:
         In a keyed table, the keys of ``replacing`` lose their earlier rows even if they get no
         new ones.
         """
-        number = len(self.earlier)
-        stored = rows.select(*table.schema)
-        if table.keys:
-            stored = stored.withColumn("is_removed", F.lit(False))
-            if replacing is not None:
-                removed = replacing.select(*table.keys, F.lit(True).alias("is_removed"))
-                stored = stored.unionByName(removed, allowMissingColumns=True)
-            stored = stored.withColumn("written_in", F.lit(number).cast("bigint"))
-            if number and number % SNAPSHOT_EVERY == 0:
-                stored = _newest(table, stored.unionByName(self.store.changes(table, self.earlier)))
-        folder = self.store.folder(table, self.name)
-        stored.write.parquet(folder)
-        written = read_parquet(self.store.spark, table.stored_schema, folder)
-        if table.keys:
-            written = written.where((F.col("written_in") == number) & ~F.col("is_removed"))
-        return written.select(*table.schema)
+        spark, folder = self.store.spark, self.store.folder(table, self.name)
+        stored = rows.select(*table.schema, F.lit(False).alias("is_removed"))
+        if replacing is not None:
+            removed = replacing.select(*table.keys, F.lit(True).alias("is_removed"))
+            stored = stored.unionByName(removed, allowMissingColumns=True)
+        locality = table.locality() if table.locality else F.lit(0)
+        stored = stored.withColumns(
+            {"written_in": F.lit(self.number).cast("bigint"), "locality": locality.cast("bigint")}
+        )
+        if taken_in := self.store.folders(table, self._first_taken_in, self.number):
+            merged = stored.unionByName(read_parquet(spark, table.stored_schema, *taken_in))
+            stored = _newest(table, merged) if table.keys else merged.hint("rebalance")
+        (stored.sortWithinPartitions("locality") if table.locality else stored).write.parquet(folder)
+        written = read_parquet(spark, table.stored_schema, folder)
+        return written.where(f"written_in = {self.number} AND NOT is_removed").select(*table.schema)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from bedwave.distributed.joins import join_lookup, salt
 from bedwave.distributed.tasks import on_all_cores
 from bedwave.domain import RECORDING, ScanRules
 from bedwave.operators.channels import (
@@ -15,7 +16,7 @@ from bedwave.operators.channels import (
     measure_messages,
     tally_channels,
 )
-from bedwave.operators.cohort import encounter_totals, filter_cohort
+from bedwave.operators.cohort import cohort_members, encounter_totals, with_encounter_key
 from bedwave.operators.summary import (
     file_outcomes,
     file_span,
@@ -25,8 +26,9 @@ from bedwave.operators.summary import (
 )
 from bedwave.plans.batches import LATEST, apply_runs
 from bedwave.plans.scan import add_scan, finished_files, stored_scan
-from bedwave.schemas import ERRORS, MESSAGES
+from bedwave.schemas import ERRORS, MESSAGES, SUMMARY
 from bedwave.sources.exports import read_inbox, read_messages
+from bedwave.sources.localities import by_encounter, by_file_date
 from bedwave.sources.storage import Location, materialize
 from bedwave.sources.store import Batch, Table
 from bedwave.sources.tables import read_parquet
@@ -65,15 +67,17 @@ class InboxScan(StoredStream):
         self.rules = rules
 
     def apply(self, inbox: DataFrame, batch: Batch) -> None:
-        def unseen(files: DataFrame) -> DataFrame:
-            return files.join(finished_files(self.store), "file_path", "left_anti")
-
-        if "file_bytes" in inbox.columns:
-            messages = read_inbox(unseen(on_all_cores(inbox, "file_path")))
+        has_bytes, files = "file_bytes" in inbox.columns, inbox.select("file_path")
+        files = files if has_bytes else files.union(self.claimed_files(batch.number)).distinct()
+        files = materialize(files)
+        finished = finished_files(self.store, near=files)
+        unseen = files.join(finished, "file_path", "left_anti")
+        if has_bytes:
+            spread = on_all_cores(inbox, "file_path")
+            messages = read_inbox(spread.join(finished, "file_path", "left_anti"))
         else:
-            inbox = inbox.union(self.claimed_files(len(batch.earlier))).distinct()
-            messages = read_messages(unseen(inbox))
-        add_scan(batch, unseen(inbox), summarize(messages, self.rules))
+            messages = read_messages(unseen)
+        add_scan(batch, unseen, summarize(messages, self.rules))
 
     def result(self) -> DataFrame:
         """What the stored tables hold about each file that has landed."""
@@ -93,7 +97,7 @@ class LiveScan(StoredStream):
     one more message can turn a verdict, spoil a file, or mend it by adding a second sample type.
     """
 
-    tallies = Table("tallies", TALLY, keys=TALLY_KEYS)
+    tallies = Table("tallies", TALLY, TALLY_KEYS, by_file_date)
     errors = Table("errors", ERRORS, keys=("file_path",))
     table = Table(
         "summary",
@@ -118,7 +122,7 @@ class LiveScan(StoredStream):
 
     def apply(self, changed: DataFrame, batch: Batch) -> None:
         files = batch.write(self.tallies, changed).select("file_path").distinct()
-        tallies = batch.after(self.tallies).join(files, "file_path", "left_semi")
+        tallies = batch.after(self.tallies, near=files).join(files, "file_path", "left_semi")
         judged = materialize(judge_tallies(tallies, self.rules))
         summary = in_sound_files(judged).groupBy(*RECORDING)
         summary = summary.agg(
@@ -139,6 +143,17 @@ class LiveScan(StoredStream):
 class LiveCohortTotals(StoredStream):
     """Keeps a study's totals current as the summary rows of scan runs arrive, in any order."""
 
+    # What the totals need of the latest summaries, stored once more in the order of encounters.
+    recordings = Table(
+        "by_encounter",
+        {
+            "csn": "string",
+            **{name: SUMMARY[name] for name in (*RECORDING, "verdict", "icp_time_us")},
+            **dict.fromkeys(("start_time", "end_time"), "timestamp_ntz"),
+        },
+        keys=("csn", *RECORDING),
+        locality=by_encounter,
+    )
     table = Table(
         "totals",
         {
@@ -153,13 +168,15 @@ class LiveCohortTotals(StoredStream):
 
     def __init__(self, spark: SparkSession, folder: str, cohort: DataFrame):
         super().__init__(spark, folder)
-        self.cohort = cohort
+        self.members = cohort_members(cohort)
 
     def apply(self, runs: DataFrame, batch: Batch) -> None:
         new = apply_runs(batch, runs)
         # A rescan can move a recording to another encounter, so the one it leaves is redone too.
-        old = batch.before(LATEST).join(new.select(*RECORDING), list(RECORDING), "left_semi")
-        touched = filter_cohort(new.unionByName(old), self.cohort)
-        touched = materialize(touched.select("csn").distinct())
-        totals = encounter_totals(filter_cohort(batch.after(LATEST), touched))
+        old = batch.before(LATEST, near=new).join(new, list(RECORDING), "left_semi")
+        old = materialize(with_encounter_key(old).select(*self.recordings.keys))
+        new = batch.write(self.recordings, with_encounter_key(new), replacing=old)
+        touched = materialize(new.select("csn").union(old.select("csn")).intersect(self.members))
+        held = batch.after(self.recordings, near=touched)
+        totals = encounter_totals(join_lookup(held, touched, ["csn"], "left_semi", salt("file_path")))
         batch.write(self.table, totals, replacing=touched)

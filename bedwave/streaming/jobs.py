@@ -138,7 +138,7 @@ class StoredStream(StreamJob):
         return self.prepare(*feeds).writeStream.outputMode("update").foreachBatch(self._apply_once)
 
     def _apply_once(self, rows: DataFrame, batch_id: int) -> None:
-        n_stored = len(self.store.batches())
+        n_stored = self.store.count()
         if batch_id == n_stored:
             with self.store.new_batch() as batch:
                 self.apply(rows, batch)

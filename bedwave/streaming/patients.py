@@ -1,15 +1,16 @@
 """Live pressure alerts and perfusion pressure, corrected whenever late readings change them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedwave.distributed.joins import join_lookup
-from bedwave.domain import ARTERIAL_LEAD, ICP_LEAD, ICP_RANGE
-from bedwave.functions.times import HOUR, MINUTE, floor_to, to_micros
+from bedwave.domain import ARTERIAL_LEAD, ICP_LEAD, ICP_RANGE, Lead
+from bedwave.functions.times import DAY, HOUR, MINUTE, floor_to, to_micros
 from bedwave.operators.messages import drop_resends, lead_messages
 from bedwave.operators.perfusion import perfusion_minutes
 from bedwave.operators.pressure import pressure_alerts
 from bedwave.schemas import MESSAGES
+from bedwave.sources.localities import by_encounter, by_encounter_day
 from bedwave.sources.storage import materialize
 from bedwave.sources.store import Batch, Table
 from bedwave.streaming.jobs import StoredStream
@@ -19,29 +20,36 @@ _MEANS = Table(
     "means",
     {
         **{name: MESSAGES[name] for name in ("csn", "wave_id", "channel_id")},
+        "day_us": "bigint",
         "time_us": "bigint",
         **{name: MESSAGES[name] for name in ("file_path", "row_index")},
         "message_mean": "double",
     },
+    locality=by_encounter_day,
 )
 
 
-def _with_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
-    return join_lookup(rows, limits, ["csn"], "inner", floor_to(F.col("time_us"), HOUR))
+def _means(messages: DataFrame, lead: Lead) -> DataFrame:
+    dated = lead_messages(messages, lead).withColumn("day_us", floor_to(F.col("time_us"), DAY))
+    return dated.select(*_MEANS.schema)
 
 
 class PressureAlerts(StoredStream):
     """Raises an alert when an encounter's pressure stays high, and clears it when it is down.
 
-    Nothing before a low reading can affect an alert after it. The job notes such *calm times*,
-    and the moment before an encounter's first reading. A batch then redoes each encounter only
-    from the last calm time before its new messages.
+    No alert reaches across a low reading, so the job notes the last one of each encounter and day.
+    A batch redoes only the days that it touches, out to the nearest such readings on other days.
     """
 
     raise_above = ICP_RANGE.high
     clear_at = 20
     n_in_a_row = 3
-    calm_times = Table("calm", {"csn": "string", "time_us": "bigint"}, keys=("csn", "time_us"))
+    days = Table(
+        "days",
+        {"csn": "string", "day_us": "bigint", "last_low_us": "bigint"},
+        keys=("csn", "day_us"),
+        locality=by_encounter,
+    )
     table = Table(
         "alerts",
         {
@@ -52,39 +60,49 @@ class PressureAlerts(StoredStream):
             "peak_level": "double",
         },
         keys=("csn", "raised_at"),
+        locality=by_encounter,
     )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return lead_messages(messages, ICP_LEAD).select(*_MEANS.schema)
+        return _means(messages, ICP_LEAD)
 
     def apply(self, means: DataFrame, batch: Batch) -> None:
-        time = F.col("time_us")
-        restarts = self._restarts(batch.write(_MEANS, means), batch.before(self.calm_times))
+        time, day = F.col("time_us"), list(self.days.keys)
+        touched = batch.write(_MEANS, means).select(day).distinct()
+        days = materialize(self._days_to_redo(touched, batch.before(self.days, near=touched)))
 
         def redone(rows: DataFrame) -> DataFrame:
-            return _with_limit(rows, restarts).where(time > F.col("limit_us"))
+            on_days = join_lookup(rows, days, day, "inner", floor_to(time, HOUR))
+            return on_days.where("if(time_us <= last_low_us, redo_start, redo_end)")
 
-        # The bound reaches the Parquet scan, which then skips the files of older batches.
-        earliest = restarts.agg(F.min("limit_us")).first()[0]
-        readings = drop_resends(redone(batch.after(_MEANS).where(time > F.lit(earliest))))
-        readings = materialize(readings.select("csn", time, "message_mean"))
+        readings = drop_resends(redone(batch.after(_MEANS, near=days)))
+        readings = materialize(readings.select(*day, time, "message_mean", "is_touched"))
         alerts = pressure_alerts(readings, self.raise_above, self.clear_at, self.n_in_a_row)
-        stored = batch.before(self.table).withColumn("time_us", to_micros("raised_at"))
-        batch.write(self.table, alerts, replacing=redone(stored))
-
-        lows = readings.where(F.col("message_mean") <= self.clear_at)
-        hourly = lows.groupBy("csn", floor_to(time, HOUR)).agg(F.max(time).alias("time_us"))
-        calm = hourly.select("csn", time).union(restarts)
-        batch.write(self.calm_times, calm, replacing=redone(batch.before(self.calm_times)))
+        stored = batch.before(self.table, near=days).withColumn("time_us", to_micros("raised_at"))
+        stale = redone(stored.withColumn("day_us", floor_to(time, DAY)))
+        batch.write(self.table, alerts, replacing=stale)
+        last_low = F.max(F.when(F.col("message_mean") <= self.clear_at, time)).alias("last_low_us")
+        batch.write(self.days, readings.where("is_touched").groupBy(day).agg(last_low))
 
     @staticmethod
-    def _restarts(new: DataFrame, calm_times: DataFrame) -> DataFrame:
-        """Each encounter's last calm time before its new messages, or else just before them."""
-        limits = materialize(new.groupBy("csn").agg((F.min("time_us") - 1).alias("limit_us")))
-        usable = _with_limit(calm_times, limits).where("time_us <= limit_us")
-        latest = F.coalesce(F.max("time_us"), F.max("limit_us")).alias("limit_us")
-        candidates = usable.unionByName(limits, allowMissingColumns=True)
-        return materialize(candidates.groupBy("csn").agg(latest))
+    def _days_to_redo(touched: DataFrame, known: DataFrame) -> DataFrame:
+        """Whether to redo each day up to its last low reading, and after it.
+
+        The last lows of untouched days cut an encounter into stretches, and those that hold a
+        touched day are redone.
+        """
+        both = touched.withColumn("is_touched", F.lit(True)).unionByName(known, True)
+        days = both.groupBy("csn", "day_us").agg(
+            (F.count("is_touched") > 0).alias("is_touched"), F.max("last_low_us").alias("last_low_us")
+        )
+        cuts = F.expr("int(NOT is_touched AND last_low_us IS NOT NULL)")
+        at_end = F.sum(cuts).over(Window.partitionBy("csn").orderBy("day_us"))
+        stretches = days.withColumns({"start": at_end - cuts, "end": at_end})
+        redo = {
+            f"redo_{side}": F.bool_or("is_touched").over(Window.partitionBy("csn", side))
+            for side in ("start", "end")
+        }
+        return stretches.withColumns(redo).where("redo_start OR redo_end")
 
 
 class PerfusionMinutes(StoredStream):
@@ -102,14 +120,11 @@ class PerfusionMinutes(StoredStream):
     )
 
     def prepare(self, icp: DataFrame, arterial: DataFrame) -> DataFrame:
-        both = lead_messages(icp, ICP_LEAD).unionByName(lead_messages(arterial, ARTERIAL_LEAD))
-        return both.select(*_MEANS.schema)
+        return _means(icp, ICP_LEAD).union(_means(arterial, ARTERIAL_LEAD))
 
     def apply(self, means: DataFrame, batch: Batch) -> None:
         minute = floor_to(F.col("time_us"), MINUTE).alias("minute_us")
-        touched = batch.write(_MEANS, means).select("csn", minute)
-        # The range reaches the Parquet scan, which then skips the files of older batches.
-        first, last = touched.agg(F.min("minute_us"), F.max("minute_us") + MINUTE).first()
-        recent = batch.after(_MEANS).where(F.col("time_us").between(F.lit(first), F.lit(last)))
+        touched = batch.write(_MEANS, means).select("csn", "day_us", minute)
+        recent = batch.after(_MEANS, near=touched)
         redone = recent.select("*", minute).join(touched.distinct(), touched.columns, "left_semi")
         batch.write(self.table, perfusion_minutes(drop_resends(redone)))

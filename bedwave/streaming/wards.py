@@ -17,6 +17,7 @@ from bedwave.operators.messages import (
     with_message_mean,
     with_message_span,
 )
+from bedwave.sources.localities import by_encounter
 from bedwave.sources.storage import materialize
 from bedwave.sources.store import Batch, Table
 from bedwave.streaming.jobs import StoredStream
@@ -94,6 +95,7 @@ class MonitoringSessions(StoredStream):
         "sessions",
         {"csn": "string", "start_us": "bigint", "end_us": "bigint", "n_messages": "bigint"},
         keys=("csn", "start_us"),
+        locality=by_encounter,
     )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -108,8 +110,9 @@ class MonitoringSessions(StoredStream):
             (F.min("start_us") - self.max_pause_us).alias("from_us"),
             (F.max("end_us") + self.max_pause_us).alias("to_us"),
         )
-        stored = batch.before(self.table)
-        nearby = join_lookup(stored, materialize(reach), ["csn"], "inner", salt("start_us"))
+        reach = materialize(reach)
+        stored = batch.before(self.table, near=reach)
+        nearby = join_lookup(stored, reach, ["csn"], "inner", salt("start_us"))
         nearby = nearby.where("end_us >= from_us AND start_us <= to_us").select(stored.columns)
         sessions = merge_intervals(nearby.unionByName(moments), ["csn"], self.max_pause_us)
         batch.write(self.table, sessions, replacing=nearby)

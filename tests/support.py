@@ -221,5 +221,5 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(blocks, "ROWS_PER_BLOCK", 64)
         patch.setattr(channels, "MEANS_PER_TASK", 25)
         patch.setattr(joins, "BROADCAST_BYTES", -1)
-        patch.setattr(store, "SNAPSHOT_EVERY", 2)
+        patch.setattr(store, "MERGE_EVERY", 2)
         yield

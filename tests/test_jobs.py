@@ -43,7 +43,7 @@ def test_a_stopped_scan_goes_on_without_loss_or_repeats(spark, untidy_dir, tmp_p
     write, scan_files, scanned = Batch.write, scan_jobs.scan_files, []
 
     def write_until_stopped(batch, table, rows):
-        if batch.earlier and table.name == "errors":
+        if batch.number and table.name == "errors":
             raise KeyboardInterrupt
         return write(batch, table, rows)
 

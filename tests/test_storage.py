@@ -101,15 +101,17 @@ def test_a_cohort_is_a_json_list_or_a_table(spark, tmp_path):
         read_cohort(spark, "[7001.0]")
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_keyed_rows_are_replaced_and_removed(spark, tmp_path, monkeypatch, snapshot_every):
-    monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", snapshot_every)
+@pytest.mark.parametrize("merge_every", [2, 16])
+def test_keyed_rows_are_replaced_and_removed(spark, tmp_path, monkeypatch, merge_every):
+    monkeypatch.setattr(store_module, "MERGE_EVERY", merge_every)
     store = BatchStore(spark, str(tmp_path))
     steps = [
         ([("a", 1), ("a", 2), ("b", 3), (None, 4)], [], [("a", 1), ("a", 2), ("b", 3), (None, 4)]),
         ([("a", 5)], ["a", "b"], [("a", 5), (None, 4)]),
         ([("c", 6)], [None], [("a", 5), ("c", 6)]),
         ([("b", 7)], [], [("a", 5), ("b", 7), ("c", 6)]),
+        ([], ["a"], [("b", 7), ("c", 6)]),
+        ([], [], [("b", 7), ("c", 6)]),
     ]
     for rows, removed, expected in steps:
         with store.new_batch() as batch:
@@ -132,4 +134,4 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="another job"), store.new_batch(), store.new_batch():
         pass
-    assert len(store.batches()) == 1
+    assert store.count() == 1

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from bedwave.schemas import MESSAGES, STORED_SUMMARIES
 from bedwave.sources.cohort import read_cohort
 from bedwave.sources.storage import Location
+from bedwave.sources.store import BatchStore
 from bedwave.streaming.exports import InboxScan, LiveCohortTotals, LiveScan, MessageIngest
 from bedwave.streaming.jobs import read_arrivals, watch_exports
 from bedwave.streaming.patients import PerfusionMinutes, PressureAlerts
@@ -21,10 +22,13 @@ from tests.support import (
     at,
     export_table,
     message,
+    message_frame,
     parquet_bytes,
     summary_row,
 )
 
+DAY = 86_400
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -45,7 +49,7 @@ def deliver(spark, tmp_path):
 
 
 def make_old(path) -> None:
-    a_month_ago = time.time() - 30 * 86_400
+    a_month_ago = time.time() - 30 * DAY
     os.utime(path, (a_month_ago, a_month_ago))
 
 
@@ -167,3 +171,48 @@ def test_a_stop_around_publishing_counts_nothing_twice(spark, tmp_path, deliver,
         deliver(job, [message("30", start=5)])
     board = deliver(job, [message("12", start=1)])
     assert_rows(board, [(at(5), 30, False, 3)], "last_time", "last_mean", "in_range", "n_messages")
+
+
+def feed_directly(job, *feeds) -> None:
+    """One micro-batch, without the cost of starting a stream for it."""
+    with job.store.new_batch() as batch:
+        job.apply(job.prepare(*feeds), batch)
+
+
+@pytest.fixture
+def reads(monkeypatch) -> list[tuple[int, int]]:
+    """The files and rows of each read of stored message means."""
+    current, sizes = BatchStore.current, []
+
+    def measured(store, table, *rest):
+        rows = current(store, table, *rest)
+        if table.name == "means":
+            sizes.append((len(rows.inputFiles()), rows.count()))
+        return rows
+
+    monkeypatch.setattr(BatchStore, "current", measured)
+    return sizes
+
+
+def test_a_batch_reads_no_more_as_history_grows(spark, tmp_path, reads):
+    job = PerfusionMinutes(spark, str(tmp_path))
+    for day in range(41):
+        rows = [message("10", day * DAY), message("90", day * DAY, wave_id="40310", channel_id="1")]
+        very_late = [message("20", start=30)] if day == 38 else []
+        feed_directly(job, *[message_frame(spark, rows + very_late).coalesce(1)] * 2)
+    n_files, n_rows = zip(*reads)
+    assert n_rows == (*[2] * 38, 5, 2, 2) and max(n_files[8:]) <= max(n_files[:8]) + 4
+    assert_rows(job.result(), [(75,), *[(80,)] * 40], "perfusion")
+
+
+def test_a_very_late_reading_reopens_only_its_own_stretch_of_alerts(spark, tmp_path, reads):
+    job = PressureAlerts(spark, str(tmp_path))
+    levels = {day * DAY + n: level for day in range(30) for n, level in enumerate([10, 30, 30])}
+    levels |= {5 * DAY: 22, 6 * DAY: 22}
+    arrivals = [levels, {4 * DAY + 9: 30, 29 * DAY + 9: 40}, {6 * DAY + 0.5: 15}]
+    for arrival in arrivals:
+        rows = [message(str(level), start) for start, level in arrival.items()]
+        feed_directly(job, message_frame(spark, rows))
+    expected = [(at(4 * DAY + 9), at(6 * DAY + 0.5), 5), (at(29 * DAY + 9), None, 1)]
+    assert_rows(job.result(), expected, "raised_at", "cleared_at", "n_readings")
+    assert [n_rows for _, n_rows in reads] == [90, 19, 11]
