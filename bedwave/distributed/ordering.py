@@ -61,6 +61,7 @@ def with_running_in_slices(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's key, for rows that have a fixed ``SLICE``.
 
@@ -68,17 +69,19 @@ def with_running_in_slices(
         sums: new columns that sum an expression over the earlier rows; 0 in the first row.
         maxima: new columns with its greatest value in the earlier rows; null in the first row.
         totals: new columns that sum it over all rows of the key.
+        minima: new columns with its least value in all rows of the key.
     """
-    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    values = {**sums, **maxima, **totals}
-    merges = {name: F.max if name in maxima else F.sum for name in values}
+    sums, maxima, totals, minima = sums or {}, maxima or {}, totals or {}, minima or {}
+    values = {**sums, **maxima, **totals, **minima}
+    merges = dict.fromkeys(values, F.sum) | dict.fromkeys(maxima, F.max)
+    merges |= dict.fromkeys(minima, F.min)
     rows = sliced.withColumns(values)
 
     def aggregates(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
-            name: merge(name).over(whole if name in totals else earlier)
+            name: merge(name).over(whole if name in totals or name in minima else earlier)
             for name, merge in merges.items()
         }
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedwave.distributed.blocks import row_block
-from bedwave.distributed.ordering import SLICE, with_running, with_running_in_slices
+from bedwave.distributed.ordering import SLICE, with_position, with_running_in_slices
 from bedwave.domain import ICP_LEAD, TIME_ORDER, Lead
 from bedwave.functions.arrays import array_mean
 from bedwave.functions.conditions import has_label, is_lead
@@ -93,15 +93,20 @@ def readings(messages: DataFrame, *leads: Lead) -> DataFrame:
 
 def order_messages(messages: DataFrame) -> DataFrame:
     """Number each file's messages from 1 by time and by arrival, and tell the difference."""
-    keys, one = ["file_path"], F.lit(1)
-    needed = messages.select(*keys, *TIME_ORDER)
-    timed = with_running(needed, keys, TIME_ORDER, sums={"earlier": one})
-    blocks = timed.withColumn(SLICE, row_block())
-    return with_running_in_slices(blocks, keys, ["row_index"], sums={"arrived": one}).selectExpr(
+    order = ["file_path", *TIME_ORDER]
+    timed = with_position(messages.select(order), order, "place").withColumn(SLICE, row_block())
+    counted = with_running_in_slices(
+        timed,
+        ["file_path"],
+        ["row_index"],
+        sums={"arrived": F.lit(1)},
+        minima={"first_place": F.col("place")},
+    )
+    return counted.selectExpr(
         "file_path",
         "row_index",
         "neuron_time",
-        "earlier + 1 AS time_rank",
+        "place - first_place + 1 AS time_rank",
         "arrived + 1 AS arrival_rank",
-        "arrived - earlier AS displacement",
+        "arrival_rank - time_rank AS displacement",
     )

@@ -1,6 +1,7 @@
 """Traces: the samples of one lead as an ordered series, with one row per sample.
 
-Positions are worked out on whole messages; samples only become rows after the last shuffle.
+Positions are worked out on rows without samples. Each burst is then moved once, as text, to meet
+its position, and only after that does it become rows.
 """
 
 from collections.abc import Sequence
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from bedwave.distributed.blocks import row_block
 from bedwave.distributed.joins import join_lookup
-from bedwave.distributed.ordering import SLICE, in_slices, with_running_in_slices
-from bedwave.domain import RECORDING, TIME_ORDER
+from bedwave.distributed.ordering import with_running
+from bedwave.domain import ICP_LEAD, RECORDING, TIME_ORDER, Lead
 from bedwave.functions.times import from_micros, quotient, sample_offset, to_micros
 from bedwave.operators.channels import resolve_sample_type, sound_tallies
 from bedwave.operators.cohort import with_encounter_key
 from bedwave.operators.messages import (
     decode_samples,
     numeric_messages,
+    readings,
+    select_channel,
     with_message_span,
     with_sample_checks,
 )
@@ -45,16 +48,24 @@ def undecodable_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def flatten_trace(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """A row per sample of decoded messages that have a fixed ``SLICE``.
+def _sized(decoded: DataFrame) -> DataFrame:
+    """The messages with the number of their samples in place of those, computed once."""
+    counted = decoded.withColumn("n_samples", F.array_size("samples"))
+    return materialize(counted.drop("sample_data", "samples"))
+
+
+def flatten_trace(
+    sized: DataFrame, messages: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """A row per sample of those of the messages that ``sized`` lists with their ``n_samples``.
 
     ``sample_index`` counts from 0 through each key's messages, and ``trace_length`` is the number
     of its samples.
     """
-    size = F.array_size("samples")
-    placed = with_running_in_slices(
-        sliced, keys, order, sums={"offset": size}, totals={"trace_length": size}
-    )
+    size, message = F.col("n_samples"), list(dict.fromkeys([*keys, "file_path", "row_index"]))
+    narrow = sized.select(*dict.fromkeys([*message, *order]), size)
+    placed = with_running(narrow, keys, order, sums={"offset": size}, totals={"trace_length": size})
+    placed = decode_samples(messages.select(*message, "sample_data").join(placed, message))
     samples = placed.select("*", F.posexplode("samples").alias("sample_pos", "sample_value"))
     return samples.withColumn("sample_index", F.col("offset") + F.col("sample_pos"))
 
@@ -68,16 +79,15 @@ def file_traces(lead: DataFrame, keys: Sequence[str] = ("file_path",)) -> Traces
     """
     needed = [*keys, *TIME_ORDER, "data_type", "sample_data"]
     messages = lead.dropna(subset="row_index").select(needed)
-    checked = with_sample_checks(decode_samples(in_slices(messages, keys, TIME_ORDER)))
-    checked = materialize(checked.drop("sample_data"))
+    checked = _sized(with_sample_checks(decode_samples(messages)))
     errors = undecodable_files(checked)
     if "error_code" in lead.columns:
         unread = lead.dropna(subset="error_code").select(*ERRORS).dropDuplicates(["file_path"])
         errors = unread.union(errors.join(unread, "file_path", "left_anti"))
     errors = materialize(errors)
     faulty = errors.select("file_path")
-    sound = join_lookup(checked, faulty, ["file_path"], "left_anti", F.col(SLICE))
-    samples = flatten_trace(sound, keys, TIME_ORDER)
+    sound = join_lookup(checked, faulty, ["file_path"], "left_anti", row_block())
+    samples = flatten_trace(sound, messages, keys, TIME_ORDER)
     return Traces(samples.select(*keys, "sample_index", "sample_value", "trace_length"), errors)
 
 
@@ -97,11 +107,10 @@ def sample_times(lead: DataFrame) -> DataFrame:
     return samples.select("file_path", "row_index", "sample_pos", time, "sample_value")
 
 
-def encounter_traces(readings: DataFrame) -> DataFrame:
+def encounter_traces(messages: DataFrame, lead: Lead = ICP_LEAD) -> DataFrame:
     """Each encounter's readings of one lead as a single series, across files."""
-    needed = readings.select("csn", "file_path", "neuron_time", "samples")
-    sliced = materialize(in_slices(needed, ["csn"], ["neuron_time"]))
-    samples = flatten_trace(sliced, ["csn"], ["neuron_time"])
+    sized = readings(messages, lead).select("csn", "file_path", *TIME_ORDER, "n_samples")
+    samples = flatten_trace(materialize(sized), select_channel(messages, lead), ["csn"], TIME_ORDER)
     return samples.select("csn", "sample_index", "file_path", "neuron_time", "sample_value")
 
 
@@ -119,10 +128,9 @@ def envelope(samples: DataFrame, keys: Sequence[str], n_points: int) -> DataFram
 
 def trace_envelope(lead: DataFrame, n_points: int = 500) -> DataFrame:
     """The :func:`envelope` of each file's numeric messages; other messages are skipped."""
-    keys = ["file_path"]
-    sliced = in_slices(lead.select(*keys, *TIME_ORDER, "sample_data"), keys, TIME_ORDER)
-    numeric = materialize(numeric_messages(sliced).select(*keys, *TIME_ORDER, SLICE, "samples"))
-    return envelope(flatten_trace(numeric, keys, TIME_ORDER), keys, n_points)
+    keys, messages = ["file_path"], lead.select("file_path", *TIME_ORDER, "sample_data")
+    samples = flatten_trace(_sized(numeric_messages(messages)), messages, keys, TIME_ORDER)
+    return envelope(samples, keys, n_points)
 
 
 def keyed_recordings(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from bedwave.distributed.joins import join_lookup
 from bedwave.domain import ICP_LEAD, Lead
 from bedwave.functions.conditions import is_lead
 from bedwave.operators.cohort import cohort_members, cohort_messages, nth_last_recording
-from bedwave.operators.messages import readings, select_channel
+from bedwave.operators.messages import select_channel
 from bedwave.operators.plots import plot_traces
 from bedwave.operators.traces import Traces, encounter_traces, file_traces
 from bedwave.sources.exports import read_messages
@@ -19,6 +19,7 @@ from bedwave.sources.storage import Location, materialize
 from bedwave.sources.tables import check_targets, read_parquet, write_table
 
 TRACE_KEYS = ("csn", "file_path")
+SERIES_FOLDERS = 32
 
 _SERIES = {
     "csn": "string",
@@ -77,18 +78,19 @@ def store_plots(traces: Traces, folder: str) -> DataFrame:
 def export_encounter_traces(
     messages: DataFrame, cohort: DataFrame, target: str, lead: Lead = ICP_LEAD
 ) -> DataFrame:
-    """Store each encounter's whole series, without resends, in a folder of its own.
+    """Store each encounter's whole series, without resends.
 
-    Folders are named by a checksum, since an id may be any text.
+    A checksum of the encounter picks one of a fixed number of folders, whose files are sorted.
     """
     check_targets([target], messages, cohort)
-    series = encounter_traces(readings(cohort_messages(messages, cohort), lead))
-    stored = write_table(series.withColumn("encounter", F.crc32("csn")), target, "encounter")
-    return stored.drop("encounter")
+    series = encounter_traces(cohort_messages(messages, cohort), lead)
+    dealt = series.withColumn("bucket", F.crc32("csn") % SERIES_FOLDERS)
+    ordered = dealt.sortWithinPartitions("bucket", "csn", "sample_index")
+    return write_table(ordered, target, "bucket").drop("bucket")
 
 
 def read_encounter_trace(spark: SparkSession, path: str, csn: str) -> DataFrame:
-    """One encounter's series from :func:`export_encounter_traces`, without touching the rest."""
-    folder = f"{path}/encounter={zlib.crc32(csn.encode())}"
+    """One encounter's series from :func:`export_encounter_traces`, read from its folder alone."""
+    folder = f"{path}/bucket={zlib.crc32(csn.encode()) % SERIES_FOLDERS}"
     folders = [folder] if Location(spark, folder).exists() else []
     return read_parquet(spark, _SERIES, *folders).where(F.col("csn") == csn)

@@ -14,6 +14,7 @@ from bedwave.plans.batches import upsert_runs, write_deduplicated
 from bedwave.plans.quarantine import quarantine
 from bedwave.plans.study import Study, refresh_study
 from bedwave.plans.traces import (
+    SERIES_FOLDERS,
     export_encounter_traces,
     picked_traces,
     read_encounter_trace,
@@ -159,3 +160,10 @@ def test_one_encounter_is_read_without_the_others(spark, tmp_path):
         assert len(series.inputFiles()) == 1
         assert_rows(series, [(csn, 0, value)], "csn", "sample_index", "sample_value")
     assert read_encounter_trace(spark, str(tmp_path), "unknown").isEmpty()
+
+
+def test_many_encounters_share_a_bounded_number_of_folders(spark, tmp_path):
+    messages = message_frame(spark, (message(str(n), csn=str(n)) for n in range(300)))
+    export_encounter_traces(messages, messages.select("csn"), str(tmp_path))
+    assert len(list(tmp_path.glob("*=*"))) <= SERIES_FOLDERS
+    assert_rows(read_encounter_trace(spark, str(tmp_path), "42"), [(42,)], "sample_value")

@@ -80,8 +80,15 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(plan_of, query):
     assert any("Partial" in limit for limit in named(plan_of(query), "WindowGroupLimit"))
 
 
-def test_sliced_bursts_are_shuffled_once_for_their_window(plan_of):
-    (shuffle,) = [
-        step for step in named(plan_of("channel_traces"), "Exchange") if "samples#" in step
-    ]
-    assert "shufflepartitionidpassthrough" in shuffle.lower()
+@pytest.mark.parametrize("query", ["channel_traces", "trace_envelope"])
+def test_bursts_are_shuffled_once_and_never_checkpointed(spark, plan_of, query):
+    with settings(spark, NO_BROADCASTS), recorded_checkpoints(spark) as steps:
+        operators = plan_of(query) + [operator for step in steps for operator in plan_of(step)]
+    assert not any({"samples", "sample_data"} & set(step.columns) for step in steps)
+    assert sum(bool(re.search(SAMPLES, step)) for step in named(operators, "Exchange")) == 1
+
+
+def test_ordering_shuffles_the_messages_once_for_each_rank(spark, plan_of):
+    with recorded_checkpoints(spark) as steps:
+        operators = plan_of("order_messages") + [op for step in steps for op in plan_of(step)]
+    assert sum("row_index#" in step for step in named(operators, "Exchange")) == 2
