@@ -129,6 +129,19 @@ def _traces(spark: SparkSession, args: Args) -> None:
     traces.store_plots(picked, args.out)
 
 
+def _plots(spark: SparkSession, args: Args) -> None:
+    """Draw the trace of every file of each encounter, into OUT/encounter=CSN/plot_no=N."""
+    plots = traces.plot_every_file(
+        cohort.with_encounter_key(read_summary(spark, args.summary)),
+        read_cohort(spark, args.cohort),
+        args.out,
+        messages=_messages(spark, args),
+        lead=Lead(args.wave, args.channel),
+    )
+    n_drawn, n_files = plots.selectExpr("count(picture)", "count(*)").first()
+    print(f"drew {n_drawn} of {n_files} files")
+
+
 def _refresh(spark: SparkSession, args: Args) -> None:
     """Scan, merge with earlier runs, report and extract the cohort, or only some of those."""
     settings = study.Study(
@@ -196,6 +209,13 @@ def _add_cohort_option(parser: argparse.ArgumentParser, required: bool = True) -
     parser.add_argument("--cohort", required=required, help="JSON list, or table with a csn column")
 
 
+def _add_trace_options(parser: argparse.ArgumentParser) -> None:
+    _add_cohort_option(parser)
+    _add_message_option(parser)
+    parser.add_argument("--wave", default=ICP_LEAD.wave_id, help="default: %(default)s")
+    parser.add_argument("--channel", default=ICP_LEAD.channel_id, help="default: %(default)s")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. Each sets ``run`` to the function that does its work."""
     parser = argparse.ArgumentParser(prog="bedwave")
@@ -229,12 +249,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_drive_options(command(_repair, "summary"))
     command(_report, "summary", writes=False)
     _add_cohort_option(command(_cohort, "summary"))
+    _add_trace_options(command(_plots, "summary"))
 
     sub = command(_traces, "summary")
-    _add_cohort_option(sub)
-    _add_message_option(sub)
-    sub.add_argument("--wave", default=ICP_LEAD.wave_id, help="default: %(default)s")
-    sub.add_argument("--channel", default=ICP_LEAD.channel_id, help="default: %(default)s")
+    _add_trace_options(sub)
     choice = sub.add_mutually_exclusive_group()
     choice.add_argument("--earliest", action="store_true", help="take the first recording")
     choice.add_argument("--nth-last", type=int, default=2, metavar="N", help="default: %(default)s")

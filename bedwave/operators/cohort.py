@@ -105,6 +105,13 @@ def nth_last_recording(keyed: DataFrame, n: int = 2) -> DataFrame:
     return _nth_recording(keyed, n, [F.desc_nulls_last(name) for name in _RECORDING_ORDER])
 
 
+def numbered_files(keyed: DataFrame) -> DataFrame:
+    """Each encounter's files, with a ``plot_no`` from 1 by start time and then by path."""
+    files = keyed.groupBy("csn", "file_path").agg(F.min("start_time").alias("start_time"))
+    counted = with_running(files, ["csn"], ["start_time", "file_path"], sums={"earlier": F.lit(1)})
+    return counted.selectExpr("csn", "file_path", "earlier + 1 AS plot_no")
+
+
 def recording_picks(keyed: DataFrame) -> DataFrame:
     """The files of each named encounter's first and second-last rows."""
     named = keyed.where(F.col("csn") != "")

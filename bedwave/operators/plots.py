@@ -28,18 +28,20 @@ _SVG = (
 def _as_xml_text(text: Column) -> Column:
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
         text = F.replace(text, F.lit(character), F.lit(entity))
-    return F.regexp_replace(text, r"\p{Cntrl}", " ")
+    return F.regexp_replace(text, r"[\p{Cntrl}\x{FFFE}\x{FFFF}]", " ")
 
 
 def plot_traces(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One ``svg`` picture per trace, titled by its keys. Samples that aren't finite are left out.
 
     Each column of the picture shows the least and greatest of its samples, so no spike is lost
-    and the picture stays small however long the trace is.
+    and the picture stays small however long the trace is. ``n_samples`` counts the finite ones of
+    its ``trace_length``; without any there is no picture.
     """
-    finite = samples.where("abs(sample_value) < double('inf')")
-    column = F.struct("bucket_no", "min_value", "max_value")
-    traces = envelope(finite, keys, _WIDTH).groupBy(*keys)
+    finite = F.expr("if(abs(sample_value) < double('inf'), sample_value, NULL)")
+    column = F.when(F.col("n_samples") > 0, F.struct("bucket_no", "min_value", "max_value"))
+    trace = [*keys, "trace_length"]
+    traces = envelope(samples.withColumn("sample_value", finite), trace, _WIDTH).groupBy(trace)
     traces = traces.agg(
         F.sum("n_samples").alias("n_samples"),
         F.min("min_value").alias("min_value"),
@@ -58,4 +60,4 @@ def plot_traces(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     title = _as_xml_text(F.concat_ws(": ", *keys))
     line = F.array_join(F.transform("columns", stroke), " ")
     svg = F.format_string(_SVG, title, top, bottom, "n_samples", line)
-    return traces.withColumn("svg", svg).drop("columns")
+    return traces.withColumn("svg", F.when(F.col("n_samples") > 0, svg)).drop("columns")

@@ -119,7 +119,7 @@ def envelope(samples: DataFrame, keys: Sequence[str], n_points: int) -> DataFram
     bucket = quotient(F.col("sample_index") * n_points, F.col("trace_length")).cast("int")
     return samples.groupBy(*keys, bucket.alias("bucket_no")).agg(
         F.min("sample_index").alias("first_index"),
-        F.count("*").alias("n_samples"),
+        F.count("sample_value").alias("n_samples"),
         F.min("sample_value").alias("min_value"),
         F.max("sample_value").alias("max_value"),
         F.avg("sample_value").alias("mean_value"),

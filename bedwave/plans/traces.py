@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwave.distributed.blocks import row_block
-from bedwave.distributed.joins import join_lookup
+from bedwave.distributed.joins import join_lookup, salt
 from bedwave.domain import ICP_LEAD, Lead
 from bedwave.functions.conditions import is_lead
 from bedwave.operators.cohort import cohort_members, cohort_messages, nth_last_recording
@@ -47,13 +47,18 @@ def picked_traces(
     """
     picks = pick(recordings).select("csn", "file_path")
     picks = materialize(picks.join(cohort_members(cohort), "csn", "left_semi"))
+    return _traces_of(picks, messages, lead)
+
+
+def _traces_of(picks: DataFrame, messages: DataFrame | None, lead: Lead) -> Traces:
+    """The trace of each picked file, identified by all columns of its pick."""
     if messages is None:
         of_lead = read_messages(picks).where(is_lead(lead) | F.col("error_code").isNotNull())
         of_lead = materialize(of_lead)
     else:
         of_lead = select_channel(messages, lead)
     picked = join_lookup(of_lead.drop("csn"), picks, ["file_path"], "inner", row_block())
-    return file_traces(picked, TRACE_KEYS)
+    return file_traces(picked, picks.columns)
 
 
 def store_traces(traces: Traces, folder: str) -> Traces:
@@ -64,17 +69,51 @@ def store_traces(traces: Traces, folder: str) -> Traces:
     )
 
 
+def _write_pictures(plots: DataFrame, target: str, *numbers: str) -> None:
+    """One SVG file for each row, in a folder named by its encounter and its further numbers."""
+    pictures = plots.select(F.url_encode("csn").alias("encounter"), *numbers, "svg")
+    # Unlike the text writer, the CSV writer can name the extension. A picture needs no quoting.
+    writer = pictures.write.partitionBy("encounter", *numbers).option("extension", "svg")
+    writer.csv(target, mode="overwrite", sep="\t")
+
+
 def store_plots(traces: Traces, folder: str) -> DataFrame:
     """Draw each trace into an SVG file in its encounter's folder under ``plots``."""
     check_targets([f"{folder}/plots"], traces.samples)
-    plots = materialize(plot_traces(traces.samples, TRACE_KEYS))
-    pictures = plots.select(F.url_encode("csn").alias("encounter"), "svg")
-    # Unlike the text writer, the CSV writer can name the extension. A picture needs no quoting.
-    writer = pictures.write.partitionBy("encounter").option("extension", "svg")
-    writer.csv(f"{folder}/plots", mode="overwrite", sep="\t")
+    plots = plot_traces(traces.samples, TRACE_KEYS).dropna(subset="svg").drop("trace_length")
+    plots = materialize(plots)
+    _write_pictures(plots, f"{folder}/plots")
     return plots
 
 
+def plot_every_file(
+    recordings: DataFrame,
+    cohort: DataFrame,
+    target: str,
+    *,
+    messages: DataFrame | None = None,
+    lead: Lead = ICP_LEAD,
+) -> DataFrame:
+    """Draw every file of each encounter in the cohort, into ``encounter=CSN/plot_no=N``.
+
+    Returns a row per encounter and file with its number of samples, their finite extremes and the
+    ``picture``. The last three are null, and no file is written, without a finite sample. The
+    arguments are those of :func:`picked_traces`.
+    """
+    check_targets([target], recordings, cohort, messages)
+    of_cohort = join_lookup(recordings, cohort_members(cohort), ["csn"], "left_semi", salt("file_path"))
+    files = materialize(numbered_files(materialize(of_cohort.select(*TRACE_KEYS, "start_time"))))
+    plots = materialize(plot_traces(_traces_of(files, messages, lead).samples, files.columns))
+    _write_pictures(plots.dropna(subset="svg"), target, "plot_no")
+    return files.join(plots, files.columns, "left").select(
+        *files.columns,
+        F.zeroifnull("trace_length").alias("n_samples"),
+        "min_value",
+        "max_value",
+        F.col("svg").alias("picture"),
+    )
+
+
 def export_encounter_traces(
     messages: DataFrame, cohort: DataFrame, target: str, lead: Lead = ICP_LEAD
 ) -> DataFrame:

@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bedwave.domain import ICP_LEAD, Lead
 from bedwave.operators import traces
 from bedwave.operators.messages import select_channel
-from bedwave.plans.traces import export_encounter_traces, picked_traces, store_plots, store_traces
+from bedwave.operators.signals import monitored_signals
+from bedwave.plans.traces import (
+    export_encounter_traces,
+    picked_traces,
+    plot_every_file,
+    store_plots,
+    store_traces,
+)
+from bedwave.sources.cohort import read_cohort
 from bedwave.sources.storage import fresh_folder, output_path
-from bedwave.sources.tables import load
+from bedwave.sources.tables import load, table_path, write_table
 
 
 def _icp_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +57,35 @@ def cohort_trace_plots(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store_plots(picked, out_dir or fresh_folder(spark, "traces"))
 
 
+def encounter_file_plots(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    encounters: str | None = None,
+    lead: Lead = ICP_LEAD,
+) -> DataFrame:
+    """Draw the trace of every file of each study encounter, to check whole stays by eye.
+
+    ``encounters`` is a JSON list or the path of a table; by default, the folder's cohort.
+    """
+    messages = load(spark, data_dir, "wave_messages")
+    return plot_every_file(
+        traces.keyed_recordings(messages),
+        read_cohort(spark, encounters or table_path(data_dir, "cohort_encounters")),
+        output_path(spark, out_dir, "plots"),
+        messages=messages,
+        lead=lead,
+    )
+
+
+def cohort_signal_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store every waveform that each study encounter sent while its ICP was being monitored."""
+    messages, cohort = (load(spark, data_dir, name) for name in ("wave_messages", "cohort_encounters"))
+    return write_table(monitored_signals(messages, cohort), output_path(spark, out_dir, "signals"))
+
+
 def cohort_encounter_traces(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

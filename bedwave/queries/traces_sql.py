@@ -5,6 +5,7 @@ from bedwave.queries.terms_sql import (
     ENCOUNTER_KEY,
     ICP,
     IN_COHORT,
+    PRESSURE,
     READINGS,
     SCANNED,
     typed,
@@ -63,3 +64,42 @@ SELECT csn, row_number() OVER (PARTITION BY csn ORDER BY neuron_time, pos) - 1 A
     file_path, neuron_time, sample_value
 FROM (SELECT *, {_EACH_SAMPLE} FROM icp WHERE {IN_COHORT})
 """
+
+# All columns of encounter_file_plots but the picture.
+FILE_PLOT_FIGURES = f"""
+WITH {SCANNED}, {_POINTS},
+plotted AS (
+    SELECT csn, file_path,
+        row_number() OVER (PARTITION BY csn ORDER BY start_time NULLS FIRST, file_path) AS plot_no
+    FROM (SELECT DISTINCT {ENCOUNTER_KEY} AS csn, file_path, start_time FROM summary)
+    WHERE {IN_COHORT})
+SELECT csn, file_path, plot_no, count(sample_index) AS n_samples,
+    min(sample_value) FILTER (isfinite(sample_value)) AS min_value,
+    max(sample_value) FILTER (isfinite(sample_value)) AS max_value
+FROM plotted LEFT JOIN traces USING (file_path) GROUP BY ALL
+"""
+
+COHORT_SIGNAL_EXTRACT = f"""
+WITH {SCANNED},
+used AS (SELECT * FROM labelled SEMI JOIN sound USING (file_path) WHERE {IN_COHORT}),
+in_range AS (
+    SELECT file_path, channel_id FROM labelled WHERE {PRESSURE}
+    GROUP BY ALL HAVING avg(message_mean) BETWEEN 0 AND 25),
+intervals AS (
+    SELECT DISTINCT csn, neuron_time AS first_time, measurement_time AS last_time
+    FROM used SEMI JOIN in_range USING (file_path, channel_id) WHERE {PRESSURE} AND span_us > 0),
+marked AS (
+    SELECT *, coalesce(first_time > INTERVAL 10 SECOND + max(last_time) OVER (
+        PARTITION BY csn ORDER BY first_time, last_time
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+    FROM intervals),
+periods AS (
+    SELECT csn, min(first_time) AS period_start, max(last_time) AS period_end
+    FROM (
+        SELECT *, sum(opens::INTEGER) OVER (PARTITION BY csn ORDER BY first_time, last_time) AS n
+        FROM marked)
+    GROUP BY csn, n)
+SELECT csn, period_start, period_end, file_path, row_index, wave_label, wave_id, channel_id,
+    neuron_time, measurement_time, samples
+FROM used JOIN periods USING (csn) WHERE neuron_time BETWEEN period_start AND period_end
+"""

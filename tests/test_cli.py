@@ -64,6 +64,11 @@ def test_cohort_totals_and_traces(spark, site, tmp_path):
     assert_rows(trace, enumerate([3, 5, 7, 9]), "sample_index", "sample_value")
 
 
+def test_plots_of_every_file(spark, site, tmp_path, capsys):
+    run(f'plots {site}/full/summary --cohort ["A"] --out {tmp_path}')
+    assert capsys.readouterr().out == "drew 2 of 2 files\n"
+
+
 def test_bare_file_names_give_no_trace_until_they_are_repaired(spark, site, tmp_path):
     full = spark.read.parquet(f"{site}/full/summary")
     full.withColumn("file_path", full.file_path.substr(-20, 20)).write.parquet(f"{tmp_path}/bare")
