@@ -10,7 +10,12 @@ from bedwave.distributed.blocks import row_block
 from bedwave.distributed.joins import join_lookup, salt
 from bedwave.domain import ICP_LEAD, Lead
 from bedwave.functions.conditions import is_lead
-from bedwave.operators.cohort import cohort_members, cohort_messages, nth_last_recording
+from bedwave.operators.cohort import (
+    cohort_members,
+    cohort_messages,
+    nth_last_recording,
+    numbered_files,
+)
 from bedwave.operators.messages import select_channel
 from bedwave.operators.plots import plot_traces
 from bedwave.operators.traces import Traces, encounter_traces, file_traces

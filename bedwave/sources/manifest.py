@@ -1,5 +1,7 @@
 """The manifest: a CSV sheet with a row for each label in each export file."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bedwave.schemas import MANIFEST, ddl
@@ -28,8 +30,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
         ValueError: if the header lacks ``label``, ``count`` or ``file``.
     """
     options = {**_DIALECT, "nullValue": "\0", "multiLine": Location(spark, path).is_folder()}
-    header = spark.read.options(**options).csv(literal_path(path), header=False).first() or _SHEET
-    names = [name or "" for name in header]
+    first_line = spark.read.text(literal_path(path)).where("value != ''").first()
+    names = next(csv.reader(first_line)) if first_line else _SHEET
     if lacking := [name for name in _SHEET if name not in names]:
         raise ValueError(f"{path} lacks the column {lacking[0]}")
     schema = ddl({name.replace("`", "``"): _SHEET.get(name, "string") for name in names})

@@ -132,10 +132,10 @@ def test_a_file_is_set_aside_whole_under_its_first_fault(spark):
     }
     messages = in_files(spark, files)
     listed = frame(spark, {"file_path": "string"}, [{"file_path": p} for p in [*files, "gone"]])
-    scan = summarize(messages, expected=listed)
+    scan = summarize(messages, files=listed)
     assert_rows(scan.errors, faults.items(), "file_path", "error_code")
     assert_rows(scan.summary, zip(files.keys() - faults.keys()), "file_path")
-    assert rows_of(find_errors(messages, expected=listed)) == rows_of(scan.errors)
+    assert rows_of(find_errors(messages, files=listed)) == rows_of(scan.errors)
 
 
 def test_only_selected_labels_can_fail_or_be_missed(spark):
