@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedwave.distributed.joins import join_lookup, salt
-from bedwave.sources.storage import materialize
+from bedwave.sources.storage import materialize, scratch_folder
+from bedwave.sources.tables import write_table
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -34,12 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a constant share of them on average, so even a long chain takes a logarithmic number of steps
     over a graph that keeps shrinking. The result is materialized.
     """
-    edges = materialize(_both_ways(edges))
     steps = []
-    while not steps or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        edges = materialize(_both_ways(_led(_led(edges, leaders).distinct(), leaders)))
+    with scratch_folder(edges.sparkSession, "components") as folder:
+        # Tables, because a checkpoint would hand on a size estimate that every step multiplies.
+        edges = write_table(_both_ways(edges), f"{folder}/0")
+        while not steps or not edges.isEmpty():
+            leaders = materialize(_leaders(edges, seed=len(steps)))
+            steps.append(leaders)
+            merged = _led(_led(edges, leaders).distinct(), leaders)
+            edges = write_table(_both_ways(merged), f"{folder}/{len(steps)}")
 
     components = steps.pop()
     for leaders in reversed(steps):
