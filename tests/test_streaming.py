@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from bedwave.schemas import MESSAGES, STORED_SUMMARIES
 from bedwave.sources.cohort import read_cohort
-from bedwave.sources.storage import Location
+from bedwave.sources.storage import Location, materialize
 from bedwave.sources.store import BatchStore
 from bedwave.streaming.exports import InboxScan, LiveCohortTotals, LiveScan, MessageIngest
 from bedwave.streaming.jobs import read_arrivals, watch_exports
@@ -173,10 +173,10 @@ def test_a_stop_around_publishing_counts_nothing_twice(spark, tmp_path, deliver,
     assert_rows(board, [(at(5), 30, False, 3)], "last_time", "last_mean", "in_range", "n_messages")
 
 
-def feed_directly(job, *feeds) -> None:
+def apply_directly(job, prepared) -> None:
     """One micro-batch, without the cost of starting a stream for it."""
     with job.store.new_batch() as batch:
-        job.apply(job.prepare(*feeds), batch)
+        job.apply(prepared, batch)
 
 
 @pytest.fixture
@@ -196,10 +196,13 @@ def reads(monkeypatch) -> list[tuple[int, int]]:
 
 def test_a_batch_reads_no_more_as_history_grows(spark, tmp_path, reads):
     job = PerfusionMinutes(spark, str(tmp_path))
+    rows = [message("20", start=30, file_path="38")]
     for day in range(41):
-        rows = [message("10", day * DAY), message("90", day * DAY, wave_id="40310", channel_id="1")]
-        very_late = [message("20", start=30)] if day == 38 else []
-        feed_directly(job, *[message_frame(spark, rows + very_late).coalesce(1)] * 2)
+        rows.append(message("10", day * DAY, file_path=str(day)))
+        rows.append(rows[-1] | {"sample_data": "90", "wave_id": "40310", "channel_id": "1"})
+    means = materialize(job.prepare(*[message_frame(spark, rows)] * 2).coalesce(1))
+    for day in range(41):
+        apply_directly(job, means.where(f"file_path = '{day}'"))
     n_files, n_rows = zip(*reads)
     assert n_rows == (*[2] * 38, 5, 2, 2) and max(n_files[8:]) <= max(n_files[:8]) + 4
     assert_rows(job.result(), [(75,), *[(80,)] * 40], "perfusion")
@@ -212,7 +215,8 @@ def test_a_very_late_reading_reopens_only_its_own_stretch_of_alerts(spark, tmp_p
     arrivals = [levels, {4 * DAY + 9: 30, 29 * DAY + 9: 40}, {6 * DAY + 0.5: 15}]
     for arrival in arrivals:
         rows = [message(str(level), start) for start, level in arrival.items()]
-        feed_directly(job, message_frame(spark, rows))
+        apply_directly(job, job.prepare(message_frame(spark, rows)))
     expected = [(at(4 * DAY + 9), at(6 * DAY + 0.5), 5), (at(29 * DAY + 9), None, 1)]
     assert_rows(job.result(), expected, "raised_at", "cleared_at", "n_readings")
-    assert [n_rows for _, n_rows in reads] == [90, 19, 11]
+    # Days 3 to 7 and 28 to 29, then days 4 to 6.
+    assert [n_rows for _, n_rows in reads] == [90, 23, 14]
