@@ -14,12 +14,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a seeded order."""
+    """For each node, whichever of itself and its neighbours comes first in a seeded order.
+
+    With an odd seed, a node that has only one neighbour takes that one, which folds a star at once.
+    """
     own, neighbour = (
         F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("name"))
         for name in ("node", "other")
     )
-    return edges.groupBy("node").agg(F.min(F.least(own, neighbour))["name"].alias("component"))
+    leader = F.min(F.least(own, neighbour))["name"]
+    if seed % 2:
+        leader = F.when(F.count("*") == 1, F.min("other")).otherwise(leader)
+    return edges.groupBy("node").agg(leader.alias("component"))
 
 
 def _led(edges: DataFrame, leaders: DataFrame) -> DataFrame:
