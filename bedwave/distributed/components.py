@@ -29,7 +29,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _led(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges turned round, with each ``node`` replaced by its leader. A hub's edges stay apart."""
+    """The edges turned round, with each ``node`` replaced by its leader."""
     joined = join_lookup(edges, leaders, ["node"], "inner", salt("other"))
     return joined.selectExpr("other AS node", "component AS other")
 

@@ -35,8 +35,9 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     marks = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     marked = materialize(ordered.withColumns(marks))
     # The ids run on without gaps within a partition. Only a row per partition is collected.
+    partitions = marked.groupBy(SLICE).agg(F.min(name), F.count("*")).collect()
     shifts, n_before = [0], 0
-    for number, first, count in sorted(marked.groupBy(SLICE).agg(F.min(name), F.count("*")).collect()):
+    for number, first, count in sorted(partitions):
         shifts += [0] * (number + 1 - len(shifts))
         shifts[number], n_before = n_before - first, n_before + count
     shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[{SLICE}]")

@@ -81,7 +81,7 @@ def score_bursts(traits: DataFrame, normal: dict[str, Normal], cutoff: float = 3
 
     ``main_cause`` names the trait of an artifact that is furthest off, and which way. A flush
     shows as a high level, zeroing and a dead cable as a low pulse or liveliness, and a loose
-    contact as a high pulse or step. A burst with a defect scores infinity and has that as its cause.
+    contact as a high pulse or step. A defect scores infinity and is itself the cause.
     """
     away = {name: (F.col(name) - middle) / reach for name, (middle, reach) in normal.items()}
     score = F.coalesce(F.sqrt(sum(off * off for off in away.values())), F.lit(math.inf))

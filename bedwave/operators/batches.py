@@ -105,9 +105,8 @@ def resolve_paths(summaries: DataFrame, files: DataFrame) -> DataFrame:
     path = F.col("file_path")
     name = base_name(path).alias("name")
     lengths = summaries.groupBy(name).agg(F.collect_set(F.length(path)).alias("lengths"))
-    candidates = join_lookup(
-        files.select(path, name).distinct(), materialize(lengths), ["name"], "inner", salt("file_path")
-    )
+    named = files.select(path, name).distinct()
+    candidates = join_lookup(named, materialize(lengths), ["name"], "inner", salt("file_path"))
     cuts = candidates.select(path, F.explode("lengths").alias("length"))
     endings = cuts.where(F.col("length") <= F.length(path)).groupBy(F.right(path, F.col("length")))
     matches = endings.agg(F.min(path), F.count("*")).toDF("file_path", "full_path", "n_matches")

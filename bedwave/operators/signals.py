@@ -9,7 +9,12 @@ from bedwave.distributed.joins import join_lookup
 from bedwave.domain import PRESSURE_CHANNEL
 from bedwave.functions.conditions import has_label, is_pressure
 from bedwave.functions.times import DAY, SECOND, floor_to, from_micros, to_micros
-from bedwave.operators.channels import counts_as_icp, judge_tallies, measure_messages, tally_channels
+from bedwave.operators.channels import (
+    counts_as_icp,
+    judge_tallies,
+    measure_messages,
+    tally_channels,
+)
 from bedwave.operators.cohort import cohort_messages
 from bedwave.operators.manifest import narrow_to_files
 from bedwave.operators.messages import decode_samples
@@ -18,7 +23,7 @@ from bedwave.sources.storage import materialize
 MAX_PAUSE_US = 10 * SECOND
 
 
-def monitoring_periods(messages: DataFrame, valid_channels: DataFrame, max_pause_us: int) -> DataFrame:
+def monitoring_periods(messages: DataFrame, channels: DataFrame, max_pause_us: int) -> DataFrame:
     """Each encounter's chains of messages on those pressure channels, without a longer pause."""
     intervals = messages.where(is_pressure()).select(
         *PRESSURE_CHANNEL,
@@ -29,7 +34,7 @@ def monitoring_periods(messages: DataFrame, valid_channels: DataFrame, max_pause
         F.lit(1).alias("n_messages"),
     )
     lasting = intervals.where("end_us > start_us")
-    valid = join_lookup(lasting, valid_channels, PRESSURE_CHANNEL, "left_semi", row_block())
+    valid = join_lookup(lasting, channels, PRESSURE_CHANNEL, "left_semi", row_block())
     return merge_intervals(valid, ["csn"], max_pause_us).select("csn", "start_us", "end_us")
 
 
@@ -46,7 +51,8 @@ def monitored_signals(
     judged = judge_tallies(tally_channels(measure_messages(narrow_to_files(messages, files))))
     judged = materialize(judged)
     faulty = judged.where("fault IS NOT NULL").select("file_path").distinct()
-    valid = judged.where(F.isnull("fault") & is_pressure() & counts_as_icp()).select(*PRESSURE_CHANNEL)
+    valid = judged.where(F.isnull("fault") & is_pressure() & counts_as_icp())
+    valid = valid.select(*PRESSURE_CHANNEL).distinct()
 
     start, end, time = F.col("start_us"), F.col("end_us"), to_micros("neuron_time")
     periods = in_clock_blocks(monitoring_periods(own, valid, max_pause_us), start, end, DAY)

@@ -106,8 +106,9 @@ def plot_every_file(
     arguments are those of :func:`picked_traces`.
     """
     check_targets([target], recordings, cohort, messages)
-    of_cohort = join_lookup(recordings, cohort_members(cohort), ["csn"], "left_semi", salt("file_path"))
-    files = materialize(numbered_files(materialize(of_cohort.select(*TRACE_KEYS, "start_time"))))
+    starts = materialize(recordings.select(*TRACE_KEYS, "start_time"))
+    of_cohort = join_lookup(starts, cohort_members(cohort), ["csn"], "left_semi", salt("file_path"))
+    files = materialize(numbered_files(of_cohort))
     plots = materialize(plot_traces(_traces_of(files, messages, lead).samples, files.columns))
     _write_pictures(plots.dropna(subset="svg"), target, "plot_no")
     return files.join(plots, files.columns, "left").select(

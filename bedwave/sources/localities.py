@@ -21,7 +21,7 @@ def by_encounter() -> Column:
 
 
 def by_encounter_day() -> Column:
-    """A few localities for each ``day_us``, the start of a day, among which encounters are dealt."""
+    """A few localities for the day that starts at ``day_us``, with encounters dealt out."""
     return F.col("day_us") + F.pmod(by_encounter(), F.lit(_BUCKETS_PER_DAY))
 
 

@@ -166,6 +166,8 @@ class Batch:
         if taken_in := self.store.folders(table, self._first_taken_in, self.number):
             merged = stored.unionByName(read_parquet(spark, table.stored_schema, *taken_in))
             stored = _newest(table, merged) if table.keys else merged.hint("rebalance")
-        (stored.sortWithinPartitions("locality") if table.locality else stored).write.parquet(folder)
+        if table.locality:
+            stored = stored.sortWithinPartitions("locality")
+        stored.write.parquet(folder)
         written = read_parquet(spark, table.stored_schema, folder)
         return written.where(f"written_in = {self.number} AND NOT is_removed").select(*table.schema)

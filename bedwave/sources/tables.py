@@ -45,7 +45,7 @@ def refuse_overlap(spark: SparkSession, target: str, others: Iterable[str]) -> N
 
 
 def stored_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The ``path``, ``length`` and ``content`` of all files under the paths, but for hidden ones."""
+    """The ``path``, ``length`` and ``content`` of the files under the paths, unless hidden."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(list(map(literal_path, paths)))
 

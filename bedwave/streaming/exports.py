@@ -178,5 +178,5 @@ class LiveCohortTotals(StoredStream):
         new = batch.write(self.recordings, with_encounter_key(new), replacing=old)
         touched = materialize(new.select("csn").union(old.select("csn")).intersect(self.members))
         held = batch.after(self.recordings, near=touched)
-        totals = encounter_totals(join_lookup(held, touched, ["csn"], "left_semi", salt("file_path")))
-        batch.write(self.table, totals, replacing=touched)
+        own = join_lookup(held, touched, ["csn"], "left_semi", salt("file_path"))
+        batch.write(self.table, encounter_totals(own), replacing=touched)

@@ -93,7 +93,8 @@ class PressureAlerts(StoredStream):
         """
         both = touched.withColumn("is_touched", F.lit(True)).unionByName(known, True)
         days = both.groupBy("csn", "day_us").agg(
-            (F.count("is_touched") > 0).alias("is_touched"), F.max("last_low_us").alias("last_low_us")
+            (F.count("is_touched") > 0).alias("is_touched"),
+            F.max("last_low_us").alias("last_low_us"),
         )
         cuts = F.expr("int(NOT is_touched AND last_low_us IS NOT NULL)")
         at_end = F.sum(cuts).over(Window.partitionBy("csn").orderBy("day_us"))

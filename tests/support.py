@@ -200,7 +200,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def recorded_checkpoints(spark: SparkSession) -> Iterator[list[DataFrame]]:
-    """The DataFrames that are checkpointed within a block, whose plans later ones no longer show."""
+    """The DataFrames that a block checkpoints, whose plans the later ones no longer show."""
     kind, recorded = type(spark.range(0)), []
     checkpoint = kind.checkpoint
 

@@ -110,7 +110,7 @@ def test_loading_again_adds_only_what_is_new_or_mended(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("n_failures", "error_code"), [(2, None), (3, "unreadable")])
-def test_a_drive_that_times_out_is_tried_again(spark, tmp_path, monkeypatch, n_failures, error_code):
+def test_a_busy_drive_is_tried_again(spark, tmp_path, monkeypatch, n_failures, error_code):
     content, tries = parquet_bytes(export_table([message()])), tmp_path / "tries"
     tries.mkdir()
 

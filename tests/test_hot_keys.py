@@ -34,7 +34,7 @@ def test_one_repeated_file_name(spark):
     stored = spark.range(N_ROWS).selectExpr("id AS batch_id", "'w.parquet' AS file_path")
     listed = spark.range(N_ROWS).selectExpr("'/' || id || '/w.parquet' AS file_path")
     repaired = resolve_paths(stored, listed)
-    assert_rows(repaired.groupBy("file_path", "n_matches").count(), [("/0/w.parquet", *[N_ROWS] * 2)])
+    assert_rows(repaired, [("/0/w.parquet", N_ROWS)] * N_ROWS, "file_path", "n_matches")
     assert largest_share(repaired) < 0.25
 
 
@@ -48,5 +48,6 @@ def test_one_batch_of_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scan, "scan_files", measured)
     files = spark.range(N_ROWS).selectExpr("string(id) AS file_path")
     store = BatchStore(spark, str(tmp_path))
-    assert scan.scan_in_batches(files, store, N_ROWS // 2, message_frame(spark, [])).errors.count() == N_ROWS
+    _, errors = scan.scan_in_batches(files, store, N_ROWS // 2, message_frame(spark, []))
+    assert errors.count() == N_ROWS
     assert len(shares) == 2 and max(shares) < 0.4

@@ -146,6 +146,6 @@ def test_planted_artifacts_are_found_and_real_surges_are_not(spark):
 
 def test_every_burst_gets_a_score_and_every_numeric_one_a_finite_score(spark, untidy_dir):
     bursts = load(spark, untidy_dir, "wave_messages").where(is_pressure())
-    scores = [score for (score,) in rows_of(models.artifact_scores(spark, untidy_dir), "artifact_score")]
+    scores = models.artifact_scores(spark, untidy_dir).toArrow()["artifact_score"].to_pylist()
     assert len(scores) == bursts.count() and min(scores) >= 0
     assert sum(map(math.isfinite, scores)) == numeric_messages(bursts).count() > 1000

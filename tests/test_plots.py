@@ -9,7 +9,7 @@ from bedwave.plans.traces import TRACE_KEYS, plot_every_file, store_plots
 from bedwave.queries.traces import cohort_trace_plots, encounter_file_plots
 from bedwave.queries.traces_sql import COHORT_TRACE_EXPORT, FILE_PLOT_FIGURES
 from bedwave.sources.cohort import read_cohort
-from tests.support import assert_same_table, message, message_frame, rows_of, run_sql
+from tests.support import assert_rows, assert_same_table, message, message_frame, rows_of, run_sql
 
 
 def points_of(svg: str) -> list[tuple[float, ...]]:
@@ -55,13 +55,15 @@ def test_each_exported_trace_has_a_picture(spark, untidy_dir):
 
 def test_three_files_give_three_pictures(spark, tmp_path):
     samples = {"c": "1,2,NaN", "b": "3", "blank": "NaN", "a": "4,9"}
-    bursts = [message(text, start, file_path=name) for start, (name, text) in enumerate(samples.items())]
+    bursts = [message(samples[name], start, file_path=name) for start, name in enumerate(samples)]
     messages = message_frame(spark, [*bursts, message(start=9, file_path="other", channel_id="3")])
     cohort = read_cohort(spark, '["A", "A"]')
     plots = plot_every_file(keyed_recordings(messages), cohort, str(tmp_path), messages=messages)
     expected = [("c", 1, 3, 2), ("b", 2, 1, 3), ("blank", 3, 1, None), ("a", 4, 2, 9)]
-    assert_rows(plots, [*expected, ("other", 5, 0, None)], "file_path", "plot_no", "n_samples", "max_value")
-    stored = {file.parent.name: file.read_text().strip() for file in tmp_path.glob("encounter=A/*/[!.]*.svg")}
+    expected.append(("other", 5, 0, None))
+    assert_rows(plots, expected, "file_path", "plot_no", "n_samples", "max_value")
+    files = tmp_path.glob("encounter=A/*/[!.]*.svg")
+    stored = {file.parent.name: file.read_text().strip() for file in files}
     drawn = {f"plot_no={n}": svg for n, svg in rows_of(plots, "plot_no", "picture") if svg}
     assert stored == drawn and len(drawn) == 3 and ">A: a: 4<" in drawn["plot_no=4"]
 
@@ -70,4 +72,4 @@ def test_every_file_of_the_cohort_is_accounted_for(spark, data_root, untidy_dir)
     for data_dir in (f"{data_root}/sf0.001", untidy_dir):
         plots = encounter_file_plots(spark, data_dir)
         assert_same_table(plots.drop("picture"), run_sql(FILE_PLOT_FIGURES, data_dir))
-        assert all(points_of(svg) for (svg,) in rows_of(plots.dropna(subset="min_value"), "picture"))
+        assert all(points_of(row.picture) for row in plots.dropna(subset="min_value").collect())

@@ -104,7 +104,7 @@ def test_later_messages_turn_spoil_and_mend_a_recording(spark, tmp_path, deliver
 def test_a_mean_on_the_edge_of_the_range_is_valid_across_batches(spark, tmp_path, deliver):
     job, orders = LiveScan(spark, f"{tmp_path}/job"), list(permutations([22.4, 23.8, 23.6, 30.2]))
     for part in (slice(3), slice(3, 4)):
-        rows = [message(str(mean), file_path=str(order)) for order in orders for mean in order[part]]
+        rows = [message(str(x), file_path=str(order)) for order in orders for x in order[part]]
         summary = deliver(job, rows)
     assert_rows(summary, [("pass", 4_000_000)] * 24, "verdict", "icp_time_us")
 

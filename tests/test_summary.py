@@ -167,7 +167,7 @@ def test_wild_clocks_do_not_stop_a_scan(spark):
 
 def test_reports_leave_a_time_that_overflows_unknown(spark):
     times = [2**63 - 1, 5, -10]
-    rows = [summary_row(icp_time_us=time, start_time=at(n * 604_800)) for n, time in enumerate(times)]
+    rows = [summary_row(icp_time_us=us, start_time=at(n * 604_800)) for n, us in enumerate(times)]
     summary = frame(spark, SUMMARY, rows)
     for running in (encounter_timeline(with_encounter_key(summary)), weekly_trend(summary)):
         assert_rows(running, zip([2**63 - 1, None, 2**63 - 6]), "running_icp_time_us")
