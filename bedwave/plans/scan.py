@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from bedwave.distributed.ordering import with_position
 from bedwave.domain import FileSelection, ScanRules
-from bedwave.operators.manifest import limit_files, select_files
+from bedwave.functions.paths import file_date
+from bedwave.operators.manifest import filter_manifest, limit_files, rewrite_paths, select_files
 from bedwave.operators.summary import Scan, run_counts, summarize
 from bedwave.schemas import ERRORS, SUMMARY
 from bedwave.sources.exports import read_messages
@@ -93,6 +94,32 @@ def run_scan(
     return store_scan(scan_files(files, messages, rules), targets)
 
 
+def audit_scan(
+    spark: SparkSession,
+    manifest: str,
+    targets: ScanTargets,
+    selection: FileSelection = FileSelection(),
+    rules: ScanRules = ScanRules(),
+) -> DataFrame:
+    """Run the scan on the files themselves, and give every listed file its ``outcome``.
+
+    That is its error code or ``summarized``, or else ``undated`` or ``before_cutoff`` for the files
+    that the date rule keeps out of both tables.
+    """
+    scan = run_scan(spark, manifest, targets, selection=selection, rules=rules)
+    listed = filter_manifest(read_manifest(spark, manifest), selection.label)
+    local = rewrite_paths(listed, selection.drive_prefix, selection.mount_point)
+    date = file_date(F.col("file_path"))
+    outcome = (
+        F.when(date.isNull(), "undated")
+        .when(date <= F.lit(selection.cutoff.isoformat()).cast("date"), "before_cutoff")
+        .otherwise(F.coalesce("error_code", F.lit("summarized")))
+    )
+    return file_outcomes(local.select("file_path").dropna().distinct(), scan).select(
+        "file_path", outcome.alias("outcome"), "n_recordings", "n_passing", "icp_time_us"
+    )
+
+
 def add_scan(batch: Batch, files: DataFrame, scan: Scan) -> None:
     """Put a scan and the record that its files are finished into one batch of a store."""
     batch.write(_SUMMARY, scan.summary)
