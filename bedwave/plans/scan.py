@@ -10,7 +10,7 @@ from bedwave.distributed.ordering import with_position
 from bedwave.domain import FileSelection, ScanRules
 from bedwave.functions.paths import file_date
 from bedwave.operators.manifest import filter_manifest, limit_files, rewrite_paths, select_files
-from bedwave.operators.summary import Scan, run_counts, summarize
+from bedwave.operators.summary import Scan, file_outcomes, run_counts, summarize
 from bedwave.schemas import ERRORS, SUMMARY
 from bedwave.sources.exports import read_messages
 from bedwave.sources.localities import by_file_date
