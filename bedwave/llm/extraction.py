@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,13 +30,14 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_CLASSES = re.compile(r"""\bclass=("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _CONTAINERS = set("article body center div form html main section table td".split())
 _BLOCKS = set(
-    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
-    "summary th tr ul".split()
+    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p "
+    "pre summary th tr ul".split()
 )
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _CONTROLS = set("audio button canvas label object select svg video".split())
@@ -50,8 +51,8 @@ _MAIN, _ARTICLE = 1, 2
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 # A class with one of these words describes a state or a topic, as in "has-sidebar".
 _QUALIFIERS = set("category has no tag with".split())
@@ -63,8 +64,9 @@ class LineBlocks:
 
     Attributes:
         window: the lines summed at a time. So many blank lines in a row make a dive.
-        surge: the share of the page's highest sum at which a stretch of lines counts as text.
+        surge: the share of the main stretch's highest sum at which a like stretch continues it.
         edge: a container at either end of a stretch needs this share of that sum, or the title.
+            A stretch with the title needs only this share of another's height to be the main one.
         link_share: a line with more of its text in links adds nothing to the sums.
     """
 
@@ -74,6 +76,13 @@ class LineBlocks:
     link_share: float = 0.6
 
 
+class Container(NamedTuple):
+    """Which element some text lies in, and that element's tag and classes."""
+
+    number: int = 0
+    style: str = ""
+
+
 class _Scope(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
@@ -82,15 +91,17 @@ class _Scope(NamedTuple):
     form: bool = False
     link: bool = False
     landmark: int = 0
+    container: Container = Container()
 
 
 class Line(NamedTuple):
-    """A block of text, the share of it that lies in links, and the innermost landmark around it."""
+    """A block of text, the share of it that lies in links, and what it lies in."""
 
     text: str = ""
     link_share: float = 0.0
     landmark: int = 0
     is_title: bool = False
+    container: Container = Container()
 
 
 def _is_marked_as_furniture(attributes: str, in_article: bool) -> bool:
@@ -118,7 +129,7 @@ def _opened(outer: _Scope, tag: str, attributes: str) -> _Scope:
     # Some sites wrap the whole page in one form.
     form = (outer.form or tag == "form") and not landmark
     link = outer.link or (tag == "a" and "href" in attributes.lower())
-    return _Scope(tag, furniture, form, link, max(outer.landmark, landmark or 0))
+    return _Scope(tag, furniture, form, link, max(outer.landmark, landmark or 0), outer.container)
 
 
 class _Stripper:
@@ -126,7 +137,7 @@ class _Stripper:
 
     def __init__(self):
         self.lines: list[Line] = []
-        self._scopes, self._open = [_Scope()], Counter()
+        self._scopes, self._open, self._numbers = [_Scope()], Counter(), count(1)
         self._pieces: list[str] = []
         self._linked = 0
 
@@ -139,14 +150,15 @@ class _Stripper:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            is_title = self._open["h1"] > 0
+            scope, is_title = self._scopes[-1], self._open["h1"] > 0
             link_share = 0.0 if is_title else self._linked / len(text)
-            self.lines.append(Line(text, link_share, self._scopes[-1].landmark, is_title))
+            self.lines.append(Line(text, link_share, scope.landmark, is_title, scope.container))
         self._pieces, self._linked = [], 0
 
     def _edge(self, scope: _Scope) -> None:
         """Leave a blank line at the edge of a container, unless it lies inside an article."""
-        if scope.tag in _CONTAINERS and not scope.furniture and self._scopes[-1].landmark < _ARTICLE:
+        in_article = self._scopes[-1].landmark == _ARTICLE
+        if scope.tag in _CONTAINERS and not (scope.furniture or in_article):
             self.lines.extend([Line()] * (2 if scope.tag == "article" else 1))
 
     def _close(self, tag: str) -> None:
@@ -168,6 +180,9 @@ class _Stripper:
             self._close(tag)
         if not closes and tag not in _VOID and not (tag in _CONTROLS and attributes.endswith("/")):
             scope = _opened(self._scopes[-1], tag, attributes)
+            if tag in _CONTAINERS:
+                style = " ".join([tag, *_CLASSES.findall(attributes)])
+                scope = scope._replace(container=Container(next(self._numbers), style))
             self._edge(scope)
             self._scopes.append(scope)
             self._open[tag] += 1
@@ -192,7 +207,7 @@ def _runs(places: Iterable[int], holds: Callable[[int], bool]) -> list[list[int]
 
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The lines between each surge and the next dive, in page order."""
+    """The stretch of lines from the main surge to the next dive, and stretches that continue it."""
     lines = strip_markup(page)
     prose = [line for line in lines if line.text and line.link_share <= blocks.link_share]
     if not prose:
@@ -205,27 +220,40 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     # Links inside an article are too light to start a stretch, but do not end one.
     weights = [length or int(line.landmark == _ARTICLE) for line, length in zip(lines, lengths)]
     sums = [sum(weights[at : at + blocks.window]) for at in range(len(lines))]
-    peak, kept = max(sums), []
 
-    def is_substantial(run: list[int]) -> bool:
-        length = sum(lengths[at] for at in run)
-        return length >= blocks.edge * peak or any(lines[at].is_title for at in run)
+    def height(stretch: list[int]) -> int:
+        return max(sums[at] for at in stretch)
+
+    def has_title(run: list[int]) -> bool:
+        return any(lines[at].is_title and lengths[at] for at in run)
+
+    stretches = _runs(range(len(lines)), lambda at: sums[at] > 0)
+    main = max(stretches, key=lambda run: height(run) * (1 if has_title(run) else blocks.edge))
+    peak, home = height(main), lines[max(main, key=lengths.__getitem__)].container
+
+    def belongs(run: list[int]) -> bool:
+        is_long = sum(lengths[at] for at in run) >= blocks.edge * peak
+        return is_long or has_title(run) or any(lines[at].container == home for at in run)
 
-    for stretch in _runs(range(len(lines)), lambda at: sums[at] > 0):
-        containers = filter(is_substantial, _runs(stretch, lambda at: lines[at].text != ""))
-        counted = [at for container in containers for at in container if lengths[at]]
-        if counted and max(sums[at] for at in stretch) >= blocks.surge * peak:
-            kept += lines[counted[0] : counted[-1] + 1]
-    return "\n\n".join(line.text for line in kept if line.text and line.landmark == innermost)
+    kept = []
+    for stretch in stretches:
+        runs = filter(belongs, _runs(stretch, lambda at: lines[at].text != ""))
+        counted = [at for run in runs for at in run if lengths[at]]
+        containers = {lines[at].container for at in counted}
+        looks_alike = any(container.style == home.style for container in containers)
+        if home in containers or (looks_alike and height(stretch) >= blocks.surge * peak):
+            kept += range(counted[0], counted[-1] + 1)
+    text = (lines[at].text for at in kept if lengths[at] or lines[at].container == home)
+    return "\n\n".join(filter(None, text))
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
     """Add the main ``text`` of each page's whole ``html``, and ``n_chars``, its code points.
 
     Blocks are joined by an empty line. One ``<br>`` is a space and two end a block. Null or empty
-    markup, or a page of nothing but furniture, gives empty text; stretches that tie are all kept.
-    Rows are handled one by one, so repeated rows agree and no rows give no rows. Other columns are
-    kept, null or not, unless they have one of the two new names.
+    markup, or a page of nothing but furniture, gives empty text; of stretches that tie, the first
+    is the main one. Rows are handled one by one, so repeated rows agree and no rows give no rows.
+    Other columns are kept, null or not, unless they have one of the two new names.
     """
 
     def extracted(markups: pa.Array) -> list[list[str]]:

@@ -15,7 +15,7 @@ from tests.support import assert_rows
 RNG = random.Random(9)
 BLOCKS = ["A title", prose(RNG, 8), "Short.", "1 < 2 & 3", prose(RNG, 6), "The end."]
 BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{html.escape(text)}</p>\n" for text in BLOCKS[1:])
-LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Another long story, {n}</a>" for n in range(30)) + "</ul>"
+LINKS = "<ul>" + "<li><a href='/next'>Another long story</a>" * 30 + "</ul>"
 OTHER = prose(RNG, 30)
 
 LAYOUTS = {
@@ -26,8 +26,8 @@ LAYOUTS = {
     ),
     "anonymous": (
         f"<div><div>Our site</div>{LINKS}</div><div>We use cookies. Do you agree?</div>"
-        f"<div><div>{BODY}</div></div><div><div>ann: Nice one!</div><div>bo: I disagree.</div></div>"
-        "<div>© Someone</div>"
+        f"<div><div>{BODY}</div></div><div><div>ann: Nice one!</div><div>bo: I disagree.</div>"
+        "</div><div>© Someone</div>"
     ),
     "siblings": f"<div>Buy our shoes today</div><div>{BODY}</div><div>All rights reserved</div>",
     "named": (
@@ -40,7 +40,14 @@ LAYOUTS = {
         f"<section class='comments'><article>{OTHER}</article></section></article>"
         "<article><p>A teaser.</p></article></main>"
     ),
-    "adverts between": f"<div>{BODY.replace('</p>', '</p><div class=ad><div>Buy!</div></div>')}</div>",
+    "adverts between": f"<div>{BODY.replace('</p>', '</p><div class=ad><div>Buy!</div></div>')}",
+    "links between": f"<div>{BODY.replace('</p>', f'</p><div><div>{LINKS}</div></div>')}</div>",
+    "long unnamed comments": (
+        f"<div class=a1>{BODY}</div><div class=b2>{f'<div class=c3>{OTHER}</div>' * 4}</div>"
+    ),
+    "two columns": "<div><div class=part>{}</div></div>".format(
+        BODY.replace("<p>Short.", "</div></div><div><div class=part><p>Short.")
+    ),
     "one form": f"<form id='page'><nav>{LINKS}</nav><article>{BODY}</article></form>",
 }
 
@@ -88,6 +95,7 @@ def test_odd_rows(spark):
     long = prose(RNG, 6000)
     rows = [(1, None), (2, ""), (3, "<p>é🙂"), (3, "<p>é🙂"), (None, f"<p>{long}<p>End.")]
     pages = table(spark, rows, "page_id bigint, html string").selectExpr("*", "1 AS text", "2 AS x")
-    expected = [(1, "", 0), (2, "", 0), *[(3, "é🙂", 2)] * 2, (None, f"{long}\n\nEnd.", len(long) + 6)]
+    expected = [(1, "", 0), (2, "", 0), *[(3, "é🙂", 2)] * 2]
+    expected.append((None, f"{long}\n\nEnd.", len(long) + 6))
     assert_rows(extract_main_text(pages), expected, "page_id", "text", "n_chars")
     assert extract_main_text(pages.limit(0)).count() == 0
