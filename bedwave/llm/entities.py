@@ -64,7 +64,7 @@ _SECRET = (
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _NAME_WORD = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}{1,30}){1,2}"
 
-# Nearly all words are letters up to a space, and no form above is. Saying so first saves trying them.
+# Nearly all words are letters up to a space, and no form above is. Testing that first is faster.
 _NOT_A_PLAIN_WORD = r"(?!\p{L}{1,19}+[.,]?\s)"
 
 

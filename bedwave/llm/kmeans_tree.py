@@ -41,13 +41,14 @@ class KMeansTree:
                 continue
             nearest = _nearest(vectors, centres)
             parts = [vectors[nearest == child] for child in range(len(centres))]
-            self._children[node] = (nodes, centres, np.array(list(map(self._reach, parts, centres))))
+            reach = np.array(list(map(self._reach, parts, centres)))
+            self._children[node] = (nodes, centres, reach)
             unsplit.extend(enumerate(parts, nodes))
             nodes += len(parts)
 
     @staticmethod
     def _reach(vectors: np.ndarray, centre: np.ndarray) -> float:
-        """How far the foremost of the vectors is likely to lie beyond the centre, in any direction."""
+        """How far beyond the centre the foremost vector in any one direction is likely to lie."""
         variance = ((vectors - centre) ** 2).sum() / max(vectors.size, 1)
         return np.sqrt(2 * np.log1p(len(vectors)) * variance)
 

@@ -59,7 +59,7 @@ def surrogate_key(spark: SparkSession) -> str:
 
 
 def plan_source_mix(docs: DataFrame) -> DataFrame:
-    """One and a half times the corpus, from sources weighing 5, 2, 1, 5, ..., in two copies at most."""
+    """150% of the corpus, from sources that weigh 5, 2, 1, 5 and so on, in two copies at most."""
     return plan_mix(docs, {"source": (5, 2, 1)}, volume=1.5, max_copies=2)
 
 

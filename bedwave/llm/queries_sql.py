@@ -3,7 +3,8 @@
 
 def _words(table: str, key: str, word: str) -> str:
     lowered = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-    return f"SELECT {key}, regexp_extract_all(coalesce({lowered}, ''), '{word}') AS words FROM {table}"
+    words = f"regexp_extract_all(coalesce({lowered}, ''), '{word}')"
+    return f"SELECT {key}, {words} AS words FROM {table}"
 
 
 _BETWEEN_WHITE_SPACE = r"[^\x20\x09-\x0D]+"

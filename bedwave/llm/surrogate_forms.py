@@ -72,7 +72,8 @@ def _redrawn(value: Column, seed: Column, hexadecimal: Column) -> Column:
 
 def _luhn_sum(digits: Column) -> Column:
     def weighed(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, F.translate(digit, string.digits, "0246813579")).otherwise(digit)
+        doubled = F.translate(digit, string.digits, "0246813579")
+        return F.when(place % 2 == 1, doubled).otherwise(digit)
 
     terms = F.transform(F.split(F.reverse(digits), ""), weighed)
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term.cast("int"))
@@ -88,7 +89,7 @@ def _with_iban_check(country: Column, account: Column) -> Column:
 
 
 def draw_steps(key: str, attempt: int) -> list[dict[str, Column]]:
-    """Columns to add in turn to a table of ``kind`` and ``value``; the last is its ``surrogate``."""
+    """Columns to add in turn to a table of ``kind`` and ``value``, ending in ``surrogate``."""
     kind, value, seed = F.col("kind"), F.col("value"), F.col("seed")
     start, middle, end = F.col("start"), F.col("middle"), F.col("end")
     kept_start = (

@@ -44,9 +44,10 @@ def assign_surrogates(entities: DataFrame, key: str, names: NamePools = GIVEN_NA
         claims = drawn.select("kind", "surrogate", "value").unionByName(taken, True)
         is_free = (F.count("*") == F.count("value")) & ~F.initcap("surrogate").isin(list(exchange))
         contests = claims.groupBy("kind", "surrogate").agg(
-            F.collect_list("value").alias("claimants"), F.when(is_free, F.min("value")).alias("winner")
+            F.collect_list("value").alias("value"),
+            F.when(is_free, F.min("value")).alias("winner"),
         )
-        outcome = materialize(contests.withColumn("value", F.explode("claimants")).drop("claimants"))
+        outcome = materialize(contests.withColumn("value", F.explode("value")))
         has_won = F.col("value").eqNullSafe(F.col("winner"))
         assigned.append(outcome.where(has_won).select("kind", "value", "surrogate"))
         taken = taken.union(assigned[-1].drop("value"))
@@ -60,18 +61,17 @@ def _rewritten(docs: DataFrame, key: str, names: NamePools) -> DataFrame:
     text, document = F.col("text"), ["doc_id", "text_hash"]
     rows = boxed(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text.cast("string")))
     own_text, pattern = F.col("row.text").cast("string"), mention_pattern(F.col("names"))
-    named = rows.select(*document, own_text.alias("text"), name_words(own_text, names).alias("names"))
-    found = named.select(
-        *document, "names", F.posexplode(find_mentions(text, pattern, names)).alias("place", "found")
-    )
+    named = rows.select(*document, own_text.alias("text"))
+    each = F.posexplode(find_mentions(text, pattern, names)).alias("place", "found")
+    found = named.withColumn("names", name_words(text, names)).select(*document, "names", each)
     mention, kind = F.col("mention"), F.col("kind")
     # A document's names are needed once more to cut its text, and travel with its first mention.
     first_only = F.when(F.col("place") == 0, F.col("names")).alias("names")
     mentions = found.select(*document, "place", first_only, "found.*")
     mentions = materialize(mentions.withColumn("value", canonical(kind, mention)))
 
-    surrogates = assign_surrogates(mentions, key, names)
-    replaced = join_lookup(mentions, surrogates, ["kind", "value"], "inner", salt("doc_id", "place"))
+    surrogates, spread = assign_surrogates(mentions, key, names), salt("doc_id", "place")
+    replaced = join_lookup(mentions, surrogates, ["kind", "value"], "inner", spread)
     written = written_like(mention, kind, F.col("surrogate")).alias("surrogate")
     edits = replaced.groupBy(*document).agg(
         F.max("names").alias("names"),

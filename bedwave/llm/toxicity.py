@@ -126,8 +126,7 @@ def _tally_features(batches: Batches) -> Batches:
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
     """The log-likelihood of so many labels under their own rate."""
-    one, other = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
-    return one + other
+    return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
 
 
 def _choose_cues(examples: DataFrame, training: ToxicityTraining) -> np.ndarray:

@@ -34,7 +34,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None], partitions: int
     return table(spark, enumerate(texts), "doc_id bigint, text string", partitions)
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema: str, partitions: int = 3) -> DataFrame:
+def table(spark: SparkSession, rows: Iterable, schema: str, partitions: int = 3) -> DataFrame:
     return spark.createDataFrame(list(rows), schema).coalesce(partitions)
 
 

@@ -33,7 +33,7 @@ def test_recall_is_reached_without_visiting_most_leaves(spark):
     queries = rows.where("vec_id % 10 = 0")
     found = rows_of(nearest_neighbours(queries, rows, 10, SMALL))
     truth = {query: brute_force(vectors, query, 10) for query in range(0, 4000, 10)}
-    assert [(query, rank) for query, rank, *_ in found] == [(q, r + 1) for q in truth for r in range(10)]
+    assert [row[:2] for row in found] == [(query, n + 1) for query in truth for n in range(10)]
     assert np.mean([vec_id in truth[query] for query, _, vec_id, _ in found]) >= 0.93
     products = [vectors[query] @ vectors[vec_id] for query, _, vec_id, _ in found]
     assert [score for *_, score in found] == pytest.approx(products, rel=1e-12)

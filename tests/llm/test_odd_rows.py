@@ -33,7 +33,7 @@ def benchmark(docs):
 
 # Each operator, a column that it adds, and that column's value for a text without words, if fixed.
 OPERATORS = {
-    "toxicity": (lambda docs: score_toxicity(docs, fit_toxicity(docs, labels(docs))), "score", None),
+    "toxic": (lambda docs: score_toxicity(docs, fit_toxicity(docs, labels(docs))), "score", None),
     "quality": (lambda docs: score_quality(docs, fit_quality(docs, labels(docs))), "score", None),
     "language": (lambda docs: score_pseudo_likelihood(docs, fit_masked_model(docs)), "n_tokens", 0),
     "tokens": (lambda docs: count_tokens(docs, vocabulary()), "n_tokens", 0),

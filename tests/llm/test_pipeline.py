@@ -27,9 +27,10 @@ def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     texts = [*(TOXIC | COPIES | CONTAMINATED | CLEAN).items(), (30, CLEAN[30]), (None, "no id")]
     rows = [(n, text, None, RNG.choice(["a", "b", None]), len(text or "")) for n, text in texts]
+    labels = [(number, int(number in TOXIC)) for number in range(130)]
     tables = {
         "documents": table(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(CLASHING, F.lit(7))),
-        "labels": table(spark, [(n, int(n in TOXIC)) for n in range(130)], "doc_id long, toxic int"),
+        "labels": table(spark, labels, "doc_id long, toxic int"),
         "benchmark": table(spark, [(1, ITEM)], "item_id long, text string"),
     }
     for name, content in tables.items():
