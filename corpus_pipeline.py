@@ -5,6 +5,8 @@ holds the labels and the benchmark. Stages keep further columns and null values
 documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from bedwave.llm.mixing import repeat_copies
 from bedwave.llm.queries import plan_source_mix, read_table, surrogate_key, toxicity_model
 from bedwave.llm.surrogates import replace_personal_data
 from bedwave.llm.toxicity import drop_toxic
+from bedwave.session import build_session
 from bedwave.sources.storage import output_path
 from bedwave.sources.tables import write_table
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output_path(spark, out_dir, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a training mix from raw documents.")
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("out", help="where each stage's result goes; the mix is OUT/mixing")
+    args = parser.parse_args()
+    print(f"{run(build_session(), args.data, args.out).count()} documents in the mix")
