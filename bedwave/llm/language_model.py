@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bedwave.llm.arrays import HashIndex, bounds_of, ranges, run_sums
 from bedwave.llm.frames import Batches, in_portions, sum_over_tasks, with_text_columns
 from bedwave.llm.window_network import Adagrad, HuffmanTree, WindowNetwork
-from bedwave.llm.words import AT_PUNCTUATION, Words, spaced_out, split_words
+from bedwave.llm.words import AT_WHITE_SPACE, Words, spaced_out, split_words
 from bedwave.sources.storage import materialize
 
 SCORES = {"n_tokens": "bigint", "n_spelled": "bigint", "log_likelihood": "double"}
@@ -74,10 +74,17 @@ class MaskedModel:
             yield spaced[part[:, None] + sides], spaced[part]
 
 
+def tokenise(texts: pa.Array) -> Words:
+    """Words with A-Z lower-cased. Each run of ASCII punctuation counts as a word too."""
+    return split_words(texts, AT_WHITE_SPACE, marks_apart=True)
+
+
 def _spelled(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the chosen words, each with the space after it, and their bounds."""
+    """The bytes of the chosen words, each with a space after it, and their bounds."""
     lengths = words.lengths[chosen] + 1
-    return words.folded[ranges(words.starts[chosen], lengths)], bounds_of(lengths)
+    letters, bounds = words.folded[ranges(words.starts[chosen], lengths)], bounds_of(lengths)
+    letters[bounds[1:] - 1] = ord(" ")
+    return letters, bounds
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -87,7 +94,7 @@ def _count_words(batches: Batches) -> Batches:
 
     held, size = [], 0
     for batch in in_portions(batches):
-        held.append(split_words(batch["text"], AT_PUNCTUATION).hashes())
+        held.append(tokenise(batch["text"]).hashes())
         size += len(held[-1])
         if size >= _WORDS_PER_COUNT:
             yield counted(held)
@@ -124,7 +131,7 @@ def _improved(
         network.parameters = model.network.parameters.copy()
         optimiser = Adagrad(network, training.width, training.learning_rate / (1 + turn) ** 0.5)
         for batch in in_portions(batches):
-            words = split_words(batch["text"], AT_PUNCTUATION)
+            words = tokenise(batch["text"])
             symbols = model.vocabulary.find(words.hashes())
             is_rare = symbols == len(model.vocabulary)
             spelling += np.bincount(_spelled(words, is_rare)[0], minlength=256)
@@ -144,8 +151,8 @@ def _improved(
 def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
     """Count and learn from the whole text of every document, repeated ones each time.
 
-    Words are split at every ASCII character but letters and digits, with A-Z lower-cased. The same
-    rows in the same partitions give the same model. Without words, it spells everything out.
+    The same rows in the same partitions give the same model. Without any words, it spells
+    everything out.
     """
     texts = docs.select(F.col("text").cast("string"))
     model = _untrained(texts, training)
@@ -167,7 +174,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     byte_scores = np.log(model.spelling / model.spelling.sum())
 
     def scored(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = split_words(texts, AT_PUNCTUATION)
+        words = tokenise(texts)
         symbols = model.vocabulary.find(words.hashes())
         windows = model.windows(symbols, words.counts, np.arange(len(symbols)))
         parts = [model.network.log_probabilities(*window) for window in windows]

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bedwave.llm.arrays import bounds_of, portions, ranges, run_sums, scramble
+from bedwave.llm.arrays import bounds_of, changes, portions, ranges, run_sums, scramble
 
 # So much text is worked on at a time, which keeps the arrays made from it in the CPU's cache.
 PORTION_BYTES = 256 * 1024
@@ -28,6 +28,9 @@ def _folding(separators: bytes) -> bytes:
 AT_WHITE_SPACE = _folding(rb"[\t-\r]")
 AT_PUNCTUATION = _folding(rb"[^0-9a-z\x80-\xff]")
 
+# Reduces every byte to a space, a letter or a punctuation mark.
+_KINDS = re.sub(rb"[^ a]", b".", re.sub(rb"[0-9A-Za-z\x80-\xff]", b"a", bytes(range(256))))
+
 
 @dataclass(frozen=True)
 class Words:
@@ -70,18 +73,27 @@ def text_bytes(texts: pa.Array, ending: bytes = b"\n") -> tuple[bytes, np.ndarra
     return ended.buffers()[2].to_pybytes()[: bounds[-1]], bounds
 
 
-def split_words(texts: pa.Array, folding: bytes) -> Words:
-    """Find the words of the texts under one of the byte tables above."""
+def split_words(texts: pa.Array, folding: bytes, marks_apart: bool = False) -> Words:
+    """Find the words of the texts under one of the byte tables above.
+
+    With ``marks_apart``, each run of ASCII punctuation that the table keeps is a word of its own.
+    """
     raw, byte_bounds = text_bytes(texts)
-    folded = np.frombuffer(raw.translate(folding) + b" " * 8, np.uint8)
-    edges = np.flatnonzero(np.diff(folded != ord(" "), prepend=False))
-    starts = edges[::2].copy()
+    padded = raw.translate(folding) + b" " * 8
+    folded = np.frombuffer(padded, np.uint8)
+    if marks_apart:
+        edges = np.flatnonzero(changes(np.frombuffer(padded.translate(_KINDS), np.uint8)))
+        filled = np.flatnonzero(folded[edges] != ord(" "))
+        starts, ends = edges[filled], edges[filled + 1]
+    else:
+        edges = np.flatnonzero(np.diff(folded != ord(" "), prepend=False))
+        starts, ends = edges[::2].copy(), edges[1::2]
     return Words(
         raw=np.frombuffer(raw, np.uint8),
         folded=folded,
         byte_bounds=byte_bounds,
         starts=starts,
-        lengths=edges[1::2] - starts,
+        lengths=ends - starts,
         bounds=np.searchsorted(starts, byte_bounds),
     )
 

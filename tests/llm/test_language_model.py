@@ -7,9 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bedwave.llm.language_model import MaskedTraining, fit_masked_model, score_pseudo_likelihood
+from bedwave.llm.language_model import (
+    MaskedTraining,
+    fit_masked_model,
+    score_pseudo_likelihood,
+    tokenise,
+)
 from bedwave.llm.window_network import HuffmanTree, WindowNetwork
-from bedwave.llm.words import AT_PUNCTUATION, split_words
 from tests.llm.support import by_id, documents
 
 COUNTS = np.array([50, 1, 7, 7, 20, 3])
@@ -65,13 +69,13 @@ def test_both_sides_are_used(spark, model):
 
 
 def test_the_score_is_the_sum_over_every_word(spark, model):
-    text = "Left3 right3, unseen left5"
-    symbols = model.vocabulary.find(split_words(pa.array([text]), AT_PUNCTUATION).hashes())
+    text = "Left3 right3?!unseen left5"
+    symbols = model.vocabulary.find(tokenise(pa.array([text])).hashes())
     padded = np.pad(symbols, 2, constant_values=len(model.vocabulary) + 1)
-    expected = sum(math.log(model.spelling[byte] / model.spelling.sum()) for byte in b"unseen ")
+    expected = sum(math.log(model.spelling[byte] / model.spelling.sum()) for byte in b"?! unseen ")
     for at in range(len(symbols)):
         context = np.delete(padded[at : at + 5], 2)
         expected += model.network.log_probabilities(context[None], symbols[at : at + 1])[0]
     scored = by_id(score_pseudo_likelihood(documents(spark, ["right1", text, None], 1), model))
-    assert scored[1][2:] == pytest.approx((4, 1, expected, math.exp(-expected / 4)), rel=1e-4)
+    assert scored[1][2:] == pytest.approx((5, 2, expected, math.exp(-expected / 5)), rel=1e-4)
     assert scored[2][2:] == (0, 0, 0.0, None)
