@@ -1,40 +1,31 @@
 """Counting a text's tokens without producing them.
 
-An Aho-Corasick automaton lists every vocabulary piece that occurs in a word. One sweep over those
-matches carries the best score and its number of pieces to each position, with no back pointers.
-The rules are those of unigram tokenizers:
-
-- A path is replaced only by a strictly better one, and matches come longest first. So of equally
-  good paths, the one with the longest last piece wins.
-- A character that is no piece may be taken as unknown, for the lowest score less ten. It counts as
-  its UTF-8 bytes if the vocabulary has byte pieces; otherwise a run of unknowns counts once.
+Texts are normalised as their tokenizer would do, and cut into *words* between any two characters
+that no piece holds side by side. Each distinct word of a portion of texts is then counted once, by
+:class:`bedwave.llm.lattice.WordCounter`.
 """
 
-import re
+import sys
+from collections.abc import Collection
 from dataclasses import dataclass
-from math import inf
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from bedwave.llm.arrays import run_sums
+from bedwave.llm.arrays import bounds_of, run_sums
 from bedwave.llm.frames import with_text_columns
-from bedwave.llm.words import text_bytes
+from bedwave.llm.lattice import WordCounter
+from bedwave.llm.words import text_portions
 
 COUNTS = {"n_tokens": "bigint", "best_score": "double", "n_merged_tokens": "bigint"}
 
-_UNKNOWN_PENALTY = 10.0
-_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-
-# Large portions repeat more words, and each distinct word is looked up once per portion.
-_PORTION_BYTES = 4 * 1024 * 1024
-_REMEMBERED = 400_000
-
-# Where a match ends, and the length, score and text of its piece.
-Match = tuple[int, tuple[int, float, str]]
+# Large portions repeat more words.
+_PORTION_BYTES = 32 * 1024 * 1024
+_LATTICE_BYTES = 32 * 1024
 
 
 @dataclass(frozen=True)
@@ -50,10 +41,6 @@ class Vocabulary:
     model: bytes
     merges: bool = False
 
-    def __post_init__(self):
-        if any(re.search(f"[^{_SPACE_MARK}]{_SPACE_MARK}", piece) for piece in self.scores):
-            raise ValueError("pieces must not reach from one word into the next")
-
 
 def read_vocabulary(path: str, merges: bool = False) -> Vocabulary:
     """Load a SentencePiece model from a local file. Tasks get it with their code."""
@@ -65,112 +52,59 @@ def read_vocabulary(path: str, merges: bool = False) -> Vocabulary:
     return Vocabulary(scores, any(map(model.is_byte, ids)), model.serialized_model_proto(), merges)
 
 
-class WordCounter:
-    """Counts the tokens of normalised words, remembering a bounded number of answers."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, self._scores = vocabulary, vocabulary.scores
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._automaton = Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (len(piece), score, piece))
-        self._automaton.make_automaton()
-        self._alphabet = {piece for piece in self._scores if len(piece) == 1}
-        self._words: dict[str, tuple] = {}
-        self._pairs: dict[tuple[str, str], bool] = {}
-
-    def _matches(self, word: str) -> list[Match]:
-        """By end, and longest first. An unknown character matches as the empty piece."""
-        matches = list(self._automaton.iter(word))
-        if not self._alphabet.issuperset(word):
-            unknown = (1, self._unknown_score, "")
-            matches += [(at, unknown) for at, char in enumerate(word) if char not in self._alphabet]
-            matches.sort(key=lambda match: match[0])
-        return matches
-
-    def _unknown_tokens(self, char: str, previous: str | None) -> int:
-        return len(char.encode()) if self._vocabulary.byte_fallback else int(previous != "")
-
-    def _best_path(self, word: str, matches: list[Match]) -> tuple[int, float]:
-        # Entries are by last character, so the spare one at index -1 is the start of the word.
-        size = len(word) + 1
-        best, count, last = [-inf] * size, [0] * size, [None] * size
-        best[-1] = 0.0
-        for end, (length, score, piece) in matches:
-            before = end - length
-            score += best[before]
-            if score > best[end]:
-                tokens = 1 if piece else self._unknown_tokens(word[end], last[before])
-                best[end], count[end], last[end] = score, count[before] + tokens, piece
-        return count[-2], best[-2]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the best pair again and again turns their text into just these two."""
-        parts, score = list(left + right), self._scores.get
-        while len(parts) > 1:
-            ranks = [score(one + other, -inf) for one, other in zip(parts, parts[1:])]
-            if (best := max(ranks)) == -inf:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        self._pairs[left, right] = apart = parts == ([left, right] if left else [right])
-        return apart
-
-    def _merged_path(self, word: str, matches: list[Match]) -> int:
-        """The length of the one path whose neighbouring pieces all stay apart under merging."""
-        count, last, known = [0] * (len(word) + 1), [None] * len(word) + [""], self._pairs.get
-        for end, (length, _, piece) in matches:
-            if last[end] is None:
-                previous = last[end - length]
-                if not piece:
-                    tokens = self._unknown_tokens(word[end], previous if end else None)
-                    count[end], last[end] = count[end - 1] + tokens, piece
-                elif (apart := known((previous, piece))) or (
-                    apart is None and self._stay_apart(previous, piece)
-                ):
-                    count[end], last[end] = count[end - length] + 1, piece
-        return count[-2]
-
-    def count(self, word: str) -> tuple[int, float, int]:
-        """The word's ``COUNTS``; the last is 0 unless the vocabulary has merges."""
-        if (counts := self._words.get(word)) is None:
-            for memory in (self._words, self._pairs):
-                if len(memory) >= _REMEMBERED:
-                    memory.clear()
-            matches = self._matches(word)
-            merged = self._merged_path(word, matches) if self._vocabulary.merges else 0
-            self._words[word] = counts = (*self._best_path(word, matches), merged)
-        return counts
-
-
-def _marked_words(normalised: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before each run of space marks, and the bounds of each text's words."""
-    raw, bounds = text_bytes(pa.array(normalised, pa.string()), ending=b"")
-    data, mark = np.frombuffer(raw, np.uint8), _SPACE_MARK.encode()
-    marks = np.flatnonzero(data == mark[0])
-    marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
-    is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[bounds] = is_cut[marks[np.diff(marks, prepend=-1) != len(mark)]] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
-    return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+class WordCutter:
+    """Cuts texts wherever every segmentation of them does."""
+
+    def __init__(self, pieces: Collection[str], byte_fallback: bool):
+        neighbours = {pair for piece in pieces for pair in pairwise(map(ord, piece))}
+        joinable = sorted({char for pair in neighbours for char in pair})
+        # Kind 0 is in no piece, and kind 1 only stands alone. Each other character is its own kind.
+        self._kinds = np.zeros(sys.maxunicode + 1, np.int32)
+        self._kinds[[ord(piece) for piece in pieces if len(piece) == 1]] = 1
+        self._kinds[joinable] = np.arange(2, len(joinable) + 2)
+        self._is_cut = np.ones((len(joinable) + 2,) * 2, bool)
+        for one, other in neighbours:
+            self._is_cut[self._kinds[one], self._kinds[other]] = False
+        if not byte_fallback:
+            unknown = [0, *(self._kinds[char] for char in joinable if chr(char) not in pieces)]
+            self._is_cut[np.ix_(unknown, unknown)] = False
+
+    def __call__(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of the texts, and how many each text has."""
+        joined, bounds = "".join(texts), bounds_of(list(map(len, texts)))
+        kinds = self._kinds.take(np.frombuffer(joined.encode("utf-32-le"), "<i4"))
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[1:-1] = self._is_cut.take(kinds[:-1] * len(self._is_cut) + kinds[1:])
+        is_cut[bounds] = True
+        cuts, raw = np.flatnonzero(is_cut), f"{joined} ".encode()
+        byte_cuts = np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)[cuts]
+        buffers = map(pa.py_buffer, (byte_cuts.astype(np.int32), raw))
+        words = pa.StringArray.from_buffers(len(cuts) - 1, *buffers)
+        return words, np.diff(cuts.searchsorted(bounds))
 
 
 class _TextCounter:
-    """Builds its automaton on first use, which is in the task."""
+    """Builds its tools on first use, which is in the task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, self._counter, self._normaliser = vocabulary, None, None
+        self._vocabulary = vocabulary
+
+    @cached_property
+    def _tools(self) -> tuple[SentencePieceProcessor, WordCutter, WordCounter]:
+        pieces = (self._vocabulary.scores, self._vocabulary.byte_fallback)
+        normaliser = SentencePieceProcessor(model_proto=self._vocabulary.model)
+        return normaliser, WordCutter(*pieces), WordCounter(*pieces, self._vocabulary.merges)
 
     def __call__(self, texts: pa.Array) -> tuple:
-        if self._counter is None:
-            self._counter = WordCounter(self._vocabulary)
-            self._normaliser = SentencePieceProcessor(model_proto=self._vocabulary.model)
-        normalised = [self._normaliser.normalize(text or "") for text in texts.to_pylist()]
-        words, bounds = _marked_words(normalised)
-        counts = np.array(list(map(self._counter.count, words.dictionary.to_pylist())))
+        normaliser, cut, counter = self._tools
+        parts = (texts[part].fill_null("").to_pylist() for part in text_portions(texts))
+        words, n_words = zip(*(cut(list(map(normaliser.normalize, part))) for part in parts))
+        words, bounds = pa.concat_arrays(words).dictionary_encode(), bounds_of(np.hstack(n_words))
+        counts = np.zeros((len(words.dictionary), 3))
+        for part in text_portions(words.dictionary, _LATTICE_BYTES):
+            counts[part] = counter.count(words.dictionary[part].to_pylist())
         places = words.indices.to_numpy()
-        tokens, score, merged = (run_sums(part[places], bounds) for part in counts.reshape(-1, 3).T)
+        tokens, score, merged = (run_sums(figure[places], bounds) for figure in counts.T)
         return tokens, score, merged if self._vocabulary.merges else [None] * len(texts)
 
 

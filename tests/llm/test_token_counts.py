@@ -3,14 +3,14 @@
 import os
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
-from bedwave.llm.token_counts import Vocabulary, WordCounter, count_tokens, read_vocabulary
+from bedwave.llm.lattice import WordCounter
+from bedwave.llm.token_counts import WordCutter, count_tokens, read_vocabulary
 from tests.llm.support import documents, odd_texts, prose
 from tests.support import assert_rows
 
@@ -24,15 +24,15 @@ def unigram_tokenizer(scores: dict[str, float], byte_fallback: bool) -> Tokenize
 
 
 @settings(deadline=None, max_examples=500)
-@given(PIECES, st.text("abé世", min_size=1, max_size=14), st.booleans())
-def test_ties_and_unknowns_follow_the_unigram_tokenizer(scores, word, byte_fallback):
-    expected = len(unigram_tokenizer(scores, byte_fallback).encode(word))
-    assert WordCounter(Vocabulary(scores, byte_fallback, b"")).count(word)[0] == expected
+@given(PIECES, st.lists(st.text("abé世\x01", min_size=1, max_size=14), min_size=1), st.booleans())
+def test_ties_and_unknowns_follow_the_unigram_tokenizer(scores, words, byte_fallback):
+    expected = map(len, map(unigram_tokenizer(scores, byte_fallback).encode, words))
+    assert WordCounter(scores, byte_fallback).count(words)[:, 0].tolist() == list(expected)
 
 
 def test_of_equal_paths_the_longest_last_piece_wins():
     scores = {"a": -1.0, "b": -1.0, "ab": -2.0}
-    assert WordCounter(Vocabulary(scores, False, b"")).count("ab") == (1, -2.0, 0)
+    assert WordCounter(scores, False).count(["ab"]).tolist() == [[1, -2.0, 0]]
 
 
 def test_whole_texts_match_both_tokenizers(spark):
@@ -50,6 +50,9 @@ def test_whole_texts_match_both_tokenizers(spark):
     assert_rows(counted, expected, "doc_id", "n_tokens", "n_merged_tokens")
 
 
-def test_pieces_across_words_are_refused():
-    with pytest.raises(ValueError, match="one word into the next"):
-        Vocabulary({"of▁the": -1.0}, False, b"")
+@settings(deadline=None)
+@given(PIECES, st.text("abé世", min_size=1, max_size=30), st.booleans())
+def test_cutting_a_text_into_words_changes_no_count(scores, text, byte_fallback):
+    words, _ = WordCutter(scores, byte_fallback)([text])
+    counter = WordCounter(scores, byte_fallback, merges=True)
+    assert (counter.count(words.to_pylist()).sum(axis=0) == counter.count([text])).all()
