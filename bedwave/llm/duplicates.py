@@ -85,9 +85,10 @@ def _members(representatives: DataFrame, least_collisions: int) -> DataFrame:
     postings = representatives.withColumn("key", F.explode("signature")).drop("signature")
     central = F.min(F.struct(-F.col("collisions"), "doc_id"))["doc_id"]
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), central.alias("head"))
+    # Once stored, neither side is an aggregate, so adaptive execution splits the join's long lists.
     shared = materialize(lists.where("length > 1"))
     ordered = (
-        join_lookup(postings, shared, ["key"], "inner", salt("doc_id"))
+        postings.join(shared.hint("merge"), "key")
         .groupBy("fingerprint", "doc_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("length", "key", "head"))).alias("lists"))
         .where(F.size("lists") >= least_collisions)
@@ -121,8 +122,9 @@ def _link_tiles(placed: DataFrame, sets: DataFrame, likeness: Likeness) -> DataF
         settled = np.isin(roots, roots[tile["label"].to_numpy() == tile["head"].to_numpy()])
         return pa.table({name: tile[name] for name in kept} | {"root": roots, "settled": settled})
 
-    tiles = placed.select("head", "tile", "label", "prefix", "fingerprint").join(sets, "fingerprint")
-    return tiles.groupBy("head", "tile").applyInArrow(
+    tiles = placed.select("head", "tile", "label", "prefix", "fingerprint")
+    tiles = tiles.join(sets, "fingerprint").groupBy("head", "tile")
+    return tiles.applyInArrow(
         link,
         "head bigint, fingerprint binary, n_shingles bigint, prefix array<bigint>, "
         "label bigint, root bigint, settled boolean",
@@ -169,7 +171,7 @@ def _components(groups: DataFrame) -> DataFrame:
     groups = materialize(groups.distinct())
     least = groups.groupBy("label").agg(F.min("root").alias("node"))
     bridges = groups.join(least, "label").selectExpr("node", "root AS other")
-    joined = materialize(connected_components(bridges))
+    joined = connected_components(bridges)
     names = materialize(joined.groupBy("component").agg(F.min("node").alias("first")))
     renamed = materialize(join_lookup(joined, names, ["component"], "inner", salt("node")))
     return join_lookup(least, renamed, ["node"], "left", salt("label")).select(
