@@ -62,10 +62,10 @@ class TreeIndex:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` as doubles, where both are given and it is finite and not zero."""
+    """``vec_id`` and ``embedding`` as doubles, if it has an id and is finite and not zero."""
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    return typed.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    return typed.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -114,7 +114,8 @@ def build_index(vectors: DataFrame, settings: TreeSearch = TreeSearch()) -> Tree
 
 def _routes(index: TreeIndex, queries: DataFrame, visits: int) -> DataFrame:
     """A row for each query and shard, with the ``leaves`` that the query visits there."""
-    tree, first, counts, dimensions = index.tree, index.first_shards, index.shard_counts, index.dimensions
+    tree, dimensions = index.tree, index.dimensions
+    first, counts = index.first_shards, index.shard_counts
 
     def routed(batches: Batches) -> Batches:
         for batch in batches:
@@ -177,9 +178,10 @@ def _search_shard(routes: pa.Table, rows: pa.Table, k: int, dimensions: int) ->
         products[some["vec_id"].to_numpy()[:, None] == ids] = -np.inf
         # A matrix product rounds by position. Whatever may be among the best is scored again row by
         # row, so that equal vectors tie exactly.
-        rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
+        rounding = np.outer(1e-12 * np.abs(queries).sum(axis=1), np.abs(vectors).max(axis=1))
         place = max(len(ids) - k, 0)
-        query, row = np.nonzero(products > (np.partition(products, place)[:, place] - rounding)[:, None])
+        assured = np.partition(products - rounding, place)[:, [place]]
+        query, row = np.nonzero(products + rounding > assured)
         scores = (queries[query] * vectors[row]).sum(axis=1)
         best = np.lexsort((ids[row], -scores, query))[_first_few(query, k)]
         parts.append((start + query[best], row[best], scores[best]))
@@ -228,7 +230,7 @@ def calibrate(
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, k: int, settings: TreeSearch = TreeSearch()
 ) -> DataFrame:
-    """The ``k`` vectors found to have the largest inner product with each query, but for its own id.
+    """For each query, the ``k`` vectors of other ids found to have the largest inner product.
 
     Both tables need ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, the product of the original vectors in double
