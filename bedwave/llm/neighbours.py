@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedwave.distributed.tasks import shuffle_tasks
 from bedwave.llm.arrays import as_lists, bounds_of, changes, from_lists, owners, ranges
 from bedwave.llm.frames import Batches, bounded_sample
 from bedwave.llm.kmeans_tree import KMeansTree
@@ -241,7 +242,9 @@ def nearest_neighbours(
     queries or without vectors there are no rows.
     """
     index = build_index(vectors, settings)
-    queries = materialize(usable_vectors(queries).distinct())
+    # Walking the tree costs far more per byte than Spark expects, so the number of tasks is fixed.
+    queries = usable_vectors(queries).repartition(shuffle_tasks(queries), "vec_id")
+    queries = materialize(queries.distinct())
     # No leaf is empty, so k + 1 visits find k others for every query.
     visits = max(calibrate(index, queries, k, settings), k + 1)
     blocks = queries.count() // settings.block_queries + 1
