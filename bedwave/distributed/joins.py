@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A lookup table is broadcast only if its measured size stays below this.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+DIGEST_BYTES = 16
+
 _SALTS = 256
 
 
@@ -36,15 +38,25 @@ def can_broadcast(n_bytes: int) -> bool:
     return n_bytes <= BROADCAST_BYTES
 
 
+def join_digests(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join to broadcast 128-bit digests of the keys. Check their size first."""
+    parts = [part for key in keys for part in (F.isnull(key), F.col(key).cast("string"))]
+    halves = {f"digest_{half}": F.xxhash64(F.lit(half), *parts) for half in range(2)}
+    digests = lookup.select(*(half.alias(name) for name, half in halves.items()))
+    equal = [half == F.col(name) for name, half in halves.items()]
+    return rows.join(F.broadcast(digests), equal, how)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread: Column
 ) -> DataFrame:
     """Join the rows to a lookup table without gathering all rows of a key in one task.
 
     The lookup table is measured first, so pass it materialized if it is costly. A small one is
-    broadcast and the rows stay where they are. A large one is copied to just those values of
-    ``spread`` that occur under each key, and the join runs on key and spread together. Null keys
-    match each other.
+    broadcast and the rows stay where they are. For a mere filter, digests of the keys will do, and
+    millions of those are still small. A large table is copied to just those values of ``spread``
+    that occur under each key, and the join runs on key and spread together. Null keys match each
+    other.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -52,6 +64,8 @@ def join_lookup(
     """
     if can_broadcast(measured_bytes(lookup)):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    if how in ("left_semi", "left_anti") and can_broadcast(lookup.count() * DIGEST_BYTES):
+        return join_digests(rows, lookup, keys, how)
     rows = rows.withColumn("spread", spread)
     copies = join_null_safe(rows.select(*keys, "spread").distinct(), lookup, keys, "inner")
     return join_null_safe(rows, copies.hint("merge"), [*keys, "spread"], how).drop("spread")

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedwave.distributed.blocks import row_block
-from bedwave.distributed.joins import can_broadcast, join_lookup
+from bedwave.distributed.joins import DIGEST_BYTES, can_broadcast, join_digests, join_lookup
 from bedwave.domain import CUTOFF, DRIVE_PREFIX, MOUNT_POINT, RECORDING, FileSelection
 from bedwave.functions.conditions import is_pressure
 from bedwave.functions.paths import file_date, local_path
 
-_HASH_ROW_BYTES = 16
-
 
 def filter_manifest(manifest: DataFrame, label: str | None) -> DataFrame:
     """The rows with exactly this label; ``None`` keeps all."""
@@ -57,15 +55,14 @@ def narrow_to_files(messages: DataFrame, files: DataFrame) -> DataFrame:
     """Drop messages of other files, as far as that is possible without moving any.
 
     The range of the paths reaches the Parquet scan, so a trial or a batch skips most of a table
-    that is stored file by file. Hashes of the paths are broadcast if there are few enough. Whatever
-    other files remain are best removed after the messages have been reduced.
+    that is stored file by file. Digests of the paths are broadcast if there are few enough. Any
+    other files that remain are best removed after the messages have been reduced.
     """
     least, greatest, count = files.agg(F.min("file_path"), F.max("file_path"), F.count("*")).first()
     nearby = messages.where(F.col("file_path").between(F.lit(least), F.lit(greatest)))
-    if not can_broadcast(count * _HASH_ROW_BYTES):
-        return nearby
-    hashes = F.broadcast(files.select(F.xxhash64("file_path").alias("path_hash")))
-    return nearby.join(hashes, F.xxhash64("file_path") == F.col("path_hash"), "left_semi")
+    if can_broadcast(count * DIGEST_BYTES):
+        return join_digests(nearby, files, ["file_path"], "left_semi")
+    return nearby
 
 
 def messages_of(messages: DataFrame, files: DataFrame) -> DataFrame:

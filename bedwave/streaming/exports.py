@@ -59,7 +59,7 @@ class MessageIngest(StreamJob):
 class InboxScan(StoredStream):
     """Scans raw files as they land, adding each to the summary or the error table exactly once.
 
-    The feed brings the files' bytes, or only their paths.
+    The feed brings the files' bytes, or else their paths from ``watch_exports``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ScanRules = ScanRules()):

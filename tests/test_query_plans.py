@@ -4,13 +4,21 @@ import re
 
 import pytest
 
+from bedwave.distributed import joins
+from bedwave.operators.channels import qualifying_messages, sound_messages
 from bedwave.operators.manifest import messages_of
 from bedwave.operators.summary import find_errors, summarize
 from bedwave.plans.scan import listed_files
 from bedwave.queries.catalog import QUERIES
 from bedwave.queries.scan import manifest_sheet
 from bedwave.sources.tables import load
-from tests.support import NO_BROADCASTS, as_if_large, recorded_checkpoints, settings
+from tests.support import (
+    NO_BROADCASTS,
+    as_if_large,
+    assert_same_table,
+    recorded_checkpoints,
+    settings,
+)
 
 SAMPLES = r"\b(samples|sample_data)#"
 
@@ -73,6 +81,18 @@ def test_queries_that_return_all_samples_shuffle_none(plan_of, query):
     assert named(plan_of(query), "Exchange") == []
 
 
+@pytest.mark.parametrize("operator", [qualifying_messages, sound_messages])
+def test_paths_too_long_to_broadcast_filter_as_digests(
+    spark, untidy_dir, plan_of, monkeypatch, operator
+):
+    messages = load(spark, untidy_dir, "wave_messages")
+    expected = operator(messages)
+    monkeypatch.setattr(joins, "measured_bytes", lambda lookup: joins.BROADCAST_BYTES + 1)
+    filtered = operator(messages)
+    assert named(plan_of(filtered), "Exchange") == []
+    assert_same_table(filtered, expected)
+
+
 @pytest.mark.parametrize(
     "query", ["perfusion_pressure", "encounter_recording_picks", "review_sample"]
 )
