@@ -22,18 +22,31 @@ from bedwave.sources.storage import output_path
 from bedwave.sources.tables import write_table
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Workers and buffers keep the memory of their largest batch from one stage to the next.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "4m")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more. Null and empty texts stay."""
+    _keep_batches_small(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of copies and near copies. Null and empty texts stay."""
+    _keep_batches_small(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a twentieth of their words in benchmark passages; not empty ones."""
+    _keep_batches_small(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -46,6 +59,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each ``copy`` of a document that the mix takes. Wordless texts get none."""
+    _keep_batches_small(spark)
     return repeat_copies(plan_source_mix(docs))
 
 
