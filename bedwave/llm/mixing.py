@@ -21,6 +21,7 @@ from bedwave.distributed.joins import join_lookup, salt
 from bedwave.llm.arrays import as_lists, from_lists
 from bedwave.llm.frames import boxed, unboxed, with_text_columns
 from bedwave.llm.words import AT_WHITE_SPACE, split_words
+from bedwave.schemas import ddl
 from bedwave.sources.storage import materialize
 
 # The most groups, and the most pairs of overlapping groups, that the Newton system may have.
@@ -30,6 +31,12 @@ MAX_TERMS = 1_000_000
 _LOTS = 256
 _TOLERANCE = 1e-7
 _MAX_PASSES = 100
+_CELL_PLAN = {
+    "cell": "array<string>",
+    "rate": "double",
+    "sizes": "array<double>",
+    "targets": "array<double>",
+}
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -101,12 +108,13 @@ def _evaluate(cells: DataFrame, multipliers: np.ndarray, max_copies: int) -> _Du
     beyond_cap = F.greatest(F.col("tilt") - log(max_copies), F.lit(0.0))
     # A capped cell has no curvature; a little keeps the system solvable if a whole group is capped.
     curvature = taken * F.when(beyond_cap > _TOLERANCE, 0.02).otherwise(1.0)
+    value = taken * (1 + beyond_cap) / F.size("groups") ** 2
     terms = (
         _with_rates(cells, multipliers, max_copies)
         .withColumn("group", F.explode("groups"))
         .withColumn("other", F.explode("groups"))
         .groupBy("group", "other")
-        .agg(F.sum(taken), F.sum(curvature), F.sum(taken * (1 + beyond_cap) / F.size("groups") ** 2))
+        .agg(F.sum(taken), F.sum(curvature), F.sum(value))
     )
     ordered = _fetch(terms).sort_by([("group", "ascending"), ("other", "ascending")])
     rows, columns, words, curvatures, values = (column.to_numpy() for column in ordered.columns)
@@ -162,19 +170,18 @@ def _round_lots(cell: pa.Table) -> pa.Table:
     Lots go from long documents to short ones, each making up for the rounding so far. So every
     length is taken at nearly the cell's rate, and the short documents settle the remainder.
     """
-    cell = cell.sort_by([("lot", "descending")])
     whole, share = divmod(round(cell["rate"][0].as_py(), 8), 1)
-    sizes = cell["words"].to_pylist()
-    later = sum(sizes)
-    needed, copies = share * later, []
-    for size in sizes:
+    lots = sorted(zip(cell["lot"].to_pylist(), cell["words"].to_pylist()), reverse=True)
+    later = sum(size for _, size in lots)
+    needed, rounded_up = share * later, []
+    for lot, size in lots:
         later -= size
         excess, shortage = max(0, size - needed), max(0, needed - later)
-        is_due = needed - share * later >= size / 2
-        up = size > 0 and (excess < shortage or (excess == shortage and is_due))
-        needed -= size * up
-        copies.append(int(whole) + up if size else 0)
-    return cell.append_column("copies", pa.array(copies, pa.int32()))
+        if excess < shortage or (excess == shortage and needed - share * later >= size / 2):
+            needed -= size
+            rounded_up.append(lot)
+    rounding = {"whole": [int(whole)], "rounded_up": pa.array([rounded_up], pa.list_(pa.int64()))}
+    return pa.table({name: cell[name][:1] for name in _CELL_PLAN} | rounding)
 
 
 def _in_lots(docs: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
@@ -244,14 +251,14 @@ def plan_mix(
         _of_groups(groups["words"].to_numpy()).alias("sizes"),
         _of_groups(targets).alias("targets"),
     )
-    rated = lots.join(rates, "cell")
-    schema = rated.withColumn("copies", F.lit(0)).schema
-    rounded = materialize(rated.groupBy("cell").applyInArrow(_round_lots, schema))
-    added = {name: F.col(name) for name in ("size", "rate", "copies")}
+    schema = ddl({**_CELL_PLAN, "whole": "bigint", "rounded_up": "array<bigint>"})
+    plan = materialize(lots.join(rates, "cell").groupBy("cell").applyInArrow(_round_lots, schema))
+    copies = F.expr("if(size > 0, int(whole) + int(array_contains(rounded_up, lot)), 0)")
+    added = {"size": F.col("size"), "rate": F.col("rate"), "copies": copies}
     for margin, name in enumerate(weights):
         added[f"{name}_size"] = F.col("sizes")[margin].cast("bigint")
         added[f"{name}_target"] = F.col("targets")[margin]
-    return unboxed(join_lookup(rows, rounded, ["cell", "lot"], "left", salt("doc_id")), **added)
+    return unboxed(join_lookup(rows, plan, ["cell"], "left", salt("doc_id")), **added)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
