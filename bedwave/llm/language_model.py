@@ -23,7 +23,8 @@ from bedwave.sources.storage import materialize
 
 SCORES = {"n_tokens": "bigint", "n_spelled": "bigint", "log_likelihood": "double"}
 
-_TOKENS_AT_ONCE = 1024
+_TOKENS_PER_STEP = 1024
+_TOKENS_SCORED_AT_ONCE = 4096
 _WORDS_PER_COUNT = 4_000_000
 
 
@@ -63,14 +64,14 @@ class MaskedModel:
     spelling: np.ndarray
 
     def windows(
-        self, symbols: np.ndarray, counts: np.ndarray, masked: np.ndarray
+        self, symbols: np.ndarray, counts: np.ndarray, masked: np.ndarray, size: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The contexts and symbols at the masked positions of some texts, a few at a time."""
+        """The contexts and symbols at the masked positions of some texts, ``size`` at a time."""
         spaced, starts = spaced_out(symbols, counts, self.reach, len(self.vocabulary) + 1)
         places = ranges(starts, counts)[masked]
         sides = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
-        for start in range(0, len(places), _TOKENS_AT_ONCE):
-            part = places[start : start + _TOKENS_AT_ONCE]
+        for start in range(0, len(places), size):
+            part = places[start : start + size]
             yield spaced[part[:, None] + sides], spaced[part]
 
 
@@ -137,7 +138,8 @@ def _improved(
             spelling += np.bincount(_spelled(words, is_rare)[0], minlength=256)
             masked = np.flatnonzero(random.random(len(symbols)) < training.mask_rate)
             predicted += len(masked)
-            for window in model.windows(symbols, words.counts, random.permutation(masked)):
+            random.shuffle(masked)
+            for window in model.windows(symbols, words.counts, masked, _TOKENS_PER_STEP):
                 optimiser.step(*window)
         change = network.parameters - model.network.parameters
         return np.concatenate([[predicted], spelling, predicted * change])
@@ -176,7 +178,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def scored(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = tokenise(texts)
         symbols = model.vocabulary.find(words.hashes())
-        windows = model.windows(symbols, words.counts, np.arange(len(symbols)))
+        every_word = np.arange(len(symbols))
+        windows = model.windows(symbols, words.counts, every_word, _TOKENS_SCORED_AT_ONCE)
         parts = [model.network.log_probabilities(*window) for window in windows]
         scores, is_rare = np.concatenate([np.zeros(0), *parts]), symbols == len(model.vocabulary)
         letters, bounds = _spelled(words, is_rare)

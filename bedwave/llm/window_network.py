@@ -6,10 +6,13 @@ costs about as many steps per token as the token has bits.
 """
 
 import heapq
+from itertools import pairwise
 
 import numpy as np
 
-from bedwave.llm.arrays import bounds_of, ranges, run_sums
+from bedwave.llm.arrays import bounds_of, owners, ranges
+
+_ROWS_IN_CACHE = 1024
 
 
 class HuffmanTree:
@@ -60,12 +63,16 @@ class WindowNetwork:
     def _layers(self) -> list[np.ndarray]:
         return np.split(self.parameters.reshape(sum(self._rows), -1), np.cumsum(self._rows)[:-1])
 
-    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        embeddings, mixing, nodes = self._layers()
+    def _hidden(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        embeddings, mixing, _ = self._layers()
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), len(mixing))
         hidden = np.clip(inputs @ mixing, -1, 1)
         hidden[:, -1] = 1
-        depths = self.tree.depths[targets]
+        return inputs, hidden
+
+    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        inputs, hidden = self._hidden(contexts)
+        depths, nodes = self.tree.depths[targets], self._layers()[-1]
         steps = ranges(self.tree.starts[targets], depths)
         on_path = nodes.take(self.tree.nodes.take(steps), axis=0)
         logits = np.einsum("ij,ij->i", np.repeat(hidden, depths, axis=0), on_path)
@@ -73,9 +80,20 @@ class WindowNetwork:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its context."""
-        margins = self._forward(contexts, targets)[-1]
+        tree, nodes = self.tree, self._layers()[-1]
+        # Deepest first, each step up the tree takes a leading part of the same small arrays.
+        order = np.argsort(-tree.depths[targets].astype(np.int16), kind="stable")
+        depths, starts = tree.depths[targets[order]], tree.starts[targets[order]]
+        hidden = self._hidden(contexts.take(order, axis=0))[1]
+        sizes = np.searchsorted(-depths, -np.arange(depths[0]))
+        token, bounds = ranges(0, sizes), bounds_of(sizes).tolist()
+        steps = starts.take(token) + owners(sizes)
+        visited, margins = tree.nodes.take(steps).astype(np.intp), tree.turns.take(steps)
+        for first, last in pairwise(bounds):
+            on_path = nodes.take(visited[first:last], axis=0)
+            margins[first:last] *= np.einsum("ij,ij->i", hidden[: last - first], on_path)
         per_step = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
-        return run_sums(per_step, bounds_of(self.tree.depths[targets]), np.float32)
+        return np.bincount(order.take(token), per_step)
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the parameters, and the summed log-probability's gradient in each of them."""
@@ -99,10 +117,13 @@ class WindowNetwork:
                 errors * np.repeat(hidden, depths, axis=0),
             ]
         )
-        is_touched = np.bincount(touched) > 0
-        rows, places = np.flatnonzero(is_touched), (np.cumsum(is_touched) - 1)[touched]
-        sums = np.zeros(len(rows) * width, terms.dtype)
-        np.add.at(sums, (places[:, None] * width + np.arange(width)).ravel(), terms.ravel())
+        is_touched, places = np.zeros(sum(self._rows), bool), np.empty(sum(self._rows), np.int32)
+        is_touched[touched] = True
+        rows = np.flatnonzero(is_touched)
+        places[rows] = np.arange(0, len(rows) * width, width)
+        sums, firsts = np.zeros(len(rows) * width, terms.dtype), places.take(touched)[:, None]
+        for part in (slice(at, at + _ROWS_IN_CACHE) for at in range(0, len(terms), _ROWS_IN_CACHE)):
+            np.add.at(sums, (firsts[part] + np.arange(width)).ravel(), terms[part].ravel())
         return rows, sums.reshape(-1, width)
 
 
@@ -117,4 +138,5 @@ class Adagrad:
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         rows, gradients = self._network.gradients(contexts, targets)
         self._squares[rows] += np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
-        self._rows[rows] += gradients * (self._rate / np.sqrt(self._squares[rows]))[:, None]
+        gradients *= (self._rate / np.sqrt(self._squares[rows]))[:, None]
+        self._rows[rows] = np.add(gradients, self._rows.take(rows, axis=0), out=gradients)
