@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from bedwave.llm.arrays import (
     HashIndex,
     as_lists,
+    bounds_of,
     changes,
     from_lists,
     owners,
-    run_sets,
+    run_sums,
     scramble,
 )
 from bedwave.llm.frames import (
@@ -33,6 +34,7 @@ from bedwave.llm.frames import (
     with_text_columns,
 )
 from bedwave.llm.words import AT_PUNCTUATION, Words, split_words, text_bytes
+from bedwave.schemas import ddl
 from bedwave.sources.storage import materialize
 
 SCORES = {
@@ -41,13 +43,17 @@ SCORES = {
 }
 
 # Word beginnings of these many bytes let the inflected forms of a word share evidence.
-_STEM_BYTES = (4, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 
 # The logit of a sentence without cues. Scores are measured from it, so that such a sentence scores
 # zero and length alone makes no document toxic.
-_NEUTRAL_LOGIT = -4.0
+_NEUTRAL_LOGIT = -3.0
+
+# A document votes for a cue once for each sentence that holds it, up to so many times. Repetition
+# thus counts, yet no long document outvotes the others.
+_VOTES = 5
 
 
 @dataclass(frozen=True)
@@ -58,17 +64,22 @@ class ToxicityTraining:
         max_documents: the most labelled documents to learn from, drawn by a hash of their ids.
         max_occurrences: cues are taken, strongest first, until they occur this often in those.
         max_cues: the most cues to take.
-        least_evidence: the least G statistic of a cue's association with toxic documents. Chance
-            reaches the default once in a thousand times.
-        penalty: the L1 penalty on weights, which drops cues that others explain.
+        least_evidence: the least G statistic of a cue's association with toxic documents.
+        doubt: the L1 penalty on the weight of a cue with just that evidence, which drops cues
+            that are there by chance. It fades quickly as the evidence grows.
+        trust: a cue's weight is expected to be this share of its own log odds ratio. A cue that
+            others always explained in training is therefore still known when it occurs alone.
+        ridge: the L2 penalty on a weight's distance from that expectation.
         steps: gradient steps.
     """
 
     max_documents: int = 30_000
     max_occurrences: int = 1_000_000
     max_cues: int = 5000
-    least_evidence: float = 10.83
-    penalty: float = 0.3
+    least_evidence: float = 15.0
+    doubt: float = 4.0
+    trust: float = 0.1
+    ridge: float = 3.0
     steps: int = 300
 
 
@@ -108,34 +119,42 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 def _tally_features(batches: Batches) -> Batches:
+    """Each feature's occurrences, its toxic and clean votes, and the toxic documents with it."""
     for batch in in_portions(batches):
         words, features = _features(batch["text"])
         distinct, occurrences = np.unique(features, return_counts=True)
-        present, bounds = run_sets(features.ravel(), words.bounds * features.shape[1])
-        places = HashIndex(distinct).find(present)
-        is_toxic = np.repeat(batch["label"].to_numpy() == 1, np.diff(bounds))
+        places = HashIndex(distinct).find(features.ravel()).reshape(features.shape)
+        ends = _sentence_ends(words.raw)
+        uses = np.sort(places * len(ends) + np.searchsorted(ends, words.starts)[:, None], axis=None)
+        cue, sentence = np.divmod(uses[changes(uses)], len(ends))
+        text = np.searchsorted(words.byte_bounds, ends, "right")[sentence] - 1
+        opens = np.flatnonzero(changes(cue) | changes(text))
+        votes = np.minimum(np.diff(opens, append=len(cue)), _VOTES)
+        is_toxic = batch["label"].to_numpy()[text[opens]] == 1
+        of_cue = bounds_of(np.bincount(cue[opens]))
         yield pa.record_batch(
             {
                 "cue": distinct.view(np.int64),
                 "occurrences": occurrences,
-                "toxic": np.bincount(places[is_toxic], minlength=len(distinct)),
-                "clean": np.bincount(places[~is_toxic], minlength=len(distinct)),
+                "toxic": run_sums(votes * is_toxic, of_cue, np.int64),
+                "clean": run_sums(votes * ~is_toxic, of_cue, np.int64),
+                "witnesses": run_sums(is_toxic, of_cue, np.int64),
             }
         )
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
-    """The log-likelihood of so many labels under their own rate."""
+    """The log-likelihood of so many votes under their own rate."""
     return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
 
 
-def _choose_cues(examples: DataFrame, training: ToxicityTraining) -> np.ndarray:
-    """The features that toxic documents hold significantly more often than clean ones."""
+def _choose_cues(examples: DataFrame, training: ToxicityTraining) -> pa.Table:
+    """The features that toxic documents use significantly more, with the prior of each weight."""
     totals = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    all_toxic, all_clean = map(F.lit, totals)
-    counts = ("occurrences", "toxic", "clean")
+    all_toxic, all_clean = (F.lit(_VOTES * total).cast("double") for total in totals)
+    counts = ("occurrences", "toxic", "clean", "witnesses")
     tallies = (
-        examples.mapInArrow(_tally_features, "cue long, occurrences long, toxic long, clean long")
+        examples.mapInArrow(_tally_features, ddl(dict.fromkeys(("cue", *counts), "bigint")))
         .groupBy("cue")
         .agg(*(F.sum(name).alias(name) for name in counts))
     )
@@ -143,9 +162,17 @@ def _choose_cues(examples: DataFrame, training: ToxicityTraining) -> np.ndarray:
     apart = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
     evidence = 2 * (apart - _log_likelihood(all_toxic, all_clean))
     telling = (toxic * all_clean > clean * all_toxic) & (evidence >= training.least_evidence)
-    best = tallies.where(telling).orderBy(evidence.desc(), "cue").limit(training.max_cues).toArrow()
-    affordable = np.cumsum(best["occurrences"].to_numpy()) <= training.max_occurrences
-    return np.sort(best["cue"].to_numpy()[affordable].view(np.uint64))
+    odds_ratio = F.try_divide((toxic + 0.5) * all_clean, (clean + 0.5) * all_toxic)
+    best = (
+        tallies.where(telling & (F.col("witnesses") > 1))
+        .orderBy(evidence.desc(), "cue")
+        .limit(training.max_cues)
+        .withColumn("doubt", training.doubt * (training.least_evidence / evidence) ** 4)
+        .withColumn("expected", training.trust * F.log(odds_ratio))
+        .toArrow()
+    )
+    best = best.filter(np.cumsum(best["occurrences"].to_numpy()) <= training.max_occurrences)
+    return best.take(np.argsort(best["cue"].to_numpy().view(np.uint64)))
 
 
 def _bags(texts: pa.Array, cues: HashIndex) -> tuple[pa.Array, pa.Array]:
@@ -155,13 +182,14 @@ def _bags(texts: pa.Array, cues: HashIndex) -> tuple[pa.Array, pa.Array]:
     return as_lists(cue, bounds), as_lists(changes(sentence), bounds)
 
 
-def _maximise_likelihood(
-    bags: pa.Table, n_cues: int, training: ToxicityTraining
+def _maximise_posterior(
+    bags: pa.Table, priors: pa.Table, training: ToxicityTraining
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights and the leak, by projected Adam steps on the noisy-or likelihood."""
+    """Non-negative weights and the leak, by projected Adam steps on the noisy-or posterior."""
     (cue, bounds), (opens, _) = from_lists(bags["cues"]), from_lists(bags["opens"])
     sentence, bag = np.cumsum(opens) - 1, owners(np.diff(bounds))[opens]
-    is_toxic = bags["label"].to_numpy() == 1
+    is_toxic, n_cues = bags["label"].to_numpy() == 1, len(priors)
+    doubt, expected = priors["doubt"].to_numpy(), priors["expected"].to_numpy()
     weights, leak = np.full(n_cues, 0.5), 0.05
     drift, spread = np.zeros(n_cues), np.zeros(n_cues)
     for rate in np.linspace(0.3, 0.02, training.steps):
@@ -170,7 +198,8 @@ def _maximise_likelihood(
         odds_against = np.exp(-hazard) / -np.expm1(-hazard)
         by_hazard = np.where(is_toxic, -odds_against, 1.0)
         by_evidence = by_hazard[bag] / (1 + np.exp(-_NEUTRAL_LOGIT - evidence))
-        gradient = np.bincount(cue, by_evidence[sentence], n_cues) + training.penalty
+        penalty = doubt + training.ridge * (weights - expected)
+        gradient = np.bincount(cue, by_evidence[sentence], n_cues) + penalty
         drift += 0.2 * (gradient - drift)
         spread += 0.1 * (gradient**2 - spread)
         weights = np.maximum(weights - rate * drift / np.sqrt(spread + 1e-12), 0)
@@ -194,11 +223,12 @@ def fit_toxicity(
     texts = docs.select("doc_id", F.col("text").cast("string"))
     labelled = texts.join(F.broadcast(chosen), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("label").alias("label")))
-    cues = _choose_cues(examples, training)
+    priors = _choose_cues(examples, training)
+    cues = priors["cue"].to_numpy().view(np.uint64)
     schema = {"cues": "array<bigint>", "opens": "array<boolean>"}
     bags = with_text_columns(examples, partial(_bags, cues=HashIndex(cues)), schema)
     bags = bags.select(F.xxhash64("text").alias("order"), "label", *schema).toArrow()
-    weights, leak = _maximise_likelihood(bags.sort_by("order"), len(cues), training)
+    weights, leak = _maximise_posterior(bags.sort_by("order"), priors, training)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 

@@ -60,6 +60,20 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert_rows(drop_toxic(docs, model), [(0, 9), (2, 9), (3, 9)], "doc_id", "score")
 
 
+def test_an_insult_only_seen_beside_another_is_known_alone(spark):
+    rng = random.Random(4)
+    insults = ["You jerrox. " * 3 + "So qüatchy. " * 3 * (number % 2) for number in range(40)]
+    rows = [(f"{prose(rng, 10)} {insult}", insult) for insult in insults + [""] * 200]
+    alone = documents(spark, [f"{prose(rng, 10)} {'Qüatchy! ' * 6}", prose(rng, 10)])
+    assert_rows(drop_toxic(alone, fit_toxicity(*labelled(spark, rows))), [(1,)], "doc_id")
+
+
+def test_one_document_cannot_make_a_cue_by_repeating_it(spark):
+    rows = [*made_up(1, 100), ("Teapot. " * 500, "mislabelled")]
+    model = fit_toxicity(*labelled(spark, rows))
+    assert drop_toxic(documents(spark, ["Teapot. " * 500]), model).count() == 1
+
+
 def test_the_training_bounds_hold(spark):
     training = ToxicityTraining(max_documents=200, max_cues=2)
     assert 0 < len(fit_toxicity(*labelled(spark, made_up(1, 400)), training=training).cues) <= 2
