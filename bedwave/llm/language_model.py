@@ -24,7 +24,7 @@ from bedwave.sources.storage import materialize
 SCORES = {"n_tokens": "bigint", "n_spelled": "bigint", "log_likelihood": "double"}
 
 _TOKENS_PER_STEP = 1024
-_TOKENS_SCORED_AT_ONCE = 4096
+_TOKENS_SCORED_AT_ONCE = 16_384
 _WORDS_PER_COUNT = 4_000_000
 
 
@@ -72,7 +72,7 @@ class MaskedModel:
         sides = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
         for start in range(0, len(places), size):
             part = places[start : start + size]
-            yield spaced[part[:, None] + sides], spaced[part]
+            yield np.column_stack([spaced.take(part + side) for side in sides]), spaced.take(part)
 
 
 def tokenise(texts: pa.Array) -> Words:

@@ -6,13 +6,11 @@ costs about as many steps per token as the token has bits.
 """
 
 import heapq
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 
-from bedwave.llm.arrays import bounds_of, owners, ranges
-
-_ROWS_IN_CACHE = 1024
+from bedwave.llm.arrays import bounds_of
 
 
 class HuffmanTree:
@@ -37,9 +35,43 @@ class HuffmanTree:
         symbols, places = map(np.concatenate, zip(*climbed))
         places = places[np.argsort(symbols, kind="stable")]
         self.nodes, self.turns = parent[places] - size, turn[places]
-        self.depths = np.bincount(symbols)
+        self.depths = np.bincount(symbols).astype(np.int16)
         self.starts = bounds_of(self.depths)[:-1]
 
+    def deepest_first(self, symbols: np.ndarray) -> np.ndarray:
+        """The order in which :meth:`climb` needs the symbols."""
+        return np.argsort(-self.depths.take(symbols), kind="stable")
+
+    def climb(self, symbols: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each step up: the symbols still below the root, and their nodes and turns.
+
+        Those symbols are always a leading part, so the work stays in the same small arrays.
+        """
+        depths, starts = self.depths.take(symbols), self.starts.take(symbols)
+        for height, size in enumerate(np.searchsorted(-depths, -np.arange(depths[0])).tolist()):
+            steps = starts[:size]
+            yield slice(size), self.nodes[height:].take(steps), self.turns[height:].take(steps)
+
+
+def _inverse_probabilities(logits: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """One over the probability of each turn, within the range of single precision."""
+    return 1 + np.exp(np.minimum(-logits * turns, 88))
+
+
+def _sum_by_row(
+    touched: list[np.ndarray], terms: list[np.ndarray], n_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct row numbers that the terms belong to, and the sum of each one's terms."""
+    is_touched, places = np.zeros(n_rows, bool), np.empty(n_rows, np.intp)
+    is_touched[np.concatenate(touched)] = True
+    rows = np.flatnonzero(is_touched)
+    places[rows] = np.arange(len(rows))
+    sums = np.zeros((len(rows), terms[0].shape[1]), terms[0].dtype)
+    cells = np.arange(sums.size).reshape(sums.shape)
+    for numbers, part in zip(touched, terms):
+        np.add.at(sums.ravel(), cells.take(places.take(numbers), axis=0).ravel(), part.ravel())
+    return rows, sums
+
 
 class WindowNetwork:
     """The parameters, as one flat vector, and the passes through them.
@@ -61,7 +93,8 @@ class WindowNetwork:
         nodes[:, -1] = tree.log_odds
 
     def _layers(self) -> list[np.ndarray]:
-        return np.split(self.parameters.reshape(sum(self._rows), -1), np.cumsum(self._rows)[:-1])
+        rows, (embedded, _, nodes) = self.parameters.reshape(sum(self._rows), -1), self._rows
+        return [rows[:embedded], rows[embedded:-nodes], rows[-nodes:]]
 
     def _hidden(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embeddings, mixing, _ = self._layers()
@@ -70,61 +103,35 @@ class WindowNetwork:
         hidden[:, -1] = 1
         return inputs, hidden
 
-    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        inputs, hidden = self._hidden(contexts)
-        depths, nodes = self.tree.depths[targets], self._layers()[-1]
-        steps = ranges(self.tree.starts[targets], depths)
-        on_path = nodes.take(self.tree.nodes.take(steps), axis=0)
-        logits = np.einsum("ij,ij->i", np.repeat(hidden, depths, axis=0), on_path)
-        return inputs, hidden, steps, on_path, logits * self.tree.turns.take(steps)
-
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its context."""
-        tree, nodes = self.tree, self._layers()[-1]
-        # Deepest first, each step up the tree takes a leading part of the same small arrays.
-        order = np.argsort(-tree.depths[targets].astype(np.int16), kind="stable")
-        depths, starts = tree.depths[targets[order]], tree.starts[targets[order]]
+        order, nodes = self.tree.deepest_first(targets), self._layers()[-1]
         hidden = self._hidden(contexts.take(order, axis=0))[1]
-        sizes = np.searchsorted(-depths, -np.arange(depths[0]))
-        token, bounds = ranges(0, sizes), bounds_of(sizes).tolist()
-        steps = starts.take(token) + owners(sizes)
-        visited, margins = tree.nodes.take(steps).astype(np.intp), tree.turns.take(steps)
-        for first, last in pairwise(bounds):
-            on_path = nodes.take(visited[first:last], axis=0)
-            margins[first:last] *= np.einsum("ij,ij->i", hidden[: last - first], on_path)
-        per_step = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
-        return np.bincount(order.take(token), per_step)
+        inverses, scores = np.ones(len(targets)), np.empty(len(targets))
+        for below, visited, turns in self.tree.climb(targets.take(order)):
+            logits = np.einsum("ij,ij->i", hidden[below], nodes.take(visited, axis=0))
+            inverses[below] *= _inverse_probabilities(logits, turns)
+        scores[order] = -np.log(inverses)
+        return scores
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the parameters, and the summed log-probability's gradient in each of them."""
-        inputs, hidden, steps, on_path, margins = self._forward(contexts, targets)
-        embeddings, mixing, _ = self._layers()
-        depths, width = self.tree.depths[targets], hidden.shape[1]
-        errors = (self.tree.turns.take(steps) / (1 + np.exp(np.minimum(margins, 30))))[:, None]
-        by_hidden = np.add.reduceat(errors * on_path, bounds_of(depths)[:-1]) * (abs(hidden) < 1)
-        first_node = len(embeddings) + len(mixing)
-        touched = np.concatenate(
-            [
-                contexts.ravel(),
-                np.arange(len(embeddings), first_node),
-                first_node + self.tree.nodes.take(steps),
-            ]
-        )
-        terms = np.concatenate(
-            [
-                (by_hidden @ mixing.T).reshape(-1, width),
-                inputs.T @ by_hidden,
-                errors * np.repeat(hidden, depths, axis=0),
-            ]
-        )
-        is_touched, places = np.zeros(sum(self._rows), bool), np.empty(sum(self._rows), np.int32)
-        is_touched[touched] = True
-        rows = np.flatnonzero(is_touched)
-        places[rows] = np.arange(0, len(rows) * width, width)
-        sums, firsts = np.zeros(len(rows) * width, terms.dtype), places.take(touched)[:, None]
-        for part in (slice(at, at + _ROWS_IN_CACHE) for at in range(0, len(terms), _ROWS_IN_CACHE)):
-            np.add.at(sums, (firsts[part] + np.arange(width)).ravel(), terms[part].ravel())
-        return rows, sums.reshape(-1, width)
+        order, (embeddings, mixing, nodes) = self.tree.deepest_first(targets), self._layers()
+        contexts, first_node = contexts.take(order, axis=0), len(embeddings) + len(mixing)
+        inputs, hidden = self._hidden(contexts)
+        by_hidden, width, touched, terms = np.zeros_like(hidden), hidden.shape[1], [], []
+        for below, visited, turns in self.tree.climb(targets.take(order)):
+            on_path = nodes.take(visited, axis=0)
+            logits = np.einsum("ij,ij->i", hidden[below], on_path)
+            errors = turns / _inverse_probabilities(logits, -turns)
+            errors = errors.repeat(width).reshape(-1, width)
+            by_hidden[below] += errors * on_path
+            touched.append(first_node + visited)
+            terms.append(errors * hidden[below])
+        by_hidden *= abs(hidden) < 1
+        touched += [contexts.ravel(), np.arange(len(embeddings), first_node)]
+        terms += [(by_hidden @ mixing.T).reshape(-1, width), inputs.T @ by_hidden]
+        return _sum_by_row(touched, terms, sum(self._rows))
 
 
 class Adagrad:
