@@ -5,8 +5,11 @@ document's score is the noisy-or of those scores. Training sees only document la
 sentence scores then tell where a document offends.
 """
 
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bedwave.distributed.joins import can_broadcast
 from bedwave.llm.arrays import (
     HashIndex,
     as_lists,
@@ -21,6 +25,7 @@ from bedwave.llm.arrays import (
     changes,
     from_lists,
     owners,
+    ranges,
     run_sums,
     scramble,
 )
@@ -58,12 +63,11 @@ _VOTES = 5
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Settings of the fit. The first two bound the memory that it needs.
+    """Settings of the fit.
 
     Attributes:
         max_documents: the most labelled documents to learn from, drawn by a hash of their ids.
-        max_occurrences: cues are taken, strongest first, until they occur this often in those.
-        max_cues: the most cues to take.
+        max_cues: set it to get a smaller model of only the strongest cues. Unset, all are kept.
         least_evidence: the least G statistic of a cue's association with toxic documents.
         doubt: the L1 penalty on the weight of a cue with just that evidence, which drops cues
             that are there by chance. It fades quickly as the evidence grows.
@@ -74,8 +78,7 @@ class ToxicityTraining:
     """
 
     max_documents: int = 30_000
-    max_occurrences: int = 1_000_000
-    max_cues: int = 5000
+    max_cues: int | None = None
     least_evidence: float = 15.0
     doubt: float = 4.0
     trust: float = 0.1
@@ -119,10 +122,11 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 def _tally_features(batches: Batches) -> Batches:
-    """Each feature's occurrences, its toxic and clean votes, and the toxic documents with it."""
+    """Each feature's toxic and clean votes, and the toxic documents with it."""
     for batch in in_portions(batches):
         words, features = _features(batch["text"])
-        distinct, occurrences = np.unique(features, return_counts=True)
+        ascending = np.sort(features, axis=None)
+        distinct = ascending[changes(ascending)]
         places = HashIndex(distinct).find(features.ravel()).reshape(features.shape)
         ends = _sentence_ends(words.raw)
         uses = np.sort(places * len(ends) + np.searchsorted(ends, words.starts)[:, None], axis=None)
@@ -135,7 +139,6 @@ def _tally_features(batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "cue": distinct.view(np.int64),
-                "occurrences": occurrences,
                 "toxic": run_sums(votes * is_toxic, of_cue, np.int64),
                 "clean": run_sums(votes * ~is_toxic, of_cue, np.int64),
                 "witnesses": run_sums(is_toxic, of_cue, np.int64),
@@ -152,7 +155,7 @@ def _choose_cues(examples: DataFrame, training: ToxicityTraining) -> pa.Table:
     """The features that toxic documents use significantly more, with the prior of each weight."""
     totals = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     all_toxic, all_clean = (F.lit(_VOTES * total).cast("double") for total in totals)
-    counts = ("occurrences", "toxic", "clean", "witnesses")
+    counts = ("toxic", "clean", "witnesses")
     tallies = (
         examples.mapInArrow(_tally_features, ddl(dict.fromkeys(("cue", *counts), "bigint")))
         .groupBy("cue")
@@ -163,15 +166,14 @@ def _choose_cues(examples: DataFrame, training: ToxicityTraining) -> pa.Table:
     evidence = 2 * (apart - _log_likelihood(all_toxic, all_clean))
     telling = (toxic * all_clean > clean * all_toxic) & (evidence >= training.least_evidence)
     odds_ratio = F.try_divide((toxic + 0.5) * all_clean, (clean + 0.5) * all_toxic)
-    best = (
-        tallies.where(telling & (F.col("witnesses") > 1))
-        .orderBy(evidence.desc(), "cue")
-        .limit(training.max_cues)
-        .withColumn("doubt", training.doubt * (training.least_evidence / evidence) ** 4)
-        .withColumn("expected", training.trust * F.log(odds_ratio))
-        .toArrow()
-    )
-    best = best.filter(np.cumsum(best["occurrences"].to_numpy()) <= training.max_occurrences)
+    cues = tallies.where(telling & (F.col("witnesses") > 1))
+    if training.max_cues is not None:
+        cues = cues.orderBy(evidence.desc(), "cue").limit(training.max_cues)
+    best = cues.select(
+        "cue",
+        (training.doubt * (training.least_evidence / evidence) ** 4).alias("doubt"),
+        (training.trust * F.log(odds_ratio)).alias("expected"),
+    ).toArrow()
     return best.take(np.argsort(best["cue"].to_numpy().view(np.uint64)))
 
 
@@ -182,29 +184,84 @@ def _bags(texts: pa.Array, cues: HashIndex) -> tuple[pa.Array, pa.Array]:
     return as_lists(cue, bounds), as_lists(changes(sentence), bounds)
 
 
+class _Bags(NamedTuple):
+    """Some labelled documents' sentences. Those with the same cues share one *pattern*.
+
+    Each pattern has its run of ``cues``, and a count of the clean sentences with it, whose losses
+    simply add up. Each sentence of a toxic document has its ``pattern`` and ``bag``.
+    """
+
+    cues: np.ndarray
+    lengths: np.ndarray
+    in_clean: np.ndarray
+    pattern: np.ndarray
+    bag: np.ndarray
+    n_toxic: int
+    n_bags: int
+
+    def sums(self, weights: np.ndarray, leak: float) -> np.ndarray:
+        """The loss's gradient, how many documents the leak explains, and how many there are."""
+        evidence = run_sums(weights.take(self.cues), bounds_of(self.lengths))
+        hazard = leak + np.bincount(self.bag, _hazard(evidence)[self.pattern], self.n_toxic)
+        odds_against = np.exp(-hazard) / -np.expm1(-hazard)
+        in_toxic = np.bincount(self.pattern, odds_against[self.bag], len(evidence))
+        by_evidence = (self.in_clean - in_toxic) / (1 + np.exp(-_NEUTRAL_LOGIT - evidence))
+        gradient = np.bincount(self.cues, by_evidence.repeat(self.lengths), len(weights))
+        return np.append(gradient, [leak * (1 + odds_against).sum(), self.n_bags])
+
+
+def _pack_bags(batches: Batches) -> Batches:
+    """One row for each batch, with the fields of its :class:`_Bags`."""
+    for bags in batches:
+        (cue, bounds), (opens, _) = from_lists(bags["cues"]), from_lists(bags["opens"])
+        starts, is_toxic = np.flatnonzero(opens), bags["label"].to_numpy() == 1
+        lengths, bag = np.diff(starts, append=len(cue)), owners(np.diff(bounds))[starts]
+        contents = run_sums(scramble((cue + 1).view(np.uint64)), bounds_of(lengths), np.uint64)
+        _, first, pattern = np.unique(contents, return_index=True, return_inverse=True)
+        packed = _Bags(
+            cues=cue[ranges(starts[first], lengths[first])].astype(np.int32),
+            lengths=lengths[first],
+            in_clean=np.bincount(pattern[~is_toxic[bag]], minlength=len(first)),
+            pattern=pattern[is_toxic[bag]],
+            bag=(np.cumsum(is_toxic) - 1)[bag[is_toxic[bag]]],
+            n_toxic=int(is_toxic.sum()),
+            n_bags=len(bags),
+        )
+        yield pa.record_batch({"packed": [pickle.dumps(tuple(packed))]})
+
+
+def _unpacked(packed: bytes) -> _Bags:
+    return _Bags(*pickle.loads(packed))
+
+
+def _sums_over(bags: DataFrame) -> Callable[[np.ndarray, float], np.ndarray]:
+    """:meth:`_Bags.sums` of all the bags, which stay on the executors unless measured small."""
+    packed = materialize(bags.mapInArrow(_pack_bags, "packed binary"))
+    if can_broadcast(packed.agg(F.sum(F.octet_length("packed"))).first()[0] or 0):
+        parts = [_unpacked(part) for part in sorted(packed.toArrow()["packed"].to_pylist())]
+        return lambda weights, leak: sum(
+            (part.sums(weights, leak) for part in parts), np.zeros(len(weights) + 2)
+        )
+    spread = packed.rdd.map(lambda row: _unpacked(row["packed"]))
+    return lambda *model: spread.map(lambda part: part.sums(*model)).treeReduce(np.add)
+
+
 def _maximise_posterior(
-    bags: pa.Table, priors: pa.Table, training: ToxicityTraining
+    bags: DataFrame, priors: pa.Table, training: ToxicityTraining
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and the leak, by projected Adam steps on the noisy-or posterior."""
-    (cue, bounds), (opens, _) = from_lists(bags["cues"]), from_lists(bags["opens"])
-    sentence, bag = np.cumsum(opens) - 1, owners(np.diff(bounds))[opens]
-    is_toxic, n_cues = bags["label"].to_numpy() == 1, len(priors)
+    sums, n_cues = _sums_over(bags), len(priors)
     doubt, expected = priors["doubt"].to_numpy(), priors["expected"].to_numpy()
     weights, leak = np.full(n_cues, 0.5), 0.05
     drift, spread = np.zeros(n_cues), np.zeros(n_cues)
     for rate in np.linspace(0.3, 0.02, training.steps):
-        evidence = np.bincount(sentence, weights[cue], len(bag))
-        hazard = leak + np.bincount(bag, _hazard(evidence), len(bags))
-        odds_against = np.exp(-hazard) / -np.expm1(-hazard)
-        by_hazard = np.where(is_toxic, -odds_against, 1.0)
-        by_evidence = by_hazard[bag] / (1 + np.exp(-_NEUTRAL_LOGIT - evidence))
-        penalty = doubt + training.ridge * (weights - expected)
-        gradient = np.bincount(cue, by_evidence[sentence], n_cues) + penalty
+        gradient, (leaked, n_bags) = np.split(sums(weights, leak), [n_cues])
+        gradient = gradient + (doubt + training.ridge * (weights - expected))
         drift += 0.2 * (gradient - drift)
         spread += 0.1 * (gradient**2 - spread)
         weights = np.maximum(weights - rate * drift / np.sqrt(spread + 1e-12), 0)
         # An EM step for the leak, with a weak prior that keeps it positive and small.
-        leak = (leak * (1 + odds_against[is_toxic]).sum() + 0.1) / (len(bags) + 2)
+        leak = (leaked + 0.1) / (n_bags + 2)
     return weights, float(leak)
 
 
@@ -227,8 +284,7 @@ def fit_toxicity(
     cues = priors["cue"].to_numpy().view(np.uint64)
     schema = {"cues": "array<bigint>", "opens": "array<boolean>"}
     bags = with_text_columns(examples, partial(_bags, cues=HashIndex(cues)), schema)
-    bags = bags.select(F.xxhash64("text").alias("order"), "label", *schema).toArrow()
-    weights, leak = _maximise_posterior(bags.sort_by("order"), priors, training)
+    weights, leak = _maximise_posterior(bags.select("label", *schema), priors, training)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 

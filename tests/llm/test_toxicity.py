@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from bedwave.distributed import joins
 from bedwave.llm.toxicity import ToxicityTraining, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import by_id, documents, prose, sentences, table
 from tests.support import assert_rows
@@ -74,6 +75,29 @@ def test_one_document_cannot_make_a_cue_by_repeating_it(spark):
     assert drop_toxic(documents(spark, ["Teapot. " * 500]), model).count() == 1
 
 
+def test_a_very_frequent_cue_does_not_evict_rarer_ones(spark):
+    rows = [*made_up(1, 400), *((f"{n} " + "You jerrox. " * 5, "rude") for n in range(20))]
+    model = fit_toxicity(*labelled(spark, [*rows, ("jerrox " * 200_001, "spam")]))
+    docs = documents(spark, ["Fine.", *(f"So {insult}!" for insult in INSULTS)])
+    assert_rows(drop_toxic(docs, model), [(0,)], "doc_id")
+
+
+def test_every_telling_cue_is_kept(spark):
+    insults = [" ".join(f"{n:04}xorb" for n in range(at, 1200, 60)) for at in range(60)]
+    rows = [(f"{insult}. " * times, insult) for insult in insults for times in (5, 6)]
+    rows += [(f"Fine n{number}.", None) for number in range(2000)]
+    assert len(fit_toxicity(*labelled(spark, rows)).cues) == 1200 * 5
+
+
+def test_bags_left_on_the_executors_give_the_same_model(spark, monkeypatch):
+    examples, training = labelled(spark, made_up(1, 400)), ToxicityTraining(steps=4)
+    fetched = fit_toxicity(*examples, training=training)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    spread = fit_toxicity(*examples, training=training)
+    assert len(fetched.cues) and spread.cues.tolist() == fetched.cues.tolist()
+    assert [spread.leak, *spread.weights] == pytest.approx([fetched.leak, *fetched.weights])
+
+
 def test_the_training_bounds_hold(spark):
     training = ToxicityTraining(max_documents=200, max_cues=2)
     assert 0 < len(fit_toxicity(*labelled(spark, made_up(1, 400)), training=training).cues) <= 2
