@@ -3,11 +3,15 @@
 A document's score is the sum, over all its words, of the log-probability of the word given its
 neighbours on both sides. The network that gives those probabilities is trained on the whole
 corpus: every task improves a copy on its own documents, and the copies are averaged.
+
+Words outside the network's vocabulary share one symbol, "rare", whose probability is divided among
+them by their corpus counts. The share of the words seen only once also serves for unseen words, and
+is divided by spelling.
 """
 
 import copy
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +19,30 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedwave.llm.arrays import HashIndex, bounds_of, ranges, run_sums
-from bedwave.llm.frames import Batches, in_portions, sum_over_tasks, with_text_columns
+from bedwave.distributed.joins import can_broadcast, join_lookup, salt
+from bedwave.llm.arrays import HashIndex, as_lists, bounds_of, ranges, run_sums
+from bedwave.llm.frames import (
+    Batches,
+    boxed,
+    in_portions,
+    sum_over_tasks,
+    unboxed,
+    with_text_columns,
+)
 from bedwave.llm.window_network import Adagrad, HuffmanTree, WindowNetwork
 from bedwave.llm.words import AT_WHITE_SPACE, Words, spaced_out, split_words
 from bedwave.sources.storage import materialize
 
 SCORES = {"n_tokens": "bigint", "n_spelled": "bigint", "log_likelihood": "double"}
 
+_RARE_WORDS = "array<struct<word:bigint,spelled:double>>"
 _TOKENS_PER_STEP = 1024
 _TOKENS_SCORED_AT_ONCE = 16_384
 _WORDS_PER_COUNT = 4_000_000
 
+# What a task holds for a counted rare word: its hash, its score and its part of the index.
+_TAIL_WORD_BYTES = 32
+
 
 @dataclass(frozen=True)
 class MaskedTraining:
@@ -34,7 +50,7 @@ class MaskedTraining:
 
     Attributes:
         vocabulary: the most words that the network knows, which bounds its size. Any other word is
-            predicted as "rare" and then spelled out byte by byte, so none goes unscored.
+            predicted as "rare" and then by its count, or by its spelling if it has under two uses.
         reach: the words seen on each side.
         width: the size of an embedding and of the hidden layer.
         mask_rate: the share of every document's words that an epoch masks and predicts.
@@ -56,12 +72,28 @@ class MaskedTraining:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The known words, the network, and the counts of bytes in rare words; a space ends a word."""
+    """The known words, the network, and the counts of bytes in rare words; a space ends a word.
+
+    ``tail`` has every rare ``word`` that occurs twice or more, with the logarithm of its share of
+    the rare tokens as ``log_share``. All other words have ``spelled_share`` between them.
+    """
 
     vocabulary: HashIndex
     network: WindowNetwork
     reach: int
     spelling: np.ndarray
+    spelled_share: float
+    tail: DataFrame | None
+
+    def for_tasks(self) -> "MaskedModel":
+        """The model without its table, which cannot be sent to tasks."""
+        return replace(self, tail=None)
+
+    def spelling_scores(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        """The log-probability of each chosen word as an uncounted one, given that it is rare."""
+        letters, bounds = _spelled(words, chosen)
+        byte_scores = np.log(self.spelling / self.spelling.sum())
+        return np.log(self.spelled_share) + run_sums(byte_scores[letters], bounds)
 
     def windows(
         self, symbols: np.ndarray, counts: np.ndarray, masked: np.ndarray, size: int
@@ -111,19 +143,29 @@ def _untrained(texts: DataFrame, training: MaskedTraining) -> MaskedModel:
     total = counts.agg(F.sum("n")).first()[0] or 0
     common = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(training.vocabulary).toArrow()
     words, known = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    rare = max(int(total - known.sum()), 1)
+    tail = counts.where("n > 1")
+    if len(words):
+        last, least = common["word"][-1].as_py(), int(known[-1])
+        tail = tail.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last)))
+    in_tail = tail.agg(F.sum("n")).first()[0] or 0
+    spelled = max(rare - in_tail, 1)
+    tail = tail.select("word", F.log(F.col("n") / (in_tail + spelled)).alias("log_share"))
     if not len(words):
         # A tree needs two symbols. No word hashes to zero.
         words, known = np.zeros(1, np.uint64), np.ones(1, np.int64)
     order = np.argsort(words)
-    tree = HuffmanTree(np.append(known[order], max(total - known.sum(), 1)))
+    tree = HuffmanTree(np.append(known[order], rare))
     network = WindowNetwork(tree, 2 * training.reach, training.width, training.seed)
-    return MaskedModel(HashIndex(words[order]), network, training.reach, np.ones(256))
+    vocabulary, spelled_share = HashIndex(words[order]), spelled / (in_tail + spelled)
+    return MaskedModel(vocabulary, network, training.reach, np.ones(256), spelled_share, tail)
 
 
 def _improved(
     model: MaskedModel, texts: DataFrame, training: MaskedTraining, turn: int
 ) -> MaskedModel:
     """Train a copy in each task, and average the copies by the words that each has predicted."""
+    model, tail = model.for_tasks(), model.tail
 
     def trained(batches: Batches) -> np.ndarray:
         task = TaskContext.get()
@@ -147,7 +189,7 @@ def _improved(
     predicted, spelling, change = np.split(sum_over_tasks(texts, trained), [1, 257])
     network = copy.copy(model.network)
     network.parameters = (network.parameters + change / max(predicted[0], 1)).astype(np.float32)
-    return MaskedModel(model.vocabulary, network, model.reach, model.spelling + spelling)
+    return replace(model, network=network, spelling=model.spelling + spelling, tail=tail)
 
 
 def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
@@ -164,28 +206,72 @@ def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining(
     return model
 
 
-def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Mask and predict every word of every whole text.
-
-    Adds ``n_tokens``, ``n_spelled`` (the rare ones among them), ``log_likelihood`` (the summed
-    natural logarithms) and ``perplexity`` per word, which is lower for more typical text. A null or
-    wordless text has no tokens, a log-likelihood of 0 and a null perplexity. Rows are scored one by
-    one, so repeated rows agree and no rows give no rows. Other columns are kept, null or not,
-    unless they have one of the new names.
-    """
-    byte_scores = np.log(model.spelling / model.spelling.sum())
+def _scored(docs: DataFrame, model: MaskedModel, tail: pa.Table) -> DataFrame:
+    """Add the scores, with the rare words of ``tail`` counted and the others spelled."""
+    hashes = tail["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    counted, log_shares = HashIndex(hashes[order]), tail["log_share"].to_numpy()[order]
 
     def scored(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = tokenise(texts)
-        symbols = model.vocabulary.find(words.hashes())
+        hashes = words.hashes()
+        symbols = model.vocabulary.find(hashes)
         every_word = np.arange(len(symbols))
         windows = model.windows(symbols, words.counts, every_word, _TOKENS_SCORED_AT_ONCE)
         parts = [model.network.log_probabilities(*window) for window in windows]
-        scores, is_rare = np.concatenate([np.zeros(0), *parts]), symbols == len(model.vocabulary)
-        letters, bounds = _spelled(words, is_rare)
-        scores[is_rare] += run_sums(byte_scores[letters], bounds)
-        n_spelled = run_sums(is_rare, words.bounds, np.int64)
+        scores, is_spelled = np.concatenate([np.zeros(0), *parts]), symbols == len(model.vocabulary)
+        rare = np.flatnonzero(is_spelled)
+        found, places = counted.matches(hashes[rare])
+        scores[rare[found]] += log_shares[places]
+        is_spelled[rare[found]] = False
+        scores[is_spelled] += model.spelling_scores(words, is_spelled)
+        n_spelled = run_sums(is_spelled, words.bounds, np.int64)
         return words.counts, n_spelled, run_sums(scores, words.bounds)
 
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return with_text_columns(docs, scored, SCORES).withColumn("perplexity", perplexity)
+    return with_text_columns(docs, scored, SCORES)
+
+
+def _scored_by_join(docs: DataFrame, model: MaskedModel, tail: DataFrame) -> DataFrame:
+    """Spell all rare words, then put the counts of a joined ``tail`` in place of the spellings."""
+
+    def rare_words(texts: pa.Array) -> list[pa.Array]:
+        words = tokenise(texts)
+        hashes = words.hashes()
+        rare = np.flatnonzero(model.vocabulary.find(hashes) == len(model.vocabulary))
+        fields = [hashes[rare].view(np.int64), model.spelling_scores(words, rare)]
+        uses = pa.StructArray.from_arrays(fields, ["word", "spelled"])
+        return [as_lists(uses, np.searchsorted(rare, words.bounds))]
+
+    text = F.col("text").cast("string")
+    digest, schema = F.unhex(F.sha2(text, 256)), {"rare": _RARE_WORDS}
+    rare = with_text_columns(docs.select(text).distinct(), rare_words, schema)
+    uses = materialize(rare.select(digest.alias("digest"), "rare"))
+    uses = uses.select("digest", F.inline("rare"))
+    gains = (
+        join_lookup(uses, tail, ["word"], "inner", salt("digest"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("counted"), F.expr("sum(log_share - spelled) AS gain"))
+    )
+    rows = boxed(_scored(docs, model, tail.limit(0).toArrow()), digest=digest)
+    spread = salt("row.doc_id" if "doc_id" in docs.columns else "digest")
+    return unboxed(
+        join_lookup(rows, materialize(gains), ["digest"], "left", spread),
+        n_spelled=F.expr("row.n_spelled - coalesce(counted, 0)"),
+        log_likelihood=F.expr("row.log_likelihood + coalesce(gain, 0)"),
+    )
+
+
+def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Mask and predict every word of every whole text.
+
+    Adds ``n_tokens``, ``n_spelled`` (those without a count), ``log_likelihood`` (the summed
+    natural logarithms) and ``perplexity`` per word, which is lower for more typical text. A null or
+    wordless text has no tokens, a log-likelihood of 0 and a null perplexity. Rows are scored one by
+    one, so repeated rows agree and no rows give no rows. Other columns are kept, null or not,
+    unless they have one of the new names.
+    """
+    if can_broadcast(model.tail.count() * _TAIL_WORD_BYTES):
+        scored = _scored(docs, model.for_tasks(), model.tail.toArrow())
+    else:
+        scored = _scored_by_join(docs, model.for_tasks(), model.tail)
+    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from bedwave.distributed import joins
 from bedwave.llm.language_model import (
     MaskedTraining,
     fit_masked_model,
@@ -68,6 +69,20 @@ def test_both_sides_are_used(spark, model):
     assert scored[0]["perplexity"] < 1.5 and scored[1]["perplexity"] > 24
 
 
+def test_words_beyond_the_vocabulary_are_scored_by_their_counts(spark, monkeypatch):
+    corpus = documents(spark, ["a b " * 50 + "stone " * 8 + "notes " * 2 + "once"], 1)
+    small = fit_masked_model(corpus, MaskedTraining(vocabulary=2))
+    docs = documents(spark, ["a stone", "a notes", "a tnsoe", "a stone", None], 1)
+    sent = by_id(score_pseudo_likelihood(docs, small))
+    frequent, rarer, scrambled = (sent[number]["log_likelihood"] for number in range(3))
+    assert frequent - rarer == pytest.approx(math.log(8 / 2), abs=1e-5) and rarer > scrambled + 5
+    assert [sent[number]["n_spelled"] for number in range(3)] == [0, 0, 1]
+    assert small.spelled_share == pytest.approx(1 / 11)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    joined = by_id(score_pseudo_likelihood(docs, small))
+    assert all(joined[number][2:] == pytest.approx(row[2:]) for number, row in sent.items())
+
+
 def test_the_score_is_the_sum_over_every_word(spark, model):
     text = "Left3 right3?!unseen left5"
     symbols = model.vocabulary.find(tokenise(pa.array([text])).hashes())
