@@ -63,7 +63,7 @@ class MaskedTraining:
     vocabulary: int = 32_768
     reach: int = 2
     width: int = 16
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     epochs: int = 1
     averagings: int = 2
     learning_rate: float = 0.1

@@ -60,6 +60,14 @@ def test_gradients_match_finite_differences():
     assert analytic.ravel() == pytest.approx(slopes, abs=2e-3)
 
 
+def test_every_position_is_a_training_target(spark):
+    text = " ".join(f"word{number}" for number in range(200))
+    trained = fit_masked_model(documents(spark, [f"{text} {text}"], 1)).network
+    # A tree node's weights leave zero only when a word below it is predicted.
+    nodes = trained.parameters.reshape(-1, MaskedTraining().width)[-200:, :-1]
+    assert nodes.any(axis=1).all()
+
+
 def test_both_sides_are_used(spark, model):
     ordered = phrases(random.Random(5), 100)
     shuffled = random.Random(5).sample(ordered, len(ordered))
