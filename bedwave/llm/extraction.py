@@ -68,12 +68,15 @@ class LineBlocks:
         edge: a container at either end of a stretch needs this share of that sum, or the title.
             A stretch with the title needs only this share of another's height to be the main one.
         link_share: a line with more of its text in links adds nothing to the sums.
+        landmark_share: an ``article`` or ``main`` element needs this share of the length of the
+            text found outside it, unless just one of the two has the title.
     """
 
     window: int = 3
     surge: float = 0.5
     edge: float = 0.25
     link_share: float = 0.6
+    landmark_share: float = 0.5
 
 
 class Container(NamedTuple):
@@ -104,6 +107,33 @@ class Line(NamedTuple):
     container: Container = Container()
 
 
+class _Nesting:
+    """How a page's containers lie in each other, given their parents in the order of opening."""
+
+    def __init__(self, parents: dict[Container, Container], lines: list[Line]):
+        self.spans: dict[Container, range] = {}
+        for at, line in enumerate(lines):
+            if line.text:
+                self._extend(line.container, range(at, at + 1))
+        for container, parent in reversed(parents.items()):
+            if container in self.spans:
+                self._extend(parent, self.spans[container])
+        # The nearest container with more text, and the number of mere wrappers on the way to it.
+        self.places = {Container(): (Container(), -1)}
+        for container, parent in parents.items():
+            holder, wrappers = self.places[parent]
+            wraps = self.spans.get(parent) == self.spans.get(container)
+            self.places[container] = (holder, wrappers + 1) if wraps else (parent, 0)
+
+    def _extend(self, container: Container, lines: range) -> None:
+        span = self.spans.get(container, lines)
+        self.spans[container] = range(min(span.start, lines.start), max(span.stop, lines.stop))
+
+    def are_siblings(self, one: Container, other: Container) -> bool:
+        """Whether the two look alike and are wrapped alike in the same container."""
+        return one.style == other.style and self.places[one] == self.places[other]
+
+
 def _is_marked_as_furniture(attributes: str, in_article: bool) -> bool:
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
@@ -137,6 +167,7 @@ class _Stripper:
 
     def __init__(self):
         self.lines: list[Line] = []
+        self.parents: dict[Container, Container] = {}
         self._scopes, self._open, self._numbers = [_Scope()], Counter(), count(1)
         self._pieces: list[str] = []
         self._linked = 0
@@ -183,13 +214,17 @@ class _Stripper:
             if tag in _CONTAINERS:
                 style = " ".join([tag, *_CLASSES.findall(attributes)])
                 scope = scope._replace(container=Container(next(self._numbers), style))
+                self.parents[scope.container] = self._scopes[-1].container
             self._edge(scope)
             self._scopes.append(scope)
             self._open[tag] += 1
 
 
-def strip_markup(page: str) -> list[Line]:
-    """The page's lines, with references decoded and white space reduced to single spaces."""
+def strip_markup(page: str) -> tuple[list[Line], dict[Container, Container]]:
+    """The page's lines, and the parent of each container.
+
+    References are decoded and white space is reduced to single spaces.
+    """
     stripper, position = _Stripper(), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
@@ -199,26 +234,21 @@ def strip_markup(page: str) -> list[Line]:
             stripper.tag(markup[3].lower(), bool(markup[2]), markup[4])
     stripper.text(page[position:])
     stripper.end_line()
-    return stripper.lines
+    return stripper.lines, stripper.parents
 
 
 def _runs(places: Iterable[int], holds: Callable[[int], bool]) -> list[list[int]]:
     return [list(run) for held, run in groupby(places, holds) if held]
 
 
-def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
+def _body(lines: list[Line], nesting: _Nesting, landmark: int, blocks: LineBlocks) -> list[Line]:
     """The stretch of lines from the main surge to the next dive, and stretches that continue it."""
-    lines = strip_markup(page)
-    prose = [line for line in lines if line.text and line.link_share <= blocks.link_share]
-    if not prose:
-        return ""
-    innermost = max(line.landmark for line in prose)
     lengths = [
-        len(line.text) if line.landmark == innermost and line.link_share <= blocks.link_share else 0
+        len(line.text) if line.landmark == landmark and line.link_share <= blocks.link_share else 0
         for line in lines
     ]
     # Links inside an article are too light to start a stretch, but do not end one.
-    weights = [length or int(line.landmark == _ARTICLE) for line, length in zip(lines, lengths)]
+    weights = [n or int(line.landmark == landmark == _ARTICLE) for line, n in zip(lines, lengths)]
     sums = [sum(weights[at : at + blocks.window]) for at in range(len(lines))]
 
     def height(stretch: list[int]) -> int:
@@ -243,8 +273,39 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
         looks_alike = any(container.style == home.style for container in containers)
         if home in containers or (looks_alike and height(stretch) >= blocks.surge * peak):
             kept += range(counted[0], counted[-1] + 1)
-    text = (lines[at].text for at in kept if lengths[at] or lines[at].container == home)
-    return "\n\n".join(filter(None, text))
+
+    # An article that is dealt out over sibling containers takes in all of them, however short.
+    around = [at for at in nesting.spans[nesting.places[home][0]] if lengths[at]]
+    pieces = [at for at in around if nesting.are_siblings(lines[at].container, home)]
+    own = [at for at in pieces if lines[at].container == home]
+    continues = not set(pieces).difference(own).isdisjoint(kept)
+    is_piece = not has_title(own) and (len(own) == 1 or has_title(around))
+    if landmark != _ARTICLE and pieces != own and (continues or is_piece):
+        titles = [at for at in around if at < pieces[0] and lines[at].is_title]
+        headline = [] if has_title(pieces) else titles[-1:]
+        kept = sorted({*kept, *headline, *range(pieces[0], pieces[-1] + 1)})
+    body = (lines[at] for at in kept if lengths[at] or lines[at].container == home)
+    return [line for line in body if line.text]
+
+
+def _prevails(inner: list[Line], outer: list[Line], blocks: LineBlocks) -> bool:
+    """Whether the text inside a landmark is the article, rather than the text outside it."""
+    inner_title, outer_title = (any(line.is_title for line in body) for body in (inner, outer))
+    inside, outside = (sum(len(line.text) for line in body) for body in (inner, outer))
+    if inner_title == outer_title:
+        return inside >= blocks.landmark_share * outside
+    return inner_title or inside >= outside
+
+
+def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
+    """The body of text in the innermost landmark that holds its own against what lies outside."""
+    lines, parents = strip_markup(page)
+    prose = [line for line in lines if line.text and line.link_share <= blocks.link_share]
+    nesting, best = _Nesting(parents, lines), []
+    for landmark in sorted({line.landmark for line in prose}):
+        body = _body(lines, nesting, landmark, blocks)
+        best = body if _prevails(body, best, blocks) else best
+    return "\n\n".join(line.text for line in best)
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:

@@ -15,6 +15,7 @@ from tests.support import assert_rows
 RNG = random.Random(9)
 BLOCKS = ["A title", prose(RNG, 8), "Short.", "1 < 2 & 3", prose(RNG, 6), "The end."]
 BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{html.escape(text)}</p>\n" for text in BLOCKS[1:])
+WRAPPED = "".join(f"<div><div><p>{html.escape(text)}</p></div></div>" for text in BLOCKS[1:])
 LINKS = "<ul>" + "<li><a href='/next'>Another long story</a>" * 30 + "</ul>"
 OTHER = prose(RNG, 30)
 
@@ -48,6 +49,12 @@ LAYOUTS = {
     "two columns": "<div><div class=part>{}</div></div>".format(
         BODY.replace("<p>Short.", "</div></div><div><div class=part><p>Short.")
     ),
+    "wrapped paragraphs": (
+        f"<div>Our site</div><div><h1>{BLOCKS[0]}</h1>{WRAPPED}</div><div><div>Imprint</div></div>"
+    ),
+    "wrapped title": f"<div><div class=a><div class=b><h1>{BLOCKS[0]}</h1></div></div>{WRAPPED}",
+    "teaser beside": f"<div>{BODY}</div><article><h2>Next</h2><p>A teaser.</p></article>",
+    "teaser in main": f"<main><article><h1>Next</h1><p>A teaser.</article><div>{BODY}</div></main>",
     "one form": f"<form id='page'><nav>{LINKS}</nav><article>{BODY}</article></form>",
 }
 
@@ -77,6 +84,10 @@ def test_markup_details(page, expected):
     assert main_text(page) == expected
 
 
+def test_an_untitled_story_outweighs_a_teaser():
+    assert main_text(f"<div><p>{OTHER}</div><article><p>A teaser.</article>") == OTHER
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("< > </ <! -- = ' p a div article nav br x &# ;".split() + [" "])))
 def test_any_markup_gives_trimmed_blocks(parts):
