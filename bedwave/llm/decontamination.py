@@ -5,6 +5,9 @@ their positions. A document contains the window only if it holds every one of th
 that must be joined is a single shingle: the rarest in the corpus. A match fixes where the window
 would lie. It is dropped if the document is too short or ends too near, and otherwise verified word
 by word.
+
+A benchmark that is measured small is indexed once and sent to the tasks. Any other stays a table and
+is joined to the documents' shingles.
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedwave.distributed.joins import join_lookup, salt
@@ -42,8 +45,8 @@ class OverlapRule:
     Attributes:
         window_words: the length of a window. A shorter item is one window.
         percent: the least share of a contaminated document's words that lie in windows.
-        shard_bytes: the benchmark is measured and joined in shards with about this much text, which
-            bounds what tasks are sent. Each shard costs two passes over the documents.
+        shard_bytes: the most benchmark text that is indexed in one place and sent to tasks. A
+            larger benchmark is joined as a table, with the same results.
     """
 
     window_words: int = 13
@@ -173,37 +176,102 @@ def _covered_words(spans: Column) -> Column:
     return F.aggregate(spans, F.expr("struct(0L AS words, 0L AS end)"), extended)["words"]
 
 
-def _with_hits_of(rows: DataFrame, others: list[DataFrame]) -> DataFrame:
-    """Add to the rows' hits those that other shards of the benchmark have in the same texts."""
-    digest, lists = F.sha2(F.col("text").cast("string"), 256), ("spans", "items")
-    hits = [
-        materialize(hit.where("size(spans) > 0").select(digest.alias("digest"), *lists).distinct())
-        for hit in others
-    ]
-    gathered = [F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in lists]
-    more = materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(*gathered))
-    rows = join_lookup(
-        rows.withColumn("digest", digest), more, ["digest"], "left", salt("row.doc_id")
+def _word_hashes(texts: pa.Array) -> list[pa.Array]:
+    words = split_words(texts, AT_PUNCTUATION)
+    return [as_lists(words.hashes().view(np.int64), words.bounds)]
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    return with_text_columns(rows, _word_hashes, {"words": "array<bigint>"}).drop("text")
+
+
+def _shingle_rows(rows: DataFrame, key: str, width: Column) -> DataFrame:
+    """Every ``shingle`` of each row's ``words``, and the position ``at`` which it starts."""
+    starts = F.sequence(F.lit(1), F.size("words") - width + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, width)))
+    long_enough = rows.where(F.size("words") >= width)
+    return long_enough.select(key, F.posexplode(hashes).alias("at", "shingle"))
+
+
+def _window_tables(items: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
+    """The ``words`` of each distinct ``window``, and the items that hold it."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+    stretches = F.transform(starts, lambda start: F.slice("words", start, window_words))
+    worded = _with_words(items).where("size(words) > 0")
+    held = worded.select("item_id", F.explode(stretches).alias("words"))
+    held = materialize(held.withColumn("window", F.unhex(F.md5(F.col("words").cast("string")))))
+    return materialize(held.drop("item_id").distinct()), held.drop("words").distinct()
+
+
+def _prefixes(windows: DataFrame, in_texts: DataFrame) -> DataFrame:
+    """Each window's rarest ``shingle``, its ``offset`` there, and the ``expected`` words."""
+    own = _shingle_rows(windows, "window", F.least(F.size("words"), F.lit(_SHINGLE_WORDS)))
+    uses = own.selectExpr("shingle", "true AS own").union(in_texts.selectExpr("shingle", "false"))
+    counts = uses.groupBy("shingle").agg(F.count("*").alias("n"), F.max("own").alias("own"))
+    frequencies = materialize(counts.where("own").drop("own"))
+    counted = join_lookup(own, frequencies, ["shingle"], "inner", salt("window"))
+    rarest = counted.groupBy("window").agg(F.min(F.struct("n", "at", "shingle")).alias("rarest"))
+    return rarest.join(windows, "window").selectExpr(
+        "window", "rarest.shingle", "rarest.at AS offset", "words AS expected"
+    )
+
+
+def _occurrence_rows(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of every ``window`` in the text of each ``number``."""
+    widths = windows.select(F.least(F.size("words"), F.lit(_SHINGLE_WORDS))).distinct().collect()
+    of_width = [_shingle_rows(texts, "number", F.lit(width)) for (width,) in widths or [(1,)]]
+    in_texts = reduce(DataFrame.union, of_width)
+    prefixes = materialize(_prefixes(windows, in_texts))
+    candidates = join_lookup(in_texts, prefixes, ["shingle"], "inner", salt("number"))
+    start, length = (F.col("at") - F.col("offset")).cast("bigint"), F.size("expected")
+    agrees = F.when(start >= 0, F.slice("words", start + 1, length) == F.col("expected"))
+    verified = candidates.join(texts.hint("merge"), "number").where(agrees)
+    return verified.select("number", "window", start.alias("start"), (start + length).alias("end"))
+
+
+def _span_lists(occurrences: DataFrame) -> DataFrame:
+    """The runs of hit words in the text of each ``number``."""
+    in_order = Window.partitionBy("number").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        occurrences.withColumn("opens", F.col("start") > reached)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("number", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    return rows.withColumns(
-        {name: F.concat(name, F.coalesce(f"more_{name}", F.array())) for name in lists}
+
+
+def _joined_hits(rows: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """Add the hits to boxed rows, with the benchmark spread over the executors throughout."""
+    rows = rows.withColumn("digest", F.sha2(F.col("text").cast("string"), 256))
+    texts = _with_words(rows.select("digest", "text").dropDuplicates(["digest"]))
+    texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+    windows, holders = _window_tables(items, window_words)
+    occurrences = materialize(_occurrence_rows(texts, windows))
+    found = occurrences.select("number", "window").distinct()
+    held = join_lookup(found, materialize(holders), ["window"], "inner", salt("number"))
+    listed = held.groupBy("number").agg(F.collect_set("item_id").alias("items"))
+    hits = (
+        texts.selectExpr("number", "digest", "bigint(size(words)) AS n_words")
+        .join(_span_lists(occurrences).join(listed, "number"), "number", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
+        .drop("number")
     )
+    return join_lookup(rows, materialize(hits), ["digest"], "left", salt("row.doc_id"))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    shards = (size or 0) // rule.shard_bytes + 1
-
-    def joined(shard: int) -> DataFrame:
-        in_shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard
-        windows = _Windows(items.where(in_shard).toArrow(), rule.window_words)
+    rows = boxed(docs, text=F.col("text"))
+    if (size or 0) < rule.shard_bytes:
+        windows = _Windows(items.toArrow(), rule.window_words)
         index = _PrefixIndex(windows, *_shingle_frequencies(docs, windows))
-        texts = boxed(docs, text=F.col("text"))
-        return with_text_columns(texts, partial(_hits, index=index), _HITS)
-
-    rows, *others = map(joined, range(shards))
-    rows = _with_hits_of(rows, others) if others else rows
+        rows = with_text_columns(rows, partial(_hits, index=index), _HITS)
+    else:
+        rows = _joined_hits(rows, items, rule.window_words)
     rows = rows.withColumns(
         {name: F.sort_array(F.array_distinct(F.array_compact(name))) for name in ("spans", "items")}
     )

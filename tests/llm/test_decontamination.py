@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from bedwave.distributed import joins
 from bedwave.llm.decontamination import OverlapRule, drop_contaminated, mark_contamination
 from tests.llm.support import by_id, documents, odd_texts, table, words
 from tests.support import assert_rows
@@ -55,6 +56,17 @@ def test_overlap_matches_brute_force(spark, shard_bytes):
     assert_rows(marked, brute_force(texts, items), *FIGURES)
 
 
+def test_a_large_benchmark_is_never_fetched(spark, monkeypatch):
+    docs = documents(spark, ["a b c d e x c d", "b c", None])
+    benchmark = table(spark, [(1, "a b c"), (2, "c d"), (3, "e"), (4, "z b c")], ITEMS)
+    with monkeypatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(type(docs), "toArrow", lambda rows: pytest.fail(f"fetched {rows.columns}"))
+        marked = by_id(mark_contamination(docs, benchmark, OverlapRule(shard_bytes=10)))
+    assert (marked[0]["spans"], marked[0]["items"]) == ([(0, 5), (6, 8)], ["1", "2", "3"])
+    assert marked == by_id(mark_contamination(docs, benchmark))
+
+
 def test_a_twentieth_of_the_words_is_enough(spark):
     docs = documents(spark, ["w " * 38 + "secret answer", "w " * 39 + "secret answer"])
     benchmark = table(spark, [(1, "Secret answer")], ITEMS)
