@@ -55,6 +55,11 @@ def portions(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(costs)]))
 
 
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The runs as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

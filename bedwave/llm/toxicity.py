@@ -6,7 +6,7 @@ sentence scores then tell where a document offends.
 """
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,17 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedwave.distributed.joins import can_broadcast
-from bedwave.llm.arrays import (
-    HashIndex,
-    as_lists,
-    bounds_of,
-    changes,
-    from_lists,
-    owners,
-    ranges,
-    run_sums,
-    scramble,
-)
+from bedwave.llm.arrays import HashIndex, bounds_of, changes, narrowed, ranges, run_sums, scramble
 from bedwave.llm.frames import (
     Batches,
     bounded_sample,
@@ -38,7 +28,7 @@ from bedwave.llm.frames import (
     unboxed,
     with_text_columns,
 )
-from bedwave.llm.words import AT_PUNCTUATION, Words, split_words, text_bytes
+from bedwave.llm.words import AT_PUNCTUATION, Words, split_words, text_bytes, text_portions
 from bedwave.schemas import ddl
 from bedwave.sources.storage import materialize
 
@@ -60,6 +50,9 @@ _NEUTRAL_LOGIT = -3.0
 # thus counts, yet no long document outvotes the others.
 _VOTES = 5
 
+# One row packs the sentences of about this much text at most, however large a task's batches are.
+PACK_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -177,13 +170,6 @@ def _choose_cues(examples: DataFrame, training: ToxicityTraining) -> pa.Table:
     return best.take(np.argsort(best["cue"].to_numpy().view(np.uint64)))
 
 
-def _bags(texts: pa.Array, cues: HashIndex) -> tuple[pa.Array, pa.Array]:
-    """Each text's cue occurrences, and whether each is the first of its sentence."""
-    text, sentence, cue = _occurrences(texts, cues)
-    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-    return as_lists(cue, bounds), as_lists(changes(sentence), bounds)
-
-
 class _Bags(NamedTuple):
     """Some labelled documents' sentences. Those with the same cues share one *pattern*.
 
@@ -201,42 +187,54 @@ class _Bags(NamedTuple):
 
     def sums(self, weights: np.ndarray, leak: float) -> np.ndarray:
         """The loss's gradient, how many documents the leak explains, and how many there are."""
-        evidence = run_sums(weights.take(self.cues), bounds_of(self.lengths))
-        hazard = leak + np.bincount(self.bag, _hazard(evidence)[self.pattern], self.n_toxic)
+        cues = self.cues.astype(np.intp)
+        evidence = run_sums(weights.take(cues), bounds_of(self.lengths))
+        hazard = leak + np.bincount(self.bag, _hazard(evidence[self.pattern]), self.n_toxic)
         odds_against = np.exp(-hazard) / -np.expm1(-hazard)
         in_toxic = np.bincount(self.pattern, odds_against[self.bag], len(evidence))
         by_evidence = (self.in_clean - in_toxic) / (1 + np.exp(-_NEUTRAL_LOGIT - evidence))
-        gradient = np.bincount(self.cues, by_evidence.repeat(self.lengths), len(weights))
+        gradient = np.bincount(cues, by_evidence.repeat(self.lengths), len(weights))
         return np.append(gradient, [leak * (1 + odds_against).sum(), self.n_bags])
 
 
-def _pack_bags(batches: Batches) -> Batches:
-    """One row for each batch, with the fields of its :class:`_Bags`."""
-    for bags in batches:
-        (cue, bounds), (opens, _) = from_lists(bags["cues"]), from_lists(bags["opens"])
-        starts, is_toxic = np.flatnonzero(opens), bags["label"].to_numpy() == 1
-        lengths, bag = np.diff(starts, append=len(cue)), owners(np.diff(bounds))[starts]
+def _cued_sentences(texts: pa.Array, cues: HashIndex) -> Iterator[tuple[np.ndarray, ...]]:
+    """By portion, the cue occurrences, and each sentence's number of them, their hash and text."""
+    for part in text_portions(texts):
+        text, sentence, cue = _occurrences(texts[part], cues)
+        starts = np.flatnonzero(changes(sentence))
+        lengths = np.diff(starts, append=len(cue))
         contents = run_sums(scramble((cue + 1).view(np.uint64)), bounds_of(lengths), np.uint64)
-        _, first, pattern = np.unique(contents, return_index=True, return_inverse=True)
-        packed = _Bags(
-            cues=cue[ranges(starts[first], lengths[first])].astype(np.int32),
-            lengths=lengths[first],
-            in_clean=np.bincount(pattern[~is_toxic[bag]], minlength=len(first)),
-            pattern=pattern[is_toxic[bag]],
-            bag=(np.cumsum(is_toxic) - 1)[bag[is_toxic[bag]]],
-            n_toxic=int(is_toxic.sum()),
-            n_bags=len(bags),
-        )
-        yield pa.record_batch({"packed": [pickle.dumps(tuple(packed))]})
+        yield narrowed(cue), lengths, contents, part.start + text[starts]
+
+
+def _bags(batch: pa.RecordBatch, cues: HashIndex) -> _Bags:
+    cue, lengths, contents, bag = map(np.concatenate, zip(*_cued_sentences(batch["text"], cues)))
+    is_toxic = batch["label"].to_numpy() == 1
+    _, first, pattern = np.unique(contents, return_index=True, return_inverse=True)
+    return _Bags(
+        cues=cue[ranges(bounds_of(lengths)[first], lengths[first])],
+        lengths=narrowed(lengths[first]),
+        in_clean=narrowed(np.bincount(pattern[~is_toxic[bag]], minlength=len(first))),
+        pattern=narrowed(pattern[is_toxic[bag]]),
+        bag=narrowed((np.cumsum(is_toxic) - 1)[bag[is_toxic[bag]]]),
+        n_toxic=int(is_toxic.sum()),
+        n_bags=len(batch),
+    )
+
+
+def _pack_bags(batches: Batches, cues: HashIndex, pack_bytes: int) -> Batches:
+    """One row for each batch, or each part of a large one, with the fields of its :class:`_Bags`."""
+    for batch in batches:
+        for part in text_portions(batch["text"], pack_bytes):
+            yield pa.record_batch({"packed": [pickle.dumps(tuple(_bags(batch[part], cues)))]})
 
 
 def _unpacked(packed: bytes) -> _Bags:
     return _Bags(*pickle.loads(packed))
 
 
-def _sums_over(bags: DataFrame) -> Callable[[np.ndarray, float], np.ndarray]:
+def _sums_over(packed: DataFrame) -> Callable[[np.ndarray, float], np.ndarray]:
     """:meth:`_Bags.sums` of all the bags, which stay on the executors unless measured small."""
-    packed = materialize(bags.mapInArrow(_pack_bags, "packed binary"))
     if can_broadcast(packed.agg(F.sum(F.octet_length("packed"))).first()[0] or 0):
         parts = [_unpacked(part) for part in sorted(packed.toArrow()["packed"].to_pylist())]
         return lambda weights, leak: sum(
@@ -282,9 +280,9 @@ def fit_toxicity(
     examples = materialize(labelled.groupBy("text").agg(F.max("label").alias("label")))
     priors = _choose_cues(examples, training)
     cues = priors["cue"].to_numpy().view(np.uint64)
-    schema = {"cues": "array<bigint>", "opens": "array<boolean>"}
-    bags = with_text_columns(examples, partial(_bags, cues=HashIndex(cues)), schema)
-    weights, leak = _maximise_posterior(bags.select("label", *schema), priors, training)
+    pack = partial(_pack_bags, cues=HashIndex(cues), pack_bytes=PACK_BYTES)
+    bags = materialize(examples.mapInArrow(pack, "packed binary"))
+    weights, leak = _maximise_posterior(bags, priors, training)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 

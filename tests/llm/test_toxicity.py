@@ -6,9 +6,10 @@ import random
 import pytest
 
 from bedwave.distributed import joins
+from bedwave.llm import toxicity
 from bedwave.llm.toxicity import ToxicityTraining, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import by_id, documents, prose, sentences, table
-from tests.support import assert_rows
+from tests.support import assert_rows, recorded_checkpoints
 
 INSULTS = ["xorbling", "xorbled", "qüatchy", "jerrox"]
 LABELS = "doc_id bigint, toxic int"
@@ -98,6 +99,27 @@ def test_bags_left_on_the_executors_give_the_same_model(spark, monkeypatch):
     assert [spread.leak, *spread.weights] == pytest.approx([fetched.leak, *fetched.weights])
 
 
+def test_texts_full_of_cues_are_packed_in_about_two_bytes_an_occurrence(spark):
+    rng, insults = random.Random(5), [f"{number:04}xorb" for number in range(300)]
+    rants = [". ".join(" ".join(rng.sample(insults, 10)) for _ in range(500)) for _ in range(40)]
+    rows = [(rant, rant) for rant in rants] + [(f"Fine n{number}.", None) for number in range(40)]
+    with recorded_checkpoints(spark) as steps:
+        model = fit_toxicity(*labelled(spark, rows), training=ToxicityTraining(steps=1))
+    assert len(model.cues) == 300 * 5
+    n_occurrences = 5 * sum(len(rant.split()) for rant in rants)
+    assert sum(len(row["packed"]) for row in steps[-1].collect()) < 2.2 * n_occurrences
+
+
+def test_a_batch_packed_in_parts_gives_the_same_model(spark, monkeypatch):
+    examples, training = labelled(spark, made_up(1, 400)), ToxicityTraining(steps=4)
+    whole = fit_toxicity(*examples, training=training)
+    monkeypatch.setattr(toxicity, "PACK_BYTES", 4096)
+    with recorded_checkpoints(spark) as steps:
+        parted = fit_toxicity(*examples, training=training)
+    assert steps[-1].count() > 20 and parted.cues.tolist() == whole.cues.tolist()
+    assert [parted.leak, *parted.weights] == pytest.approx([whole.leak, *whole.weights])
+
+
 def test_the_training_bounds_hold(spark):
     training = ToxicityTraining(max_documents=200, max_cues=2)
     assert 0 < len(fit_toxicity(*labelled(spark, made_up(1, 400)), training=training).cues) <= 2
