@@ -2,13 +2,31 @@
 
 from pyspark.sql import DataFrame
 
+from bedwave.sources.storage import bytes_read
+
+# Stored rows take ten times the room or more in a sort, so a task gets only this much of them.
+BYTES_PER_TASK = 8 * 1024 * 1024
+
+
+def tasks_by_size(rows: DataFrame) -> int:
+    """So many tasks that each one's share of the stored input stays the same as that grows."""
+    return -(-bytes_read(rows) // BYTES_PER_TASK)
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, and at least one per core."""
+    """The session's number of shuffle partitions; more if the cores or the input call for it."""
     spark = rows.sparkSession
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = configured or spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(configured), spark.sparkContext.defaultParallelism)
+    return max(int(configured), spark.sparkContext.defaultParallelism, tasks_by_size(rows))
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether one task per core would get too much, so that a sort needs :func:`shuffle_tasks`.
+
+    Left to itself, Spark merges partitions by their compressed size, down to one per core.
+    """
+    return tasks_by_size(rows) > rows.sparkSession.sparkContext.defaultParallelism
 
 
 def on_all_cores(table: DataFrame, key: str) -> DataFrame:

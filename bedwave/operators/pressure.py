@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bedwave.distributed.blocks import CLOCK_BLOCK, at_home, in_clock_blocks
 from bedwave.distributed.joins import join_lookup
 from bedwave.distributed.ordering import SLICE, find_runs, in_slices, with_running
+from bedwave.distributed.tasks import is_large, shuffle_tasks
 from bedwave.domain import ICP_RANGE, PressureRange
 from bedwave.functions.aggregates import total, total_us
 from bedwave.functions.conditions import in_range
@@ -39,7 +40,8 @@ def minute_trend(readings: DataFrame, moving_minutes: int = 5) -> DataFrame:
 def _points_by_block(readings: DataFrame, margin_us: int, width: int) -> DataFrame:
     """Each clock block's timed samples, and those up to ``margin_us`` after it.
 
-    Whole bursts are shuffled, and become points in the task that needs them.
+    Whole bursts are shuffled, and become points in the task that needs them. Points take far more
+    room than the shuffle shows, so the number of tasks follows the size of the input.
     """
     start, span, size = F.col("time_us"), F.col("span_us"), F.col("n_samples")
 
@@ -55,7 +57,8 @@ def _points_by_block(readings: DataFrame, margin_us: int, width: int) -> DataFra
     sparse = F.array_distinct(F.flatten(F.transform("samples", blocks_of_sample)))
     blocks = F.when(span <= width, blocks_between(start, start + span)).otherwise(sparse)
     bursts = readings.withColumn(CLOCK_BLOCK, F.explode(blocks))
-    samples = bursts.repartition(CLOCK_BLOCK, "csn").select("*", F.posexplode("samples"))
+    tasks = [shuffle_tasks(bursts)] if is_large(bursts) else []
+    samples = bursts.repartition(*tasks, CLOCK_BLOCK, "csn").select("*", F.posexplode("samples"))
     time = (start + sample_offset(F.col("pos"), size, span)).alias("point_us")
     points = samples.select(CLOCK_BLOCK, "csn", time, F.col("col").alias("value"))
     return points.where((F.col("point_us") - F.col(CLOCK_BLOCK)).between(0, width + margin_us))

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The size that Spark gives a partitioned catalog table without statistics.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
@@ -54,6 +57,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _leaves(rows: DataFrame, kind: str) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == kind]
+
+
+def _file_listings(rows: DataFrame) -> list:
+    relations = (leaf.relation() for leaf in _leaves(rows, "LogicalRelation"))
+    return [relation.location() for relation in relations if "location" in dir(relation)]
+
+
+def paths_read(rows: DataFrame) -> list[str]:
+    """The paths that the plan's readers were given. The files under them are not listed."""
+    given = (files.rootPaths() for files in _file_listings(rows))
+    return [roots.apply(number).toString() for roots in given for number in range(roots.size())]
+
+
+def bytes_read(rows: DataFrame) -> int:
+    """The stored size of the tables and materialized rows that the plan reads. No job is run."""
+    kept = (leaf.rdd().getCheckpointFile() for leaf in _leaves(rows, "LogicalRDD"))
+    sizes = [Location(rows.sparkSession, path.get()).size() for path in kept if path.isDefined()]
+    sizes += [files.sizeInBytes() for files in _file_listings(rows)]
+    return sum(size for size in sizes if size != _UNKNOWN_SIZE)
+
+
 def literal_path(path: str) -> str:
     """The path with glob characters escaped, since Spark's readers take paths as patterns."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
@@ -76,6 +103,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The entries of the folder, ascending; none if there is no such folder."""
         if not self.exists():

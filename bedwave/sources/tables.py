@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwave.schemas import TABLES, Schema, ddl
-from bedwave.sources.storage import Location, literal_path
+from bedwave.sources.storage import Location, literal_path, paths_read
 
 # What a write, finished or not, leaves in its folder.
 _WRITTEN_BY_SPARK = re.compile(r"_temporary|[.]?_SUCCESS([.]crc)?|[.]?part-.*|\w+=.*")
@@ -59,16 +59,6 @@ def _holds_only_a_table(spark: SparkSession, target: str) -> bool:
     return stored_files(spark, target).where(~F.col("path").rlike("/part-[^/]*$")).isEmpty()
 
 
-def _paths_read(rows: DataFrame) -> list[str]:
-    """The paths that the plan's readers were given. The files under them are not listed."""
-    leaves, paths = rows._jdf.queryExecution().analyzed().collectLeaves(), []
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRelation" and "location" in dir(leaf.relation()):
-            roots = leaf.relation().location().rootPaths()
-            paths += [roots.apply(number).toString() for number in range(roots.size())]
-    return paths
-
-
 def check_targets(targets: Sequence[str], *inputs: DataFrame | None) -> None:
     """Raise ``ValueError`` unless replacing the targets would take away only earlier output.
 
@@ -77,7 +67,7 @@ def check_targets(targets: Sequence[str], *inputs: DataFrame | None) -> None:
     for rows in (rows for rows in inputs if rows is not None):
         spark = rows.sparkSession
         for target in (target for target in targets if Location(spark, target).exists()):
-            refuse_overlap(spark, target, _paths_read(rows))
+            refuse_overlap(spark, target, paths_read(rows))
             if not _holds_only_a_table(spark, target):
                 raise ValueError(f"writing to {target} would damage files that are not a table")
 
