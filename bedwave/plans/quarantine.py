@@ -9,7 +9,7 @@ from bedwave.operators.manifest import messages_of
 from bedwave.operators.quality import with_problems
 from bedwave.operators.summary import file_outcomes, find_errors, summarize
 from bedwave.sources.storage import materialize
-from bedwave.sources.tables import write_table
+from bedwave.sources.tables import split_unsorted, write_table
 
 
 class Sorted(NamedTuple):
@@ -26,7 +26,8 @@ def quarantine(messages: DataFrame, target: str) -> Sorted:
     in both or in neither.
     """
     status = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantined")
-    stored = write_table(with_problems(messages).withColumn("status", status), target, "status")
+    with split_unsorted(messages.sparkSession, n_folders=2):
+        stored = write_table(with_problems(messages).withColumn("status", status), target, "status")
     return Sorted(
         clean=stored.where("status = 'clean'").select(messages.columns),
         rejected=stored.where("status = 'quarantined'").drop("status"),

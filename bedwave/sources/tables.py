@@ -1,7 +1,9 @@
 """Parquet tables, always read with a declared schema."""
 
 import re
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from bedwave.sources.storage import Location, literal_path, paths_read
 # What a write, finished or not, leaves in its folder.
 _WRITTEN_BY_SPARK = re.compile(r"_temporary|[.]?_SUCCESS([.]crc)?|[.]?part-.*|\w+=.*")
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_SPLITTING = threading.RLock()
+
 
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     """The rows of the given files or folders; no paths give an empty table."""
@@ -72,6 +77,22 @@ def check_targets(targets: Sequence[str], *inputs: DataFrame | None) -> None:
                 raise ValueError(f"writing to {target} would damage files that are not a table")
 
 
+@contextmanager
+def split_unsorted(spark: SparkSession, n_folders: int) -> Iterator[None]:
+    """Let a block's write keep a file open in each of its few partition folders.
+
+    By default each task first sorts all its rows by folder, and so holds its whole split.
+    """
+    with _SPLITTING:
+        earlier = spark.conf.get(_OPEN_FILES)
+        # Spark goes back to sorting as soon as it has as many files open as it may.
+        spark.conf.set(_OPEN_FILES, n_folders + 1)
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_FILES, earlier)
+
+
 def write_table(rows: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``target`` and return it as stored.
 
