@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bedwave.distributed.tasks import shuffle_tasks
+from bedwave.distributed.tasks import is_large, shuffle_tasks
 from bedwave.sources.storage import materialize
 
 SLICE = "slice_no"
@@ -24,9 +24,11 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     """Add ``SLICE`` by range partitioning, which gives even slices however keys are skewed.
 
     Rows that tie in keys and order share a slice, so break or aggregate large ties first. The
-    borders come from a sample: materialize the result before using it twice.
+    borders come from a sample: materialize the result before using it twice. A larger input gets
+    more slices, not larger ones.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    tasks = [shuffle_tasks(rows)] if is_large(rows) else []
+    return rows.repartitionByRange(*tasks, *keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

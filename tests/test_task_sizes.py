@@ -1,9 +1,13 @@
 """A larger input is sorted by more tasks, however few shuffle partitions the session has."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bedwave.distributed import tasks
+from bedwave.distributed.ordering import SLICE, with_running
 from bedwave.queries.catalog import QUERIES
+from bedwave.sources.storage import materialize
+from bedwave.sources.tables import load
 from tests.support import assert_rows, at, message, numbered, write_tables
 
 N_MESSAGES = 4000
@@ -23,8 +27,29 @@ def large_dir(tmp_path, monkeypatch) -> str:
     return folder
 
 
+def largest_group(rows, key) -> int:
+    return rows.select(key.alias("key")).groupBy("key").count().agg(F.max("count")).first()[0]
+
+
 def test_the_points_of_a_large_input_are_spread_over_many_tasks(spark, large_dir):
     grid = QUERIES["resample_icp_trace"](spark, large_dir)
     assert grid.rdd.getNumPartitions() >= N_TASKS
     expected = [(at(step / 4), step / 4) for step in range(4 * N_MESSAGES + 1)]
     assert_rows(grid, expected, "grid_time", "sample_value")
+
+
+@pytest.mark.parametrize("is_materialized", [False, True])
+def test_a_large_input_gets_more_slices_and_not_larger_ones(spark, large_dir, is_materialized):
+    messages = load(spark, large_dir, "wave_messages")
+    messages = materialize(messages) if is_materialized else messages
+    counted = with_running(messages, ["csn"], ["neuron_time"], sums={"n_before": F.lit(1)})
+    counted = materialize(counted)
+    assert largest_group(counted, F.col(SLICE)) <= 3 * N_MESSAGES / N_TASKS
+    assert largest_group(counted, F.spark_partition_id()) <= 3 * N_MESSAGES / N_TASKS
+    assert_rows(counted, [(at(n), n) for n in range(N_MESSAGES)], "neuron_time", "n_before")
+
+
+def test_stays_are_whole_across_the_slices_of_a_large_input(spark, large_dir):
+    stays = QUERIES["encounter_bed_stays"](spark, large_dir)
+    expected = [(n + 1, f"R{n % 2}", at(1000 * n), at(1000 * n + 999), 1000) for n in range(4)]
+    assert_rows(stays, expected, "stay_no", "room_bed", "first_time", "last_time", "n_messages")
