@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedwave.sources.storage import Location, scratch_folder
+from bedwave.sources.tables import split_unsorted
 from bedwave.streaming.jobs import StreamJob, read_arrivals
 
 
 def _feed(rows: DataFrame, folder: str, deliveries: int) -> DataFrame:
     """Share the rows out over waiting deliveries, and watch the folder in which those will land."""
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    with split_unsorted(rows.sparkSession, deliveries):
+        writer.parquet(f"{folder}/waiting")
     Location(rows.sparkSession, f"{folder}/landed").make_folder()
     return read_arrivals(rows.sparkSession, dict(rows.dtypes), f"{folder}/landed")
 

@@ -40,6 +40,7 @@ def operators(plan: dict) -> set[str]:
     ("query", "split_by", "n_rows"),
     [
         ("quarantine_messages", "status", 1),
+        ("stream_bed_status", "delivery", 1),
     ],
 )
 def test_messages_are_split_without_a_sort(spark, tmp_path, plans_run, query, split_by, n_rows):
