@@ -43,6 +43,7 @@ def operators(plan: dict) -> set[str]:
         ("stream_bed_status", "delivery", 1),
         ("stream_ingest_messages", "delivery", 21),
         ("stream_pressure_alerts", "delivery", 1),
+        ("stream_scan_summaries", "delivery", 1),
     ],
 )
 def test_messages_are_split_without_a_sort(spark, tmp_path, plans_run, query, split_by, n_rows):
