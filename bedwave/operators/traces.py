cohort_encounter_traces: sort bursts, not their samples

Symptom: Writing the encounters' series spilled to disk on large tables.
Evidence: The write stage sorted one wide row per sample, 7.4 million rows for 170,000 bursts on 0.09 GB, and held 271 MB in a task. On 0.9 GB that stage spilled 728 MB.
Fix: Sort the bursts while they are still text, and send their samples straight to the 32 folders. The join gets a task for every 8 million samples if the session has too few partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 573 s, shuffle 0.44 -> 0.44 GB, spill 0.61 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 981 -> 180 MB; at 6 GB of input CPU 2169 -> 1874 s, shuffle 2.63 -> 2.63 GB, spill 5.31 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 1929 -> 361 MB; with hot keys, at 1 GB of input CPU 662 -> 602 s, shuffle 0.54 -> 0.54 GB, spill 0.67 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 981 -> 180 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bedwave.distributed.blocks import row_block
 from bedwave.distributed.joins import join_lookup
 from bedwave.distributed.ordering import with_running
+from bedwave.distributed.tasks import shuffle_tasks
 from bedwave.domain import ICP_LEAD, RECORDING, TIME_ORDER, Lead
 from bedwave.functions.times import from_micros, quotient, sample_offset, to_micros
 from bedwave.operators.channels import resolve_sample_type, sound_tallies
@@ -29,6 +30,9 @@ from bedwave.operators.summary import file_span
 from bedwave.schemas import ERRORS
 from bedwave.sources.storage import materialize
 
+# As the text of their bursts, so many samples take some tens of megabytes in a task's sort.
+SAMPLES_PER_TASK = 8_000_000
+
 
 class Traces(NamedTuple):
     """The samples of the files whose lead can be decoded, and an error row for each other file."""
@@ -54,19 +58,33 @@ def _sized(decoded: DataFrame) -> DataFrame:
     return materialize(counted.drop("sample_data", "samples"))
 
 
+def _in_enough_tasks(bursts: DataFrame, sized: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the bursts to more tasks than usual if the samples that ``sized`` counts call for it."""
+    n_samples = sized.agg(F.sum("n_samples")).first()[0] or 0
+    n_tasks = -(-n_samples // SAMPLES_PER_TASK)
+    return bursts.repartition(n_tasks, *keys) if n_tasks > shuffle_tasks(sized) else bursts
+
+
 def flatten_trace(
-    sized: DataFrame, messages: DataFrame, keys: Sequence[str], order: Sequence[str]
+    sized: DataFrame,
+    messages: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    in_order: bool = False,
 ) -> DataFrame:
     """A row per sample of those of the messages that ``sized`` lists with their ``n_samples``.
 
     ``sample_index`` counts from 0 through each key's messages, and ``trace_length`` is the number
-    of its samples.
+    of its samples. With ``in_order``, each partition ascends by keys and ``sample_index``. Whole
+    bursts are sorted for that, which take a fraction of the room that their rows would.
     """
     size, message = F.col("n_samples"), list(dict.fromkeys([*keys, "file_path", "row_index"]))
     narrow = sized.select(*dict.fromkeys([*message, *order]), size)
     placed = with_running(narrow, keys, order, sums={"offset": size}, totals={"trace_length": size})
-    placed = decode_samples(messages.select(*message, "sample_data").join(placed, message))
-    samples = placed.select("*", F.posexplode("samples").alias("sample_pos", "sample_value"))
+    bursts = messages.select(*message, "sample_data").join(placed, message)
+    decoded = decode_samples(bursts.sortWithinPartitions(*keys, "offset") if in_order else bursts)
+    samples = decoded.select("*", F.posexplode("samples").alias("sample_pos", "sample_value"))
     return samples.withColumn("sample_index", F.col("offset") + F.col("sample_pos"))
 
 
@@ -108,9 +126,15 @@ def sample_times(lead: DataFrame) -> DataFrame:
 
 
 def encounter_traces(messages: DataFrame, lead: Lead = ICP_LEAD) -> DataFrame:
-    """Each encounter's readings of one lead as a single series, across files."""
+    """Each encounter's readings of one lead as a single series, across files.
+
+    Each partition ascends by ``csn`` and ``sample_index``.
+    """
     sized = readings(messages, lead).select("csn", "file_path", *TIME_ORDER, "n_samples")
-    samples = flatten_trace(materialize(sized), select_channel(messages, lead), ["csn"], TIME_ORDER)
+    sized, of_lead = materialize(sized), select_channel(messages, lead)
+    # These are the keys on which bursts meet their positions, so they are still moved only once.
+    bursts = _in_enough_tasks(of_lead, sized, ["csn", "file_path", "row_index"])
+    samples = flatten_trace(sized, bursts, ["csn"], TIME_ORDER, in_order=True)
     return samples.select("csn", "sample_index", "file_path", "neuron_time", "sample_value")
 
 

@@ -21,7 +21,7 @@ from bedwave.operators.plots import plot_traces
 from bedwave.operators.traces import Traces, encounter_traces, file_traces
 from bedwave.sources.exports import read_messages
 from bedwave.sources.storage import Location, materialize
-from bedwave.sources.tables import check_targets, read_parquet, write_table
+from bedwave.sources.tables import check_targets, read_parquet, split_unsorted, write_table
 
 TRACE_KEYS = ("csn", "file_path")
 SERIES_FOLDERS = 32
@@ -130,8 +130,9 @@ def export_encounter_traces(
     check_targets([target], messages, cohort)
     series = encounter_traces(cohort_messages(messages, cohort), lead)
     dealt = series.withColumn("bucket", F.crc32("csn") % SERIES_FOLDERS)
-    ordered = dealt.sortWithinPartitions("bucket", "csn", "sample_index")
-    return write_table(ordered, target, "bucket").drop("bucket")
+    # The samples already come in order, so each goes straight to its file.
+    with split_unsorted(messages.sparkSession, SERIES_FOLDERS):
+        return write_table(dealt, target, "bucket").drop("bucket")
 
 
 def read_encounter_trace(spark: SparkSession, path: str, csn: str) -> DataFrame:

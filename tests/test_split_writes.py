@@ -54,6 +54,18 @@ def test_messages_are_split_without_a_sort(spark, tmp_path, plans_run, query, sp
     assert "WriteFiles" in operators(write) and "Sort" not in operators(write)
 
 
+def sorts(plan: dict) -> list[dict]:
+    below = [sort for child in plan["children"] for sort in sorts(child)]
+    return [plan, *below] if plan["nodeName"] == "Sort" else below
+
+
+def test_a_series_is_sorted_as_bursts_and_never_as_samples(spark, untidy_dir, plans_run):
+    QUERIES["cohort_encounter_traces"](spark, untidy_dir)
+    *_, write = (plan for plan in plans_run() if "WriteFiles" in operators(plan))
+    assert "Generate" in operators(write) and sorts(write)
+    assert not any("Generate" in operators(sort) for sort in sorts(write))
+
+
 def test_the_session_keeps_its_setting_after_a_failed_write(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     with settings(spark, {name: "1"}):
