@@ -1,8 +1,11 @@
 """How many tasks a step should have."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from bedwave.sources.storage import bytes_read
+from bedwave.sources.storage import bytes_read, row_groups_read
 
 # Stored rows take ten times the room or more in a sort, so a task gets only this much of them.
 BYTES_PER_TASK = 8 * 1024 * 1024
@@ -36,3 +39,42 @@ def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table
+
+
+def _read_tasks(table: DataFrame) -> int:
+    # A DataFrame keeps its first splits, so it takes a new one to see the current settings.
+    return table.select("*").rdd.getNumPartitions()
+
+
+@contextmanager
+def finer_tasks(table: DataFrame, times: int) -> Iterator[None]:
+    """Give a block's reads of the table, and its shuffles, so many times the usual tasks."""
+    conf, cores = table.sparkSession.conf, table.sparkSession.sparkContext.defaultParallelism
+    merging = "spark.sql.adaptive.coalescePartitions"
+    defaults = {
+        f"{merging}.initialPartitionNum": conf.get("spark.sql.shuffle.partitions"),
+        f"{merging}.minPartitionNum": cores,
+    }
+    usual = {name: int(conf.get(name, None) or default) for name, default in defaults.items()}
+    usual["spark.sql.files.minPartitionNum"] = _read_tasks(table)
+    earlier = {name: conf.get(name, None) for name in usual}
+    try:
+        for name, n_tasks in usual.items():
+            conf.set(name, times * n_tasks)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+
+def finest_cut(table: DataFrame) -> int:
+    """The most ``times`` that :func:`finer_tasks` can achieve, as a row group is never split."""
+    n_groups = row_groups_read(table)
+    n_tasks = _read_tasks(table) if n_groups else 0
+    if not 0 < 2 * n_tasks <= n_groups:
+        return 1
+    with finer_tasks(table, n_groups // n_tasks):
+        return min(n_groups, _read_tasks(table)) // n_tasks or 1

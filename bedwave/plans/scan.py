@@ -1,12 +1,14 @@
 """Scan jobs: from listed files to stored summary and error tables, at once or batch by batch."""
 
 import logging
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwave.distributed.ordering import with_position
+from bedwave.distributed.tasks import finer_tasks, finest_cut
 from bedwave.domain import FileSelection, ScanRules
 from bedwave.functions.paths import file_date
 from bedwave.operators.manifest import filter_manifest, limit_files, rewrite_paths, select_files
@@ -138,6 +140,38 @@ def finished_files(store: BatchStore, near: DataFrame | None = None) -> DataFram
     return store.read(_FINISHED, near=near)
 
 
+def _files_from(numbered: DataFrame, first: int, count: int) -> DataFrame:
+    return numbered.where(F.col("place").between(first, first + count - 1)).drop("place")
+
+
+def _in_range_of(scan: Scan, files: DataFrame) -> Scan:
+    """The rows of a scan from the first to the last path of the files. Nothing is shuffled."""
+    path = F.col("file_path")
+    least, greatest, has_null = files.agg(F.min(path), F.max(path), F.max(path.isNull())).first()
+    is_inside = F.coalesce(path.between(F.lit(least), F.lit(greatest)), F.lit(has_null))
+    return Scan(*(rows.where(is_inside) for rows in scan))
+
+
+def _batch_scans(
+    numbered: DataFrame, firsts: range, messages: DataFrame | None, rules: ScanRules
+) -> Iterator[Scan]:
+    """The scans of the batches that begin at the places ``firsts``, made as they are asked for.
+
+    A pass for several batches has that many times the tasks, so a task holds as much as for one.
+    """
+    most = finest_cut(messages) if messages is not None and len(firsts) > 2 else 1
+    size, n_done = firsts.step, 0
+    while shared := firsts[n_done : n_done + min(n_done + 1, most)]:
+        files = _files_from(numbered, shared[0], len(shared) * size)
+        if len(shared) == 1:
+            yield scan_files(files, messages, rules)
+        else:
+            with finer_tasks(messages, len(shared)):
+                scan = scan_files(files, messages, rules)
+            yield from (_in_range_of(scan, _files_from(numbered, first, size)) for first in shared)
+        n_done += len(shared)
+
+
 def scan_in_batches(
     files: DataFrame,
     store: BatchStore,
@@ -149,15 +183,20 @@ def scan_in_batches(
 
     A batch is a range of paths. It is published whole or not at all, so the job can be stopped
     anywhere and started again.
+
+    A message table that isn't stored by path must be read whole for any batch. Its passes therefore
+    serve one batch, then two, then four and so on, as far as its row groups allow. A stop loses at
+    most the running pass, which is at most one batch more than this start has published.
     """
     if batch_size < 1:
         raise ValueError("a batch needs at least one file")
     pending = files.join(finished_files(store), "file_path", "left_anti")
     numbered = with_position(pending, ["file_path"], "place")
-    for first in range(0, numbered.count(), batch_size):
-        taken = numbered.where(F.col("place").between(first, first + batch_size - 1)).drop("place")
+    firsts = range(0, numbered.count(), batch_size)
+    scans = _batch_scans(numbered, firsts, messages, rules)
+    for first in firsts:
         with store.new_batch() as batch:
-            add_scan(batch, taken, scan_files(taken, messages, rules))
+            add_scan(batch, _files_from(numbered, first, batch_size), next(scans))
         log.info("finished batch %s", batch.name)
     return stored_scan(store)
 

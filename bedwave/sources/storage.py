@@ -4,8 +4,10 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # The size that Spark gives a partitioned catalog table without statistics.
@@ -81,6 +83,24 @@ def bytes_read(rows: DataFrame) -> int:
     return sum(size for size in sizes if size != _UNKNOWN_SIZE)
 
 
+def row_groups_read(table: DataFrame) -> int:
+    """A low estimate of a Parquet table's row groups, from one footer; 0 for any other plan."""
+    if [leaf.relation().toString() for leaf in _leaves(table, "LogicalRelation")] != ["parquet"]:
+        return 0
+    spark, (listing,) = table.sparkSession, _file_listings(table)
+    if not (files := listing.inputFiles()):
+        return 0
+    first = Location(spark, unquote(files[0]))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    try:
+        with closing(reader.open(first._files.getConf(), first._path)) as file:
+            n_groups = file.getRowGroups().size()
+    except Py4JJavaError:
+        # Whether a damaged file stops the job or is skipped is for the read itself to decide.
+        return 0
+    return n_groups * min(len(files), listing.sizeInBytes() // first.size())
+
+
 def literal_path(path: str) -> str:
     """The path with glob characters escaped, since Spark's readers take paths as patterns."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
